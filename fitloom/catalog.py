@@ -4,6 +4,8 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,3 +22,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
                 if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
                     jobs[name] = member
     return jobs
+
+
+def equivalent_sql(package: ModuleType, name: str) -> str:
+    """The DuckDB statement ``sql/<name>.sql`` of ``fitloom.plans`` or ``fitloom.streaming``."""
+    return resources.files(package).joinpath("sql", f"{name}.sql").read_text()

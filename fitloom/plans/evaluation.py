@@ -12,7 +12,7 @@ from fitloom.learning.scoring import OUTPUTS, Scorer, classify, score
 from fitloom.operators.columns import union_tables
 from fitloom.operators.metrics import accuracy
 from fitloom.plans.corpora import CORPORA, KEY, N_CLASSES, is_whole, usable_images
-from fitloom.session import spread
+from fitloom.session import constant_table, spread
 from fitloom.sources.registry import ModelRegistry, load_latest
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
@@ -44,7 +44,7 @@ def load_classifier(checkpoints: DataFrame, corpus: str, family: str) -> Scorer:
     return Scorer(network, network.check(load_latest(checkpoints, f"{corpus}_{family}")))
 
 
-def classify_single_image(classifier: Scorer, pixels: bytes) -> int:
+def classify_pixels(classifier: Scorer, pixels: bytes) -> int:
     """The class of one image, without a Spark job."""
     return int(classifier.predict(np.frombuffer(pixels, np.uint8).reshape(1, classifier.network.n_inputs)).argmax())
 
@@ -114,6 +114,17 @@ def evaluate_googlenet(
     return _evaluate_saved(spark, data_dir, out_dir, registry, "googlenet", ["objects"]).drop("corpus")
 
 
+def classify_image(spark: SparkSession, data_dir: str, *, image_id: int, family: str = "cnn") -> DataFrame:
+    """Classify one image on request, with the same saved model that evaluates its corpus."""
+    wanted = (F.col("image_id") == image_id) & is_whole()
+    image = read_table(spark, data_dir, "corpus_images").where(wanted).first()
+    if image is None:
+        raise LookupError(f"there is no whole image with id {image_id}")
+    classifier = load_classifier(read_table(spark, data_dir, "saved_models"), image.corpus, family)
+    row = image_id, image.class_no, classify_pixels(classifier, image.pixels)
+    return constant_table(spark, [row], "image_id bigint, class_no int, predicted int")
+
+
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed every digit image by the first layer of the latest fully connected model."""
     first_layer = load_latest(read_table(spark, data_dir, "saved_models"), "digits_dense").first_layers(1)

@@ -1,18 +1,19 @@
 """Building input tables and comparing results."""
 
+import contextlib
 import io
 import struct
 import wave
 import zlib
-from importlib import resources
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.sources.store import Workspace
 from fitloom.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -45,8 +46,12 @@ def landed(files: dict[str, bytes | str]) -> list[dict]:
     ]
 
 
-def table_rows(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+def table_rows(data_dir: str, name: str, filters: list[tuple] | None = None) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet", filters=filters).to_pylist()
+
+
+def stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return Workspace(spark, out_dir).table(name).read()
 
 
 def rows_of(df: DataFrame, *order_by: str) -> list[dict]:
@@ -58,8 +63,10 @@ def column_of(df: DataFrame, name: str, *order_by: str) -> list:
     return [row[name] for row in rows_of(df, *order_by)]
 
 
-def sql_text(package: str, name: str) -> str:
-    return resources.files(f"fitloom.{package}").joinpath("sql", f"{name}.sql").read_text()
+def physical_plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -4,14 +4,23 @@ from importlib import resources
 
 import pytest
 
-from fitloom.catalog import all_jobs
-from tests.helpers import assert_same_rows, run_sql, sql_text
+from fitloom import plans
+from fitloom.catalog import all_jobs, equivalent_sql
+from tests.helpers import NAN, assert_same_rows, run_sql
 
-BATCH_JOBS = sorted(path.name.removesuffix(".sql") for path in resources.files("fitloom.plans").joinpath("sql").iterdir())
+STATED_JOBS = sorted(path.name.removesuffix(".sql") for path in resources.files(plans).joinpath("sql").iterdir())
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+@pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_text("plans", name))
+    expected = run_sql(data_dir, equivalent_sql(plans, name))
     assert expected.num_rows
     assert_same_rows(all_jobs()[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("other", [[1.0, NAN], [1.00001, None], [1.0], None])
+def test_the_comparison_notices_differences(spark, other):
+    actual = spark.sql("SELECT 1 AS id, array(1d, null) AS x")
+    assert_same_rows(actual, [{"id": 1, "x": [1.0, None]}])
+    with pytest.raises(AssertionError):
+        assert_same_rows(actual, [{"id": 1, "x": other}])
