@@ -1,5 +1,6 @@
 """Text splitting and category clean-up."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -7,17 +8,24 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import ColumnOrName, as_column
 
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: ColumnOrName) -> Column:
-    """Remove Unicode white space from both ends; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    """Remove Unicode white space from both ends; a plain ``trim`` would leave tabs and no-break spaces."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
-def split_pieces(text: ColumnOrName, separator: str, count: int) -> list[Column]:
-    """Cut text into ``count`` stripped pieces at a regex. The last keeps the rest; absent ones are null."""
-    pieces = F.split(text, separator, count)
+def split_pieces(text: ColumnOrName, separators: str, count: int) -> list[Column]:
+    """Cut text into ``count`` stripped pieces at any of the separator characters.
+
+    The last piece keeps the rest of the text, and a piece that does not exist is null.
+    """
+    pieces = F.split(text, f"[{re.escape(separators)}]", count)
     return [strip(F.get(pieces, index)) for index in range(count)]
 
 

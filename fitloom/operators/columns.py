@@ -53,9 +53,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: cast(name, data_type) for name, data_type in types.items()})
 
 
-def split_to_columns(df: DataFrame, column: str, separator: str, names: Sequence[str]) -> DataFrame:
-    """Cut a text column at a regex into stripped pieces, one new column per name."""
-    return df.withColumns(dict(zip(names, split_pieces(column, separator, len(names)))))
+def split_to_columns(df: DataFrame, column: str, separators: str, names: Sequence[str]) -> DataFrame:
+    """Cut a text column at the separator characters into stripped pieces, one new column per name."""
+    return df.withColumns(dict(zip(names, split_pieces(column, separators, len(names)))))
 
 
 def assemble_features(df: DataFrame, columns: Sequence[str], out: str = "features") -> DataFrame:

@@ -36,7 +36,7 @@ LABEL = "survived"
 FEATURES = "pclass sex age sibsp parch fare embarked fare_mean honorific family_num alone".split()
 
 # A name reads "Family, Title. Given". These titles are frequent enough to keep apart.
-NAME_SEPARATOR = "[,.]"
+NAME_SEPARATORS = ",."
 NAME_PARTS = ["family_name", "title", "given_name"]
 COMMON_TITLES = ["Mr", "Miss", "Mrs", "Master"]
 
@@ -73,7 +73,7 @@ def read_passenger_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 def split_passenger_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each name into family name, title and given name."""
     passengers = read_table(spark, data_dir, "passengers")
-    return split_to_columns(passengers, "full_name", NAME_SEPARATOR, NAME_PARTS).select(*KEY, *NAME_PARTS)
+    return split_to_columns(passengers, "full_name", NAME_SEPARATORS, NAME_PARTS).select(*KEY, *NAME_PARTS)
 
 
 def encode_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def train_and_submit_passengers(
 
 
 def _with_title(passengers: DataFrame) -> DataFrame:
-    pieces = dict(zip(NAME_PARTS, split_pieces("full_name", NAME_SEPARATOR, len(NAME_PARTS))))
+    pieces = dict(zip(NAME_PARTS, split_pieces("full_name", NAME_SEPARATORS, len(NAME_PARTS))))
     return passengers.withColumn("title", pieces["title"])
 
 

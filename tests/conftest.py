@@ -51,3 +51,18 @@ def data_dir(request) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the rest of one test."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
