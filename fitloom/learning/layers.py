@@ -6,7 +6,8 @@ channel x row x column x sample and every window is a contiguous copy. Widths an
 shape new models; a loaded checkpoint brings its own.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,29 +128,35 @@ def dense(width: int) -> Layer:
 
 
 def conv(width: int, kernel: int, stride: int = 1, padding: int = 0) -> Layer:
-    """A zero-padded convolution, computed as one matrix product over all windows."""
+    """A zero-padded convolution, as one matrix product per output row.
+
+    With so few filters, products that fit in cache are several times faster than a single large one.
+    """
 
     def forward(x, context):
         block, gradient, inner = context.parameters("conv", (width, len(x), kernel, kernel))
         padded, window = _pad(x, padding, 0.0), block.weight.shape[2:]
-        patches = sliding_window_view(padded, window, axis=(1, 2))[:, ::stride, ::stride].transpose(0, 4, 5, 1, 2, 3)
+        patches = sliding_window_view(padded, window, axis=(1, 2))[:, ::stride, ::stride].transpose(1, 0, 4, 5, 2, 3)
         filters = block.weight.reshape(len(block.weight), -1)
-        columns = patches.reshape(filters.shape[1], -1)
-        y = filters @ columns
-        y += block.bias[:, None]
+        y = np.empty((len(filters), len(patches), math.prod(patches.shape[-2:])), x.dtype)
+        for row, windows in enumerate(patches):
+            np.matmul(filters, windows.reshape(-1, y.shape[2]), out=y[:, row])
+        y += block.bias[:, None, None]
 
         def backward(d):
             d = d.reshape(y.shape)
-            gradient.weight[...] = (columns @ d.T).T.reshape(block.weight.shape)
-            d.sum(axis=1, out=gradient.bias)
+            d_filters = sum(d[:, row] @ windows.reshape(-1, y.shape[2]).T for row, windows in enumerate(patches))
+            gradient.weight[...] = d_filters.reshape(block.weight.shape)
+            d.sum(axis=(1, 2), out=gradient.bias)
             if not inner:
                 return None
-            d_patches, d_padded = (filters.T @ d).reshape(patches.shape), np.zeros_like(padded)
-            for offset, cells in zip(np.ndindex(window), _window_cells(d_padded, window, stride)):
-                cells += d_patches[:, *offset]
+            d_patches = (filters.T @ d.swapaxes(0, 1)).reshape(patches.shape).swapaxes(0, 1)
+            d_padded = np.zeros_like(padded)
+            for offset, cells in _window_cells(d_padded, window, stride).items():
+                cells += d_patches[:, :, *offset]
             return _unpad(d_padded, padding)
 
-        return y.reshape(-1, *patches.shape[3:]), backward
+        return y.reshape(*y.shape[:2], *patches.shape[-2:]), backward
 
     return forward
 
@@ -159,14 +166,14 @@ def max_pool(size: int, stride: int, padding: int = 0) -> Layer:
 
     def forward(x, _):
         padded = _pad(x, padding, -np.inf)
-        first, *others = _window_cells(padded, (size, size), stride)
+        first, *others = _window_cells(padded, (size, size), stride).values()
         y = first.copy()
         for cells in others:
             np.maximum(y, cells, out=y)
 
         def backward(d):
             d_padded, unclaimed = np.zeros_like(padded), d.copy()
-            for cells, d_cells in zip([first, *others], _window_cells(d_padded, (size, size), stride)):
+            for cells, d_cells in zip([first, *others], _window_cells(d_padded, (size, size), stride).values()):
                 share = unclaimed * (cells == y)
                 d_cells += share
                 unclaimed -= share
@@ -255,13 +262,16 @@ def _normalize(x, flat, mean, variance, block: Block, gradient: Block, fitted_ax
     return (z * block.weight[:, None] + block.bias[:, None]).reshape(x.shape), backward
 
 
-def _window_cells(x: np.ndarray, window: tuple[int, int], stride: int) -> Iterator[np.ndarray]:
+def _window_cells(x: np.ndarray, window: tuple[int, int], stride: int) -> dict[tuple[int, int], np.ndarray]:
     """For each cell of the window, a view of that cell in all whole windows."""
     rows, columns = x.shape[1] - window[0] + 1, x.shape[2] - window[1] + 1
     if min(rows, columns) < 1:
         raise ValueError(f"a {window[0]}x{window[1]} window does not fit a {x.shape[1]}x{x.shape[2]} map")
-    for row, column in np.ndindex(window):
-        yield x[:, row : row + rows : stride, column : column + columns : stride]
+    return {
+        (row, column): x[:, row : row + rows : stride, column : column + columns : stride]
+        for row in range(window[0])
+        for column in range(window[1])
+    }
 
 
 def _pad(x: np.ndarray, padding: int, value: float) -> np.ndarray:

@@ -10,11 +10,11 @@ import pyarrow as pa
 # The most values a model may have: 1 GiB as doubles. This bounds everything that is broadcast.
 MAX_MODEL_VALUES = 2**27
 
-_VALUE_FIELDS = ("weight", "bias", "running_mean", "running_var")
+VALUE_FIELDS = ("weight", "bias", "running_mean", "running_var")
 LAYERS_TYPE = pa.list_(
     pa.struct(
         [("kind", pa.string()), ("dims", pa.list_(pa.int32()))]
-        + [(name, pa.list_(pa.float32())) for name in _VALUE_FIELDS]
+        + [(name, pa.list_(pa.float32())) for name in VALUE_FIELDS]
     )
 )
 
@@ -91,7 +91,7 @@ class Model:
             {
                 "kind": block.kind,
                 "dims": block.weight.shape,
-                **{name: part.ravel() if part.size else None for name, part in zip(_VALUE_FIELDS, block[1:])},
+                **{name: part.ravel() if part.size else None for name, part in zip(VALUE_FIELDS, block[1:])},
             }
             for block in self.with_values(self.values.astype(np.float32)).blocks()
         ]
@@ -105,7 +105,7 @@ class Model:
             if not dims or not all(size and size > 0 for size in dims):
                 raise CheckpointError(f"layer {number} of {name} has no valid shape")
             layout.append((layer["kind"].as_py(), dims))
-            for field, size in zip(_VALUE_FIELDS, field_sizes(*layout[-1])):
+            for field, size in zip(VALUE_FIELDS, field_sizes(*layout[-1])):
                 stored = layer[field].values
                 if size and (stored is None or len(stored) != size or stored.null_count):
                     raise CheckpointError(f"layer {number} of {name} needs {size} {field} values for its shape {dims}")

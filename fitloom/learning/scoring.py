@@ -1,6 +1,6 @@
 """Running models over every row of a table. Scoring never shuffles."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from fitloom.functions.scores import predicted_class, softmax
 from fitloom.learning.model import Model
 from fitloom.learning.network import Network
-from fitloom.operators.batches import ROWS_PER_CALL, expand_rows, map_columns, to_matrix
+from fitloom.operators.batches import ROWS_PER_CALL, apply_by_kind, expand_rows, map_columns, to_matrix
 
 OUTPUTS = "outputs"
 
@@ -42,17 +42,36 @@ def score(df: DataFrame, inputs: str, scorer: Scorer) -> DataFrame:
 
 def score_each(df: DataFrame, inputs: str, scorers: Sequence[Scorer]) -> DataFrame:
     """Score with several models in one pass: one row per input row and ``scorer_no``."""
-    shapes = [(network, network.check(model).layout) for network, model in scorers]
-    parameters = df.sparkSession.sparkContext.broadcast([model.values for _, model in scorers])
+    receive = _send(df, scorers)
 
     def compute(column: pa.Array):
         samples = to_matrix(column)
-        for number, ((network, layout), values) in enumerate(zip(shapes, parameters.value)):
-            outputs = Scorer(network, Model(layout, values)).predict(samples)
-            yield None, {"scorer_no": np.full(len(samples), number), OUTPUTS: outputs}
+        for number, scorer in enumerate(receive()):
+            yield None, {"scorer_no": np.full(len(samples), number), OUTPUTS: scorer.predict(samples)}
+
+    return expand_rows(df, [inputs], f"scorer_no int, {OUTPUTS} array<double>", compute, None, _batch_rows(scorers))
+
+
+def score_by(df: DataFrame, by: str, inputs: str, scorers: Mapping[str, Scorer]) -> DataFrame:
+    """Score each row with the model that its column ``by`` names, in one pass; null if there is none."""
+    names, receive = list(scorers), _send(df, list(scorers.values()))
+
+    def compute(kinds: pa.Array, column: pa.Array):
+        return {OUTPUTS: apply_by_kind(kinds, column, {name: own.predict for name, own in zip(names, receive())})}
+
+    keep = [name for name in df.columns if name != inputs]
+    return map_columns(df, [by, inputs], f"{OUTPUTS} array<double>", compute, keep, _batch_rows(scorers.values()))
+
+
+def _send(df: DataFrame, scorers: Sequence[Scorer]) -> Callable[[], list[Scorer]]:
+    """Check the models and broadcast their parameters; return the function by which a task gets them."""
+    shapes = [(network, network.check(model).layout) for network, model in scorers]
+    parameters = df.sparkSession.sparkContext.broadcast([model.values for _, model in scorers])
+    return lambda: [Scorer(net, Model(layout, values)) for (net, layout), values in zip(shapes, parameters.value)]
+
 
-    rows = _CALLS_PER_BATCH * max(network.rows_per_call for network, _ in scorers)
-    return expand_rows(df, [inputs], f"scorer_no int, {OUTPUTS} array<double>", compute, rows_per_call=rows)
+def _batch_rows(scorers: Iterable[Scorer]) -> int:
+    return _CALLS_PER_BATCH * max(network.rows_per_call for network, _ in scorers)
 
 
 def score_with(

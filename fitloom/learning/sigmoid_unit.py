@@ -21,7 +21,7 @@ from fitloom.session import materialize
 _MAX_TERMS = 2000
 _MAX_DEGREE = 20
 _TRUNCATION_ERROR = 1e-16
-_CELLS_PER_CALL = 256
+_CELLS_PER_CALL = 512
 
 
 class Progress(NamedTuple):
@@ -37,13 +37,12 @@ def fit_sigmoid(
 ) -> list[Progress]:
     """Descend from weights of 1 and a bias of 0 over rows with finite features and labels."""
     # Rows with equal features differ only in their label, so its mean and variance stand for them all.
-    summary = F.array(*features, F.lit(1.0), F.count("*"), F.var_pop(label)).alias("_summary")
+    summary = F.array(*features, F.count("*"), F.var_pop(label)).alias("_summary")
     cells = materialize(df.groupBy(*features).agg(summary, F.avg(label).alias("_label")))
-    reach = np.array([extent or 1.0 for extent in cells.agg(*(F.max(F.abs(x)) for x in features)).first()] + [1.0])
-    series = _Series(reach)
+    series = _Series([extent or 1.0 for extent in cells.agg(*(F.max(F.abs(name)) for name in features)).first()])
 
     def compute(shard: Shard, center: np.ndarray) -> Iterator[Output]:
-        yield Output("series", sum(series.expand(chunk, center) for chunk in shard.train.chunks(_CELLS_PER_CALL)))
+        yield Output("moments", sum(series.moments(chunk, center) for chunk in shard.train.chunks(_CELLS_PER_CALL)))
         yield Output("n_rows", shard.train.inputs[:, -2].sum(keepdims=True))
 
     parameters, center, report = np.array([1.0] * len(features) + [0.0]), None, []
@@ -51,7 +50,7 @@ def fit_sigmoid(
         for epoch in range(epochs if samples.n_train else 0):
             if center is None or not series.holds_at(parameters - center):
                 center, totals = parameters, samples.total(compute, parameters, series.n_bytes)
-                coefficients = totals["series"].reshape(1 + len(center), -1) / totals["n_rows"]
+                coefficients = series.coefficients(totals["moments"] / totals["n_rows"])
             loss_and_gradient = coefficients @ series.terms(parameters - center)
             if epoch % report_every == 0:
                 report.append(Progress(epoch, float(loss_and_gradient[0]), parameters.tolist()))
@@ -60,20 +59,17 @@ def fit_sigmoid(
 
 
 class _Series:
-    """The monomials of a Taylor series in the parameters, for inputs no larger than ``reach``."""
-
-    def __init__(self, reach: np.ndarray):
-        count = len(reach)
-        self._reach = reach
-        self._degree = max(d for d in range(_MAX_DEGREE + 1) if math.comb(d + count, count) <= _MAX_TERMS)
-        factors = combinations_with_replacement(range(count + 1), self._degree)
-        self._powers = np.array([[chosen.count(axis) for axis in range(count)] for chosen in factors]).T.copy()
-        self._orders = self._powers.sum(axis=0)
-        factorials = np.cumprod([1.0, *range(1, self._degree + 1)])
-        self._multinomials = factorials[self._orders] / factorials[self._powers].prod(axis=0)
+    """The loss as a polynomial in a shift of the parameters, for features no larger than their ``extents``."""
+
+    def __init__(self, extents: Sequence[float]):
+        self._reach = np.array([*extents, 1.0])
+        count = len(self._reach)
+        self._degree = max(d for d in range(1, _MAX_DEGREE + 1) if d == 1 or math.comb(d + count, d) <= _MAX_TERMS)
+        self._powers = _exponents(count, self._degree)
+        self._feature_powers, self._feature_term = np.unique(self._powers[:-1], axis=1, return_inverse=True)
         # The sigmoid's poles lie pi away from the real axis, which sets how fast its series converges.
-        self._radius = math.pi * _TRUNCATION_ERROR ** (1 / (self._degree + 1))
-        self.n_bytes = (1 + count) * self._multinomials.nbytes
+        self._radius = math.pi * _TRUNCATION_ERROR ** (1 / self._degree)
+        self.n_bytes = 8 * (self._degree + 1) * self._feature_powers.shape[1]
 
     def holds_at(self, shift: np.ndarray) -> bool:
         """Whether the series is still exact after the parameters have moved by ``shift``."""
@@ -81,24 +77,40 @@ class _Series:
 
     def terms(self, shift: np.ndarray) -> np.ndarray:
         """The monomials of a shift of the parameters."""
-        return self._monomials(shift * self._reach)
+        return self._monomials(shift * self._reach, self._powers)
 
-    def expand(self, cells: Samples, center: np.ndarray) -> np.ndarray:
-        """The coefficients of the cells' summed loss in row 0, and of its gradient in the rows below."""
-        inputs, counts, variances = cells.inputs[:, :-2], cells.inputs[:, -2], cells.inputs[:, -1]
+    def moments(self, cells: Samples, center: np.ndarray) -> np.ndarray:
+        """Sums over cells of each order of their loss's series times each monomial of their features."""
+        *features, counts, variances = cells.inputs.T
         # The series of s = sigmoid(z + u) in u follows term by term from s' = s - s * s.
-        outputs, squares = np.empty((2, self._degree + 3, len(inputs)))
-        outputs[0] = 0.5 + 0.5 * np.tanh(0.5 * (inputs @ center))
-        for order in range(self._degree + 2):
+        outputs, squares = np.empty((2, self._degree + 2, len(counts)))
+        outputs[0] = 0.5 + 0.5 * np.tanh(0.5 * (center[:-1] @ features + center[-1]))
+        for order in range(self._degree + 1):
             squares[order] = np.sum(outputs[: order + 1] * outputs[order::-1], axis=0)
             outputs[order + 1] = (outputs[order] - squares[order]) / (order + 1)
         losses = counts * (squares[:-1] - 2 * cells.targets * outputs[:-1])
         losses[0] = counts * ((outputs[0] - cells.targets) ** 2 + variances)
-
-        monomials = self._monomials((inputs / self._reach).T) * self._multinomials[:, None]
-        slopes = (self._orders + 1)[:, None] * losses[self._orders + 1]
-        return np.vstack([np.sum(monomials * losses[self._orders], axis=1), ((monomials * slopes) @ inputs).T])
-
-    def _monomials(self, values: np.ndarray) -> np.ndarray:
-        exponents = np.arange(self._degree + 1).reshape(-1, *[1] * (values.ndim - 1))
-        return math.prod((value**exponents)[powers] for value, powers in zip(values, self._powers))
+        return losses @ self._monomials(features / self._reach[:-1, None], self._feature_powers).T
+
+    def coefficients(self, moments: np.ndarray) -> np.ndarray:
+        """The factors of ``terms``: for the loss in row 0, and for its derivative by each parameter below."""
+        orders, factorials = self._powers.sum(axis=0), np.cumprod([1.0, *range(1, self._degree + 1)])
+        multinomials = factorials[orders] / factorials[self._powers].prod(axis=0)
+        loss = multinomials * moments.reshape(self._degree + 1, -1)[orders, self._feature_term]
+        by_powers = dict(zip(map(tuple, self._powers.T.tolist()), loss))
+        derivatives = [
+            [raised[axis] * by_powers.get(tuple(raised), 0.0) for raised in (self._powers.T + unit).tolist()]
+            for axis, unit in enumerate(np.eye(len(self._reach), dtype=int))
+        ]
+        return np.vstack([loss, self._reach[:, None] * derivatives])
+
+    def _monomials(self, values: np.ndarray, exponents: np.ndarray) -> np.ndarray:
+        powers = np.repeat(values[:, None], self._degree + 1, axis=1)
+        powers[:, 0] = 1
+        return math.prod(table[chosen] for table, chosen in zip(powers.cumprod(axis=1), exponents))
+
+
+def _exponents(n_variables: int, degree: int) -> np.ndarray:
+    """One column of exponents for each monomial up to the degree."""
+    factors = combinations_with_replacement(range(n_variables + 1), degree)
+    return np.array([[chosen.count(variable) for variable in range(n_variables)] for chosen in factors]).T.copy()

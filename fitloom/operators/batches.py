@@ -47,6 +47,18 @@ def to_arrow(values: Values, data_type: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(flat), data_type)
 
 
+def apply_by_kind(
+    kinds: pa.Array, column: pa.Array, functions: Mapping[str, Callable[[np.ndarray], np.ndarray]]
+) -> list[np.ndarray | None]:
+    """Apply each kind's function to the matrix of that kind's rows. Rows of other kinds get None."""
+    results, row_kinds = [None] * len(column), kinds.to_numpy(zero_copy_only=False)
+    for kind in functions.keys() & set(row_kinds):
+        rows = np.flatnonzero(row_kinds == kind)
+        for row, values in zip(rows, functions[kind](to_matrix(column.take(rows)))):
+            results[row] = values
+    return results
+
+
 def map_columns(
     df: DataFrame,
     inputs: Sequence[str],

@@ -17,20 +17,29 @@ TRAIN, VALIDATION = "train", "validation"
 _DECISION = "struct<best_epoch: int, best_loss: double, stop_epoch: int, n_checks: int, misses: int>"
 
 
-def roll_up_batches(batches: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
-    """Counts, losses, accuracy and any ``extra`` aggregates per group of distinct batch records or of a stream.
+def mean_loss(among: Column) -> Column:
+    """An aggregate: the mean loss of the chosen batches, each weighing the same, as in a trainer's running mean.
 
-    ``loss`` weighs all batches alike, as a trainer's running mean does, and ``sample_loss`` weighs
-    them by size. Both skip null losses, and are null once a batch has diverged to NaN or infinity.
+    Null losses are skipped. The mean is null once a batch has diverged to NaN or infinity.
     """
-    loss, size = F.col("loss").cast("double"), F.col("n_samples")
+    return finite(F.avg(F.when(among, F.col("loss"))))
+
+
+def pooled_accuracy(among: Column) -> Column:
+    """An aggregate: the percentage of correct samples in those of the chosen batches that counted them."""
+    correct = F.when(among, F.col("n_correct"))
+    return percent(F.sum(correct), F.sum(F.when(correct.isNotNull(), F.col("n_samples"))))
+
+
+def roll_up_batches(batches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts, losses and accuracy per group of distinct batch records. ``sample_loss`` weighs batches by size."""
+    loss, size, every = F.col("loss").cast("double"), F.col("n_samples"), F.lit(True)
     return batches.groupBy(*by).agg(
         F.count("*").alias("n_batches"),
         F.sum(size).alias("n_samples"),
-        finite(F.avg(loss)).alias("loss"),
+        mean_loss(every).alias("loss"),
         finite(F.try_divide(F.sum(loss * size), F.sum(F.when(loss.isNotNull(), size)))).alias("sample_loss"),
-        percent(F.sum("n_correct"), F.sum(F.when(F.isnotnull("n_correct"), size))).alias("accuracy"),
-        *extra,
+        pooled_accuracy(every).alias("accuracy"),
     )
 
 

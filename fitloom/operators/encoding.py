@@ -5,22 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import BROADCAST_MAX_ROWS, attach_lookup, if_small
-from fitloom.operators.ranking import POSITION, row_index
+from fitloom.operators.joins import attach_lookup, table_bytes
+from fitloom.operators.ranking import ONE_TASK_ROWS, POSITION, row_index
+from fitloom.session import checkpoint
 
 
-def fit_dictionary(df: DataFrame, columns: Sequence[str], task_values: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def fit_dictionary(df: DataFrame, columns: Sequence[str], task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """One row per ``column_name`` and non-null ``value``, with its ``count`` and its ``code``.
 
     The code is the value's rank, from 0, in code point order. One scan serves all columns, and a
-    dictionary of more than ``task_values`` entries is ranked across the cluster.
+    dictionary of more than ``task_rows`` entries is ranked across the cluster.
     """
     cells = df.unpivot([], list(columns), "column_name", "value").dropna()
-    entries = cells.groupBy("column_name", "value").count()
-    few = if_small(entries, task_values)
-    if few is not None:
+    entries = checkpoint(cells.groupBy("column_name", "value").count())
+    if entries.count() <= task_rows:
         rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
-        return if_small(few.withColumn("code", rank.cast("bigint") - 1), task_values)
+        return entries.withColumn("code", rank.cast("bigint") - 1)
 
     ranked = row_index(entries, ["column_name", "value"])
     starts = ranked.groupBy("column_name").agg(F.min(POSITION)).collect()
@@ -31,11 +31,12 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str], task_values: int = BRO
 def label_encode(df: DataFrame, columns: Sequence[str] | None = None, dictionary: DataFrame | None = None) -> DataFrame:
     """Replace text columns, by default all, by their codes. Null and unknown values become null."""
     columns = [name for name, kind in df.dtypes if kind == "string"] if columns is None else columns
-    if columns and dictionary is None:
-        dictionary = fit_dictionary(df, columns)
+    if not columns:
+        return df
+    dictionary = fit_dictionary(df, columns) if dictionary is None else dictionary
+    sizes = dict(dictionary.groupBy("column_name").agg(table_bytes("value")).collect())
     for name in columns:
-        entries = dictionary.where(F.col("column_name") == name)
-        value = F.col("value").alias(name)
+        entries, value = dictionary.where(F.col("column_name") == name), F.col("value").alias(name)
         codes, counts = entries.select(value, F.col("code").alias("_code")), entries.select(value, "count")
-        df = attach_lookup(df, codes, [name], counts).withColumn(name, F.col("_code")).drop("_code")
+        df = attach_lookup(df, codes, [name], counts, sizes.get(name, 0)).withColumn(name, F.col("_code")).drop("_code")
     return df

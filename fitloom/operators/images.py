@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.tensors import Region
-from fitloom.operators.batches import map_columns, to_matrix
+from fitloom.operators.batches import apply_by_kind, map_columns, to_matrix
 
 FULL_SCALE = 255
 TENSOR_VALUE = np.dtype("<f4")
 
 _PHOTOS_PER_CALL = 4
+_BAND_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -36,25 +37,18 @@ class PixelScaling:
         return math.prod(self.shape)
 
     def apply(self, pixels: np.ndarray) -> np.ndarray:
-        """Turn one image per row of bytes into one row of normalized, channel-first values."""
+        """Turn one image per row of bytes into one row of normalized, channel-first 32-bit floats."""
         planes = pixels.reshape(len(pixels), -1, self.shape[2]).transpose(0, 2, 1).astype(np.float64, order="C")
-        planes /= FULL_SCALE
-        planes -= np.array(self.means)[:, None]
-        planes /= np.array(self.deviations)[:, None]
-        return planes.reshape(len(pixels), -1)
+        planes -= FULL_SCALE * np.array(self.means)[:, None]
+        planes *= 1 / (FULL_SCALE * np.array(self.deviations)[:, None])
+        return planes.astype(np.float32).reshape(len(pixels), -1)
 
 
 def normalize_images(df: DataFrame, by: str, scalings: Mapping[str, PixelScaling]) -> DataFrame:
     """Replace ``pixels`` by ``features``, using the scaling that column ``by`` names; null if there is none."""
 
     def normalize(kinds: pa.Array, pixels: pa.Array):
-        features = [None] * len(pixels)
-        row_kinds = kinds.to_numpy(zero_copy_only=False)
-        for kind in scalings.keys() & set(row_kinds):
-            rows = np.flatnonzero(row_kinds == kind)
-            for row, values in zip(rows, scalings[kind].apply(to_matrix(pixels.take(rows))).astype(np.float32)):
-                features[row] = values
-        return {"features": features}
+        return {"features": apply_by_kind(kinds, pixels, {kind: scaling.apply for kind, scaling in scalings.items()})}
 
     keep = [name for name in df.columns if name != "pixels"]
     return map_columns(df, [by, "pixels"], "features array<float>", normalize, keep)
@@ -142,11 +136,12 @@ def photo_tensors(df: DataFrame, scaling: PixelScaling) -> DataFrame:
     row equals their column) allow spot checks without reading it. A channel whose deviation is
     zero is NaN in the tensor and null in the summary.
     """
-    means = np.array(scaling.means)[:, None, None]
-    deviations = np.array([deviation or np.nan for deviation in scaling.deviations])[:, None, None]
+    shift = FULL_SCALE * np.reshape(scaling.means, (-1, 1, 1))
+    gain = 1 / (FULL_SCALE * np.reshape([deviation or np.nan for deviation in scaling.deviations], (-1, 1, 1)))
 
-    def to_tensor(planes: np.ndarray) -> dict:
-        tensor = (planes / FULL_SCALE - means) / deviations
+    def to_tensor(tensor: np.ndarray) -> dict:
+        tensor -= shift
+        tensor *= gain
         return {
             "tensor": tensor.astype(TENSOR_VALUE).tobytes(),
             "channel_means": _with_nulls(tensor.mean(axis=(1, 2))),
@@ -171,20 +166,22 @@ def _map_resized(
         for rows, row_length, depth, pixels in zip(*(column.to_pylist() for column in columns)):
             planes = np.frombuffer(pixels, np.uint8).reshape(rows, row_length, depth).transpose(2, 0, 1)
             planes = planes[[0, 1, 2] if depth >= 3 else [0, 0, 0]].astype(np.float64, order="C")
-            if rows != height:
-                planes = resize_weights(rows, height) @ planes
-            if row_length != width:
-                planes = planes @ resize_weights(row_length, width).T
-            results.append(finish(planes))
+            results.append(finish(_resample(_resample(planes, height).mT, width).mT))
         return {name: [result[name] for result in results] for name in results[0]}
 
     inputs = ["height", "width", "channels", "pixels"]
     return map_columns(df, inputs, outputs, compute, rows_per_call=_PHOTOS_PER_CALL)
 
 
-def resize_weights(old: int, new: int) -> np.ndarray:
-    """The ``new`` x ``old`` matrix of bilinear resampling, widened against aliasing when shrinking."""
-    ratio = old / new
-    distances = np.abs((np.arange(old) + 0.5) - (np.arange(new)[:, None] + 0.5) * ratio)
-    weights = np.maximum(0.0, 1.0 - distances / max(ratio, 1.0))
-    return weights / weights.sum(axis=1, keepdims=True)
+def _resample(planes: np.ndarray, new: int) -> np.ndarray:
+    """Bilinear resampling to ``new`` rows, with the filter widened against aliasing when shrinking."""
+    old = planes.shape[1]
+    if old == new:
+        return planes
+    reach, bands = max(old / new, 1.0), []
+    # A band of new rows draws on only a band of old ones, which keeps the products small.
+    for centers in np.array_split((np.arange(new) + 0.5) * old / new, math.ceil(new / _BAND_ROWS)):
+        first, end = max(0, int(centers[0] - reach)), min(old, math.ceil(centers[-1] + reach))
+        weights = np.maximum(0.0, 1.0 - np.abs(np.arange(first, end) + 0.5 - centers[:, None]) / reach)
+        bands.append((weights / weights.sum(axis=1, keepdims=True)) @ planes[:, first:end])
+    return np.concatenate(bands, axis=1)

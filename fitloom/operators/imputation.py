@@ -1,7 +1,7 @@
 """Filling missing values from their group.
 
-Fitting and applying are separate steps. The fill values are a table of their own, with the group
-columns and ``fill_value``, so they can be stored and applied to rows they were not fitted on.
+Fitting and applying are separate steps. Fitting computes the fill values once, as a table of the
+group columns and ``fill_value``, which can be stored and applied to rows it was not fitted on.
 """
 
 from collections.abc import Sequence
@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 from fitloom.functions.numeric import finite
 from fitloom.operators.joins import attach_lookup
 from fitloom.operators.statistics import group_stats
-from fitloom.session import materialize
+from fitloom.session import checkpoint
 
 FILL_VALUE = "fill_value"
 
 
 def fit_group_means(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The mean of each group. Null keys form no group."""
-    return df.dropna(subset=list(by)).groupBy(*by).agg(F.avg(finite(column)).alias(FILL_VALUE))
+    return checkpoint(df.dropna(subset=list(by)).groupBy(*by).agg(F.avg(finite(column)).alias(FILL_VALUE)))
 
 
 def fit_group_medians(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The exact median of each group, rounded half to even."""
-    return group_stats(df, by, [column]).select(*by, F.rint(f"{column}_median").alias(FILL_VALUE))
+    return checkpoint(group_stats(df, by, [column]).select(*by, F.rint(f"{column}_median").alias(FILL_VALUE)))
 
 
 def fit_approximate_medians(df: DataFrame, column: str, by: Sequence[str], rank_error: float = 0.001) -> DataFrame:
@@ -34,7 +34,7 @@ def fit_approximate_medians(df: DataFrame, column: str, by: Sequence[str], rank_
     a retried task must not see another median than the others.
     """
     median = F.percentile_approx(finite(column), 0.5, round(1 / rank_error))
-    return materialize(df.dropna(subset=list(by)).groupBy(*by).agg(median.alias(FILL_VALUE)))
+    return checkpoint(df.dropna(subset=list(by)).groupBy(*by).agg(median.alias(FILL_VALUE)))
 
 
 def fill_from_groups(df: DataFrame, column: str, fills: DataFrame, keep_as: str | None = None) -> DataFrame:

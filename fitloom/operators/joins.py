@@ -1,23 +1,24 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.session import task_count
 
-BROADCAST_MAX_ROWS = 20_000
 BROADCAST_MAX_BYTES = 16 * 2**20
 
+_ROW_OVERHEAD_BYTES = 48
+_SALTS_PER_TASK = 4
 
-def if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
-    """Compute ``df`` into a constant table if it is small enough to broadcast, else return None."""
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_MAX_BYTES:
-        return None
-    return df.sparkSession.createDataFrame(head, df.schema)
+
+def table_bytes(*columns: str) -> Column:
+    """An aggregate: about how much memory these columns would take as a broadcast hash table."""
+    row_bytes = F.octet_length(F.struct(*columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def attach_lookup(
@@ -25,17 +26,18 @@ def attach_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     key_counts: DataFrame | None = None,
-    broadcast_rows: int = BROADCAST_MAX_ROWS,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join a lookup that has one row per key. Null keys match nothing.
 
-    A lookup that passes the size check is broadcast, so ``df`` is not shuffled. A larger one is
-    joined with salted keys. ``key_counts`` (the key columns and ``count``) tells how many rows
-    of ``df`` each key has, and saves counting them where that is already known.
+    The lookup is measured first, unless ``lookup_bytes`` is known, so store it if it is costly to
+    compute. A small one is broadcast and ``df`` is not shuffled. A large one is joined with salted
+    keys; ``key_counts`` (the key columns and ``count``) then saves counting the keys of ``df``.
     """
-    small = if_small(lookup, broadcast_rows)
-    if small is not None:
-        joined = df.join(F.broadcast(small), list(on), "left")
+    if lookup_bytes is None:
+        lookup_bytes = lookup.agg(table_bytes(*lookup.columns)).first()[0]
+    if lookup_bytes <= BROADCAST_MAX_BYTES:
+        joined = df.join(F.broadcast(lookup), list(on), "left")
     else:
         joined = _salted_join(df, lookup, list(on), df.groupBy(*on).count() if key_counts is None else key_counts)
     return joined.select(*df.columns, *(name for name in lookup.columns if name not in on))
@@ -44,20 +46,21 @@ def attach_lookup(
 def _salted_join(df: DataFrame, lookup: DataFrame, on: list[str], key_counts: DataFrame) -> DataFrame:
     """Spread the most frequent keys, and the null key, over many tasks.
 
-    With t tasks the k-th most frequent key, which has at most 1/k of the rows, gets t/k salts.
-    So no salted key exceeds one task's share, and only t keys need to be broadcast.
+    The k-th most frequent key has at most 1/k of the rows and gets n/k salts. So no salted key has
+    more than 1/n of the rows, and only n keys need to be broadcast.
     """
-    tasks = task_count(df.sparkSession)
-    top = key_counts.orderBy(F.desc("count")).limit(tasks).select(*on).toArrow()
-    salts = [-(-tasks // rank) for rank in range(1, top.num_rows + 1)]
+    most_salts = _SALTS_PER_TASK * task_count(df.sparkSession)
+    top = key_counts.orderBy(F.desc("count")).limit(most_salts).select(*on).toArrow()
+    salts = [math.ceil(most_salts / rank) for rank in range(1, top.num_rows + 1)]
     hot = F.broadcast(df.sparkSession.createDataFrame(top.append_column("_salts", pa.array(salts, pa.int32()))))
 
-    keyless = F.exists(F.array(*(F.isnull(name) for name in on)), lambda missing: missing)
-    row_salts = F.when(keyless, tasks).otherwise(F.coalesce("_salts", F.lit(1)))
+    keyless = F.array_contains(F.array(*map(F.isnull, on)), True)
+    row_salts = F.when(keyless, most_salts).otherwise(F.coalesce("_salts", F.lit(1)))
     rows = df.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*df.columns), row_salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     copies = lookup.join(hot, on, "left").withColumn("_salt", every_salt)
-    return rows.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], "left")
+    # The hint stops the planner from broadcasting the lookup after all because its files are small.
+    return rows.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], "left")
 
 
 def align_columns(

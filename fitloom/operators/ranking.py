@@ -17,6 +17,9 @@ from fitloom.session import constant_table, materialize, task_count
 POSITION = "position"
 GROUP_SIZE = "group_size"
 
+# A table that has been counted and is no longer than this may be sorted by a single task.
+ONE_TASK_ROWS = 100_000
+
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PARTITION_SHIFT = 33
 

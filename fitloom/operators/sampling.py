@@ -61,6 +61,12 @@ def _exact_shares(fractions: Mapping[str, float]) -> dict[str, Fraction]:
     return shares
 
 
+# The customary splits.
+THREE_WAY_SHARES = {"train": 0.7, "validation": 0.2, "test": 0.1}
+THREE_WAYS = by_fractions(THREE_WAY_SHARES)
+FOUR_TO_ONE = by_fractions({"train": 0.8, "validation": 0.2})
+
+
 def fit_split(df: DataFrame, key: Sequence[str], rule: SizeRule, seed: int = DEFAULT_SEED) -> Column:
     """An expression of the key that names each row's set, for sets of exactly the rule's sizes.
 
@@ -149,6 +155,11 @@ def split_into_batches(
     return batched.drop("_set", GROUP_SIZE, *size_columns)
 
 
+def only_train_batches(batched: DataFrame) -> DataFrame:
+    """Tidy the result of ``split_into_batches`` where the other sets are used whole."""
+    return batched.withColumn(BATCH, F.when(F.col(SPLIT) == "train", F.col(BATCH))).drop(POSITION)
+
+
 def make_batches(
     df: DataFrame,
     key: Sequence[str],

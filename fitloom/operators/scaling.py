@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.operators.batches import map_columns
 from fitloom.operators.joins import attach_lookup
 from fitloom.operators.statistics import column_moments
+from fitloom.session import checkpoint
 
 POPULATION, SAMPLE = 0, 1
 
@@ -53,9 +54,9 @@ def standardize_within(
     variance = "var_samp" if ddof == SAMPLE else "var_pop"
     elements = [f"`{vector}`[{place}]" for place in range(width)]
     moments = (F.expr(f"struct(avg({x}) AS mean, {variance}({x}) AS variance)") for x in elements)
-    fitted = df.groupBy(*by).agg(F.array(*moments).alias("_moments"))
+    fitted = checkpoint(df.groupBy(*by).agg(F.array(*moments).alias("_moments"), F.count("*").alias("count")))
     z_scores = F.zip_with(vector, "_moments", lambda x, m: F.try_divide(x - m["mean"], F.sqrt(m["variance"] + epsilon)))
-    return attach_lookup(df, fitted, by).withColumn(vector, z_scores).drop("_moments")
+    return attach_lookup(df, fitted.drop("count"), by, fitted).withColumn(vector, z_scores).drop("_moments")
 
 
 def standardize_rows(df: DataFrame, column: str, ddof: int) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import finite, whole_quotient
-from fitloom.session import materialize
-
-# Up to this many distinct values may meet in the task that finds a group's median.
-MEDIAN_TASK_VALUES = 500_000
+from fitloom.operators.ranking import ONE_TASK_ROWS
+from fitloom.session import checkpoint, materialize
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,9 +48,7 @@ def _with_variances(moments: DataFrame, population: Column) -> DataFrame:
     return moments.withColumns({"var_population": population, "var_sample": sample})
 
 
-def group_stats(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], task_values: int = MEDIAN_TASK_VALUES
-) -> DataFrame:
+def group_stats(df: DataFrame, by: Sequence[str], columns: Sequence[str], task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """``n_rows`` and each column's ``_mean`` and exact ``_median`` per group. Null keys form no group.
 
     Rows are first reduced to a count per distinct value. If those counts are few, Spark's exact
@@ -60,8 +56,8 @@ def group_stats(
     group's middle values, so that even a huge group of distinct values never meets in one task.
     """
     values = F.posexplode(F.array(*(finite(name).cast("double") for name in columns))).alias("_column", "_value")
-    counts = materialize(df.dropna(subset=list(by)).select(*by, values).groupBy(*by, "_column", "_value").count())
-    if counts.count() <= task_values:
+    counts = checkpoint(df.dropna(subset=list(by)).select(*by, values).groupBy(*by, "_column", "_value").count())
+    if counts.count() <= task_rows:
         counts = counts.withColumn("_votes", F.col("count"))
     else:
         counts = _vote_for_middle_values(counts, [*by, "_column"])

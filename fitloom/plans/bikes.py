@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
-from fitloom.functions.numeric import all_finite, finite
+from fitloom.functions.numeric import all_finite, finite, is_finite
+from fitloom.functions.tensors import as_matrix, permute_axes
 from fitloom.functions.times import day_of_month
 from fitloom.functions.vectors import one_hot
 from fitloom.learning.least_squares import fit_polynomial
 from fitloom.learning.recurrence import RecurrentCell, encode_sequences
 from fitloom.learning.sigmoid_unit import fit_sigmoid
 from fitloom.operators.columns import null_non_finite
-from fitloom.operators.sampling import split_approximately, split_exactly
+from fitloom.operators.sampling import (
+    SPLIT,
+    THREE_WAY_SHARES,
+    THREE_WAYS,
+    only_train_batches,
+    split_approximately,
+    split_exactly,
+    split_into_batches,
+)
 from fitloom.operators.scaling import SAMPLE, standardize
 from fitloom.operators.sequences import SEQUENCE, assign_sequences, collate, flag_remainder
 from fitloom.session import constant_table, materialize, spread
@@ -64,12 +73,31 @@ def prepare_bike_sequences(
     return collate(steps, ["station_id", SEQUENCE], ["features", "targets"])
 
 
+def batch_bike_sequences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 32, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Split the prepared sequences 70/20/10 and give the training share full, shuffled batches. Stores ``sets``."""
+    workspace = Workspace(spark, out_dir, "batch_bike_sequences")
+    sequences = prepare_bike_sequences(spark, data_dir, workspace.root)
+    batched = split_into_batches(sequences, ["station_id", SEQUENCE], THREE_WAYS, batch_size, seed, drop_last=True)
+    return workspace.deliver("sets", only_train_batches(batched), partition_by=[SPLIT])
+
+
+def transpose_bike_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The prepared sequences as one series per feature, the layout that a convolution over time takes."""
+    n_features = len(STEP_FEATURES) + N_WEATHER_KINDS
+    by_feature = permute_axes(F.flatten("features"), (SEQUENCE_LENGTH, n_features), (1, 0))
+    sequences = prepare_bike_sequences(spark, data_dir, out_dir)
+    return sequences.withColumn("features", as_matrix(by_feature, n_features, SEQUENCE_LENGTH))
+
+
 def encode_bike_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest recurrent cell's hidden state after each of a station's hours. A missing reading counts as 0."""
-    readings = [F.coalesce(finite(name), F.lit(0.0)) for name in ("temperature", "hum", "windspeed")]
+    readings = ["temperature", "hum", "windspeed"]
     model = load_latest(read_table(spark, data_dir, "saved_models"), "bikes_rnn")
     cell = RecurrentCell.from_model(model, len(readings), _HIDDEN_WIDTH)
-    hours = read_records(spark, data_dir, "bike_hours").withColumn("inputs", F.array(*readings))
+    inputs = F.array(*(F.coalesce(finite(name), F.lit(0.0)) for name in readings))
+    hours = read_records(spark, data_dir, "bike_hours", readings).withColumn("inputs", inputs)
     return encode_sequences(hours, ["station_id"], "instant", "inputs", cell)
 
 
@@ -78,7 +106,7 @@ def fit_sigmoid_unit(
 ) -> DataFrame:
     """Train one sigmoid neuron to tell the felt temperature from temperature and wind, and report its progress."""
     features, label = ["temperature", "windspeed"], "atemp"
-    hours = read_records(spark, data_dir, "bike_hours", all_finite([*features, label]))
+    hours = read_records(spark, data_dir, "bike_hours", [*features, label]).where(all_finite([*features, label]))
     report = fit_sigmoid(hours, features, label, learning_rate, epochs, report_every)
     rows = [(point.epoch_no, point.loss, *point.parameters) for point in report]
     return constant_table(spark, rows, "epoch_no int, loss double, w0 double, w1 double, b double")
@@ -86,7 +114,7 @@ def fit_sigmoid_unit(
 
 def fit_cubic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares curve a + bx + cx^2 + dx^3 of hourly rentals against the temperature x."""
-    hours = read_records(spark, data_dir, "bike_hours", all_finite(["temperature"]) & F.isnotnull("cnt"))
+    hours = read_records(spark, data_dir, "bike_hours", ["temperature", "cnt"]).where(is_finite("temperature")).dropna()
     fit = fit_polynomial(hours, "temperature", "cnt", degree=3)
     row = (fit.n_rows, *(fit.coefficients or [None] * 4), fit.sse)
     return constant_table(spark, [row], "n_rows bigint, a double, b double, c double, d double, sse double")
@@ -101,10 +129,10 @@ def split_by_count(
         held_out = min(validation_size, n_hours // 2)
         return {"train": n_hours - held_out, "validation": held_out}
 
-    return split_exactly(materialize(read_records(spark, data_dir, "bike_hours").select(*KEY)), KEY, sizes, seed)
+    return split_exactly(materialize(read_records(spark, data_dir, "bike_hours", columns=[])), KEY, sizes, seed)
 
 
 def split_by_fraction_approximately(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the hours about 70/20/10, in such a way that new data never moves an hour to another set."""
-    hours = read_records(spark, data_dir, "bike_hours").select(*KEY)
-    return split_approximately(hours, KEY, {"train": 0.7, "validation": 0.2, "test": 0.1}, seed)
+    hours = read_records(spark, data_dir, "bike_hours", columns=[])
+    return split_approximately(hours, KEY, THREE_WAY_SHARES, seed)

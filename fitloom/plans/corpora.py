@@ -1,6 +1,6 @@
 """The labeled digit and object corpora: storing, profiling, normalizing and batching their images."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -55,17 +55,17 @@ def is_labeled() -> Column:
     return F.col("class_no").between(0, N_CLASSES - 1)
 
 
-def usable_images(images: DataFrame, corpus: str, *splits: str) -> DataFrame:
-    """The whole, labeled images of one corpus in the given published splits."""
-    return images.where((F.col("corpus") == corpus) & F.col("split_name").isin(*splits) & is_labeled() & is_whole())
+def usable_images(images: DataFrame, corpora: Sequence[str], splits: Sequence[str]) -> DataFrame:
+    """The whole, labeled images of the given corpora and published splits."""
+    return images.where(F.col("corpus").isin(*corpora) & F.col("split_name").isin(*splits) & is_labeled() & is_whole())
 
 
 def with_set_names(images: DataFrame, corpus: str, seed: int) -> DataFrame:
     """One corpus's usable images, in the same sets as ``prepare_image_corpora`` gives them, without a shuffle."""
     rule = _validation_rule(CORPORA[corpus].validation_one_in)
-    carved = fit_split(usable_images(images, corpus, "train"), KEY, rule, seed)
+    carved = fit_split(usable_images(images, [corpus], ["train"]), KEY, rule, seed)
     set_name = F.when(F.col("split_name") == "test", "test").otherwise(carved)
-    return usable_images(images, corpus, "train", "test").withColumn(SET, set_name).drop("split_name")
+    return usable_images(images, [corpus], ["train", "test"]).withColumn(SET, set_name).drop("split_name")
 
 
 def store_corpus_splits(

@@ -1,5 +1,6 @@
 """Applying saved image models to the corpora."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.learning import architectures
 from fitloom.learning.network import Network
-from fitloom.learning.scoring import OUTPUTS, Scorer, classify, score
-from fitloom.operators.columns import union_tables
+from fitloom.learning.scoring import OUTPUTS, Scorer, classify, score, score_by
 from fitloom.operators.metrics import accuracy
 from fitloom.plans.corpora import CORPORA, KEY, N_CLASSES, is_whole, usable_images
 from fitloom.session import constant_table, spread
@@ -17,6 +17,8 @@ from fitloom.sources.registry import ModelRegistry, load_latest
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
 
+_logger = logging.getLogger(__name__)
+
 DENSE_UNITS = [256, 256]
 
 # The project "<corpus>_<family>" holds the checkpoints of a family's network for one corpus.
@@ -56,12 +58,14 @@ def evaluate(
 
     Stores the ``predictions``, which it returns, and their ``accuracy`` in percent by corpus.
     """
-    scored = []
-    for corpus in corpora:
-        test_set = usable_images(images, corpus, "test").select(*KEY, "corpus", "class_no", "pixels")
-        scored.append(score(spread(test_set, *KEY), "pixels", load_classifier(checkpoints, corpus, family)))
-    predictions = workspace.deliver("predictions", classify(union_tables(*scored)))
-    workspace.table("accuracy").replace(accuracy(predictions, "predicted", "class_no", ["corpus"]))
+    classifiers = {corpus: load_classifier(checkpoints, corpus, family) for corpus in corpora}
+    test_sets = usable_images(images, corpora, ["test"]).select(*KEY, "corpus", "class_no", "pixels")
+    scored = score_by(spread(test_sets, *KEY), "corpus", "pixels", classifiers)
+    predictions = workspace.deliver("predictions", classify(scored))
+    report = accuracy(predictions, "predicted", "class_no", ["corpus"]).toArrow()
+    workspace.table("accuracy").replace(report)
+    for row in report.to_pylist():
+        _logger.info("%(corpus)s: %(accuracy).3f%% of %(n_rows)d test images are classified correctly", row)
     return predictions
 
 

@@ -17,7 +17,15 @@ from fitloom.learning.tracking import TrainingLog
 from fitloom.learning.trainer import Schedule, Trial, train
 from fitloom.operators import metrics, statistics
 from fitloom.operators.columns import assemble_features, cast_columns, union_tables
-from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, split_exactly, split_into_batches
+from fitloom.operators.sampling import (
+    BATCH,
+    FOUR_TO_ONE,
+    SPLIT,
+    THREE_WAYS,
+    only_train_batches,
+    split_exactly,
+    split_into_batches,
+)
 from fitloom.operators.scaling import POPULATION, standardize
 from fitloom.session import constant_table
 from fitloom.sources.registry import load_in_groups, load_latest
@@ -55,9 +63,8 @@ def prepare_housing(
     blocks = read_table(spark, data_dir, "housing_blocks").withColumn(REASON, reason)
     complete = workspace.set_aside("incomplete_blocks", blocks)
     samples = assemble_features(standardize(complete, FEATURES, POPULATION), FEATURES)
-    rule = by_fractions({"train": 0.7, "validation": 0.2, "test": 0.1})
-    batched = split_into_batches(samples, KEY, rule, batch_size, seed, drop_last=True)
-    sets = batched.select(*KEY, "features", TARGET, SPLIT, F.when(F.col(SPLIT) == "train", F.col(BATCH)).alias(BATCH))
+    batched = split_into_batches(samples, KEY, THREE_WAYS, batch_size, seed, drop_last=True)
+    sets = only_train_batches(batched).select(*KEY, "features", TARGET, SPLIT, BATCH)
     return workspace.deliver("sets", sets, partition_by=[SPLIT])
 
 
@@ -78,8 +85,7 @@ def train_housing_regressor(
     optimizer: Optimizer = Optimizer("Adam", 0.01),
 ) -> DataFrame:
     """Train the 8-20-20-1 network on four fifths of the blocks, logging every epoch, and predict them all."""
-    rule = by_fractions({"train": 0.8, "validation": 0.2})
-    rows = split_exactly(_network_inputs(spark, data_dir), KEY, rule, schedule.seed)
+    rows = split_exactly(_network_inputs(spark, data_dir), KEY, FOUR_TO_ONE, schedule.seed)
     log = TrainingLog(Workspace(spark, out_dir, "train_housing_regressor"))
     with ShardedSamples(rows, KEY, "features", TARGET, F.col(SPLIT) == "validation", schedule.seed) as samples:
         (fit,) = train(samples, [Trial(PROJECT, NETWORK, optimizer)], schedule, log)

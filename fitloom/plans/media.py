@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fitloom.functions.validation import REASON, first_failure
 from fitloom.operators.audio import FRAME_LENGTH, spectrogram, to_waveforms
 from fitloom.operators.scaling import SAMPLE, standardize_rows
+from fitloom.operators.sequences import SEQUENCE, to_sequences
 from fitloom.operators.video import CLIP_AXES, assemble_clips, check_frames
-from fitloom.session import spread
+from fitloom.session import checkpoint, spread
 from fitloom.sources.audio import decode_wav
 from fitloom.sources.files import read_files
 from fitloom.sources.store import Workspace
@@ -52,11 +53,23 @@ def standardize_scan_slices(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     slices = read_table(spark, data_dir, "scan_slices").withColumn(REASON, reason)
     workspace = Workspace(spark, out_dir, "standardize_scan_slices")
-    usable = workspace.set_aside("unusable_slices", slices, [*key, "height", "width"]).dropDuplicates(key)
+    usable = workspace.set_aside("unusable_slices", slices, [*key, "height", "width"]).distinct()
     standardized = standardize_rows(usable, "voxels", SAMPLE)
     return standardized.withColumnsRenamed({"mean": "slice_mean", "deviation": "slice_std", "z_scores": "z_voxels"})
 
 
+def assemble_scan_volumes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, depth: int = 16
+) -> DataFrame:
+    """Stack each scan's z-scored slices of one size, in order, into slabs of up to ``depth`` slices.
+
+    A whole volume would be too large for a row. A constant slice keeps its place as a null.
+    """
+    slices = standardize_scan_slices(spark, data_dir, out_dir).drop("slice_mean", "slice_std")
+    slabs = to_sequences(checkpoint(slices), ["volume_id", "height", "width"], "slice_no", depth)
+    return slabs.withColumnsRenamed({SEQUENCE: "slab_no", "slice_no": "slice_nos"})
+
+
 def assemble_video_clips(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, length: int = 16, axes: Sequence[str] = CLIP_AXES
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from fitloom.operators.columns import assemble_features, derive_sum, set_where,
 from fitloom.operators.encoding import fit_dictionary, label_encode
 from fitloom.operators.imputation import fill_from_groups, fit_approximate_medians, fit_group_means, fit_group_medians
 from fitloom.operators.ranking import row_index
-from fitloom.operators.sampling import SPLIT, by_fractions, fit_split, split_exactly
+from fitloom.operators.sampling import FOUR_TO_ONE, SPLIT, fit_split, split_exactly
 from fitloom.operators.scaling import POPULATION, standardize
 from fitloom.operators.statistics import column_moments, group_stats
 from fitloom.session import materialize, spread
@@ -56,7 +56,6 @@ CSV_COLUMNS = [
 ]
 
 _HIDDEN_UNITS = [30, 30]
-_SPLIT_RULE = by_fractions({"train": 0.8, "validation": 0.2})
 
 
 def read_passenger_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -152,6 +151,12 @@ def prepare_passengers(
     return workspace.deliver("sets", with_vectors, partition_by=[SPLIT]).drop("features")
 
 
+def load_passenger_set(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One set that ``prepare_passengers`` stored, as feature vectors. The test set has no label."""
+    rows = Workspace(spark, out_dir).table("sets").read().where(F.col(SPLIT) == name)
+    return rows.select(*KEY, "features", *([] if name == "test" else [LABEL]))
+
+
 def export_passenger_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the unlabeled passengers with the latest saved network and store ``submission`` as CSV."""
     network = dense_network(len(FEATURES), _HIDDEN_UNITS, 2)
@@ -173,7 +178,7 @@ def train_passenger_regressor(
     """Fit survival as a number by squared error, logging every epoch and every mini-batch."""
     features = passenger_features(read_table(spark, data_dir, "passengers"))
     complete = materialize(features.where(F.col(LABEL).isin(0, 1)).dropna(subset=FEATURES))
-    rows = _scaled_by_train_rows(split_exactly(complete, KEY, _SPLIT_RULE, schedule.seed))
+    rows = _scaled_by_train_rows(split_exactly(complete, KEY, FOUR_TO_ONE, schedule.seed))
     trial = Trial("passenger_regressor", dense_network(len(FEATURES), _HIDDEN_UNITS, 1, loss=squared_error), optimizer)
     log = TrainingLog(Workspace(spark, out_dir, "train_passenger_regressor"))
     with ShardedSamples(rows, KEY, "features", LABEL, F.col(SPLIT) == "validation", schedule.seed) as samples:
@@ -212,7 +217,7 @@ def _with_title(passengers: DataFrame) -> DataFrame:
 
 def _prepared_sets(passengers: DataFrame, seed: int) -> DataFrame:
     labeled, _ = split_labeled(passengers, LABEL)
-    split = F.when(F.isnull(LABEL), "test").otherwise(fit_split(labeled, KEY, _SPLIT_RULE, seed))
+    split = F.when(F.isnull(LABEL), "test").otherwise(fit_split(labeled, KEY, FOUR_TO_ONE, seed))
     return passenger_features(passengers).select(*KEY, split.alias(SPLIT), LABEL, *FEATURES)
 
 

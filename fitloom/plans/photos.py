@@ -16,11 +16,11 @@ from fitloom.learning.shards import ShardedSamples, ShardLimits
 from fitloom.learning.tracking import TrainingLog
 from fitloom.learning.trainer import Schedule, Trial, train
 from fitloom.operators.images import PixelScaling, channel_stats, channel_sums, photo_tensors, resize_photos
-from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, split_exactly, split_into_batches
+from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, only_train_batches, split_exactly, split_into_batches
 from fitloom.plans.training import ADAM, NARROW
 from fitloom.session import checkpoint, materialize, spread, task_count
 from fitloom.sources.files import path_matches, read_files
-from fitloom.sources.images import decode_images, describe_images
+from fitloom.sources.images import decode_images
 from fitloom.sources.store import WIDE_ROWS, Workspace
 
 KEY = ["file_id"]
@@ -28,7 +28,9 @@ KEY = ["file_id"]
 # The pet folders in the order of their class numbers.
 PET_FOLDERS = ["pets/dog", "pets/cat"]
 PHOTO_SHAPE = (256, 256, 3)
-LARGE_PHOTO_SHAPE = (227, 227, 3)
+
+# The large network's input. It learns much sooner from values that are roughly centered.
+LARGE_PHOTO = PixelScaling((227, 227, 3), means=(0.5,), deviations=(0.25,))
 
 _TRAIN_SHARE = 0.7
 _UNDECODABLE = "not a complete picture"
@@ -72,7 +74,7 @@ def prepare_pet_photos(
     files = _pet_files(spark, data_dir)
     rule = by_fractions({"train": _TRAIN_SHARE, "test": 1 - _TRAIN_SHARE})
     batched = split_into_batches(_decodable(files, workspace), KEY, rule, batch_size, seed)
-    listed = batched.select(*KEY, _pet_class(), SPLIT, F.when(F.col(SPLIT) == "train", F.col(BATCH)).alias(BATCH))
+    listed = only_train_batches(batched).select(*KEY, _pet_class(), SPLIT, BATCH)
     tensors = photo_tensors(_decode_listed(files, listed), PixelScaling(PHOTO_SHAPE))
     return workspace.deliver("tensors", tensors, partition_by=[SPLIT], options=WIDE_ROWS).drop("tensor")
 
@@ -84,7 +86,7 @@ def train_photo_classifier(
 
     ``listed`` gives each decodable file's ``class_no`` and its ``split_name``, train or validation.
     """
-    photos = checkpoint(resize_photos(_decode_listed(files, listed), *LARGE_PHOTO_SHAPE[:2]))
+    photos = checkpoint(resize_photos(_decode_listed(files, listed), *LARGE_PHOTO.shape[:2]))
     held_out, limits = F.col(SPLIT) == "validation", ShardLimits(min_rows=2 * schedule.batch_size)
     with ShardedSamples(photos, KEY, "pixels", "class_no", held_out, schedule.seed, limits) as samples:
         (fit,) = train(samples, [trial], schedule, log)
@@ -106,7 +108,7 @@ def train_alexnet_large_corpus(
     files = _pet_files(spark, data_dir)
     rule = by_fractions({"train": _TRAIN_SHARE, "validation": 1 - _TRAIN_SHARE})
     listed = split_exactly(_decodable(files, workspace), KEY, rule, schedule.seed).select(*KEY, SPLIT, _pet_class())
-    network = large_alexnet(PixelScaling(LARGE_PHOTO_SHAPE), n_classes, width)
+    network = large_alexnet(LARGE_PHOTO, n_classes, width)
     trial = Trial("photos_alexnet", network, optimizer, notes={"width": width})
     return train_photo_classifier(files, listed, trial, schedule, TrainingLog(workspace))
 
@@ -124,7 +126,7 @@ def _pet_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decodable(files: DataFrame, workspace: Workspace) -> DataFrame:
     """The id and path of each file that decodes; the others are stored as ``undecodable_files``."""
     reason = first_failure({_UNDECODABLE: F.isnotnull("image_format")}).alias(REASON)
-    checked = materialize(describe_images(spread(files, *KEY)).select(*KEY, "file_path", reason))
+    checked = materialize(decode_images(spread(files, *KEY)).select(*KEY, "file_path", reason))
     return workspace.set_aside("undecodable_files", checked)
 
 

@@ -12,8 +12,9 @@ from fitloom.operators.curves import (
     DEFAULT_VALIDATION_INTERVAL,
     TRAIN,
     VALIDATION,
+    mean_loss,
+    pooled_accuracy,
     replay_early_stopping,
-    roll_up_batches,
     setting_or_default,
     validation_checks,
 )
@@ -36,14 +37,13 @@ def format_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of both phases, and the training speed, at each epoch that a run validates."""
-    batches = read_records(spark, data_dir, "batch_log", F.col("phase").isin(TRAIN, VALIDATION))
-    phases = roll_up_batches(batches, ["run_id", "epoch_no", "phase"], F.max("logged_at").alias("logged_at"))
+    batches = read_records(spark, data_dir, "batch_log").where(F.col("phase").isin(TRAIN, VALIDATION))
     measures = {
-        f"{phase}_{measure}": F.max(F.when(F.col("phase") == phase, F.col(measure)))
+        f"{phase}_{name}": measure(F.col("phase") == phase)
         for phase in (TRAIN, VALIDATION)
-        for measure in ("loss", "accuracy")
+        for name, measure in {"loss": mean_loss, "accuracy": pooled_accuracy}.items()
     }
-    epochs = phases.groupBy("run_id", "epoch_no").agg(
+    epochs = batches.groupBy("run_id", "epoch_no").agg(
         F.max("logged_at").alias("finished_at"), *(value.alias(name) for name, value in measures.items())
     )
 
@@ -85,12 +85,9 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_row_range(spark: SparkSession, data_dir: str, *, offset: int | None = None, count: int = 2048) -> DataFrame:
     """One page of the batch log in time order, from ``offset`` on; by default from its middle."""
-    key = RECORD_KEYS["batch_log"]
-    batches = read_table(spark, data_dir, "batch_log").select(*key, "loss", "logged_at")
-    # Copies agree in their time as well; naming it lets the filter on time run before the shuffle.
-    distinct = batches.dropDuplicates([*key, "logged_at"])
+    batches = read_records(spark, data_dir, "batch_log", ["loss", "logged_at"])
     start = (lambda n_rows: n_rows // 2) if offset is None else offset
-    page = take_rows(distinct, ["logged_at", *key], start, count, epoch_seconds("logged_at"))
+    page = take_rows(batches, ["logged_at", *RECORD_KEYS["batch_log"]], start, count, epoch_seconds("logged_at"))
     return page.select(F.col(POSITION).alias("row_no"), *batches.columns)
 
 

@@ -37,14 +37,15 @@ def feature_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
         "shifted": ("add", range(N_CLASSES)),
     }
     results = (vectors.elementwise(MAIN, *operand).alias(name) for name, operand in operands.items())
-    return _sound_scores(spark, data_dir).select(*KEY, *results)
+    return _sound_scores(spark, data_dir, AUX1).select(*KEY, *results)
 
 
 def concat_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the three heads' scores end to end, and stack them along a new first and a new last axis."""
     full_length = F.array(*map(F.size, HEADS)) == F.lit([N_CLASSES] * len(HEADS))
     by_head, by_class = (tensors.stack(HEADS, [N_CLASSES], axis) for axis in (0, 1))
-    return read_records(spark, data_dir, "head_scores", full_length).select(
+    scores = read_records(spark, data_dir, "head_scores", HEADS).where(full_length)
+    return scores.select(
         *KEY,
         F.concat(*HEADS).alias("concatenated"),
         tensors.as_matrix(by_head, len(HEADS), N_CLASSES).alias("stacked_first"),
@@ -54,7 +55,7 @@ def concat_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score vector's sum, mean, sample deviation and dot product with the first auxiliary head."""
-    return _sound_scores(spark, data_dir).select(
+    return _sound_scores(spark, data_dir, AUX1).select(
         *KEY,
         vectors.total(MAIN).alias("score_sum"),
         vectors.mean(MAIN).alias("score_mean"),
@@ -71,7 +72,7 @@ def activate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score each class's score within its run's scoring batch."""
-    scores = _sound_scores(spark, data_dir).select(*KEY, "batch_no", F.col(MAIN).alias("normalized"))
+    scores = _sound_scores(spark, data_dir, "batch_no").withColumnRenamed(MAIN, "normalized")
     batch = ["run_id", "batch_no"]
     return standardize_within(scores, "normalized", N_CLASSES, batch, POPULATION, vectors.NORMALIZATION_EPSILON)
 
@@ -105,14 +106,14 @@ def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def batched_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scoring batch, its main scores transposed times its first auxiliary scores."""
     both_sound = vectors.is_sound(MAIN, N_CLASSES) & vectors.is_sound(AUX1, N_CLASSES)
-    scores = read_records(spark, data_dir, "head_scores", both_sound)
+    scores = read_records(spark, data_dir, "head_scores", ["batch_no", MAIN, AUX1]).where(both_sound)
     products = grouped_transposed_product(scores, ["run_id", "batch_no"], MAIN, AUX1, (N_CLASSES, N_CLASSES))
     return products.withColumnRenamed("n_rows", "n_images")
 
 
 def align_scores_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each image's label beside the scores of all runs, exposing images and scores without a partner."""
-    scores = read_records(spark, data_dir, "head_scores")
+    scores = read_records(spark, data_dir, "head_scores", [MAIN])
     per_image = collate(scores, ["image_id"], ["run_id", MAIN], order_by="run_id")
     labels = read_table(spark, data_dir, "corpus_images").select("image_id", "class_no")
     return align_columns(labels, per_image, ["image_id"], ("image_only", "scores_only")).select(
@@ -149,15 +150,15 @@ def class_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's cross-entropy, of the main head alone and with both auxiliary heads weighted in."""
-    labeled = _sound_scores(spark, data_dir).join(_labels(spark, data_dir), "image_id")
+    labeled = _sound_scores(spark, data_dir, AUX1, AUX2).join(_labels(spark, data_dir), "image_id")
     weights = dict.fromkeys([AUX1, AUX2], AUXILIARY_LOSS_WEIGHT)
     return multi_head_loss(labeled, MAIN, weights, "class_no", ["run_id"]).withColumnRenamed("n_rows", "n_images")
 
 
-def _sound_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct rows with sound main scores, as doubles. An auxiliary head is null unless it is sound too."""
-    scores = read_records(spark, data_dir, "head_scores", vectors.is_sound(MAIN, N_CLASSES))
-    auxiliary = {head: vectors.sound(head, N_CLASSES) for head in (AUX1, AUX2)}
+def _sound_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The records with sound main scores, as doubles. An auxiliary head among ``columns`` is null unless sound."""
+    scores = read_records(spark, data_dir, "head_scores", [*columns, MAIN]).where(vectors.is_sound(MAIN, N_CLASSES))
+    auxiliary = {head: vectors.sound(head, N_CLASSES) for head in columns if head in HEADS}
     return scores.withColumns({MAIN: F.col(MAIN).cast("array<double>"), **auxiliary})
 
 

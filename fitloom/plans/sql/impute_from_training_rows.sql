@@ -1,7 +1,8 @@
 WITH titled AS (
     SELECT * REPLACE (CASE WHEN isfinite(age) THEN age END AS age, CASE WHEN isfinite(fare) THEN fare END AS fare),
         CASE WHEN regexp_matches(full_name, '[,.]') THEN
-            regexp_replace(regexp_extract(full_name, '^[^,.]*[,.]([^,.]*)', 1), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
+            regexp_replace(regexp_extract(full_name, '^[^,.]*[,.]([^,.]*)', 1),
+                '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
         END AS title
     FROM passengers
 ),

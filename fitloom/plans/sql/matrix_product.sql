@@ -6,7 +6,8 @@ WITH sound AS (
 scores AS (SELECT image_id, generate_subscripts(z, 1) - 1 AS i, unnest(z) AS a FROM sound),
 summed AS (SELECT image_id, i, sum(a) AS a FROM scores GROUP BY image_id, i),
 images AS (
-    SELECT image_id, list_transform(regexp_extract_all(hex(pixels), '..'), lambda digits: ('0x' || digits)::INTEGER) AS bytes
+    SELECT image_id,
+        list_transform(regexp_extract_all(hex(pixels), '..'), lambda digits: ('0x' || digits)::INTEGER) AS bytes
     FROM corpus_images
     WHERE corpus = 'digits' AND octet_length(pixels) = 784
 ),

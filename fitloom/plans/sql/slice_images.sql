@@ -1,5 +1,6 @@
 WITH images AS (
-    SELECT image_id, list_transform(regexp_extract_all(hex(pixels), '..'), lambda digits: ('0x' || digits)::INTEGER)::SMALLINT[] AS bytes
+    SELECT image_id,
+        list_transform(regexp_extract_all(hex(pixels), '..'), lambda digits: ('0x' || digits)::SMALLINT) AS bytes
     FROM corpus_images
     WHERE corpus = 'objects' AND octet_length(pixels) = 3072
 )

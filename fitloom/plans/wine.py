@@ -15,7 +15,7 @@ from fitloom.learning.shards import ShardedSamples
 from fitloom.learning.tracking import TrainingLog
 from fitloom.learning.trainer import Schedule, Trial, train
 from fitloom.operators.columns import assemble_features
-from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, by_holdout, split_exactly, split_into_batches
+from fitloom.operators.sampling import BATCH, SPLIT, THREE_WAYS, by_holdout, split_exactly, split_into_batches
 from fitloom.operators.scaling import SAMPLE, standardize
 from fitloom.operators.sequences import collate
 from fitloom.operators.statistics import column_moments
@@ -72,8 +72,7 @@ def batch_wine_dataset(
     """
     workspace = Workspace(spark, out_dir, "batch_wine_dataset")
     samples = wine_samples(read_files(spark, data_dir, FILES), workspace)
-    rule = by_fractions({"train": 0.7, "validation": 0.2, "test": 0.1})
-    batched = split_into_batches(samples, KEY, rule, batch_size, seed, drop_last=True)
+    batched = split_into_batches(samples, KEY, THREE_WAYS, batch_size, seed, drop_last=True)
     sets = workspace.deliver("sets", batched, partition_by=[SPLIT])
     training = sets.where((F.col(SPLIT) == "train") & F.isnotnull(BATCH))
     return collate(training, [BATCH], [*KEY, "features", "one_hot"]).select(

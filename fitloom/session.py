@@ -15,6 +15,7 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -81,10 +82,9 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if they come from only a few files.
+    """Deal a scan's rows out to all cores ahead of costly per-row work.
 
-    A table of many files is already scanned in parallel and is not shuffled.
+    Only a table too small to give every core a partition of its own is shuffled.
     """
-    if len(df.inputFiles()) >= df.sparkSession.sparkContext.defaultParallelism:
-        return df
-    return df.repartition(task_count(df.sparkSession), *key)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *key) if df.rdd.getNumPartitions() < cores else df

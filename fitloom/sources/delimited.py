@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import FLOATING_TYPES, parse_number
+from fitloom.functions.numeric import DECIMAL_PATTERN, FLOATING_TYPES, is_finite, parse_number
 from fitloom.functions.validation import REASON, first_failure
 from fitloom.sources.store import StoredTable
 
@@ -59,7 +59,7 @@ def write_csv(df: DataFrame, path: str) -> StoredTable:
 
 def _text() -> Column:
     """A landed file as text, without a byte order mark and with invalid UTF-8 replaced."""
-    return F.ltrim(F.make_valid_utf8(F.col("file_bytes").cast("string")), F.lit("﻿"))
+    return F.ltrim(F.make_valid_utf8(F.col("file_bytes").cast("string")), F.lit("\ufeff"))
 
 
 def header_names(files: DataFrame, separator: str, width: int) -> list[str] | None:
@@ -81,19 +81,26 @@ def parse_numeric_lines(
 ) -> DataFrame:
     """Add ``numbers``, each line's ``width`` fields as doubles, and ``reason``.
 
-    ``converters`` maps field positions to expressions that replace the plain number parser.
+    ``converters`` maps field positions to expressions that read those fields instead.
     """
-    parsers = [(converters or {}).get(place, parse_number) for place in range(width)]
-    numbers = F.array(*(parse(F.get("_fields", place)) for place, parse in enumerate(parsers)))
+    converters, between = converters or {}, re.escape(separator)
+    # One pattern for the whole line is much cheaper than one for each field.
+    pattern = between.join(f"[^{between}]*+" if place in converters else DECIMAL_PATTERN for place in range(width))
+
+    def read(field: Column, place: Column) -> Column:
+        number = field.try_cast("double")
+        for special, convert in converters.items():
+            number = F.when(place == special, convert(field)).otherwise(number)
+        return number
+
     reason = first_failure(
         {
             "blank line": F.trim("line") != "",
-            "wrong number of fields": F.size("_fields") == width,
-            "invalid field": F.array_size(F.array_compact("numbers")) == width,
+            "wrong number of fields": F.size("numbers") == width,
+            "invalid field": F.col("line").rlike(rf"\A{pattern}\z") & F.forall("numbers", is_finite),
         }
     )
-    fields = lines.withColumn("_fields", F.split("line", re.escape(separator)))
-    return fields.withColumn("numbers", numbers.cast("array<double>")).withColumn(REASON, reason).drop("_fields")
+    return lines.withColumn("numbers", F.transform(F.split("line", between), read)).withColumn(REASON, reason)
 
 
 def csv_records(files: DataFrame) -> DataFrame:

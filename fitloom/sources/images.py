@@ -1,8 +1,8 @@
 """Decoding landed PNG and JPEG files inside the executors' JVM.
 
 Spark's ``image`` source uses the JDK's codecs too, but reads only loose files. ``ImageDecoder.java``
-applies them to a binary column, so pictures can stay packed in Parquet and the executors need no
-Python imaging package.
+is a small Java UDF that applies them to a binary column, so pictures can stay packed in Parquet and
+the executors need no Python imaging package.
 """
 
 import io
@@ -15,43 +15,37 @@ from pyspark.sql import functions as F
 from fitloom.session import new_folder
 from fitloom.sources import filesystem
 
-_DECODER_CLASS = "fitloom.ImageDecoder"
-_DECODER_JAR_SETTING = "spark.fitloom.imageDecoderJar"
+_FUNCTION = "fitloom_decode_image"
+_JAR_SETTING = "spark.fitloom.imageDecoderJar"
+_IMAGE_FIELDS = "image_format string, height int, width int, channels int, pixels binary"
 
 
-def describe_images(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by ``image_format``, ``height``, ``width`` and ``channels``.
+def decode_images(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` by ``image_format``, ``height``, ``width``, ``channels`` and ``pixels``.
 
-    All four are null unless the whole file decodes.
+    The pixels are 8-bit values by row, column and channel: gray or red, green and blue, then any
+    alpha. All five columns are null unless the whole file decodes.
     """
-    return _call_decoder(files, "describe").drop("_reply")
-
-
-def decode_images(files: DataFrame) -> DataFrame:
-    """Like ``describe_images``, with 8-bit ``pixels`` by row, column and channel (gray or RGB, then alpha)."""
-    return _call_decoder(files, "decode").withColumn("pixels", F.unbase64(F.get("_reply", 4))).drop("_reply")
-
-
-def _call_decoder(files: DataFrame, method: str) -> DataFrame:
-    _install_decoder(files.sparkSession)
-    reply = F.java_method(F.lit(_DECODER_CLASS), F.lit(method), F.base64("file_bytes"))
-    shape = {name: F.get("_reply", place).cast("int") for place, name in enumerate(["height", "width", "channels"], 1)}
-    replies = files.withColumn("_reply", F.split(reply, ",", 5)).drop("file_bytes")
-    return replies.withColumns({"image_format": F.nullif(F.get("_reply", 0), F.lit("")), **shape})
-
-
-def _install_decoder(spark: SparkSession) -> None:
-    """Build the decoder once per session, with the compiler that Spark ships, and hand it to the executors."""
-    jar = spark.conf.get(_DECODER_JAR_SETTING, None)
-    if jar is None:
-        compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
-        compiler.cook(resources.files(__package__).joinpath("ImageDecoder.java").read_text())
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for name, bytecode in compiler.getBytecodes().items():
-                archive.writestr(f"{name.replace('.', '/')}.class", bytes(bytecode))
-        jar = filesystem.qualify(spark, f"{new_folder(spark, 'image-decoder')}.jar")
-        filesystem.write_bytes(spark, jar, content.getvalue())
-        spark.conf.set(_DECODER_JAR_SETTING, jar)
-    # Repeated on every use, because it also puts the jar on the calling thread's class path.
+    if files.sparkSession.conf.get(_JAR_SETTING, None) is None:
+        _register_decoder(files.sparkSession)
+    # As a generator's input the call is made once, however often its fields are used afterwards.
+    return files.select("*", F.inline(F.array(F.call_udf(_FUNCTION, "file_bytes")))).drop("file_bytes")
+
+
+def _register_decoder(spark: SparkSession) -> None:
+    """Build the UDF with the compiler that Spark ships, which spares the package a build step of its own."""
+    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
+    compiler.cook(resources.files(__package__).joinpath("ImageDecoder.java").read_text())
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, bytecode in compiler.getBytecodes().items():
+            archive.writestr(f"{name.replace('.', '/')}.class", bytes(bytecode))
+    jar = filesystem.qualify(spark, f"{new_folder(spark, 'image-decoder')}.jar")
+    filesystem.write_bytes(spark, jar, content.getvalue())
     spark.sql(f"ADD JAR '{jar}'")
+
+    # registerJavaFunction insists on a generic signature, which this compiler does not write.
+    decoder = compiler.getClassLoader().loadClass("fitloom.ImageDecoder").newInstance()
+    result_type = getattr(spark._jvm, "org.apache.spark.sql.types.DataType").fromDDL(_IMAGE_FIELDS)
+    spark._jsparkSession.udf().register(_FUNCTION, decoder, result_type)
+    spark.conf.set(_JAR_SETTING, jar)

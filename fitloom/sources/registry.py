@@ -10,7 +10,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.learning.model import MAX_MODEL_VALUES, CheckpointError, Model
+from fitloom.functions.vectors import total
+from fitloom.learning.model import MAX_MODEL_VALUES, VALUE_FIELDS, CheckpointError, Model
 from fitloom.operators.joins import attach_lookup
 from fitloom.sources.store import WIDE_ROWS, KeyedTable
 
@@ -37,7 +38,7 @@ def load_in_groups(checkpoints: DataFrame, project: str, group_size: int = 64) -
 def _fetch(checkpoints: DataFrame, project: str, ids: Sequence[int]) -> dict[int, Model]:
     """Bring checkpoints to the application; the executors withhold any that is too large."""
     limit = MAX_MODEL_VALUES // len(ids)
-    fits = F.size(parameter_values(["weight", "bias", "running_mean", "running_var"])) <= limit
+    fits = total(F.transform(_value_arrays(VALUE_FIELDS), lambda values: F.size(values))) <= limit
     wanted = checkpoints.where(F.col("checkpoint_id").isin(*ids)).select("checkpoint_id", F.when(fits, F.col("layers")))
     models = {}
     for checkpoint_id, layers in zip(*wanted.toArrow().columns):
@@ -48,9 +49,9 @@ def _fetch(checkpoints: DataFrame, project: str, ids: Sequence[int]) -> dict[int
     return models
 
 
-def parameter_values(fields: Sequence[str] = ("weight", "bias")) -> Column:
-    """The given fields of all of a checkpoint's layers, as one array."""
-    return F.flatten(F.array_compact(F.concat(*(f"layers.{field}" for field in fields))))
+def _value_arrays(fields: Sequence[str]) -> Column:
+    """The non-null arrays that a checkpoint's layers hold in the given fields."""
+    return F.array_compact(F.concat(*(f"layers.{field}" for field in fields)))
 
 
 class ModelRegistry(KeyedTable):
@@ -80,7 +81,7 @@ class ModelRegistry(KeyedTable):
 
     def summary(self) -> DataFrame:
         """One row per run: its checkpoint, whether that is its project's latest, and its size."""
-        sized = self.read().withColumn("_values", F.array_compact(parameter_values()))
+        sized = self.read().withColumn("_values", F.array_compact(F.flatten(_value_arrays(["weight", "bias"]))))
         described = sized.select(
             *RUN_KEY,
             "checkpoint_id",

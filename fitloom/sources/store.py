@@ -7,6 +7,7 @@ may write to a table.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -23,11 +24,20 @@ from fitloom.functions.validation import REASON
 from fitloom.session import materialize, new_folder
 from fitloom.sources import filesystem
 
+_logger = logging.getLogger(__name__)
+
 COMMIT = "commit"
 _MARKER = "_COMMITTED"
+_FIRST_NUMBER = "0000000001"
 
 # Parquet settings that keep row groups, and so task memory, small when single rows are large.
-WIDE_ROWS = {"parquet.block.size": str(32 * 2**20), "parquet.page.size.row.check.min": "1"}
+WIDE_ROWS = {
+    "parquet.block.size": str(32 * 2**20),
+    "parquet.block.row.count.limit": "64",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+}
 
 Delivery = str | int | None
 
@@ -62,7 +72,7 @@ class StoredTable:
         self._partition_by = list(partition_by)
         self._file_format = file_format
         self._options = dict(options or {})
-        self._known_commits: list[_Commit] | None = None
+        self._known_commits: list[_Commit] = []
 
     def append(self, rows: DataFrame | pa.Table, delivery: Delivery = None) -> None:
         """Add rows to those already stored."""
@@ -75,7 +85,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was already returned."""
-        return self._scan(self._live(self._commits(refresh=True))).drop(COMMIT)
+        return self._scan(self._live(self._commits())).drop(COMMIT)
 
     def read_delivery(self, delivery: str | int) -> DataFrame:
         """The rows that one delivery wrote."""
@@ -83,25 +93,24 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._commits(refresh=True))
+        return bool(self._commits())
 
-    def has_delivery(self, delivery: Delivery) -> bool:
+    def has_delivery(self, delivery: str | int) -> bool:
         """Whether a write with this delivery name has been committed."""
-        return delivery is not None and any(commit.delivery == str(delivery) for commit in self._commits())
+        return any(commit.delivery == str(delivery) for commit in self._commits())
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
-        return [self._folder(commit) for commit in self._live(self._commits(refresh=True))]
+        return [self._folder(commit) for commit in self._live(self._commits())]
 
     def _commit(self, rows: DataFrame | pa.Table, kind: str, delivery: Delivery) -> None:
         name = "" if delivery is None else str(delivery)
         if not re.fullmatch(r"\w*", name, re.ASCII):
             raise ValueError(f"a delivery name may hold only letters, digits and underscores, not {name!r}")
-        if self.has_delivery(delivery):
-            return
         commits = self._commits()
-        number = int(commits[-1].number) + 1 if commits else 1
-        commit = _Commit(f"{number:010d}", kind, name, uuid.uuid4().hex[:8])
+        if name and any(commit.delivery == name for commit in commits):
+            return
+        commit = _Commit(self._next_number or _FIRST_NUMBER, kind, name, uuid.uuid4().hex[:8])
         folder = self._folder(commit)
         if isinstance(rows, pa.Table):
             schema, buffer = from_arrow_schema(rows.schema, prefer_timestamp_ntz=True), pa.BufferOutputStream()
@@ -113,12 +122,16 @@ class StoredTable:
         filesystem.write_bytes(self.spark, f"{folder}/{_MARKER}", schema.json().encode())
         commits.append(commit)
 
-    def _commits(self, refresh: bool = False) -> list[_Commit]:
-        if refresh or self._known_commits is None:
-            markers = filesystem.glob(self.spark, f"{self.path}/{COMMIT}=*/{_MARKER}")
-            names = (marker.split("/")[-2].removeprefix(f"{COMMIT}=") for marker in markers)
-            self._known_commits = [_Commit(*name.split("-")) for name in names]
-        return self._known_commits
+    def _commits(self) -> list[_Commit]:
+        """All commits, oldest first. Only the first call fetches them all; later ones ask for successors."""
+        known = self._known_commits
+        while markers := filesystem.glob(self.spark, f"{self.path}/{COMMIT}={self._next_number or ''}*/{_MARKER}"):
+            known += (_Commit(*marker.split("/")[-2].removeprefix(f"{COMMIT}=").split("-")) for marker in markers)
+        return known
+
+    @property
+    def _next_number(self) -> str | None:
+        return f"{int(self._known_commits[-1].number) + 1:010d}" if self._known_commits else None
 
     @staticmethod
     def _live(commits: list[_Commit]) -> list[_Commit]:
@@ -167,7 +180,7 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        commits = self._live(self._commits(refresh=True))
+        commits = self._live(self._commits())
         versions = self._scan(commits)
         if len(commits) == 1:
             return versions.drop(COMMIT)
@@ -188,6 +201,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, out_dir: str | None = None, job: str = "job"):
         self.spark = spark
         self.root = (out_dir or new_folder(spark, job)).rstrip("/")
+        _logger.info("%s keeps its tables in %s", job, self.root)
 
     def path(self, name: str) -> str:
         """Where the named output lives."""

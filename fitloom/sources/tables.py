@@ -1,5 +1,7 @@
 """The input tables: their declared schemas, and how to read them as batches or streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SCHEMAS = {
@@ -49,13 +51,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_records(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
-    """Scan a table that may repeat rows, keeping each record once.
+def read_records(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The key and the given ``columns``, by default all, of each record in a table that may repeat rows.
 
-    Pass filters as ``where``: Spark cannot move one below the shuffle that drops the copies.
+    Copies agree in every column, so ``distinct`` drops them. Unlike ``dropDuplicates`` on the key it
+    needs no sort for text and array columns, and it lets later filters move down to the scan.
     """
     rows = read_table(spark, data_dir, name)
-    return (rows if where is None else rows.where(where)).dropDuplicates(RECORD_KEYS[name])
+    return (rows if columns is None else rows.select(*RECORD_KEYS[name], *columns)).distinct()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

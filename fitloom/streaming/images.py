@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.validation import REASON, first_failure
-from fitloom.learning.scoring import classify, score
-from fitloom.operators.columns import union_tables
+from fitloom.learning.scoring import classify, score_by
 from fitloom.plans.corpora import CORPORA, KEY, is_whole
 from fitloom.plans.evaluation import load_classifier
 from fitloom.sources.store import Workspace
@@ -29,9 +28,8 @@ def stream_score_images(
     predictions, unusable = workspace.table("predictions"), workspace.table("unusable_images")
 
     def predict(images: DataFrame) -> DataFrame:
-        whole = images.where(is_whole()).select(*KEY, "corpus", "pixels")
-        scored = (score(whole.where(F.col("corpus") == name), "pixels", model) for name, model in classifiers.items())
-        named = classify(union_tables(*scored)).join(names, ["corpus", "predicted"], "left")
+        scored = score_by(images.where(is_whole()).select(*KEY, "corpus", "pixels"), "corpus", "pixels", classifiers)
+        named = classify(scored).join(names, ["corpus", "predicted"], "left")
         confidence = F.array_max("probabilities").alias("confidence")
         return named.select(*KEY, "corpus", "predicted", "predicted_name", confidence)
 

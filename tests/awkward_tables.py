@@ -22,7 +22,7 @@ NAMES = [
     "Only, Title",
     "Ambry, Mr. Tolm",
     "Ambry,Mr.Tolm",
-    " Quill ,\tMrs . Ana B. Vey, Jr. ",
+    "\xa0Quill ,\tMrs\u2003. Ana B. Vey, Jr. ",
     "Øvrel, mr. Ünn",
     "Zeph, Miss. 😀",
     "Zeph, Miss. ～",
@@ -93,7 +93,8 @@ def _passengers(chance):
 
 def _housing_blocks(chance):
     names = "med_inc house_age ave_rooms ave_bedrms population ave_occup longitude med_house_val".split()
-    rows = [{name: _spoiled(chance, chance.gauss(0, 3), 0.02) for name in names} | {"latitude": 0.1} for _ in range(150)]
+    constant = {"latitude": 0.1}
+    rows = [{name: _spoiled(chance, chance.gauss(0, 3), 0.02) for name in names} | constant for _ in range(150)]
     for extreme in (127.9, 128.0, -128.9, -129.0, 32768.0, 2.0**31, 2.0**63, -(2.0**62), 1e39):
         rows.append(dict.fromkeys(names, extreme))
     return [{**row, "block_id": number} for number, row in enumerate(rows)]

@@ -3,13 +3,16 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from fitloom import plans
+from fitloom.catalog import equivalent_sql
 from fitloom.plans import bikes
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, stored, table_rows, write_tables
+from tests.helpers import assert_same_rows, rows_of, run_sql, stored, table_rows, write_tables
 
 
 def distinct_hours(data_dir):
-    return dict(sorted({(row["station_id"], row["instant"]): row for row in table_rows(data_dir, "bike_hours")}.items()))
+    hours = {(row["station_id"], row["instant"]): row for row in table_rows(data_dir, "bike_hours")}
+    return dict(sorted(hours.items()))
 
 
 def finite_columns(data_dir, *names):
@@ -82,3 +85,17 @@ def test_rejected_lines_keep_their_place_and_reason(spark, awkward, out_dir):
     assert {row["reason"] for row in rejected} == {"blank line", "wrong number of fields", "invalid field"}
     assert (rejected[0]["file_path"], rejected[0]["line_no"]) == ("bikes/a.csv", 3)
     assert rejected[0]["line"].startswith("1,2023-02-29,")
+
+
+def test_sequences_can_be_batched_and_transposed(spark, data_dir):
+    sequences = run_sql(data_dir, equivalent_sql(plans, "prepare_bike_sequences"))
+    batched = bikes.batch_bike_sequences(spark, data_dir, batch_size=4)
+    assert_same_rows(batched.drop("split_name", "batch_no"), sequences)
+    rows = rows_of(batched.select("split_name", "batch_no"))
+    sizes = Counter(row["split_name"] for row in rows)
+    assert sizes["test"] == len(sequences) // 10
+    batches = Counter(tuple(row.values()) for row in rows if row["batch_no"] is not None)
+    assert batches == {("train", number): 4 for number in range(sizes["train"] // 4)}
+
+    transposed = [{**row, "features": list(zip(*row["features"]))} for row in sequences.to_pylist()]
+    assert_same_rows(bikes.transpose_bike_sequences(spark, data_dir), transposed)

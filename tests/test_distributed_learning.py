@@ -49,11 +49,27 @@ def test_training_in_waves_learns(spark, log):
     assert column_of(log.epochs.read(), "validation_accuracy", "epoch_no")[-1] > 90
 
 
+def test_a_long_first_epoch_is_averaged_early_and_still_visits_each_batch_once(spark, log):
+    with quadrants(spark, limits=ShardLimits(min_shards=2)) as samples:
+        train(samples, [TRIAL], Schedule(batch_size=1, epochs=2, validation_interval=1), log, log_batches=True)
+    assert len(log.batches.folders()) == len([64, 64, 128, 144]) + 1
+    batches = log.batches.read().toPandas()
+    assert batches.epoch_no.value_counts().to_dict() == {1: 800, 2: 800}
+    assert all(sorted(own) == list(range(len(own))) for _, own in batches.groupby(["epoch_no", "shard"]).batch_no)
+
+
 def test_training_repeats_for_any_partitioning_and_after_losing_the_shards(spark, log, monkeypatch):
     schedule = Schedule(epochs=3, validation_interval=1)
     with quadrants(spark, partitions=1) as samples:
         (undisturbed,) = train(samples, [TRIAL], schedule, log)
-    monkeypatch.setattr(log, "record_epochs", lambda _: spark.catalog.clearCache())
+    wave_total = ShardedSamples.wave_total
+
+    def lose_the_shards_afterwards(*arguments):
+        totals = wave_total(*arguments)
+        spark.catalog.clearCache()
+        return totals
+
+    monkeypatch.setattr(ShardedSamples, "wave_total", lose_the_shards_afterwards)
     with quadrants(spark, partitions=7) as samples:
         (disturbed,) = train(samples, [TRIAL], schedule, log)
     assert (undisturbed.model.values == disturbed.model.values).all()
@@ -76,7 +92,7 @@ def test_without_validation_rows_the_last_model_is_kept(spark, log):
 
 def test_the_default_length_of_training_follows_the_size_of_an_epoch():
     schedule = Schedule(steps=300, validation_interval=10)
-    assert [schedule.last_epoch(steps) for steps in (1, 7, 299, 10**6)] == [100, 50, 10, 1]
+    assert [schedule.last_epoch(steps) for steps in (1, 7, 11, 299, 10**6)] == [50, 50, 30, 10, 1]
 
 
 def test_least_squares_copes_with_collinear_and_badly_scaled_features(spark):

@@ -9,7 +9,7 @@ from fitloom.plans import corpora, evaluation
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, physical_plan, rows_of, stored, table_rows
+from tests.helpers import assert_same_rows, physical_plan, stored, table_rows
 
 EVALUATIONS = {
     "evaluate_dense_classifiers": (brute_force.dense, ["digits", "objects"]),

@@ -1,16 +1,21 @@
 import re
 import struct
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
+from fitloom import plans
+from fitloom.catalog import equivalent_sql
 from fitloom.plans import media
 from tests.awkward_tables import SOUNDS
-from tests.helpers import assert_same_rows, column_of, landed, stored, table_rows, wav_file, write_tables
+from tests.helpers import assert_same_rows, column_of, landed, run_sql, stored, table_rows, wav_file, write_tables
 
 
 def sound_files(data_dir):
-    return [file for file in table_rows(data_dir, "data_files") if re.fullmatch(r"sounds/[^/]*\.wav", file["file_path"])]
+    files = table_rows(data_dir, "data_files")
+    return [file for file in files if re.fullmatch(r"sounds/[^/]*\.wav", file["file_path"])]
 
 
 def readable_clips(data_dir):
@@ -79,3 +84,13 @@ def test_clips_can_be_laid_out_row_first(spark, tmp_path, out_dir):
     clips = media.assemble_video_clips(spark, write_tables(tmp_path, video_frames=frames), out_dir, axes=axes)
     assert clips.first().clip[:9] == [0, 3, 6, 9, 100, 103, 106, 109, 1]
     assert column_of(stored(spark, out_dir, "unusable_frames"), "frame_no") == [20]
+
+
+def test_slabs_hold_each_volumes_slices_in_order(spark, data_dir):
+    slices = run_sql(data_dir, equivalent_sql(plans, "standardize_scan_slices")).sort_by("slice_no").to_pylist()
+    volume_of, expected = itemgetter("volume_id", "height", "width"), []
+    for (volume, height, width), own in groupby(sorted(slices, key=volume_of), volume_of):
+        for number, slab in enumerate(batched(own, 2)):
+            stacked = {"slice_nos": [row["slice_no"] for row in slab], "z_voxels": [row["z_voxels"] for row in slab]}
+            expected.append({"volume_id": volume, "height": height, "width": width, "slab_no": number, **stacked})
+    assert_same_rows(media.assemble_scan_volumes(spark, data_dir, depth=2), expected)

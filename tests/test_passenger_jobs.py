@@ -73,6 +73,8 @@ def test_prepared_passengers_match_a_row_by_row_version(spark, data_dir, out_dir
     assert Counter(row["split_name"] for row in sets) == sizes
     assert all((row["split_name"] == "test") == (row["survived"] is None) for row in sets)
     assert all(row["features"] == [row[name] for name in FEATURES] for row in sets)
+    test_set = passengers.load_passenger_set(spark, out_dir, "test")
+    assert (test_set.columns, test_set.count()) == (["passenger_id", "features"], sizes["test"])
 
 
 def test_export_scores_the_unlabeled_and_replaces_an_earlier_file(spark, tiny, data_dir, out_dir):

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -70,6 +71,12 @@ def test_png_files_give_their_stored_pixels(spark, data_dir, pictures):
     assert_same_rows(photos.read_image_files(spark, data_dir), expected)
 
 
+def test_decoding_can_run_on_another_thread_than_the_one_that_planned_it(spark, awkward):
+    images = photos.read_image_files(spark, awkward)
+    with ThreadPoolExecutor() as pool:
+        assert pool.submit(lambda: images.where("decoded").count()).result() == len(PHOTOS)
+
+
 def test_rare_and_damaged_formats(spark, small):
     # The damage to these files is made up for the test.
     jpeg = max(pet_files(small, "file_bytes", r".*\.jpg").values(), key=len)
@@ -124,10 +131,17 @@ def test_pet_photos_are_resized_split_and_batched(spark, data_dir, out_dir, pict
     assert set(undecodable) == files.keys() - pictures[data_dir].keys()
 
 
-def test_the_large_network_learns_from_photos(spark, small, out_dir):
-    schedule = Schedule(batch_size=4, epochs=10)
-    rows = rows_of(photos.train_alexnet_large_corpus(spark, small, out_dir, schedule=schedule))
-    assert {len(row["probabilities"]) for row in rows} == {1000}
-    assert {row["predicted"] for row in rows} <= {0, 1}
+def test_the_large_network_classifies_held_out_photos(spark, tmp_path, out_dir):
+    # Made-up photos: noise with a red tint for dogs and a blue one for cats.
+    random, tints = np.random.default_rng(0), {"dog": [100, 0, 0], "cat": [0, 0, 100]}
+    files = {
+        f"pets/{pet}/{number}.png": png_file(random.integers(0, 156, (20, 30, 3)) + tint)
+        for pet, tint in tints.items()
+        for number in range(16)
+    }
+    data_dir = write_tables(tmp_path / "data", data_files=landed({**files, "pets/dog/empty.jpg": b""}))
+    rows = rows_of(photos.train_alexnet_large_corpus(spark, data_dir, out_dir, schedule=Schedule(4, epochs=10)))
+    assert [len(row["probabilities"]) for row in rows] == [1000] * len(files)
+    assert [row["predicted"] == row["class_no"] for row in rows if row["split_name"] == "validation"] == [True] * 9
     first, last = column_of(stored(spark, out_dir, "epochs"), "validation_loss", "epoch_no")
     assert last < first
