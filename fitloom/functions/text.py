@@ -17,7 +17,7 @@ WHITE_SPACE = (
 
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends; a plain ``trim`` would leave tabs and no-break spaces."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def split_pieces(text: ColumnOrName, separators: str, count: int) -> list[Column]:

@@ -34,8 +34,10 @@ def fit_linear(df: DataFrame, features: Sequence[ColumnOrName], label: str) -> L
     """Fit ``label`` on finite features. Of several equally good solutions, one is returned."""
     design = F.array(F.lit(1.0), *features, label).cast("array<double>")
     rows = df.select(design.alias("row"), F.lit(1).cast("bigint").alias("n_rows"))
-    mergers = math.isqrt(task_count(df.sparkSession))
-    factors = rows.mapInArrow(_triangulate, rows.schema).repartition(mergers).mapInArrow(_triangulate, rows.schema)
+    # A factor's rows must travel together: a retried task gives an equivalent factor, not the same one.
+    per_task = rows.mapInArrow(_triangulate, rows.schema).withColumn("task", F.spark_partition_id())
+    gathered = per_task.repartition(math.isqrt(task_count(df.sparkSession)), "task")
+    factors = gathered.mapInArrow(_triangulate, rows.schema)
     merged = next(_triangulate(factors.toArrow().to_batches()), None)
     if merged is None:
         return LinearFit(0, None, None)

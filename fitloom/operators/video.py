@@ -57,8 +57,9 @@ def assemble_clips(frames: DataFrame, usable: DataFrame, length: int, axes: Sequ
         return {"clip": clips}
 
     placed = assign_sequences(usable, ["video_id"], "frame_no", length)
-    filled = frames.select(*FRAME_KEY, "pixels").dropDuplicates(FRAME_KEY).join(placed, FRAME_KEY)
-    # Clips are far larger than their compressed frames, so the number of tasks is not left to shrink.
+    # Frames are far larger than their files suggest. Left to those sizes, the planner would
+    # broadcast the pixels and stack all clips in a few tasks.
+    filled = frames.select(*FRAME_KEY, "pixels").dropDuplicates(FRAME_KEY).join(placed.hint("merge"), FRAME_KEY)
     dealt = filled.repartition(task_count(frames.sparkSession), "video_id", SEQUENCE)
     clips = collate(dealt, ["video_id", SEQUENCE, "height", "width"], ["frame_no", "pixels"]).select(
         "video_id",

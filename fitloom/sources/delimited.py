@@ -59,7 +59,7 @@ def write_csv(df: DataFrame, path: str) -> StoredTable:
 
 def _text() -> Column:
     """A landed file as text, without a byte order mark and with invalid UTF-8 replaced."""
-    return F.ltrim(F.make_valid_utf8(F.col("file_bytes").cast("string")), F.lit("\ufeff"))
+    return F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), r"\A\uFEFF", "")
 
 
 def header_names(files: DataFrame, separator: str, width: int) -> list[str] | None:

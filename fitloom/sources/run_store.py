@@ -33,7 +33,7 @@ class RunStore:
             # Copies share their timestamp, so only the delivery's own period can hold any.
             period = batches.agg(F.min("logged_at").cast("string"), F.max("logged_at").cast("string")).first()
             in_period = F.col("logged_at").between(*(F.lit(moment).cast("timestamp_ntz") for moment in period))
-            fresh = fresh.join(self._batches.read().where(in_period), _BATCH_KEY, "left_anti")
+            fresh = fresh.join(self._batches.read().where(in_period).hint("merge"), _BATCH_KEY, "left_anti")
         filed = fresh.withColumn(_BUCKET, F.pmod("run_id", F.lit(_RUN_BUCKETS)))
         self._batches.append(filed.sortWithinPartitions(_BUCKET, *_BATCH_KEY), delivery)
 

@@ -201,7 +201,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, out_dir: str | None = None, job: str = "job"):
         self.spark = spark
         self.root = (out_dir or new_folder(spark, job)).rstrip("/")
-        _logger.info("%s keeps its tables in %s", job, self.root)
+        _logger.info("tables are kept in %s", self.root)
 
     def path(self, name: str) -> str:
         """Where the named output lives."""

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 import struct
 import wave
 import zlib
@@ -69,6 +70,14 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def assert_scalable_plan(df: DataFrame) -> None:
+    """No join of all pairs, no row-at-a-time Python, no window over a whole table and no broadcast of pixels."""
+    plan = physical_plan(df)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
+    assert not re.search(r"\) BroadcastExchange\nInput .*\b(pixels|file_bytes|voxels)#", plan)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     connection = duckdb.connect()
     for name in SCHEMAS:

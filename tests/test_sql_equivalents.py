@@ -6,7 +6,7 @@ import pytest
 
 from fitloom import plans
 from fitloom.catalog import all_jobs, equivalent_sql
-from tests.helpers import NAN, assert_same_rows, run_sql
+from tests.helpers import NAN, assert_same_rows, assert_scalable_plan, run_sql
 
 STATED_JOBS = sorted(path.name.removesuffix(".sql") for path in resources.files(plans).joinpath("sql").iterdir())
 
@@ -15,7 +15,9 @@ STATED_JOBS = sorted(path.name.removesuffix(".sql") for path in resources.files(
 def test_job_matches_its_sql(spark, data_dir, name):
     expected = run_sql(data_dir, equivalent_sql(plans, name))
     assert expected.num_rows
-    assert_same_rows(all_jobs()[name](spark, data_dir), expected)
+    result = all_jobs()[name](spark, data_dir)
+    assert_scalable_plan(result)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("other", [[1.0, NAN], [1.00001, None], [1.0], None])
@@ -24,3 +26,16 @@ def test_the_comparison_notices_differences(spark, other):
     assert_same_rows(actual, [{"id": 1, "x": [1.0, None]}])
     with pytest.raises(AssertionError):
         assert_same_rows(actual, [{"id": 1, "x": other}])
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM range(9) a, range(9) b",
+        "SELECT rank() OVER (ORDER BY id) FROM range(9)",
+        "SELECT /*+ BROADCAST(b) */ * FROM range(9) JOIN (SELECT id, string(id) AS pixels FROM range(9)) b USING (id)",
+    ],
+)
+def test_the_plan_check_notices_what_would_not_scale(spark, statement):
+    with pytest.raises(AssertionError):
+        assert_scalable_plan(spark.sql(statement))
