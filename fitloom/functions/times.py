@@ -21,8 +21,8 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def epoch_seconds(moment: ColumnOrName) -> Column:
-    """Seconds from the start of 1970 on the same wall clock."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), moment)
+    """Whole seconds from the start of 1970 on the same wall clock."""
+    return (as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
 
 
 def start_of_hour(moment: ColumnOrName) -> Column:

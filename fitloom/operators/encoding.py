@@ -20,7 +20,7 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str], task_rows: int = ONE_T
     entries = checkpoint(cells.groupBy("column_name", "value").count())
     if entries.count() <= task_rows:
         rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
-        return entries.withColumn("code", rank.cast("bigint") - 1)
+        return checkpoint(entries.withColumn("code", rank.cast("bigint") - 1))
 
     ranked = row_index(entries, ["column_name", "value"])
     starts = ranked.groupBy("column_name").agg(F.min(POSITION)).collect()

@@ -20,16 +20,21 @@ GROUP_SIZE = "group_size"
 # A table that has been counted and is no longer than this may be sorted by a single task.
 ONE_TASK_ROWS = 100_000
 
+_SPAN_BITS_PER_TASK = 7
+_MAX_SPAN_BITS = 20
+
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PARTITION_SHIFT = 33
 
 
-def number_by_counter(df: DataFrame, by: Sequence[str], counter: str, block_bits: int = 16) -> DataFrame:
+def number_by_counter(df: DataFrame, by: Sequence[str], counter: str) -> DataFrame:
     """Add ``position`` and ``group_size``, ordering each group by an integer such as a frame number.
 
-    The counter must be unique within its group, so no block exceeds ``2**block_bits`` rows.
+    The counter must be unique within its group, so a block's span bounds its rows. The span grows
+    with the cluster, from a few thousand to a million, to keep a huge group's blocks few.
     """
-    return _number_in_blocks(df, by, F.shiftright(counter, block_bits), [counter])
+    span_bits = min(_MAX_SPAN_BITS, _SPAN_BITS_PER_TASK + task_count(df.sparkSession).bit_length())
+    return _number_in_blocks(df, by, F.shiftright(counter, span_bits), [counter])
 
 
 def number_at_random(df: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:

@@ -119,9 +119,9 @@ def parse_csv_records(records: DataFrame, columns: Sequence[CsvColumn]) -> DataF
     texts, values, requirements = {}, {}, {"wrong number of fields": F.size("_fields") == F.size("header")}
     for header, name, data_type, required in columns:
         field = F.get("_fields", F.array_position("header", header).cast("int") - 1)
-        missing = r"(?i)\A(?: *nan *)?\z" if data_type in FLOATING_TYPES else r"\A\z"
+        is_missing = field.rlike(r"(?i)\A(?: *nan *)?\z") if data_type in FLOATING_TYPES else field == ""
         text = f"_{name}_text"
-        texts[text] = F.when(~field.rlike(missing), field)
+        texts[text] = F.when(~is_missing, field)
         values[name] = F.col(text) if data_type == "string" else parse_number(text, data_type)
         if required:
             requirements[f"missing {header}"] = F.isnotnull(text)

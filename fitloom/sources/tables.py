@@ -1,8 +1,8 @@
-"""The input tables: their declared schemas, and how to read them as batches or streams."""
+"""The input tables: their declared schemas, and how to read them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "passengers": """
@@ -59,18 +59,3 @@ def read_records(spark: SparkSession, data_dir: str, name: str, columns: Sequenc
     """
     rows = read_table(spark, data_dir, name)
     return (rows if columns is None else rows.select(*RECORD_KEYS[name], *columns)).distinct()
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Follow a table as a stream of its files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; the same path as a glob may be a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def stream_records(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int, where: Column | None = None
-) -> DataFrame:
-    """Follow a table that may repeat rows, passing each record on once, however late its copies come."""
-    rows = stream_table(spark, data_dir, name, files_per_batch)
-    return (rows if where is None else rows.where(where)).dropDuplicates(RECORD_KEYS[name])

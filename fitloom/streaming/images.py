@@ -8,7 +8,8 @@ from fitloom.learning.scoring import classify, score_by
 from fitloom.plans.corpora import CORPORA, KEY, is_whole
 from fitloom.plans.evaluation import load_classifier
 from fitloom.sources.store import Workspace
-from fitloom.sources.tables import read_table, stream_table
+from fitloom.sources.tables import read_table
+from fitloom.streaming.inputs import stream_table
 from fitloom.streaming.runner import Pace, run_stream
 
 

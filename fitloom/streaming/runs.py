@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.times import start_of_hour
 from fitloom.operators.curves import TRAIN, VALIDATION, replay_early_stopping, roll_up_batches, validation_checks
 from fitloom.sources.store import Workspace
-from fitloom.sources.tables import read_table, stream_records
+from fitloom.sources.tables import RECORD_KEYS, read_table
+from fitloom.streaming.inputs import first_arrivals, stream_table
 from fitloom.streaming.runner import Pace, read_or_empty, run_stream, store_stateful_batch
 
 _SECONDS_PER_HOUR = 3600
@@ -20,7 +21,7 @@ def stream_epoch_metrics(
     """Keep loss and accuracy per run, epoch and phase current in ``epochs``, upserting only those that change."""
     workspace = Workspace(spark, out_dir, "stream_epoch_metrics")
     key = ["run_id", "epoch_no", "phase"]
-    changes = roll_up_batches(stream_records(spark, data_dir, "batch_log", pace.files_per_batch), key)
+    changes = roll_up_batches(_batch_records(spark, data_dir, pace), key)
     epochs = workspace.keyed_table("epochs", key)
     run_stream(changes, workspace, partial(store_stateful_batch, epochs), pace)
     return read_or_empty(epochs, changes)
@@ -35,7 +36,7 @@ def stream_early_stopping(
     are kept, and the rule is replayed for each run whose checks have changed.
     """
     workspace = Workspace(spark, out_dir, "stream_early_stopping")
-    batches = stream_records(spark, data_dir, "batch_log", pace.files_per_batch, F.col("phase") == VALIDATION)
+    batches = _batch_records(spark, data_dir, pace, VALIDATION)
     changes = validation_checks(batches)
     checks = workspace.keyed_table("checks", ["run_id", "epoch_no"])
     decisions = workspace.keyed_table("decisions", ["run_id"])
@@ -61,7 +62,7 @@ def stream_training_speed(
     hour, and the report is summed from those. Runs that are registered late still find their project.
     """
     workspace = Workspace(spark, out_dir, "stream_training_speed")
-    batches = stream_records(spark, data_dir, "batch_log", pace.files_per_batch, F.col("phase") == TRAIN)
+    batches = _batch_records(spark, data_dir, pace, TRAIN)
     changes = batches.groupBy("run_id", "epoch_no", start_of_hour("logged_at").alias("hour_start")).agg(
         F.count("*").alias("n_batches"), F.sum("n_samples").alias("n_samples")
     )
@@ -83,3 +84,9 @@ def stream_training_speed(
             (F.sum("n_samples") / _SECONDS_PER_HOUR).alias("samples_per_second"),
         )
     )
+
+
+def _batch_records(spark: SparkSession, data_dir: str, pace: Pace, phase: str | None = None) -> DataFrame:
+    """Each batch once. Choosing the phase first keeps the other phases out of the state."""
+    arrivals = stream_table(spark, data_dir, "batch_log", pace.files_per_batch)
+    return first_arrivals(arrivals.where(F.col("phase") == phase) if phase else arrivals, RECORD_KEYS["batch_log"])

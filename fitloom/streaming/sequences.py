@@ -13,7 +13,7 @@ from fitloom.functions.numeric import whole_quotient
 from fitloom.operators.sequences import SEQUENCE
 from fitloom.plans.bikes import SEQUENCE_LENGTH
 from fitloom.sources.store import Workspace
-from fitloom.sources.tables import stream_table
+from fitloom.streaming.inputs import stream_table, thin_copies
 from fitloom.streaming.runner import Pace, read_or_empty, run_stream, store_stateful_batch
 
 # One state entry covers this many consecutive sequences: as many as a bigint has value bits.
@@ -31,7 +31,7 @@ def complete_sequences(stream: DataFrame, by: Sequence[str], counter: str, lengt
     payload = StructType([field for field in stream.schema if field.name not in (*by, counter)])
     block_length, index = length * _SEQUENCES_PER_BLOCK, F.col(counter) - 1
     # Records pass through pandas as JSON, because a float column there cannot tell null from NaN.
-    records = stream.where(F.col(counter) >= 1).select(
+    records = thin_copies(stream.where(F.col(counter) >= 1), [*by, counter]).select(
         *by,
         whole_quotient(index, block_length).alias("block"),
         (index % block_length).cast("int").alias("slot"),

@@ -10,7 +10,7 @@ from fitloom.session import constant_table
 from fitloom.sources.delimited import data_lines
 from fitloom.sources.files import path_matches
 from fitloom.sources.store import Workspace
-from fitloom.sources.tables import stream_table
+from fitloom.streaming.inputs import stream_table
 from fitloom.streaming.runner import Pace, run_stream
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from fitloom.operators.ranking import number_by_counter, row_index
 from fitloom.operators.sampling import (
@@ -84,12 +85,20 @@ def test_row_numbers_run_across_partitions(spark, settings):
 
 
 def test_groups_are_numbered_across_blocks_including_the_null_group(spark):
-    rows = spark.range(-300, 300).selectExpr("nullif(pmod(id, 3), 0) AS g", "id * 5 AS counter")
-    numbered = number_by_counter(rows, ["g"], "counter", block_bits=6)
+    rows = spark.range(-300, 300).selectExpr("nullif(pmod(id, 3), 0) AS g", "id * 100 AS counter")
+    numbered = number_by_counter(rows, ["g"], "counter")
     assert column_of(numbered, "position", "counter") == [place // 3 for place in range(600)]
     assert set(column_of(numbered, "group_size")) == {200}
 
 
+def test_one_long_group_is_numbered_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = number_by_counter(spark.range(200_000).selectExpr("1 AS g", "id"), ["g"], "id")
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("position") == F.col("id"))).collect()
+    assert sum(count for _, count in per_task) == 200_000
+    assert max(count for _, count in per_task) < 50_000
+
+
 def test_sequences_close_gaps_and_keep_nulls(spark):
     rows = spark.createDataFrame([(1, 9, "c"), (1, 2, None), (1, 1, "a")], "g int, step int, x string")
     sequences = to_sequences(rows, ["g"], "step", 2).orderBy("seq_no").collect()

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from fitloom import plans, streaming
 from fitloom.catalog import all_jobs, equivalent_sql
 from fitloom.sources import filesystem
+from fitloom.streaming.inputs import thin_copies
 from fitloom.streaming.runner import Pace
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql, table_rows
@@ -74,3 +75,9 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward, tmp_path,
     result = run()
     assert result.dtypes == before_any_file.dtypes
     assert_same_rows(result, expected_result(job, awkward))
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("IF(id % 3 = 0, -1, id) AS record")
+    thinned = thin_copies(rows, ["record"]).toPandas().record
+    assert (thinned.nunique(), (thinned == -1).sum()) == (20_001, 3)
