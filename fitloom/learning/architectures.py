@@ -27,6 +27,10 @@ from fitloom.operators.images import PixelScaling
 
 AUXILIARY_LOSS_WEIGHT = 0.3
 
+# Dense layers want many images per product; convolutions want few enough for their maps to stay in cache.
+_DENSE_IMAGES_PER_CALL = 128
+_CONVOLVED_IMAGES_PER_CALL = 16
+
 NORMALIZATIONS = {"no_normalization": chain(), "batch_norm": batch_norm, "layer_norm": layer_norm}
 
 # VGG-11 (Simonyan and Zisserman, 2015): convolutions and channels per block.
@@ -61,7 +65,7 @@ def dense_network(
     """Fully connected layers over a feature vector of the given length, or over an image."""
     layers = [*(chain(dense(units), activation) for units in hidden), dense(n_outputs)]
     if isinstance(inputs, PixelScaling):
-        return _image_network(inputs, n_outputs, *layers, loss=loss)
+        return Network(chain(image_input(inputs), *layers), inputs.n_bytes, n_outputs, loss, _DENSE_IMAGES_PER_CALL)
     return Network(chain(*layers), inputs, n_outputs, loss)
 
 
@@ -174,8 +178,9 @@ def googlenet(images: PixelScaling, n_classes: int, width: float = 1.0) -> Netwo
     )
 
 
-def _image_network(images: PixelScaling, n_outputs: int, *layers: Layer, loss: Loss = cross_entropy) -> Network:
-    return Network(chain(image_input(images), *layers), images.n_bytes, n_outputs, loss)
+def _image_network(images: PixelScaling, n_classes: int, *layers: Layer) -> Network:
+    body = chain(image_input(images), *layers)
+    return Network(body, images.n_bytes, n_classes, rows_per_call=_CONVOLVED_IMAGES_PER_CALL)
 
 
 def _conv_relu(channels: int, kernel: int, stride: int = 1, padding: int = 0) -> Layer:

@@ -10,8 +10,6 @@ import numpy as np
 from fitloom.learning.layers import Context, Layer
 from fitloom.learning.model import Block, CheckpointError, Model, field_sizes
 
-_INPUT_VALUES_PER_CALL = 2**17
-
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -34,17 +32,16 @@ def squared_error(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.n
 
 @dataclass(frozen=True)
 class Network:
-    """An architecture without parameters. Inputs and outputs hold one sample per row."""
+    """An architecture without parameters. Inputs and outputs hold one sample per row.
+
+    Outside training, samples are evaluated ``rows_per_call`` at a time.
+    """
 
     body: Layer
     n_inputs: int
     n_outputs: int
     loss: Loss = cross_entropy
-
-    @property
-    def rows_per_call(self) -> int:
-        """How many samples to evaluate at once: few enough that their intermediate values stay in cache."""
-        return 2 ** min(10, max(4, (_INPUT_VALUES_PER_CALL // self.n_inputs).bit_length() - 1))
+    rows_per_call: int = 512
 
     def initialize(self, seed: int) -> Model:
         """Random weights scaled to each layer's fan-in (He et al., 2015); gains of 1; biases of 0."""

@@ -14,7 +14,7 @@ from fitloom.operators.batches import ROWS_PER_CALL, apply_by_kind, expand_rows,
 
 OUTPUTS = "outputs"
 
-_CALLS_PER_BATCH = 8
+_CALLS_PER_BATCH = 16
 
 
 class Scorer(NamedTuple):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.vectors import total
 from fitloom.learning.model import MAX_MODEL_VALUES, VALUE_FIELDS, CheckpointError, Model
 from fitloom.operators.joins import attach_lookup
-from fitloom.sources.store import WIDE_ROWS, KeyedTable
+from fitloom.sources.store import WIDE_ROWS, StoredTable
 
 RUN_KEY = ["project", "run_name"]
 RECENCY = ["saved_at", "checkpoint_id"]
@@ -54,7 +54,7 @@ def _value_arrays(fields: Sequence[str]) -> Column:
     return F.array_compact(F.concat(*(f"layers.{field}" for field in fields)))
 
 
-class ModelRegistry(KeyedTable):
+class ModelRegistry(StoredTable):
     """The newest checkpoint of every run, with its full parameters.
 
     Recency decides which one that is, so checkpoints may be published in any order and any number
@@ -62,7 +62,7 @@ class ModelRegistry(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, RUN_KEY, newest_by=RECENCY, options=WIDE_ROWS)
+        super().__init__(spark, path, key=RUN_KEY, newest_by=RECENCY, options=WIDE_ROWS)
 
     def publish(self, checkpoints: DataFrame) -> None:
         """Store each run's newest checkpoint, unless the registry already has that one or a newer one."""
@@ -71,7 +71,7 @@ class ModelRegistry(KeyedTable):
             held = self.read().select(*RUN_KEY, F.struct(*RECENCY).alias("held"))
             winners = winners.join(held, RUN_KEY, "left").where(F.isnull("held") | (F.col("offered") > F.col("held")))
         chosen = checkpoints.join(winners.select(*RUN_KEY, "offered.*"), [*RUN_KEY, *RECENCY], "left_semi")
-        self.upsert(chosen.dropDuplicates(RUN_KEY).select(*checkpoints.columns))
+        self.append(chosen.dropDuplicates(RUN_KEY).select(*checkpoints.columns))
 
     def latest(self, project: str) -> Model:
         """The newest model of a project."""

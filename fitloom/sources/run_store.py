@@ -20,11 +20,11 @@ class RunStore:
 
     def __init__(self, workspace: Workspace):
         self._batches = workspace.table("batch_metrics", partition_by=[_BUCKET])
-        self._settings = workspace.keyed_table("run_settings", ["run_id"])
+        self._settings = workspace.table("run_settings", key=["run_id"])
 
     def record_settings(self, runs: DataFrame) -> None:
         """Store or update the settings of runs."""
-        self._settings.upsert(runs)
+        self._settings.append(runs)
 
     def append(self, batches: DataFrame, delivery: Delivery = None) -> None:
         """Add the batch records that the store does not hold yet."""

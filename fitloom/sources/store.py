@@ -1,7 +1,7 @@
 """Job outputs that stay readable when a job stops halfway, and that ignore repeated writes.
 
 Each write is an ordinary Spark write into a new ``commit=...`` subfolder, followed by a marker
-file that holds the schema. Readers see only marked folders, from the last full replacement on.
+file that says how to read it. Readers see only marked folders, from the last full replacement on.
 Nothing is overwritten or deleted, so a failed write harms no earlier result. One job at a time
 may write to a table.
 """
@@ -51,32 +51,51 @@ class _Commit(NamedTuple):
     attempt: str
 
 
+class _Layout(NamedTuple):
+    """What a marker file records besides the schema."""
+
+    file_format: str
+    options: dict[str, str]
+    key: list[str]
+    newest_by: list[str]
+
+
 class StoredTable:
     """A folder of committed writes.
 
     Writes take a DataFrame, or an Arrow table for rows that the application already holds,
     such as model parameters. A write that names a ``delivery`` is skipped if that delivery is
     already in the table, which makes it safe to repeat after a stop.
+
+    A table with a ``key`` has one current row per key, so appending to it is an upsert. Reading picks
+    each key's greatest ``newest_by``, by default its last write, and every ``compact_after`` upserts
+    are folded into one commit. Only writers need these arguments; a reader needs just the path.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        *,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        key: Sequence[str] = (),
+        newest_by: Sequence[str] = (COMMIT,),
+        compact_after: int = 32,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = list(partition_by)
-        self._file_format = file_format
-        self._options = dict(options or {})
+        self._layout = _Layout(file_format, dict(options or {}), list(key), list(newest_by))
+        self._compact_after = compact_after
         self._known_commits: list[_Commit] = []
 
     def append(self, rows: DataFrame | pa.Table, delivery: Delivery = None) -> None:
-        """Add rows to those already stored."""
+        """Add rows to those already stored. In a table with a key, no two of them may share it."""
         self._commit(rows, "add", delivery)
+        if self._layout.key and len(self._live(self._known_commits)) > self._compact_after:
+            self.replace(self.read())
 
     def replace(self, rows: DataFrame | pa.Table, delivery: Delivery = None) -> "StoredTable":
         """Put rows in the place of everything stored so far, in one step."""
@@ -85,11 +104,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was already returned."""
-        return self._scan(self._live(self._commits())).drop(COMMIT)
+        return self._scan(self._live(self._commits()))
 
     def read_delivery(self, delivery: str | int) -> DataFrame:
         """The rows that one delivery wrote."""
-        return self._scan([commit for commit in self._commits() if commit.delivery == str(delivery)]).drop(COMMIT)
+        return self._scan([commit for commit in self._commits() if commit.delivery == str(delivery)])
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -118,8 +137,9 @@ class StoredTable:
             filesystem.write_bytes(self.spark, f"{folder}/part-00000.parquet", buffer.getvalue().to_pybytes())
         else:
             schema = rows.schema
-            rows.write.save(folder, self._file_format, partitionBy=self._partition_by, **self._options)
-        filesystem.write_bytes(self.spark, f"{folder}/{_MARKER}", schema.json().encode())
+            rows.write.save(folder, self._layout.file_format, partitionBy=self._partition_by, **self._layout.options)
+        marker = {"schema": schema.jsonValue(), "layout": self._layout._asdict()}
+        filesystem.write_bytes(self.spark, f"{folder}/{_MARKER}", json.dumps(marker).encode())
         commits.append(commit)
 
     def _commits(self) -> list[_Commit]:
@@ -145,50 +165,16 @@ class StoredTable:
         if not commits:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         folders = [self._folder(commit) for commit in commits]
-        schema = StructType.fromJson(json.loads(filesystem.read_bytes(self.spark, f"{folders[-1]}/{_MARKER}")))
-        schema.add(COMMIT, "string")
-        rows = self.spark.read.load(folders, self._file_format, schema, basePath=self.path, **self._options)
-        return rows.select(*schema.names) if self._partition_by else rows
-
-
-class KeyedTable(StoredTable):
-    """A stored table with one current row per key.
-
-    An upsert writes only the changed rows. Reading picks each key's greatest ``newest_by``,
-    by default its last write, and every ``compact_after`` upserts are folded into one commit.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        newest_by: Sequence[str] = (COMMIT,),
-        compact_after: int = 32,
-        options: Mapping[str, str] | None = None,
-    ):
-        super().__init__(spark, path, options=options)
-        self._key = list(key)
-        self._newest_by = list(newest_by)
-        self._compact_after = compact_after
-
-    def upsert(self, rows: DataFrame | pa.Table, delivery: Delivery = None) -> None:
-        """Insert or update rows, of which no two may share a key."""
-        self.append(rows, delivery)
-        if len(self._live(self._commits())) > self._compact_after:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        commits = self._live(self._commits())
-        versions = self._scan(commits)
-        if len(commits) == 1:
-            return versions.drop(COMMIT)
-        columns = [name for name in versions.columns if name != COMMIT]
-        # One aggregate per column, not one over a struct, so that unused columns are still pruned.
-        recency = F.struct(*self._newest_by)
-        newest = (F.max_by(name, recency).alias(name) for name in columns if name not in self._key)
-        return versions.groupBy(*self._key).agg(*newest).select(*columns)
+        marker = json.loads(filesystem.read_bytes(self.spark, f"{folders[-1]}/{_MARKER}"))
+        schema, layout = StructType.fromJson(marker["schema"]), _Layout(**marker["layout"])
+        with_commit = StructType([*schema]).add(COMMIT, "string")
+        rows = self.spark.read.load(folders, layout.file_format, with_commit, basePath=self.path, **layout.options)
+        if layout.key and len(commits) > 1:
+            # One aggregate per column, not one over a struct, so that unused columns are still pruned.
+            recency = F.struct(*layout.newest_by)
+            newest = (F.max_by(name, recency).alias(name) for name in schema.names if name not in layout.key)
+            rows = rows.groupBy(*layout.key).agg(*newest)
+        return rows.select(*(f"`{name}`" for name in schema.names))
 
 
 class Workspace:
@@ -211,10 +197,6 @@ class Workspace:
         """The named table; ``layout`` is passed on to ``StoredTable``."""
         return StoredTable(self.spark, self.path(name), **layout)
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """The named table, with one current row per key."""
-        return KeyedTable(self.spark, self.path(name), key)
-
     def deliver(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Store rows as the named table and return them as read back."""
         return self.table(name, **layout).replace(rows).read()

@@ -22,7 +22,7 @@ def stream_epoch_metrics(
     workspace = Workspace(spark, out_dir, "stream_epoch_metrics")
     key = ["run_id", "epoch_no", "phase"]
     changes = roll_up_batches(_batch_records(spark, data_dir, pace), key)
-    epochs = workspace.keyed_table("epochs", key)
+    epochs = workspace.table("epochs", key=key)
     run_stream(changes, workspace, partial(store_stateful_batch, epochs), pace)
     return read_or_empty(epochs, changes)
 
@@ -38,8 +38,8 @@ def stream_early_stopping(
     workspace = Workspace(spark, out_dir, "stream_early_stopping")
     batches = _batch_records(spark, data_dir, pace, VALIDATION)
     changes = validation_checks(batches)
-    checks = workspace.keyed_table("checks", ["run_id", "epoch_no"])
-    decisions = workspace.keyed_table("decisions", ["run_id"])
+    checks = workspace.table("checks", key=["run_id", "epoch_no"])
+    decisions = workspace.table("decisions", key=["run_id"])
 
     def decide(curves: DataFrame) -> DataFrame:
         return replay_early_stopping(curves, read_table(spark, data_dir, "training_runs"))
@@ -47,7 +47,7 @@ def stream_early_stopping(
     def revise(changed: DataFrame, batch_no: int) -> None:
         store_stateful_batch(checks, changed, batch_no)
         touched = checks.read_delivery(batch_no).select("run_id").distinct()
-        decisions.upsert(decide(checks.read().join(touched, "run_id", "left_semi")), batch_no)
+        decisions.append(decide(checks.read().join(touched, "run_id", "left_semi")), batch_no)
 
     run_stream(changes, workspace, revise, pace)
     return decisions.read() if decisions.exists() else decide(read_or_empty(checks, changes))
@@ -66,7 +66,7 @@ def stream_training_speed(
     changes = batches.groupBy("run_id", "epoch_no", start_of_hour("logged_at").alias("hour_start")).agg(
         F.count("*").alias("n_batches"), F.sum("n_samples").alias("n_samples")
     )
-    epoch_hours = workspace.keyed_table("epoch_hours", ["run_id", "epoch_no", "hour_start"])
+    epoch_hours = workspace.table("epoch_hours", key=["run_id", "epoch_no", "hour_start"])
     run_stream(changes, workspace, partial(store_stateful_batch, epoch_hours), pace)
 
     run_hours = (

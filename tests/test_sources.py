@@ -14,7 +14,7 @@ from fitloom.sources.delimited import read_numeric_csv, read_table_csv, write_cs
 from fitloom.sources.files import path_matches, read_landing_folder
 from fitloom.sources.registry import ModelRegistry, load_in_groups, load_latest
 from fitloom.sources.run_store import RunStore
-from fitloom.sources.store import KeyedTable, StoredTable, Workspace
+from fitloom.sources.store import StoredTable, Workspace
 from fitloom.sources.tables import read_records, read_table
 from tests.helpers import assert_same_rows, column_of
 
@@ -40,10 +40,10 @@ def test_readers_see_only_finished_writes(spark, out_dir):
 
 
 def test_upserts_keep_the_last_row_of_each_key_through_compaction(spark, out_dir):
-    table = KeyedTable(spark, out_dir, ["id"], compact_after=2)
+    table = StoredTable(spark, out_dir, key=["id"], compact_after=2)
     for version in [0, 1, 2, 3, 1]:
-        table.upsert(spark.range(version, version + 2).withColumn("version", F.lit(version)), delivery=version)
-    assert column_of(table.read(), "version", "id") == [0, 1, 2, 3, 3]
+        table.append(spark.range(version, version + 2).withColumn("version", F.lit(version)), delivery=version)
+    assert column_of(StoredTable(spark, out_dir).read(), "version", "id") == [0, 1, 2, 3, 3]
     assert len(table.folders()) == 2
 
 
@@ -61,7 +61,7 @@ def test_csv_survives_a_round_trip(spark, out_dir):
     schema = "id int, text string, x double"
     rows = spark.createDataFrame([(1, 'a, "b"\nc', 0.1), (2, " edge ", None), (3, None, -1e-9)], schema)
     table = write_csv(rows, out_dir)
-    assert_same_rows(table.read(), rows)
+    assert_same_rows(StoredTable(spark, out_dir).read(), rows)
     assert_same_rows(read_table_csv(spark, *table.folders(), schema, multiline=True), rows)
 
 
