@@ -11,7 +11,7 @@ from fitloom.functions.validation import REASON, first_failure
 from fitloom.operators.batches import map_columns
 from fitloom.operators.joins import attach_lookup
 from fitloom.operators.sequences import SEQUENCE, assign_sequences, collate
-from fitloom.session import materialize, task_count
+from fitloom.session import materialize, tasks_for
 
 FRAME_KEY = ["video_id", "frame_no"]
 CLIP_AXES = ("channel", "frame", "column", "row")
@@ -60,7 +60,7 @@ def assemble_clips(frames: DataFrame, usable: DataFrame, length: int, axes: Sequ
     # Frames are far larger than their files suggest. Left to those sizes, the planner would
     # broadcast the pixels and stack all clips in a few tasks.
     filled = frames.select(*FRAME_KEY, "pixels").dropDuplicates(FRAME_KEY).join(placed.hint("merge"), FRAME_KEY)
-    dealt = filled.repartition(task_count(frames.sparkSession), "video_id", SEQUENCE)
+    dealt = filled.repartition(tasks_for(frames), "video_id", SEQUENCE)
     clips = collate(dealt, ["video_id", SEQUENCE, "height", "width"], ["frame_no", "pixels"]).select(
         "video_id",
         F.col(SEQUENCE).cast("int").alias("clip_no"),

@@ -18,7 +18,7 @@ from fitloom.learning.trainer import Schedule, Trial, train
 from fitloom.operators.images import PixelScaling, channel_stats, channel_sums, photo_tensors, resize_photos
 from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, only_train_batches, split_exactly, split_into_batches
 from fitloom.plans.training import ADAM, NARROW
-from fitloom.session import checkpoint, materialize, spread, task_count
+from fitloom.session import checkpoint, materialize, spread, tasks_for
 from fitloom.sources.files import path_matches, read_files
 from fitloom.sources.images import decode_images
 from fitloom.sources.store import WIDE_ROWS, Workspace
@@ -132,5 +132,5 @@ def _decodable(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _decode_listed(files: DataFrame, listed: DataFrame) -> DataFrame:
     """Files say little about the work of decoding them, so the number of tasks is not left to shrink."""
-    dealt = files.select(*KEY, "file_bytes").repartition(task_count(files.sparkSession), *KEY)
+    dealt = files.select(*KEY, "file_bytes").repartition(tasks_for(files), *KEY)
     return decode_images(dealt.join(listed.hint("shuffle_hash"), KEY)).drop("image_format")

@@ -25,7 +25,21 @@ _DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("fitloom").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in single_machine_settings(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core instead of Spark's 200; on a cluster, nothing."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_single_machine(spark) else {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
     return context.getCheckpointDir()
@@ -81,6 +95,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """How many tasks should do costly work on a scan's rows: one per partition, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Deal a scan's rows out to all cores ahead of costly per-row work.
 

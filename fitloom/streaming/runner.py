@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.session import single_machine_settings
 from fitloom.sources.store import StoredTable, Workspace
 
 # State that no watermark trims outgrows the executors' heap, so it is kept in RocksDB.
@@ -34,7 +35,7 @@ def run_stream(stream: DataFrame, workspace: Workspace, handle: Callable[[DataFr
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_STORE_DEFAULTS):
+    with _defaults(stream.sparkSession, _STATE_STORE_DEFAULTS | single_machine_settings(stream.sparkSession)):
         query = writer.start(checkpointLocation=workspace.path("stream_state"))
     try:
         query.awaitTermination()
