@@ -9,15 +9,29 @@ from collections.abc import Callable, Sequence
 from types import NoneType
 
 from fitloom.catalog import all_jobs
+from fitloom.learning.optimizers import OPTIMIZERS
 from fitloom.session import build_session
 
+_EXPLANATIONS = {
+    "data_dir": "the folder of the input tables",
+    "out_dir": "where the job stores its tables; if none, a new folder inside spark.checkpoint.dir",
+    "seed": "fixes all random draws",
+    "epochs": "the most epochs to train; if none, as many as make --steps updates",
+    "validation_interval": "epochs between validations",
+    "patience": "validations without a gain before stopping; 'none' keeps the last model",
+    "optimizer": f"one of {', '.join(OPTIMIZERS)}",
+    "width": "scales the network's channels; 1 is its usual size",
+    "registry": "a training job's models folder to use instead of saved_models",
+    "every": "keep running and look for new files this often, such as '1 minute'",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each parameter and for each field of its settings."""
     parser = argparse.ArgumentParser(prog="fitloom", description="Prepare data, train and score models on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet instead of showing it")
@@ -84,7 +98,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
         nargs="+" if typing.get_origin(annotation) is Sequence else None,
         required=is_required,
         default=default,
-        help=None if is_required else "default: %(default)s",
+        help=_EXPLANATIONS.get(name, "") + ("" if is_required else " (default: %(default)s)"),
     )
 
 

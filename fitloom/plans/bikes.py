@@ -45,7 +45,11 @@ _HIDDEN_WIDTH = 4
 
 
 def read_bike_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the rental files as 17 floats per line, with the date as its day of month. Stores ``rejected_lines``."""
+    """Read the rental files as 17 floats per line, with the date replaced by its day of month.
+
+    A line needs a real date and a finite number in every other field. The others are stored as
+    ``rejected_lines``, with file, line number and reason.
+    """
     lines = spread(data_lines(read_files(spark, data_dir, "bikes/*.csv")), "file_id", "line_no")
     parsed = parse_numeric_lines(lines, ",", _CSV_FIELDS, {_CSV_DATE_FIELD: day_of_month})
     narrowed = parsed.withColumn("numbers", F.col("numbers").cast("array<float>"))
@@ -55,10 +59,12 @@ def read_bike_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def prepare_bike_sequences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Cut each station's hours into sequences of 19 features and one target per step.
+    """Cut each station's hours into sequences of 19 features and one rental count per step.
 
-    Only the temperature is z-scored. Hours that do not fill a last sequence are stored as
-    ``remainder_rows`` and counted by station in ``remainder_stations``.
+    Sequences are cut by count, so they run across lost hours. A step holds the ``STEP_FEATURES``, of
+    which only the temperature is z-scored, and four weather indicators; invalid values are null. Hours
+    that do not fill a last sequence are stored as ``remainder_rows`` and counted by station in
+    ``remainder_stations``.
     """
     workspace = Workspace(spark, out_dir, "prepare_bike_sequences")
     hours = assign_sequences(read_records(spark, data_dir, "bike_hours"), ["station_id"], "instant", length)
@@ -92,7 +98,11 @@ def transpose_bike_sequences(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def encode_bike_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest recurrent cell's hidden state after each of a station's hours. A missing reading counts as 0."""
+    """Summarize each station's weather so far, hour by hour, as the latest recurrent cell's hidden state.
+
+    The state starts at zero for every station and runs across lost hours. A missing reading counts as
+    0.
+    """
     readings = ["temperature", "hum", "windspeed"]
     model = load_latest(read_table(spark, data_dir, "saved_models"), "bikes_rnn")
     cell = RecurrentCell.from_model(model, len(readings), _HIDDEN_WIDTH)
@@ -104,7 +114,11 @@ def encode_bike_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_sigmoid_unit(
     spark: SparkSession, data_dir: str, *, learning_rate: float = 0.01, epochs: int = 20_000, report_every: int = 100
 ) -> DataFrame:
-    """Train one sigmoid neuron to tell the felt temperature from temperature and wind, and report its progress."""
+    """Train one sigmoid neuron to tell the felt temperature from temperature and wind.
+
+    Every ``report_every`` epochs of full-batch descent give a row with the weights, the bias and their
+    mean squared error.
+    """
     features, label = ["temperature", "windspeed"], "atemp"
     hours = read_records(spark, data_dir, "bike_hours", [*features, label]).where(all_finite([*features, label]))
     report = fit_sigmoid(hours, features, label, learning_rate, epochs, report_every)
@@ -113,7 +127,11 @@ def fit_sigmoid_unit(
 
 
 def fit_cubic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least-squares curve a + bx + cx^2 + dx^3 of hourly rentals against the temperature x."""
+    """Describe how rentals depend on the temperature x by the least-squares curve a + bx + cx^2 + dx^3.
+
+    One row. Fewer than four different temperatures determine no curve, and leave all but ``n_rows``
+    null.
+    """
     hours = read_records(spark, data_dir, "bike_hours", ["temperature", "cnt"]).where(is_finite("temperature")).dropna()
     fit = fit_polynomial(hours, "temperature", "cnt", degree=3)
     row = (fit.n_rows, *(fit.coefficients or [None] * 4), fit.sse)

@@ -71,7 +71,11 @@ def with_set_names(images: DataFrame, corpus: str, seed: int) -> DataFrame:
 def store_corpus_splits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, corpus: str = "objects", split: str = "test"
 ) -> DataFrame:
-    """Store all images as ``splits``, one folder per corpus and split, and load one of them back."""
+    """Store all images as ``splits``, one folder per corpus and split, and load one of them back.
+
+    A later job can then read a split without touching the others. Images are stored unchanged, damaged
+    ones too.
+    """
     store = Workspace(spark, out_dir, "store_corpus_splits").table("splits", partition_by=["corpus", "split_name"])
     return load_split(store.replace(read_table(spark, data_dir, "corpus_images")), corpus, split)
 
@@ -83,7 +87,10 @@ def load_split(store: StoredTable, corpus: str, split: str) -> DataFrame:
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, image lengths and value range of each corpus split, damaged images included."""
+    """Check the corpora before use: each split's size, labeled share, image lengths and range of bytes.
+
+    Damaged images are included, so that they show up in the lengths.
+    """
     images = read_table(spark, data_dir, "corpus_images")
     described = images.select("corpus", "split_name", "class_no", F.length("pixels").alias("width"), "pixels")
     return (
@@ -110,14 +117,21 @@ def first_image_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's mean and deviation over all pixels of a corpus's training images."""
+    """Fit the constants for normalization: each channel's mean and deviation on a 0-1 scale.
+
+    They are taken over all pixels of a corpus's whole training images together.
+    """
     images = read_table(spark, data_dir, "corpus_images").where((F.col("split_name") == "train") & is_whole())
     channels = _per_corpus(lambda corpus: corpus.scaling.shape[2]).alias("channels")
     return channel_stats(channel_sums(images.select("corpus", channels, "pixels")), ["corpus"])
 
 
 def normalize_with_fitted_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Normalize the test images by ``channel_stats`` that are fitted on the training images and stored."""
+    """Normalize the test images by statistics that only the training images have shaped.
+
+    The statistics are stored as ``channel_stats`` and applied as read back. The ``features`` are
+    channel-first, and null for a corpus without training images or with a constant channel.
+    """
     workspace = Workspace(spark, out_dir, "normalize_with_fitted_stats")
     stats = sorted(workspace.deliver("channel_stats", corpus_channel_stats(spark, data_dir)).collect())
     scalings = {}
@@ -168,14 +182,20 @@ def with_features(images: DataFrame) -> DataFrame:
 def shuffle_epochs(
     spark: SparkSession, data_dir: str, *, epochs: int = 3, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Give each corpus's training images a fresh random order and batch for every epoch."""
+    """Give each corpus's training images a fresh random order and batch for every epoch.
+
+    One row per epoch and image: a plan that any trainer can follow, and that repeats for a seed.
+    """
     images = read_table(spark, data_dir, "corpus_images").where(F.col("split_name") == "train").select(*KEY, "corpus")
     shuffled = shuffle_per_epoch(images, KEY, epochs, batch_size, seed, by=["corpus"])
     return shuffled.select("epoch_no", *KEY, "corpus", F.col(POSITION).alias("sample_no"), BATCH)
 
 
 def slice_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A crop, the last red column, and a copy with one patch blanked, of every color image."""
+    """Take a crop, the last red column and a copy with one patch blanked from every color image.
+
+    Each is a flat array by row, column and channel.
+    """
     images = read_table(spark, data_dir, "corpus_images").where((F.col("corpus") == "objects") & is_whole())
     return cut_regions(
         spread(images.select(*KEY, "pixels"), *KEY),

@@ -1,4 +1,9 @@
-"""Applying saved image models to the corpora."""
+"""Applying saved image models to the corpora.
+
+Each ``evaluate_`` job returns the whole, labeled test images with their ``predicted`` class and
+``probabilities``, and stores and logs the accuracy. It takes its models from ``saved_models``, or
+from the ``registry`` folder that a training job wrote.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -141,7 +146,6 @@ def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _evaluate_saved(
     spark: SparkSession, data_dir: str, out_dir: str | None, registry: str | None, family: str, corpora: Sequence[str]
 ) -> DataFrame:
-    """Take the models from ``saved_models``, or from the ``registry`` folder that a training job wrote."""
     checkpoints = ModelRegistry(spark, registry).read() if registry else read_table(spark, data_dir, "saved_models")
     workspace = Workspace(spark, out_dir, f"evaluate_{family}")
     return evaluate(read_table(spark, data_dir, "corpus_images"), checkpoints, family, corpora, workspace)

@@ -41,12 +41,20 @@ NETWORK = dense_network(len(FEATURES), [20, 20], 1, loss=squared_error)
 
 
 def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, range, mean and both variances of each housing feature and of the target."""
+    """Profile each housing column by its count, range, mean and both variances.
+
+    Every column skips only its own missing and non-finite values, so the counts show how complete it
+    is.
+    """
     return statistics.column_moments(read_table(spark, data_dir, "housing_blocks"), [*FEATURES, TARGET])
 
 
 def cast_housing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrow five columns to smaller number types; a value that does not fit becomes null."""
+    """Narrow five columns to smaller number types to save space.
+
+    Integers are truncated toward zero. A value that does not fit becomes null rather than wrapping
+    around or failing the job.
+    """
     types = {"med_inc": "float", "house_age": "tinyint", "population": "smallint", "longitude": "int", TARGET: "bigint"}
     return cast_columns(read_table(spark, data_dir, "housing_blocks"), types).select(*KEY, *types)
 
@@ -56,7 +64,9 @@ def prepare_housing(
 ) -> DataFrame:
     """Z-score the features, split the blocks 70/20/10 and give the training blocks full, shuffled batches.
 
-    Stores ``sets``, with one folder per set, and ``incomplete_blocks``.
+    Blocks with a missing or non-finite value go to ``incomplete_blocks``. The others are stored as
+    ``sets``, one folder per set. A constant feature is null, as is the ``batch_no`` of every block
+    outside a full training batch.
     """
     workspace = Workspace(spark, out_dir, "prepare_housing")
     reason = first_failure({f"{name} is missing or not finite": is_finite(name) for name in [*FEATURES, TARGET]})
@@ -69,7 +79,11 @@ def prepare_housing(
 
 
 def fit_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least-squares intercept and weights of the house value on the unscaled features."""
+    """Fit the house value to the unscaled features by least squares, as a baseline for the networks.
+
+    One row for the intercept and one per feature, each repeating the number of complete blocks and the
+    mean squared error.
+    """
     fit = fit_linear(_complete_blocks(spark, data_dir), FEATURES, TARGET)
     terms = zip(["intercept", *FEATURES], fit.coefficients or [])
     rows = [(term, coefficient, fit.n_rows, fit.sse / fit.n_rows) for term, coefficient in terms]
@@ -84,7 +98,11 @@ def train_housing_regressor(
     schedule: Schedule = Schedule(batch_size=16, validation_interval=1, patience=None),
     optimizer: Optimizer = Optimizer("Adam", 0.01),
 ) -> DataFrame:
-    """Train the 8-20-20-1 network on four fifths of the blocks, logging every epoch, and predict them all."""
+    """Train the 8-20-20-1 network that predicts house values from z-scored features.
+
+    A fifth of the complete blocks is held out, and all get the final network's ``prediction``. Stores
+    the losses of all ``epochs`` and the ``models``.
+    """
     rows = split_exactly(_network_inputs(spark, data_dir), KEY, FOUR_TO_ONE, schedule.seed)
     log = TrainingLog(Workspace(spark, out_dir, "train_housing_regressor"))
     with ShardedSamples(rows, KEY, "features", TARGET, F.col(SPLIT) == "validation", schedule.seed) as samples:
@@ -93,7 +111,7 @@ def train_housing_regressor(
 
 
 def regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The squared error of every saved housing model over all complete blocks."""
+    """Compare all saved housing models by their summed and mean squared error over the complete blocks."""
     blocks = _network_inputs(spark, data_dir).drop(*KEY)
     reports = [constant_table(spark, [], "checkpoint_id bigint, n_rows bigint, sse double, mse double")]
     for models in load_in_groups(read_table(spark, data_dir, "saved_models"), PROJECT):
@@ -107,7 +125,10 @@ def regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def optimizer_trajectories(
     spark: SparkSession, data_dir: str, *, steps: int = 20, learning_rate: float = 0.001, weight_decay: float = 0.002
 ) -> DataFrame:
-    """The error after each exact full-batch step of the four update rules, from the latest saved model."""
+    """Compare the four update rules by their error after each step from the latest saved model.
+
+    Every step uses the exact gradient over all complete blocks, so the curves differ only by the rule.
+    """
     start = NETWORK.check(load_latest(read_table(spark, data_dir, "saved_models"), PROJECT))
     optimizers = [Optimizer(name, learning_rate, weight_decay) for name in OPTIMIZERS]
     with ShardedSamples(_network_inputs(spark, data_dir), KEY, "features", TARGET) as samples:

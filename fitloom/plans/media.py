@@ -20,14 +20,21 @@ _FILE_COLUMNS = ["file_id", "file_path"]
 
 
 def read_audio_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode the WAV files into a sample rate and a waveform per channel. Stores ``unreadable_files``."""
+    """Decode the 16-bit PCM WAV files into a sample rate and an unscaled waveform per channel.
+
+    Other and cut files are listed in ``unreadable_files``.
+    """
     workspace = Workspace(spark, out_dir, "read_audio_files")
     channels = workspace.set_aside("unreadable_files", _decoded_sounds(spark, data_dir), _FILE_COLUMNS)
     return to_waveforms(channels.select("file_id", "channel_no", "rate", "n_samples", "pcm"))
 
 
 def audio_spectrograms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the mono WAV files into power spectrograms, one row per frame. Stores ``unusable_clips``."""
+    """Turn the mono WAV files into power spectrograms, the usual input of a sound classifier.
+
+    One row per frame of 256 samples, with the time of its middle and 129 densities. Damaged,
+    multi-channel and too short clips are listed in ``unusable_clips``.
+    """
     unfit = first_failure(
         {
             "more than one channel": F.col("n_channels") == 1,
@@ -42,7 +49,11 @@ def audio_spectrograms(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def standardize_scan_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Z-score every slice of every scan by its own mean and deviation. Stores ``unusable_slices``."""
+    """Z-score every slice of every scan by its own mean and sample deviation, to even out exposure.
+
+    A constant slice has no z-scores. Slices whose voxels do not fill their size are listed in
+    ``unusable_slices``.
+    """
     key, height, width = RECORD_KEYS["scan_slices"], F.col("height"), F.col("width")
     reason = first_failure(
         {
@@ -73,7 +84,11 @@ def assemble_scan_volumes(
 def assemble_video_clips(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, length: int = 16, axes: Sequence[str] = CLIP_AXES
 ) -> DataFrame:
-    """Stack each video's frames, in order and across gaps, into channel-first clips. Stores ``unusable_frames``."""
+    """Stack each video's frames, in order and across gaps, into clips for a video model.
+
+    A clip is a flat array of unscaled values along ``axes``; a video's last clip may be shorter. Frames
+    that are damaged or change size are listed in ``unusable_frames``.
+    """
     frames = read_table(spark, data_dir, "video_frames")
     usable = Workspace(spark, out_dir, "assemble_video_clips").set_aside("unusable_frames", check_frames(frames))
     return assemble_clips(frames, usable, length, axes)

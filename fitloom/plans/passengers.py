@@ -61,7 +61,9 @@ _HIDDEN_UNITS = [30, 30]
 def read_passenger_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the labeled and unlabeled passenger files into one typed table.
 
-    Columns are matched by header name. Stores ``passengers`` and ``rejected_records``.
+    Columns are matched by header name, so files without the label simply leave it null. Repeated
+    records stay. A record with the wrong number of fields, no id or a malformed number goes to
+    ``rejected_records``; the others are stored as ``passengers``.
     """
     workspace = Workspace(spark, out_dir, "read_passenger_csv")
     records = spread(csv_records(read_files(spark, data_dir, "passengers/*.csv")), "file_id", "record_no")
@@ -70,20 +72,30 @@ def read_passenger_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def split_passenger_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each name into family name, title and given name."""
+    """Cut each name into family name, title and given name, since the title hints at age and standing.
+
+    The cuts are at the first two commas or periods. A part that a name lacks is null.
+    """
     passengers = read_table(spark, data_dir, "passengers")
     return split_to_columns(passengers, "full_name", NAME_SEPARATORS, NAME_PARTS).select(*KEY, *NAME_PARTS)
 
 
 def encode_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every descriptive text its rank among its column's distinct values."""
+    """Turn every descriptive text column into integer codes that a model can take.
+
+    A code is the value's rank among its column's distinct values, so it does not depend on row order.
+    Case and spaces count, and null stays null.
+    """
     texts = ["full_name", "sex", "ticket", "cabin", "embarked"]
     encoded = label_encode(read_table(spark, data_dir, "passengers").select(*KEY, *texts))
     return encoded.withColumnsRenamed({name: f"{name}_code" for name in texts})
 
 
 def passenger_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and exact median of fare and age for each class and port."""
+    """Profile fares and ages by class and port, with their mean and exact median.
+
+    Passengers whose class or port is unknown are left out.
+    """
     return group_stats(read_table(spark, data_dir, "passengers"), ["pclass", "embarked"], ["fare", "age"])
 
 
@@ -96,7 +108,9 @@ def number_unlabeled_passengers(spark: SparkSession, data_dir: str, *, first_num
 def impute_from_training_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing fares and ages from the training list alone, so that no other row leaks in.
 
-    Stores ``fare_fills`` and ``age_fills`` and applies them as read back, as a later job would.
+    A fare gets the mean of its class, and an age the median of its title in whole years. The fill
+    values are stored as ``fare_fills`` and ``age_fills`` and applied as read back, as a later job
+    would. ``fare_filled`` and ``age_filled`` mark the values that were put in.
     """
     workspace = Workspace(spark, out_dir, "impute_from_training_rows")
     passengers = _with_title(read_table(spark, data_dir, "passengers"))
@@ -113,7 +127,10 @@ def impute_from_training_rows(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def impute_age_approximately(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
-    """Fill missing ages with a sketched median of their title, which needs no sort."""
+    """Fill missing ages with a sketched median of their title, which needs one pass and no sort.
+
+    ``median_age`` shows the title's estimate, and a filled age is that estimate in whole years.
+    """
     passengers = _with_title(read_table(spark, data_dir, "passengers"))
     medians = fit_approximate_medians(passengers, "age", ["title"], rank_error)
     flagged = passengers.withColumn("was_missing", F.isnull(finite("age")))
@@ -123,7 +140,12 @@ def impute_age_approximately(spark: SparkSession, data_dir: str, *, rank_error:
 
 
 def passenger_features(passengers: DataFrame) -> DataFrame:
-    """Raw passengers as their key, label and ``FEATURES``. All rows enter the fitted statistics."""
+    """Raw passengers as their key, label and ``FEATURES``. All rows enter the fitted statistics.
+
+    Missing fares take their class's mean, which also stays as a feature, and missing ages take their
+    title's median. Relatives add up to ``family_num``, rare titles are pooled as ``honorific``, and the
+    three categories become integer codes. Whatever is still missing stays null.
+    """
     categories = {
         "sex": F.col("sex"),
         "embarked": F.coalesce("embarked", F.lit("missing")),
@@ -143,7 +165,8 @@ def prepare_passengers(
 ) -> DataFrame:
     """Turn raw passengers into eleven numeric features, in train, validation and unlabeled test sets.
 
-    Stores ``sets``, with one folder per set and the features both as columns and as one vector.
+    See ``passenger_features``. A random fifth of the labeled passengers is held out for validation. The
+    rows are stored as ``sets``, from which ``load_passenger_set`` reads feature vectors.
     """
     prepared = _prepared_sets(read_table(spark, data_dir, "passengers"), seed)
     with_vectors = prepared.withColumn("features", F.array(*FEATURES).cast("array<double>"))
@@ -158,7 +181,11 @@ def load_passenger_set(spark: SparkSession, out_dir: str, name: str) -> DataFram
 
 
 def export_passenger_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict the unlabeled passengers with the latest saved network and store ``submission`` as CSV."""
+    """Predict who of the unlabeled passengers survived, with the latest saved network.
+
+    A passenger with a missing feature gets no prediction. The result is stored as the CSV table
+    ``submission``, in the place of any earlier one, and returned as read back.
+    """
     network = dense_network(len(FEATURES), _HIDDEN_UNITS, 2)
     model = network.check(load_latest(read_table(spark, data_dir, "saved_models"), "passenger_dense"))
     _, unlabeled = split_labeled(passenger_features(read_table(spark, data_dir, "passengers")), LABEL)
@@ -175,7 +202,12 @@ def train_passenger_regressor(
     schedule: Schedule = Schedule(batch_size=16, validation_interval=1, patience=None, steps=100),
     optimizer: Optimizer = Optimizer("Adam", 0.01),
 ) -> DataFrame:
-    """Fit survival as a number by squared error, logging every epoch and every mini-batch."""
+    """Fit survival as a number by squared error, with an 11-30-30-1 network.
+
+    Only labeled passengers with all features take part, and a fifth of them is held out. Each gets the
+    final network's ``prediction``. The losses of all ``epochs`` and mini-``batches`` are stored, with
+    the ``models``.
+    """
     features = passenger_features(read_table(spark, data_dir, "passengers"))
     complete = materialize(features.where(F.col(LABEL).isin(0, 1)).dropna(subset=FEATURES))
     rows = _scaled_by_train_rows(split_exactly(complete, KEY, FOUR_TO_ONE, schedule.seed))
@@ -194,7 +226,12 @@ def train_and_submit_passengers(
     schedule: Schedule = Schedule(batch_size=16, validation_interval=1, steps=150),
     optimizer: Optimizer = Optimizer("Adam", 0.01),
 ) -> DataFrame:
-    """Go from raw passengers to a trained two-class network and its ``submission`` CSV."""
+    """Go from raw passengers to a trained two-class network and its submission file in one job.
+
+    Every passenger with all features gets a ``probability`` of survival and a ``predicted`` class.
+    Stores those ``predictions``, the CSV table ``submission`` for the unlabeled ones, and the run's
+    ``epochs`` and ``models``.
+    """
     workspace = Workspace(spark, out_dir, "train_and_submit_passengers")
     rows = _scaled_by_train_rows(materialize(_prepared_sets(read_table(spark, data_dir, "passengers"), schedule.seed)))
     usable = rows.where(F.col(LABEL).isin(0, 1) & is_sound("features", len(FEATURES)))

@@ -37,7 +37,11 @@ _UNDECODABLE = "not a complete picture"
 
 
 def read_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every PNG file under ``pets/`` into its stored pixels; a bad file is flagged, not fatal."""
+    """Decode every PNG file under ``pets/`` into its size and stored pixels.
+
+    A file that is no complete PNG picture keeps its row, with ``decoded`` false, and never fails the
+    job.
+    """
     images = decode_images(spread(read_files(spark, data_dir, "pets/**.png"), *KEY))
     decoded = F.col("image_format").eqNullSafe("png")
     picture = (F.when(decoded, F.col(name)).alias(name) for name in ("height", "width", "channels", "pixels"))
@@ -45,7 +49,11 @@ def read_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_cat_photos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Z-score each color channel over all 256x256 cat pictures. Stores ``tensors`` and ``unusable_files``."""
+    """Z-score each color channel over the set of all 256x256 color pictures of cats.
+
+    The full ``tensors`` are stored, and the result summarizes each by its channel means and diagonal.
+    Gray, differently sized and broken files go to ``unusable_files``.
+    """
     workspace = Workspace(spark, out_dir, "normalize_cat_photos")
     files = read_files(spark, data_dir, "pets/cat/*.png")
     reason = first_failure(
@@ -68,7 +76,9 @@ def prepare_pet_photos(
 ) -> DataFrame:
     """Turn dog and cat photos into labeled 256x256 tensors, split 70/30, with shuffled training batches.
 
-    Stores ``tensors``, with one folder per set, and ``undecodable_files``.
+    A photo's folder gives its class, and its values are scaled to 0-1. The full ``tensors`` are stored
+    with one folder per set, and the result summarizes each by its channel means and diagonal. Broken
+    files go to ``undecodable_files``.
     """
     workspace = Workspace(spark, out_dir, "prepare_pet_photos")
     files = _pet_files(spark, data_dir)
@@ -103,7 +113,11 @@ def train_alexnet_large_corpus(
     width: float = NARROW,
     n_classes: int = 1000,
 ) -> DataFrame:
-    """Train the 1,000-class photo network on the pets, validating on those that ``prepare_pet_photos`` holds out."""
+    """Train the 1,000-class network for 227x227 photos on the pets, and score each with the kept model.
+
+    It validates on the photos that ``prepare_pet_photos`` holds out; ``train_photo_classifier`` takes
+    any other given sets. Stores ``undecodable_files``, ``epochs`` and ``models``.
+    """
     workspace = Workspace(spark, out_dir, "train_alexnet_large_corpus")
     files = _pet_files(spark, data_dir)
     rule = by_fractions({"train": _TRAIN_SHARE, "validation": 1 - _TRAIN_SHARE})

@@ -27,7 +27,10 @@ from fitloom.sources.tables import RECORD_KEYS, read_records, read_table
 
 
 def format_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's label, made of its optimizer and start time, and its elapsed time as text."""
+    """Label each run by its optimizer and start time, and spell out how long it took.
+
+    A run that never ended has no ``elapsed``.
+    """
     return read_table(spark, data_dir, "training_runs").select(
         "run_id",
         F.concat_ws("_", "optimizer", time_label("started_at")).alias("run_label"),
@@ -36,7 +39,11 @@ def format_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and accuracy of both phases, and the training speed, at each epoch that a run validates."""
+    """Rebuild each run's progress report from its batch log.
+
+    One row for epoch 1 and each multiple of the run's validation interval, with the loss and accuracy
+    of both phases and the epochs per second since the run started.
+    """
     batches = read_records(spark, data_dir, "batch_log").where(F.col("phase").isin(TRAIN, VALIDATION))
     measures = {
         f"{phase}_{name}": measure(F.col("phase") == phase)
@@ -55,13 +62,21 @@ def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stopping rule over each run's validation losses: which epoch it keeps, and where it stops."""
+    """Replay the stopping rule over each run's validation losses: which epoch it keeps, and where it stops.
+
+    This exposes runs that went on for longer than they needed to. See ``replay_early_stopping`` for the
+    rule.
+    """
     checks = validation_checks(read_records(spark, data_dir, "batch_log"))
     return replay_early_stopping(checks, read_table(spark, data_dir, "training_runs"))
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best validation that each project reached with each optimizer, decay, dropout and normalization."""
+    """Show which settings work: the best validation per project, technique and setting.
+
+    The techniques are optimizer, weight decay, dropout and normalization. A run counts for each that it
+    recorded, and validations that diverged are ignored.
+    """
     checks = validation_checks(read_records(spark, data_dir, "batch_log")).where(F.isnotnull("loss"))
     # The field order is the order of preference: lowest loss, then lowest run, then earliest epoch.
     per_run = checks.groupBy("run_id").agg(F.min(F.struct("loss", "run_id", "epoch_no", "accuracy")).alias("best"))
@@ -84,7 +99,10 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def take_row_range(spark: SparkSession, data_dir: str, *, offset: int | None = None, count: int = 2048) -> DataFrame:
-    """One page of the batch log in time order, from ``offset`` on; by default from its middle."""
+    """Fetch one page from deep inside the batch log, in time order, without sorting the whole log.
+
+    The page starts at ``offset``, by default in the middle.
+    """
     batches = read_records(spark, data_dir, "batch_log", ["loss", "logged_at"])
     start = (lambda n_rows: n_rows // 2) if offset is None else offset
     page = take_rows(batches, ["logged_at", *RECORD_KEYS["batch_log"]], start, count, epoch_seconds("logged_at"))
@@ -92,7 +110,11 @@ def take_row_range(spark: SparkSession, data_dir: str, *, offset: int | None = N
 
 
 def log_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, periods: int = 2) -> DataFrame:
-    """Backfill a run store from the batch log, one period at a time, and summarize each run as stored."""
+    """Backfill a run store from the batch log, one period at a time, and summarize each run as stored.
+
+    The store holds every batch once however often it is delivered, so the job can simply be run again
+    after a stop. ``RunStore.read_run`` gives one run's batches with its settings.
+    """
     store = RunStore(Workspace(spark, out_dir, "log_run_metrics"))
     store.record_settings(read_table(spark, data_dir, "training_runs"))
     for delivery in _by_period(read_table(spark, data_dir, "batch_log"), "logged_at", periods):
@@ -110,7 +132,11 @@ def log_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def publish_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, periods: int = 2) -> DataFrame:
-    """Publish all saved checkpoints to the registry ``models``, one period at a time, and list what it keeps."""
+    """Publish all saved checkpoints to the registry ``models``, one period at a time, and list what it keeps.
+
+    One row per run, for its newest checkpoint. ``is_latest`` marks each project's newest, and
+    ``n_params`` and ``abs_sum`` fingerprint the stored parameters.
+    """
     registry = ModelRegistry(spark, Workspace(spark, out_dir, "publish_models").path("models"))
     for delivery in _by_period(read_table(spark, data_dir, "saved_models"), "saved_at", periods):
         registry.publish(delivery)

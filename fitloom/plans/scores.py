@@ -1,6 +1,7 @@
 """Stored class scores: vector transforms, matrix products and quality reports.
 
-Most jobs use only sound score vectors: those that hold one finite number per class.
+A row holds the scores that one run gave one image, from a main head and perhaps two auxiliary heads.
+Repeated rows count once, and most jobs use only sound vectors: those with one finite number per class.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,10 @@ MAIN, AUX1, AUX2 = HEADS = ["main_scores", "aux1_scores", "aux2_scores"]
 
 
 def feature_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the main scores with the first auxiliary head, with scalars and with a shared vector."""
+    """Combine the main scores element by element with another head, with scalars and with a shared vector.
+
+    The four results that involve the first auxiliary head are null unless that head is sound.
+    """
     operands = {
         "added": ("add", AUX1),
         "subtracted": ("subtract", AUX1),
@@ -41,7 +45,10 @@ def feature_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concat_heads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the three heads' scores end to end, and stack them along a new first and a new last axis."""
+    """Join the three heads' scores end to end, and stack them along a new first and a new last axis.
+
+    All three need their full length; their values are copied whatever they are.
+    """
     full_length = F.array(*map(F.size, HEADS)) == F.lit([N_CLASSES] * len(HEADS))
     by_head, by_class = (tensors.stack(HEADS, [N_CLASSES], axis) for axis in (0, 1))
     scores = read_records(spark, data_dir, "head_scores", HEADS).where(full_length)
@@ -71,19 +78,19 @@ def activate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Z-score each class's score within its run's scoring batch."""
+    """Z-score each class's score within its run's scoring batch, as batch normalization does without a gain."""
     scores = _sound_scores(spark, data_dir, "batch_no").withColumnRenamed(MAIN, "normalized")
     batch = ["run_id", "batch_no"]
     return standardize_within(scores, "normalized", N_CLASSES, batch, POPULATION, vectors.NORMALIZATION_EPSILON)
 
 
 def layer_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Z-score each score vector over its own elements."""
+    """Z-score each score vector over its own elements, as layer normalization does without a gain."""
     return _sound_scores(spark, data_dir).select(*KEY, vectors.layer_normalize(MAIN).alias("normalized"))
 
 
 def dropout_features(spark: SparkSession, data_dir: str, *, rate: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Zero scores at random and scale the others up, showing which were kept."""
+    """Zero scores at random and scale the others up, as dropout does, showing which were ``kept``."""
     flagged = _sound_scores(spark, data_dir).withColumn("kept", vectors.dropout_mask(MAIN, KEY, rate, seed))
     return flagged.select(*KEY, "kept", vectors.apply_dropout(MAIN, "kept", rate).alias("masked"))
 
@@ -126,13 +133,16 @@ def align_scores_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's percentage of correctly classified images."""
+    """Each run's percentage of correctly classified images, among those with a valid label."""
     per_run = accuracy(_labeled_predictions(spark, data_dir), "predicted", "class_no", ["run_id"])
     return per_run.withColumnRenamed("n_rows", "n_images")
 
 
 def class_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy per project and named class. Runs are summed up first, so no run's size skews a join."""
+    """Show which classes each project gets wrong: accuracy per project and named class, over all its runs.
+
+    Runs are summed up first, so no run's size skews a join.
+    """
     by_class = ["corpus", "class_no"]
     per_run = accuracy(_labeled_predictions(spark, data_dir), "predicted", "class_no", ["run_id", *by_class])
     per_project = (
@@ -149,7 +159,10 @@ def class_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's cross-entropy, of the main head alone and with both auxiliary heads weighted in."""
+    """Each run's mean cross-entropy, of the main head alone and with both auxiliary heads weighted in.
+
+    The combined loss covers only the images for which all three heads are sound.
+    """
     labeled = _sound_scores(spark, data_dir, AUX1, AUX2).join(_labels(spark, data_dir), "image_id")
     weights = dict.fromkeys([AUX1, AUX2], AUXILIARY_LOSS_WEIGHT)
     return multi_head_loss(labeled, MAIN, weights, "class_no", ["run_id"]).withColumnRenamed("n_rows", "n_images")

@@ -43,7 +43,9 @@ def parse_wine_lines(lines: DataFrame, names: list[str]) -> DataFrame:
 def wine_samples(files: DataFrame, workspace: Workspace, if_constant: float | None = None) -> DataFrame:
     """The usable lines, with z-scored ``features``, ``quality`` and its ``one_hot`` form.
 
-    Stores ``rejected_lines``, and the ``moments`` of the lab values under their names in the header.
+    A usable line holds eleven finite lab values and a grade that truncates to 0 to 9. Stores the other
+    lines as ``rejected_lines``, and the ``moments`` of the lab values under their names in the header.
+    A lab value that never varies becomes ``if_constant``.
     """
     header = header_names(files, SEPARATOR, N_LAB_VALUES + 1) or [""] * N_LAB_VALUES
     # The position keeps the names apart, whatever the header says.
@@ -58,7 +60,10 @@ def wine_samples(files: DataFrame, workspace: Workspace, if_constant: float | No
 def prepare_wine_holdout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Read the wine files into z-scored features and one-hot targets, with a fifth held out."""
+    """Read the wine files into z-scored features and one-hot targets, with a fifth held out.
+
+    One row per line that ``wine_samples`` accepts, identified by its file and line number.
+    """
     samples = wine_samples(read_files(spark, data_dir, FILES), Workspace(spark, out_dir, "prepare_wine_holdout"))
     return _hold_out(samples, seed).select(*KEY, SPLIT, "features", "quality", "one_hot")
 
@@ -68,7 +73,8 @@ def batch_wine_dataset(
 ) -> DataFrame:
     """Split the wine samples 70/20/10 and collate the training share into full, shuffled batches.
 
-    Stores ``sets``, with one folder each for train, validation and test.
+    One row per batch, whose arrays line up sample by sample, ready to feed a training step. All samples
+    are stored as ``sets``, with one folder each for train, validation and test.
     """
     workspace = Workspace(spark, out_dir, "batch_wine_dataset")
     samples = wine_samples(read_files(spark, data_dir, FILES), workspace)
@@ -93,7 +99,11 @@ def train_wine_classifier(
     schedule: Schedule = Schedule(),
     optimizer: Optimizer = Optimizer("Adam", 0.01),
 ) -> DataFrame:
-    """Train a network with twenty sigmoid units to tell quality from the lab values, and score every sample."""
+    """Train a network with twenty sigmoid units to tell a wine's quality from its lab values.
+
+    The samples and the split are those of ``prepare_wine_holdout``. Each sample gets the kept model's
+    ``probabilities`` and ``predicted`` grade. Stores the run's ``epochs`` and ``models``.
+    """
     workspace = Workspace(spark, out_dir, "train_wine_classifier")
     samples = wine_samples(read_files(spark, data_dir, FILES), workspace, if_constant=0.0)
     rows = _hold_out(samples.drop("one_hot"), schedule.seed)

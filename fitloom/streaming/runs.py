@@ -18,7 +18,11 @@ _SECONDS_PER_HOUR = 3600
 def stream_epoch_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep loss and accuracy per run, epoch and phase current in ``epochs``, upserting only those that change."""
+    """Keep loss and accuracy per run, epoch and phase current while batch records arrive.
+
+    Repeated records count once and late ones revise their epoch. Only the epochs that change are
+    upserted into ``epochs``.
+    """
     workspace = Workspace(spark, out_dir, "stream_epoch_metrics")
     key = ["run_id", "epoch_no", "phase"]
     changes = roll_up_batches(_batch_records(spark, data_dir, pace), key)
