@@ -1,11 +1,12 @@
 """Training curves: rolling batch records up to epochs, and replaying early stopping over them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import finite, percent
+from fitloom.session import checkpoint
 
 # The stopping rule: the least gain that counts, and the defaults for runs that name no settings.
 MIN_IMPROVEMENT = 1e-4
@@ -14,6 +15,7 @@ DEFAULT_VALIDATION_INTERVAL = 10
 
 TRAIN, VALIDATION = "train", "validation"
 
+_SPAN_BITS = 16
 _DECISION = "struct<best_epoch: int, best_loss: double, stop_epoch: int, n_checks: int, misses: int>"
 
 
@@ -57,25 +59,43 @@ def setting_or_default(setting: str, default: int) -> Column:
 def replay_early_stopping(checks: DataFrame, runs: DataFrame, min_improvement: float = MIN_IMPROVEMENT) -> DataFrame:
     """Each run's ``best_epoch``, ``best_loss``, ``stop_epoch`` and ``n_checks`` under its ``patience``.
 
-    The first check sets the best, and only a gain above ``min_improvement`` replaces it. Small
-    gains therefore never move the bar, which a running minimum would get wrong, so the checks are
-    folded in order. A run has one check per validated epoch, however many batches it logged.
+    The first check sets the best, and only a gain above ``min_improvement`` replaces it. A run stops
+    once ``patience`` checks in a row have not done so. Small gains never move the bar, which a running
+    minimum would get wrong, so the checks are folded in order.
+
+    They are gathered in spans of a bounded number of epochs. Nearly every run fits in one; a longer
+    run carries its decision so far into its next span.
     """
+    span = F.shiftright("epoch_no", _SPAN_BITS).alias("span")
+    curve = F.sort_array(F.collect_list(F.struct("epoch_no", "loss"))).alias("curve")
+    turn = F.row_number().over(Window.partitionBy("run_id").orderBy("span"))
+    spans = checkpoint(checks.groupBy("run_id", span).agg(curve).withColumn("turn", turn))
+
+    def curves_of(number: int) -> DataFrame:
+        return spans.where(F.col("turn") == number).select("run_id", "curve")
+
+    folded = F.coalesce(F.aggregate("curve", "decision", _stopping_rule(min_improvement)), "decision")
+    starts = curves_of(1).join(runs.select("run_id", "patience"), "run_id", "left")
+    decided = starts.withColumn("decision", _decision(None, None, None, 0, 0)).withColumn("decision", folded)
+    for number in range(2, 1 + (spans.agg(F.max("turn")).first()[0] or 0)):
+        continued = decided.drop("curve").join(curves_of(number), "run_id", "left")
+        decided = checkpoint(continued.withColumn("decision", folded))
+    return decided.select("run_id", "decision.*").drop("misses")
 
-    def decide(*fields: Column | int | None) -> Column:
-        return F.struct(*map(F.lit, fields)).cast(_DECISION)
 
+def _stopping_rule(min_improvement: float) -> Callable[[Column, Column], Column]:
     def take_check(state: Column, check: Column) -> Column:
         epoch, taken, misses = check["epoch_no"], state["n_checks"] + 1, state["misses"] + 1
         is_best = (taken == 1) | (check["loss"] < state["best_loss"] - min_improvement)
         stop_epoch = F.when(misses >= setting_or_default("patience", DEFAULT_PATIENCE), epoch)
         return (
             F.when(state["stop_epoch"].isNotNull(), state)
-            .when(is_best, decide(epoch, check["loss"], None, taken, 0))
-            .otherwise(decide(state["best_epoch"], state["best_loss"], stop_epoch, taken, misses))
+            .when(is_best, _decision(epoch, check["loss"], None, taken, 0))
+            .otherwise(_decision(state["best_epoch"], state["best_loss"], stop_epoch, taken, misses))
         )
 
-    curves = checks.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("epoch_no", "loss"))).alias("curve"))
-    decision = F.aggregate("curve", decide(None, None, None, 0, 0), take_check)
-    with_patience = curves.join(runs.select("run_id", "patience"), "run_id", "left")
-    return with_patience.select("run_id", F.inline(F.array(decision))).drop("misses")
+    return take_check
+
+
+def _decision(*fields: Column | int | None) -> Column:
+    return F.struct(*map(F.lit, fields)).cast(_DECISION)

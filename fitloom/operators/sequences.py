@@ -28,7 +28,7 @@ def flag_remainder(assigned: DataFrame, length: int) -> DataFrame:
 def collate(df: DataFrame, by: Sequence[str], columns: Sequence[str], order_by: str = POSITION) -> DataFrame:
     """One row per group, with each column as an array in the given order. Nulls keep their place.
 
-    The groups must be bounded, as those of ``seq_no`` and ``batch_no`` are.
+    A group becomes one row, so it must be small, as those of ``seq_no`` and ``batch_no`` are.
     """
     steps = F.sort_array(F.collect_list(F.struct(F.col(order_by).alias("_order"), *columns)))
     gathered = df.groupBy(*by).agg(steps.alias("_steps"))

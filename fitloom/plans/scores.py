@@ -119,7 +119,10 @@ def batched_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_scores_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each image's label beside the scores of all runs, exposing images and scores without a partner."""
+    """List each image's label beside the scores of all runs, exposing images and scores without a partner.
+
+    One row per image, whose lists have one entry per run that scored it, however often that was logged.
+    """
     scores = read_records(spark, data_dir, "head_scores", [MAIN])
     per_image = collate(scores, ["image_id"], ["run_id", MAIN], order_by="run_id")
     labels = read_table(spark, data_dir, "corpus_images").select("image_id", "class_no")

@@ -33,6 +33,12 @@ def log(spark, out_dir):
     return TrainingLog(Workspace(spark, out_dir))
 
 
+def test_every_shard_gets_a_task_of_its_own(spark):
+    with quadrants(spark) as samples:
+        placed = samples.waves[0].select("shard", F.spark_partition_id()).collect()
+    assert sorted(placed) == [(number, number) for number in range(8)]
+
+
 def test_the_exact_gradient_is_the_same_from_one_shard_or_many_waves(spark):
     ends = []
     for limits, n_waves in [(ShardLimits(min_shards=1), 1), (LIKE_A_HUGE_TABLE, 3)]:
