@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.scores import predicted_class, softmax
-from fitloom.learning.model import Model
+from fitloom.learning.model import MAX_MODEL_VALUES, Model
 from fitloom.learning.network import Network
 from fitloom.operators.batches import ROWS_PER_CALL, apply_by_kind, expand_rows, map_columns, to_matrix
 
@@ -42,7 +42,7 @@ def score(df: DataFrame, inputs: str, scorer: Scorer) -> DataFrame:
 
 def score_each(df: DataFrame, inputs: str, scorers: Sequence[Scorer]) -> DataFrame:
     """Score with several models in one pass: one row per input row and ``scorer_no``."""
-    receive = _send(df, scorers)
+    receive = _send(df.sparkSession, scorers)
 
     def compute(column: pa.Array):
         samples = to_matrix(column)
@@ -52,21 +52,31 @@ def score_each(df: DataFrame, inputs: str, scorers: Sequence[Scorer]) -> DataFra
     return expand_rows(df, [inputs], f"scorer_no int, {OUTPUTS} array<double>", compute, None, _batch_rows(scorers))
 
 
-def score_by(df: DataFrame, by: str, inputs: str, scorers: Mapping[str, Scorer]) -> DataFrame:
-    """Score each row with the model that its column ``by`` names, in one pass; null if there is none."""
-    names, receive = list(scorers), _send(df, list(scorers.values()))
+def scoring_by(
+    spark: SparkSession, by: str, inputs: str, scorers: Mapping[str, Scorer]
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that scores each row with the model that its column ``by`` names; null if there is none.
+
+    The models are broadcast once, however many tables or micro-batches the step is applied to.
+    """
+    names, receive = list(scorers), _send(spark, list(scorers.values()))
 
     def compute(kinds: pa.Array, column: pa.Array):
         return {OUTPUTS: apply_by_kind(kinds, column, {name: own.predict for name, own in zip(names, receive())})}
 
-    keep = [name for name in df.columns if name != inputs]
-    return map_columns(df, [by, inputs], f"{OUTPUTS} array<double>", compute, keep, _batch_rows(scorers.values()))
+    def step(df: DataFrame) -> DataFrame:
+        keep = [name for name in df.columns if name != inputs]
+        return map_columns(df, [by, inputs], f"{OUTPUTS} array<double>", compute, keep, _batch_rows(scorers.values()))
+
+    return step
 
 
-def _send(df: DataFrame, scorers: Sequence[Scorer]) -> Callable[[], list[Scorer]]:
+def _send(spark: SparkSession, scorers: Sequence[Scorer]) -> Callable[[], list[Scorer]]:
     """Check the models and broadcast their parameters; return the function by which a task gets them."""
     shapes = [(network, network.check(model).layout) for network, model in scorers]
-    parameters = df.sparkSession.sparkContext.broadcast([model.values for _, model in scorers])
+    if sum(len(model.values) for _, model in scorers) > MAX_MODEL_VALUES:
+        raise ValueError(f"together the models have more than {MAX_MODEL_VALUES} values; score them in smaller groups")
+    parameters = spark.sparkContext.broadcast([model.values for _, model in scorers])
     return lambda: [Scorer(net, Model(layout, values)) for (net, layout), values in zip(shapes, parameters.value)]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fitloom.learning import architectures
 from fitloom.learning.network import Network
-from fitloom.learning.scoring import OUTPUTS, Scorer, classify, score, score_by
+from fitloom.learning.scoring import OUTPUTS, Scorer, classify, score, scoring_by
 from fitloom.operators.metrics import accuracy
 from fitloom.plans.corpora import CORPORA, KEY, N_CLASSES, is_whole, usable_images
 from fitloom.session import constant_table, spread
@@ -65,7 +65,7 @@ def evaluate(
     """
     classifiers = {corpus: load_classifier(checkpoints, corpus, family) for corpus in corpora}
     test_sets = usable_images(images, corpora, ["test"]).select(*KEY, "corpus", "class_no", "pixels")
-    scored = score_by(spread(test_sets, *KEY), "corpus", "pixels", classifiers)
+    scored = spread(test_sets, *KEY).transform(scoring_by(workspace.spark, "corpus", "pixels", classifiers))
     predictions = workspace.deliver("predictions", classify(scored))
     report = accuracy(predictions, "predicted", "class_no", ["corpus"]).toArrow()
     workspace.table("accuracy").replace(report)

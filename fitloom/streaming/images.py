@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.validation import REASON, first_failure
-from fitloom.learning.scoring import classify, score_by
+from fitloom.learning.scoring import classify, scoring_by
 from fitloom.plans.corpora import CORPORA, KEY, is_whole
 from fitloom.plans.evaluation import load_classifier
 from fitloom.sources.store import Workspace
@@ -23,13 +23,14 @@ def stream_score_images(
     """
     checkpoints = read_table(spark, data_dir, "saved_models")
     classifiers = {corpus: load_classifier(checkpoints, corpus, "dense") for corpus in CORPORA}
+    scoring = scoring_by(spark, "corpus", "pixels", classifiers)
     names = read_table(spark, data_dir, "class_names").toDF("corpus", "predicted", "predicted_name")
     reason = first_failure({"unknown corpus": F.col("corpus").isin(*CORPORA), "pixels are damaged": is_whole()})
     workspace = Workspace(spark, out_dir, "stream_score_images")
     predictions, unusable = workspace.table("predictions"), workspace.table("unusable_images")
 
     def predict(images: DataFrame) -> DataFrame:
-        scored = score_by(images.where(is_whole()).select(*KEY, "corpus", "pixels"), "corpus", "pixels", classifiers)
+        scored = images.where(is_whole()).select(*KEY, "corpus", "pixels").transform(scoring)
         named = classify(scored).join(names, ["corpus", "predicted"], "left")
         confidence = F.array_max("probabilities").alias("confidence")
         return named.select(*KEY, "corpus", "predicted", "predicted_name", confidence)

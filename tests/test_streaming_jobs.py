@@ -1,8 +1,11 @@
 """Streams end at the batch result for any arrival order, also across stops and restarts."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +13,10 @@ from pyspark.errors import StreamingQueryException
 from fitloom import plans, streaming
 from fitloom.catalog import all_jobs, equivalent_sql
 from fitloom.sources import filesystem
+from fitloom.sources.store import Workspace
 from fitloom.streaming.inputs import thin_copies
 from fitloom.streaming.runner import Pace
+from fitloom.streaming.sequences import stream_bike_sequences
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql, table_rows
 
@@ -81,3 +86,24 @@ def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     rows = spark.range(0, 30_000, 1, 1).selectExpr("IF(id % 3 = 0, -1, id) AS record")
     thinned = thin_copies(rows, ["record"]).toPandas().record
     assert (thinned.nunique(), (thinned == -1).sum()) == (20_001, 3)
+
+
+def test_a_paced_stream_keeps_running_and_picks_up_new_files(spark, tmp_path, out_dir):
+    landing = tmp_path / "bike_hours.parquet"
+    landing.mkdir()
+    sequences = Workspace(spark, out_dir).table("sequences")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_bike_sequences, spark, str(tmp_path), out_dir, length=2, pace=Pace(every="1 second"))
+        try:
+            for batch_no, instant in enumerate([2, 1]):
+                hour = pa.table({"station_id": [1], "instant": [instant], "temperature": [instant / 10]})
+                pq.write_table(hour, tmp_path / "arriving")
+                (tmp_path / "arriving").rename(landing / f"{instant}.parquet")
+                deadline = time.monotonic() + 120
+                while not (sequences.has_delivery(batch_no) or job.done() or time.monotonic() > deadline):
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().select("seq_no", "temperatures").collect() == [(0, [0.1, 0.2])]
