@@ -64,7 +64,9 @@ def encode_sequences(
     """
     steps = df.select(F.struct(*by).alias("_group"), counter, inputs)
     initial = F.lit([float(value) for value in (np.zeros(len(cell.bias)) if initial_state is None else initial_state)])
-    if steps.groupBy("_group").count().where(F.col("count") > chunk_steps).isEmpty():
+    # The span of a group's counters bounds its length, and is found without shuffling any rows.
+    span = (F.max(counter).cast("decimal(20, 0)") - F.min(counter)).alias("span")
+    if steps.groupBy("_group").agg(span).where(F.col("span") >= chunk_steps).isEmpty():
         chunks = collate(steps, ["_group"], [counter, inputs], counter).withColumn("_start", initial)
     else:
         chunks = checkpoint(to_sequences(steps, ["_group"], counter, chunk_steps))

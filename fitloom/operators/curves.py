@@ -19,36 +19,40 @@ _SPAN_BITS = 16
 _DECISION = "struct<best_epoch: int, best_loss: double, stop_epoch: int, n_checks: int, misses: int>"
 
 
-def mean_loss(among: Column) -> Column:
-    """An aggregate: the mean loss of the chosen batches, each weighing the same, as in a trainer's running mean.
+def mean_loss(phase: str | None = None) -> Column:
+    """An aggregate: the mean loss of all batches or one phase's, each weighing the same as in a trainer's report.
 
     Null losses are skipped. The mean is null once a batch has diverged to NaN or infinity.
     """
-    return finite(F.avg(F.when(among, F.col("loss"))))
+    return finite(F.avg(_within(phase, "loss")))
 
 
-def pooled_accuracy(among: Column) -> Column:
-    """An aggregate: the percentage of correct samples in those of the chosen batches that counted them."""
-    correct = F.when(among, F.col("n_correct"))
+def pooled_accuracy(phase: str | None = None) -> Column:
+    """An aggregate: the percentage of correct samples in the batches that counted them."""
+    correct = _within(phase, "n_correct")
     return percent(F.sum(correct), F.sum(F.when(correct.isNotNull(), F.col("n_samples"))))
 
 
+def _within(phase: str | None, column: str) -> Column:
+    return F.when(F.col("phase") == phase, F.col(column)) if phase else F.col(column)
+
+
 def roll_up_batches(batches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts, losses and accuracy per group of distinct batch records. ``sample_loss`` weighs batches by size."""
-    loss, size, every = F.col("loss").cast("double"), F.col("n_samples"), F.lit(True)
+    loss, size = F.col("loss").cast("double"), F.col("n_samples")
     return batches.groupBy(*by).agg(
         F.count("*").alias("n_batches"),
         F.sum(size).alias("n_samples"),
-        mean_loss(every).alias("loss"),
+        mean_loss().alias("loss"),
         finite(F.try_divide(F.sum(loss * size), F.sum(F.when(loss.isNotNull(), size)))).alias("sample_loss"),
-        pooled_accuracy(every).alias("accuracy"),
+        pooled_accuracy().alias("accuracy"),
     )
 
 
-def validation_checks(batches: DataFrame) -> DataFrame:
-    """One row per run and validated epoch, with its ``loss`` and ``accuracy``."""
-    checks = roll_up_batches(batches.where(F.col("phase") == VALIDATION), ["run_id", "epoch_no"])
-    return checks.select("run_id", "epoch_no", "loss", "accuracy")
+def validation_checks(batches: DataFrame, *extra: Column) -> DataFrame:
+    """One row per run and validated epoch, with its ``loss`` and any ``extra`` aggregates."""
+    validated = batches.where(F.col("phase") == VALIDATION)
+    return validated.groupBy("run_id", "epoch_no").agg(mean_loss().alias("loss"), *extra)
 
 
 def setting_or_default(setting: str, default: int) -> Column:

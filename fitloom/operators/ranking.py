@@ -7,7 +7,7 @@ the blocks before it, and only that small table of sizes is summed in order.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitloom.functions import ColumnOrName
@@ -34,13 +34,13 @@ def number_by_counter(df: DataFrame, by: Sequence[str], counter: str) -> DataFra
     with the cluster, from a few thousand to a million, to keep a huge group's blocks few.
     """
     span_bits = min(_MAX_SPAN_BITS, _SPAN_BITS_PER_TASK + task_count(df.sparkSession).bit_length())
-    return _number_in_blocks(df, by, F.shiftright(counter, span_bits), [counter])
+    return number_in_blocks(df, by, F.shiftright(counter, span_bits), [counter])
 
 
 def number_at_random(df: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` and ``group_size``, putting each group in an order drawn from a unique key."""
     lot = draw(seed, *key)
-    return _number_in_blocks(df, by, draw_block(df.sparkSession, lot), [lot, *key])
+    return number_in_blocks(df, by, draw_block(df.sparkSession, lot), [lot, *key])
 
 
 def draw_block(spark: SparkSession, lot: Column) -> Column:
@@ -48,21 +48,32 @@ def draw_block(spark: SparkSession, lot: Column) -> Column:
     return F.shiftright(lot, 64 - (4 * task_count(spark)).bit_length())
 
 
-def _number_in_blocks(df: DataFrame, by: Sequence[str], block: Column, order: Sequence[ColumnOrName]) -> DataFrame:
+def number_in_blocks(
+    df: DataFrame, by: Sequence[str], block: Column, order: Sequence[ColumnOrName], weight: Column | None = None
+) -> DataFrame:
+    """Add ``position`` and ``group_size``, given a ``block`` number that never falls along the order.
+
+    With a ``weight``, a row stands for that many rows and its position is that of the first of them.
+    """
+    weight = F.lit(1) if weight is None else weight
     # One struct serves as join and window key: nulls in it match, and both steps share one shuffle.
     cells = df.withColumn("_cell", F.struct(F.struct(*by).alias("group"), block.alias("block")))
+    sizes, size = cells.groupBy("_cell").agg(F.sum(weight).alias("_size")), F.col("_size")
     group = Window.partitionBy("_cell.group")
-    sizes = cells.groupBy("_cell").count()
     offsets = sizes.select(
         "_cell",
-        (F.sum("count").over(group.orderBy("_cell.block")) - F.col("count")).alias("_offset"),
-        F.sum("count").over(group).alias(GROUP_SIZE),
+        _sum_before(size, group.orderBy("_cell.block")).alias("_offset"),
+        F.sum(size).over(group).alias(GROUP_SIZE),
     )
-    rank = F.row_number().over(Window.partitionBy("_cell").orderBy(*order))
-    numbered = cells.join(offsets, "_cell", "left").withColumn(POSITION, F.col("_offset") + rank - 1)
+    in_block = _sum_before(weight, Window.partitionBy("_cell").orderBy(*order))
+    numbered = cells.join(offsets, "_cell", "left").withColumn(POSITION, F.col("_offset") + in_block)
     return numbered.drop("_cell", "_offset")
 
 
+def _sum_before(value: Column, ordered: WindowSpec) -> Column:
+    return F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+
+
 def row_index(df: DataFrame, order_by: Sequence[str], start: int = 0, out: str = POSITION) -> DataFrame:
     """Number all rows from ``start`` in the order of any columns that identify them.
 

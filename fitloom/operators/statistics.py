@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import finite, whole_quotient
-from fitloom.operators.ranking import ONE_TASK_ROWS
+from fitloom.operators.ranking import GROUP_SIZE, ONE_TASK_ROWS, POSITION, number_in_blocks
 from fitloom.session import checkpoint, materialize
 
 
@@ -73,17 +73,9 @@ def group_stats(df: DataFrame, by: Sequence[str], columns: Sequence[str], task_r
 
 def _vote_for_middle_values(counts: DataFrame, by: list[str]) -> DataFrame:
     """Set ``_votes`` to 1 for the one or two values in the middle of each group, and to 0 elsewhere."""
-    cell = F.struct(F.struct(*by).alias("group"), F.spark_partition_id().alias("block"))
-    blocks = materialize(counts.repartitionByRange(*by, "_value").withColumn("_cell", cell))
+    blocks = materialize(counts.repartitionByRange(*by, "_value").withColumn("_block", F.spark_partition_id()))
     known = F.when(F.isnull("_value"), 0).otherwise(F.col("count"))
-    group = Window.partitionBy("_cell.group")
-    sizes = blocks.groupBy("_cell").agg(F.sum(known).alias("_size"))
-    offsets = sizes.select(
-        "_cell",
-        (F.sum("_size").over(group.orderBy("_cell.block")) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(group).alias("_total"),
-    )
-    end = F.col("_offset") + F.sum(known).over(Window.partitionBy("_cell").orderBy("_value"))
-    lower, upper = whole_quotient(F.col("_total") - 1, 2), whole_quotient(F.col("_total"), 2)
-    is_middle = (end > lower) & (end - known <= upper)
-    return blocks.join(offsets, "_cell", "left").withColumn("_votes", is_middle.cast("bigint"))
+    first, size = F.col(POSITION), F.col(GROUP_SIZE)
+    is_middle = (first + known > whole_quotient(size - 1, 2)) & (first <= whole_quotient(size, 2))
+    numbered = number_in_blocks(blocks, by, F.col("_block"), ["_value"], known)
+    return numbered.withColumn("_votes", is_middle.cast("bigint"))

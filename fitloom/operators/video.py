@@ -11,7 +11,7 @@ from fitloom.functions.validation import REASON, first_failure
 from fitloom.operators.batches import map_columns
 from fitloom.operators.joins import attach_lookup
 from fitloom.operators.sequences import SEQUENCE, assign_sequences, collate
-from fitloom.session import materialize, tasks_for
+from fitloom.session import checkpoint, tasks_for
 
 FRAME_KEY = ["video_id", "frame_no"]
 CLIP_AXES = ("channel", "frame", "column", "row")
@@ -33,11 +33,12 @@ def check_frames(frames: DataFrame) -> DataFrame:
             "pixels are missing or of the wrong length": F.length("pixels") == height * float(_CHANNELS) * width,
         }
     )
-    index = materialize(frames.select(*FRAME_KEY, height, width, damage.alias(REASON)).distinct())
+    index = checkpoint(frames.select(*FRAME_KEY, height, width, damage.alias(REASON)).distinct())
     size = F.struct(height, width)
     first_sizes = index.where(F.isnull(REASON)).groupBy("video_id").agg(F.min_by(size, "frame_no").alias("_size"))
     misfit = first_failure({"size differs from the video's first frame": size == F.col("_size")})
-    return attach_lookup(index, first_sizes, ["video_id"]).withColumn(REASON, F.coalesce(REASON, misfit)).drop("_size")
+    compared = attach_lookup(index, first_sizes, ["video_id"])
+    return checkpoint(compared.withColumn(REASON, F.coalesce(REASON, misfit)).drop("_size"))
 
 
 def assemble_clips(frames: DataFrame, usable: DataFrame, length: int, axes: Sequence[str] = CLIP_AXES) -> DataFrame:

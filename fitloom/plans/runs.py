@@ -46,7 +46,7 @@ def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     batches = read_records(spark, data_dir, "batch_log").where(F.col("phase").isin(TRAIN, VALIDATION))
     measures = {
-        f"{phase}_{name}": measure(F.col("phase") == phase)
+        f"{phase}_{name}": measure(phase)
         for phase in (TRAIN, VALIDATION)
         for name, measure in {"loss": mean_loss, "accuracy": pooled_accuracy}.items()
     }
@@ -67,7 +67,7 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     This exposes runs that went on for longer than they needed to. See ``replay_early_stopping`` for the
     rule.
     """
-    checks = validation_checks(read_records(spark, data_dir, "batch_log"))
+    checks = validation_checks(read_records(spark, data_dir, "batch_log", ["loss"]))
     return replay_early_stopping(checks, read_table(spark, data_dir, "training_runs"))
 
 
@@ -77,7 +77,8 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     The techniques are optimizer, weight decay, dropout and normalization. A run counts for each that it
     recorded, and validations that diverged are ignored.
     """
-    checks = validation_checks(read_records(spark, data_dir, "batch_log")).where(F.isnotnull("loss"))
+    batches = read_records(spark, data_dir, "batch_log", ["n_samples", "loss", "n_correct"])
+    checks = validation_checks(batches, pooled_accuracy().alias("accuracy")).where(F.isnotnull("loss"))
     # The field order is the order of preference: lowest loss, then lowest run, then earliest epoch.
     per_run = checks.groupBy("run_id").agg(F.min(F.struct("loss", "run_id", "epoch_no", "accuracy")).alias("best"))
     settings = {

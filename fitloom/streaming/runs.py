@@ -1,5 +1,6 @@
 """Watching the batch log while training runs write it."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def stream_epoch_metrics(
     """
     workspace = Workspace(spark, out_dir, "stream_epoch_metrics")
     key = ["run_id", "epoch_no", "phase"]
-    changes = roll_up_batches(_batch_records(spark, data_dir, pace), key)
+    changes = roll_up_batches(_batch_records(spark, data_dir, pace, ["n_samples", "loss", "n_correct"]), key)
     epochs = workspace.table("epochs", key=key)
     run_stream(changes, workspace, partial(store_stateful_batch, epochs), pace)
     return read_or_empty(epochs, changes)
@@ -40,7 +41,7 @@ def stream_early_stopping(
     are kept, and the rule is replayed for each run whose checks have changed.
     """
     workspace = Workspace(spark, out_dir, "stream_early_stopping")
-    batches = _batch_records(spark, data_dir, pace, VALIDATION)
+    batches = _batch_records(spark, data_dir, pace, ["loss"], VALIDATION)
     changes = validation_checks(batches)
     checks = workspace.table("checks", key=["run_id", "epoch_no"])
     decisions = workspace.table("decisions", key=["run_id"])
@@ -66,7 +67,7 @@ def stream_training_speed(
     hour, and the report is summed from those. Runs that are registered late still find their project.
     """
     workspace = Workspace(spark, out_dir, "stream_training_speed")
-    batches = _batch_records(spark, data_dir, pace, TRAIN)
+    batches = _batch_records(spark, data_dir, pace, ["n_samples", "logged_at"], TRAIN)
     changes = batches.groupBy("run_id", "epoch_no", start_of_hour("logged_at").alias("hour_start")).agg(
         F.count("*").alias("n_batches"), F.sum("n_samples").alias("n_samples")
     )
@@ -90,7 +91,10 @@ def stream_training_speed(
     )
 
 
-def _batch_records(spark: SparkSession, data_dir: str, pace: Pace, phase: str | None = None) -> DataFrame:
+def _batch_records(
+    spark: SparkSession, data_dir: str, pace: Pace, columns: Sequence[str], phase: str | None = None
+) -> DataFrame:
     """Each batch once. Choosing the phase first keeps the other phases out of the state."""
-    arrivals = stream_table(spark, data_dir, "batch_log", pace.files_per_batch)
-    return first_arrivals(arrivals.where(F.col("phase") == phase) if phase else arrivals, RECORD_KEYS["batch_log"])
+    key = RECORD_KEYS["batch_log"]
+    arrivals = stream_table(spark, data_dir, "batch_log", pace.files_per_batch).select(*key, *columns)
+    return first_arrivals(arrivals.where(F.col("phase") == phase) if phase else arrivals, key)
