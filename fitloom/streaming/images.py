@@ -7,6 +7,7 @@ from fitloom.functions.validation import REASON, first_failure
 from fitloom.learning.scoring import classify, scoring_by
 from fitloom.plans.corpora import CORPORA, KEY, is_whole
 from fitloom.plans.evaluation import load_classifier
+from fitloom.session import spread
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
 from fitloom.streaming.inputs import stream_table
@@ -30,7 +31,7 @@ def stream_score_images(
     predictions, unusable = workspace.table("predictions"), workspace.table("unusable_images")
 
     def predict(images: DataFrame) -> DataFrame:
-        scored = images.where(is_whole()).select(*KEY, "corpus", "pixels").transform(scoring)
+        scored = spread(images.where(is_whole()).select(*KEY, "corpus", "pixels"), *KEY).transform(scoring)
         named = classify(scored).join(names, ["corpus", "predicted"], "left")
         confidence = F.array_max("probabilities").alias("confidence")
         return named.select(*KEY, "corpus", "predicted", "predicted_name", confidence)

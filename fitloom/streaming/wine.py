@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.validation import REASON
 from fitloom.operators.statistics import column_moments, merge_moments
-from fitloom.plans.wine import FILES, N_LAB_VALUES, parse_wine_lines
-from fitloom.session import constant_table
+from fitloom.plans.wine import FILES, KEY, N_LAB_VALUES, parse_wine_lines
+from fitloom.session import constant_table, spread
 from fitloom.sources.delimited import data_lines
 from fitloom.sources.files import path_matches
 from fitloom.sources.store import Workspace
@@ -27,7 +27,7 @@ def stream_wine_moments(
     positions = [str(place) for place in range(N_LAB_VALUES)]
 
     def absorb(files: DataFrame, batch_no: int) -> None:
-        lines = parse_wine_lines(data_lines(files), positions).persist()
+        lines = parse_wine_lines(spread(data_lines(files), *KEY), positions).persist()
         try:
             rejected.append(lines.where(F.isnotnull(REASON)).drop(*positions), batch_no)
             fresh = column_moments(lines.where(F.isnull(REASON)), positions)
