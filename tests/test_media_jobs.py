@@ -94,3 +94,15 @@ def test_slabs_hold_each_volumes_slices_in_order(spark, data_dir):
             stacked = {"slice_nos": [row["slice_no"] for row in slab], "z_voxels": [row["z_voxels"] for row in slab]}
             expected.append({"volume_id": volume, "height": height, "width": width, "slab_no": number, **stacked})
     assert_same_rows(media.assemble_scan_volumes(spark, data_dir, depth=2), expected)
+
+
+def test_no_damage_to_a_sound_file_fails_the_job(spark, tmp_path, out_dir):
+    # Made-up damage: every cut of a small file, and every header byte set to 0 and to 255.
+    whole = wav_file(np.arange(20).reshape(10, 2))
+    damaged = [whole[:end] for end in range(len(whole))]
+    damaged += [whole[:at] + bytes([value]) + whole[at + 1 :] for at in range(44) for value in (0, 255)]
+    files = landed({f"sounds/{number}.wav": content for number, content in enumerate(damaged)})
+    decoded = media.read_audio_files(spark, write_tables(tmp_path / "data", data_files=files), out_dir)
+    readable = set(column_of(decoded, "file_id"))
+    assert min(readable) > len(whole)
+    assert len(readable) + stored(spark, out_dir, "unreadable_files").count() == len(files)

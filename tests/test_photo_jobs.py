@@ -93,6 +93,18 @@ def test_rare_and_damaged_formats(spark, small):
     assert column_of(decoded, "pixels", "file_id") == expected
 
 
+def test_cut_pictures_never_decode_and_garbled_ones_never_fail_the_job(spark, small):
+    # Made-up damage: files cut at many lengths, and files with one byte replaced.
+    jpeg = min((content for content in pet_files(small, "file_bytes", r".*\.jpg").values() if content[100:]), key=len)
+    files = {}
+    for kind, whole in {"jpg": jpeg, "png": png_file(np.arange(48).reshape(4, 4, 3))}.items():
+        for at in range(0, len(whole), 3):
+            files[f"cut/{at}.{kind}"] = whole[:at]
+            files[f"garbled/{at}.{kind}"] = whole[:at] + b"\x07" + whole[at + 1 :]
+    decoded = decode_images(spark.createDataFrame(landed(files), SCHEMAS["data_files"])).dropna().drop("pixels")
+    assert {re.sub(r"\d+", "n", path) for path in column_of(decoded, "file_path")} == {"garbled/n.jpg"}
+
+
 def test_cat_photos_are_z_scored_over_the_set(spark, data_dir, out_dir, pictures):
     files = pet_files(data_dir, "file_id", r"pets/cat/[^/]*\.png")
     shaped = {path: x for path, x in pictures[data_dir].items() if x[:, :, :3].shape == (256, 256, 3)}

@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,13 +13,17 @@ from fitloom.learning.model import CheckpointError
 from fitloom.plans.runs import publish_models
 from fitloom.session import materialize, shared_folder
 from fitloom.sources import registry
-from fitloom.sources.delimited import read_numeric_csv, read_table_csv, write_csv
+from fitloom.sources.delimited import csv_records, read_numeric_csv, read_table_csv, write_csv
 from fitloom.sources.files import path_matches, read_landing_folder
 from fitloom.sources.registry import ModelRegistry, load_in_groups, load_latest
 from fitloom.sources.run_store import RunStore
 from fitloom.sources.store import StoredTable, Workspace
-from fitloom.sources.tables import read_records, read_table
-from tests.helpers import assert_same_rows, column_of
+from fitloom.sources.tables import SCHEMAS, read_records, read_table
+from tests.helpers import assert_same_rows, column_of, landed, rows_of
+
+
+def parse(text):
+    return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
 
 def failing(df):
@@ -116,3 +123,13 @@ def test_checkpoints_come_in_bounded_groups(spark, tiny, monkeypatch):
     monkeypatch.setattr(registry, "MAX_MODEL_VALUES", 100)
     with pytest.raises(CheckpointError, match="cannot be broadcast"):
         load_latest(saved, "housing_dense")
+
+
+def test_records_and_fields_are_cut_as_the_csv_module_cuts_them(spark):
+    # Made-up text, dense in the characters that matter to CSV.
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(['"', '"', ",", "\n", "\r\n", "a", "é", " "], k=25)) for _ in range(500)]
+    texts.append('h\n"' + 'long ""quoted"" text,\n' * 5000 + '"')
+    records = csv_records(spark.createDataFrame(landed(dict(zip(map(str, range(501)), texts))), SCHEMAS["data_files"]))
+    found = [(row["file_id"], row["header"], parse(row["record"])) for row in rows_of(records, "file_id", "record_no")]
+    assert found == [(no, rows[0], [row]) for no, rows in enumerate(map(parse, texts), 1) for row in rows[1:]]

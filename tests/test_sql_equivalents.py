@@ -1,12 +1,18 @@
 """Each job that plain SQL can state gives the rows of that statement in DuckDB."""
 
+from datetime import datetime
 from importlib import resources
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom import plans
 from fitloom.catalog import all_jobs, equivalent_sql
-from tests.helpers import NAN, assert_same_rows, assert_scalable_plan, run_sql
+from tests.helpers import NAN, assert_same_rows, assert_scalable_plan, run_sql, write_tables
+
+# This wall-clock time does not exist in the time zone of the test session.
+SKIPPED_HOUR = datetime(2025, 3, 9, 2, 30)
 
 STATED_JOBS = sorted(path.name.removesuffix(".sql") for path in resources.files(plans).joinpath("sql").iterdir())
 
@@ -39,3 +45,39 @@ def test_the_comparison_notices_differences(spark, other):
 def test_the_plan_check_notices_what_would_not_scale(spark, statement):
     with pytest.raises(AssertionError):
         assert_scalable_plan(spark.sql(statement))
+
+
+def image(number, corpus, split, pixels):
+    return {"image_id": number, "corpus": corpus, "split_name": split, "pixels": pixels}
+
+
+@pytest.mark.parametrize(
+    ("name", "images"),
+    [
+        ("corpus_summary", [image(1, "digits", "train", None), image(2, "digits", "test", b"")]),
+        (
+            "normalize_with_fitted_stats",
+            [
+                image(1, "digits", "train", bytes([77] * 784)),
+                image(2, "digits", "test", bytes(784)),
+                image(3, "objects", "test", bytes(3072)),
+            ],
+        ),
+    ],
+)
+def test_images_that_give_no_statistics(spark, tmp_path, name, images):
+    data_dir = write_tables(tmp_path, corpus_images=images)
+    assert_same_rows(all_jobs()[name](spark, data_dir), run_sql(data_dir, equivalent_sql(plans, name)))
+
+
+def test_checkpoints_without_values_are_published(spark, tiny, tmp_path):
+    damaged_layers = [[], [None], [{"kind": "dense"}], [{"weight": [None, -2.0], "bias": [0.5]}]]
+    checkpoints = [
+        {"checkpoint_id": number, "project": "p", "run_name": str(number), "saved_at": SKIPPED_HOUR, "layers": layers}
+        for number, layers in enumerate(damaged_layers)
+    ]
+    schema = pq.read_schema(f"{tiny}/saved_models.parquet")
+    pq.write_table(pa.Table.from_pylist(checkpoints, schema), tmp_path / "saved_models.parquet")
+    expected = run_sql(str(tmp_path), equivalent_sql(plans, "publish_models"))
+    assert expected.sort_by("checkpoint_id")["abs_sum"].to_pylist() == [0, 0, 0, 2.5]
+    assert_same_rows(all_jobs()["publish_models"](spark, str(tmp_path)), expected)
