@@ -31,10 +31,12 @@ def number_by_counter(df: DataFrame, by: Sequence[str], counter: str) -> DataFra
     """Add ``position`` and ``group_size``, ordering each group by an integer such as a frame number.
 
     The counter must be unique within its group, so a block's span bounds its rows. The span grows
-    with the cluster, from a few thousand to a million, to keep a huge group's blocks few.
+    with the cluster, from a few thousand to a million. A 64-bit counter with wide gaps could leave
+    each row a block of its own, so its blocks are in turn numbered in blocks.
     """
     span_bits = min(_MAX_SPAN_BITS, _SPAN_BITS_PER_TASK + task_count(df.sparkSession).bit_length())
-    return number_in_blocks(df, by, F.shiftright(counter, span_bits), [counter])
+    nest_bits = (64 - span_bits) // 2 if dict(df.dtypes)[counter] == "bigint" else None
+    return number_in_blocks(df, by, F.shiftright(counter, span_bits), [counter], nest_bits=nest_bits)
 
 
 def number_at_random(df: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:
@@ -49,22 +51,30 @@ def draw_block(spark: SparkSession, lot: Column) -> Column:
 
 
 def number_in_blocks(
-    df: DataFrame, by: Sequence[str], block: Column, order: Sequence[ColumnOrName], weight: Column | None = None
+    df: DataFrame,
+    by: Sequence[str],
+    block: Column,
+    order: Sequence[ColumnOrName],
+    weight: Column | None = None,
+    nest_bits: int | None = None,
 ) -> DataFrame:
     """Add ``position`` and ``group_size``, given a ``block`` number that never falls along the order.
 
     With a ``weight``, a row stands for that many rows and its position is that of the first of them.
+    With ``nest_bits``, a group's block sizes are themselves summed ``2**nest_bits`` blocks at a time.
     """
     weight = F.lit(1) if weight is None else weight
     # One struct serves as join and window key: nulls in it match, and both steps share one shuffle.
     cells = df.withColumn("_cell", F.struct(F.struct(*by).alias("group"), block.alias("block")))
-    sizes, size = cells.groupBy("_cell").agg(F.sum(weight).alias("_size")), F.col("_size")
-    group = Window.partitionBy("_cell.group")
-    offsets = sizes.select(
-        "_cell",
-        _sum_before(size, group.orderBy("_cell.block")).alias("_offset"),
-        F.sum(size).over(group).alias(GROUP_SIZE),
-    )
+    sizes, size = cells.groupBy(F.col("_cell").alias("_sized")).agg(F.sum(weight).alias("_size")), F.col("_size")
+    if nest_bits:
+        nests = F.shiftright("_sized.block", nest_bits)
+        placed = number_in_blocks(sizes, ["_sized.group"], nests, ["_sized.block"], size)
+    else:
+        group = Window.partitionBy("_sized.group")
+        before = _sum_before(size, group.orderBy("_sized.block"))
+        placed = sizes.withColumns({POSITION: before, GROUP_SIZE: F.sum(size).over(group)})
+    offsets = placed.select(F.col("_sized").alias("_cell"), F.col(POSITION).alias("_offset"), GROUP_SIZE)
     in_block = _sum_before(weight, Window.partitionBy("_cell").orderBy(*order))
     numbered = cells.join(offsets, "_cell", "left").withColumn(POSITION, F.col("_offset") + in_block)
     return numbered.drop("_cell", "_offset")

@@ -84,8 +84,9 @@ def test_row_numbers_run_across_partitions(spark, settings):
     assert column_of(numbered, "position", "name") == list(range(892, 2892))
 
 
-def test_groups_are_numbered_across_blocks_including_the_null_group(spark):
-    rows = spark.range(-300, 300).selectExpr("nullif(pmod(id, 3), 0) AS g", "id * 100 AS counter")
+@pytest.mark.parametrize("counter", ["int(id * 100)", "id * 100", "shiftleft(id, 33)", "shiftleft(id, 54)"])
+def test_groups_are_numbered_across_blocks_including_the_null_group(spark, counter):
+    rows = spark.range(-300, 300).selectExpr("nullif(pmod(id, 3), 0) AS g", f"{counter} AS counter")
     numbered = number_by_counter(rows, ["g"], "counter")
     assert column_of(numbered, "position", "counter") == [place // 3 for place in range(600)]
     assert set(column_of(numbered, "group_size")) == {200}
