@@ -20,7 +20,6 @@ _EXPLANATIONS = {
     "validation_interval": "epochs between validations",
     "patience": "validations without a gain before stopping; 'none' keeps the last model",
     "optimizer": f"one of {', '.join(OPTIMIZERS)}",
-    "width": "scales the network's channels; 1 is its usual size",
     "registry": "a training job's models folder to use instead of saved_models",
     "every": "keep running and look for new files this often, such as '1 minute'",
 }

@@ -1,10 +1,10 @@
 """The supported networks.
 
-``width`` scales the channel and unit counts of the deep image networks; at 1 they have their usual
-size. It matters only for new models, since a checkpoint brings its own widths.
+The dense and the small convolutional one can be trained. The deep image networks only apply saved
+checkpoints, which bring their own widths.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from fitloom.learning.layers import (
     Layer,
@@ -20,39 +20,18 @@ from fitloom.learning.layers import (
     max_pool,
     relu,
     response_norm,
-    side_head,
 )
 from fitloom.learning.network import Loss, Network, cross_entropy
 from fitloom.operators.images import PixelScaling
 
-AUXILIARY_LOSS_WEIGHT = 0.3
-
 # Dense layers want many images per product; convolutions want few enough for their maps to stay in cache.
 _DENSE_IMAGES_PER_CALL = 128
 _CONVOLVED_IMAGES_PER_CALL = 16
 
 NORMALIZATIONS = {"no_normalization": chain(), "batch_norm": batch_norm, "layer_norm": layer_norm}
 
-# VGG-11 (Simonyan and Zisserman, 2015): convolutions and channels per block.
-_VGG_BLOCKS = [(1, 64), (1, 128), (2, 256), (2, 512), (2, 512)]
-
-# Network in network (Lin et al., 2014) and ResNet-18 (He et al., 2016): channels per stage.
-_NIN_CHANNELS = [96, 256, 384]
-_RESNET_CHANNELS = [64, 128, 256, 512]
-
-# GoogLeNet (Szegedy et al., 2015, table 1): channels of the 1x1 path, the 3x3 path's reduction and
-# output, the 5x5 path's reduction and output, and the pooling path.
-_INCEPTION_CHANNELS = {
-    "3a": (64, 96, 128, 16, 32, 32),
-    "3b": (128, 128, 192, 32, 96, 64),
-    "4a": (192, 96, 208, 16, 48, 64),
-    "4b": (160, 112, 224, 24, 64, 64),
-    "4c": (128, 128, 256, 24, 64, 64),
-    "4d": (112, 144, 288, 32, 64, 64),
-    "4e": (256, 160, 320, 32, 128, 128),
-    "5a": (256, 160, 320, 32, 128, 128),
-    "5b": (384, 192, 384, 48, 128, 128),
-}
+# Stands for a layer's width where the checkpoint decides it.
+_AS_SAVED = 0
 
 
 def dense_network(
@@ -81,111 +60,63 @@ def small_cnn(
     return _image_network(images, n_classes, *stages, thin, dense(128), activate, thin, dense(n_classes))
 
 
-def alexnet(images: PixelScaling, n_classes: int, width: float = 1.0) -> Network:
-    """Five convolutions with local response normalization, cut to fit 32x32 images."""
-    size = _scaled_by(width)
-    return _image_network(
-        images,
-        n_classes,
-        chain(_conv_relu(size(64), 3), response_norm(3), max_pool(2, 2)),
-        chain(_conv_relu(size(192), 3, padding=1), response_norm(3), max_pool(3, 2)),
-        *[_conv_relu(size(256), 3, padding=1)] * 2,
-        chain(_conv_relu(size(192), 2), max_pool(2, 2)),
-        *[chain(dropout(), dense(size(512)), relu)] * 2,
-        dense(n_classes),
-    )
-
-
-def large_alexnet(images: PixelScaling, n_classes: int, width: float = 1.0) -> Network:
-    """The five-convolution network for 227x227 photos (Krizhevsky et al., 2012)."""
-    size = _scaled_by(width)
+def alexnet(images: PixelScaling, n_classes: int) -> Network:
+    """Five convolutions with local response normalization, cut to fit 32x32 images (Krizhevsky et al., 2012)."""
     return _image_network(
         images,
         n_classes,
-        chain(_conv_relu(size(96), 11, stride=4), response_norm(5), max_pool(3, 2)),
-        chain(_conv_relu(size(256), 5, padding=2), response_norm(5), max_pool(3, 2)),
-        *(_conv_relu(size(channels), 3, padding=1) for channels in (384, 384, 256)),
-        max_pool(3, 2),
-        *[chain(dropout(), dense(size(4096)), relu)] * 2,
+        chain(_conv_relu(3), response_norm(3), max_pool(2, 2)),
+        chain(_conv_relu(3, padding=1), response_norm(3), max_pool(3, 2)),
+        *[_conv_relu(3, padding=1)] * 2,
+        chain(_conv_relu(2), max_pool(2, 2)),
+        *[chain(dense(_AS_SAVED), relu)] * 2,
         dense(n_classes),
     )
 
 
-def vgg(images: PixelScaling, n_classes: int, width: float = 1.0) -> Network:
-    """Five pooled blocks of 3x3 convolutions, then three dense layers."""
-    size = _scaled_by(width)
-    blocks = (
-        chain(*[_conv_relu(size(channels), 3, padding=1)] * depth, max_pool(2, 2)) for depth, channels in _VGG_BLOCKS
-    )
-    hidden = chain(dense(size(512)), relu, dropout())
-    return _image_network(images, n_classes, *blocks, hidden, hidden, dense(n_classes))
-
-
-def nin(images: PixelScaling, n_classes: int, width: float = 1.0) -> Network:
-    """Blocks of one 3x3 and two 1x1 convolutions; the last has a channel per class."""
-    size = _scaled_by(width)
+def vgg(images: PixelScaling, n_classes: int) -> Network:
+    """Five pooled blocks of 3x3 convolutions, then three dense layers (Simonyan and Zisserman, 2015)."""
+    blocks = (chain(*[_conv_relu(3, padding=1)] * depth, max_pool(2, 2)) for depth in (1, 1, 2, 2, 2))
+    return _image_network(images, n_classes, *blocks, *[chain(dense(_AS_SAVED), relu)] * 2, dense(n_classes))
 
-    def block(channels: int) -> Layer:
-        return chain(_conv_relu(channels, 3, padding=1), _conv_relu(channels, 1), _conv_relu(channels, 1))
 
-    stages = (chain(block(size(channels)), max_pool(3, 2)) for channels in _NIN_CHANNELS)
-    return _image_network(images, n_classes, *stages, dropout(), block(n_classes), channel_means)
+def nin(images: PixelScaling, n_classes: int) -> Network:
+    """Four blocks of one 3x3 and two 1x1 convolutions; the last has a channel per class (Lin et al., 2014)."""
+    block = chain(_conv_relu(3, padding=1), _conv_relu(1), _conv_relu(1))
+    return _image_network(images, n_classes, *[chain(block, max_pool(3, 2))] * 3, block, channel_means)
 
 
-def resnet(images: PixelScaling, n_classes: int, width: float = 1.0) -> Network:
-    """Four stages of two residual blocks; each stage after the first halves the resolution."""
-    size = _scaled_by(width)
+def resnet(images: PixelScaling, n_classes: int) -> Network:
+    """Four stages of two residual blocks; each stage after the first halves the resolution (He et al., 2016)."""
 
-    def block(channels: int, stride: int) -> Layer:
-        path = chain(conv(channels, 3, stride, 1), batch_norm, relu, conv(channels, 3, padding=1), batch_norm)
-        shortcut = conv(channels, 1, stride) if stride > 1 else chain()
+    def block(stride: int) -> Layer:
+        path = chain(conv(_AS_SAVED, 3, stride, 1), batch_norm, relu, conv(_AS_SAVED, 3, padding=1), batch_norm)
+        shortcut = conv(_AS_SAVED, 1, stride) if stride > 1 else chain()
         return chain(branches(path, shortcut, add=True), relu)
 
-    stem = chain(conv(size(64), 7, stride=2, padding=3), batch_norm, relu, max_pool(3, 2, padding=1))
-    stages = (
-        chain(block(size(channels), 2 if stage else 1), block(size(channels), 1))
-        for stage, channels in enumerate(_RESNET_CHANNELS)
-    )
+    stem = chain(conv(_AS_SAVED, 7, stride=2, padding=3), batch_norm, relu, max_pool(3, 2, padding=1))
+    stages = (chain(block(stride), block(1)) for stride in (1, 2, 2, 2))
     return _image_network(images, n_classes, stem, *stages, channel_means, dense(n_classes))
 
 
-def googlenet(images: PixelScaling, n_classes: int, width: float = 1.0) -> Network:
-    """Nine inception modules, with auxiliary classifiers after the third and the sixth."""
-    size = _scaled_by(width)
-
-    def inception(name: str) -> Layer:
-        direct, reduce_3, out_3, reduce_5, out_5, pooled = map(size, _INCEPTION_CHANNELS[name])
-        return branches(
-            _conv_relu(direct, 1),
-            chain(_conv_relu(reduce_3, 1), _conv_relu(out_3, 3, padding=1)),
-            chain(_conv_relu(reduce_5, 1), _conv_relu(out_5, 5, padding=2)),
-            chain(max_pool(3, 1, padding=1), _conv_relu(pooled, 1)),
-            add=False,
-        )
-
-    halve = max_pool(3, 2, padding=1)
-    head = chain(conv(size(128), 1), dense(size(1024)), relu, dropout(), dense(n_classes))
-    auxiliary = side_head(head, AUXILIARY_LOSS_WEIGHT)
-    after = {"3b": halve, "4a": auxiliary, "4d": auxiliary, "4e": halve}
-    return _image_network(
-        images,
-        n_classes,
-        chain(_conv_relu(size(64), 7, stride=2, padding=3), halve),
-        chain(_conv_relu(size(64), 1), _conv_relu(size(192), 3, padding=1), halve),
-        *(chain(inception(name), after.get(name, chain())) for name in _INCEPTION_CHANNELS),
-        channel_means,
-        dense(n_classes),
+def googlenet(images: PixelScaling) -> Network:
+    """The main path of nine inception modules (Szegedy et al., 2015). Its outputs are the last one's channel means."""
+    module = branches(
+        _conv_relu(1),
+        chain(_conv_relu(1), _conv_relu(3, padding=1)),
+        chain(_conv_relu(1), _conv_relu(5, padding=2)),
+        chain(max_pool(3, 1, padding=1), _conv_relu(1)),
+        add=False,
     )
+    halve = max_pool(3, 2, padding=1)
+    stem = chain(_conv_relu(7, stride=2, padding=3), halve, _conv_relu(1), _conv_relu(3, padding=1))
+    return _image_network(images, None, stem, *(chain(halve, *[module] * depth) for depth in (2, 5, 2)), channel_means)
 
 
-def _image_network(images: PixelScaling, n_classes: int, *layers: Layer) -> Network:
+def _image_network(images: PixelScaling, n_outputs: int | None, *layers: Layer) -> Network:
     body = chain(image_input(images), *layers)
-    return Network(body, images.n_bytes, n_classes, rows_per_call=_CONVOLVED_IMAGES_PER_CALL)
-
-
-def _conv_relu(channels: int, kernel: int, stride: int = 1, padding: int = 0) -> Layer:
-    return chain(conv(channels, kernel, stride, padding), relu)
+    return Network(body, images.n_bytes, n_outputs, rows_per_call=_CONVOLVED_IMAGES_PER_CALL)
 
 
-def _scaled_by(width: float) -> Callable[[int], int]:
-    return lambda count: max(1, round(count * width))
+def _conv_relu(kernel: int, stride: int = 1, padding: int = 0) -> Layer:
+    return chain(conv(_AS_SAVED, kernel, stride, padding), relu)

@@ -3,7 +3,7 @@
 A layer maps values to a result and to a function that carries the result's gradient back, writing
 the layer's own parameter gradients on the way. Samples run along the last axis, so images are
 channel x row x column x sample and every window is a contiguous copy. Widths and kernel sizes only
-shape new models; a loaded checkpoint brings its own.
+shape new models; a loaded checkpoint brings its own. Layers that only saved models use have no gradient.
 """
 
 import math
@@ -29,15 +29,12 @@ _RESPONSE_POWER = 0.75
 class Context:
     """What the layers share while one mini-batch goes through a network.
 
-    ``take`` hands out the next layer's parameters and their gradient. ``random`` is set only in
-    training, and ``loss`` only if the targets are known.
+    ``take`` hands out the next layer's parameters and their gradient. ``random`` is set only in training.
     """
 
     take: Callable[[str, tuple[int, ...]], tuple[Block, Block | None]]
     wants_gradient: bool = False
     random: np.random.Generator | None = None
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]] | None = None
-    side_loss: float = 0.0
     n_taken: int = 0
 
     def parameters(self, kind: str, dims: tuple[int, ...]) -> tuple[Block, Block | None, bool]:
@@ -47,7 +44,7 @@ class Context:
 
 
 Backward = Callable[[np.ndarray], np.ndarray | None]
-Layer = Callable[[np.ndarray, Context], tuple[np.ndarray, Backward]]
+Layer = Callable[[np.ndarray, Context], tuple[np.ndarray, Backward | None]]
 
 
 def chain(*layers: Layer) -> Layer:
@@ -74,25 +71,8 @@ def branches(*paths: Layer, add: bool) -> Layer:
     """Layers applied to the same input, with their results added or set side by side as channels."""
 
     def forward(x, context):
-        results, backwards = zip(*(path(x, context) for path in paths))
-
-        def backward(d):
-            parts = [d] * len(paths) if add else np.split(d, np.cumsum([len(y) for y in results[:-1]]))
-            return sum(back(part) for back, part in zip(backwards, parts))
-
-        return sum(results) if add else np.concatenate(results), backward
-
-    return forward
-
-
-def side_head(head: Layer, weight: float) -> Layer:
-    """An auxiliary classifier whose weighted loss joins the main one. The input passes on unchanged."""
-
-    def forward(x, context):
-        scores, backward = head(x, context)
-        loss, d_scores = context.loss(scores) if context.loss else (0.0, None)
-        context.side_loss += weight * loss
-        return x, lambda d: d + backward(weight * d_scores)
+        results = [path(x, context)[0] for path in paths]
+        return sum(results) if add else np.concatenate(results), None
 
     return forward
 
@@ -186,7 +166,7 @@ def max_pool(size: int, stride: int, padding: int = 0) -> Layer:
 
 def channel_means(x, _):
     """The mean of each channel over rows and columns."""
-    return x.mean(axis=(1, 2)), lambda d: np.broadcast_to(d[:, None, None] / (x.shape[1] * x.shape[2]), x.shape)
+    return x.mean(axis=(1, 2)), None
 
 
 def relu(x, _):
@@ -219,9 +199,7 @@ def response_norm(size: int) -> Layer:
         channels = np.arange(len(x))
         nearby = (np.abs(channels[:, None] - channels) <= size // 2) * x.dtype.type(_RESPONSE_SCALE / size)
         base = _RESPONSE_OFFSET + np.tensordot(nearby, x * x, 1)
-        factor = base**-_RESPONSE_POWER
-        y = x * factor
-        return y, lambda d: d * factor - 2 * _RESPONSE_POWER * x * np.tensordot(nearby, d * y / base, 1)
+        return x * base**-_RESPONSE_POWER, None
 
     return forward
 

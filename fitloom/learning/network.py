@@ -34,12 +34,13 @@ def squared_error(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.n
 class Network:
     """An architecture without parameters. Inputs and outputs hold one sample per row.
 
-    Outside training, samples are evaluated ``rows_per_call`` at a time.
+    Outside training, samples are evaluated ``rows_per_call`` at a time. Without ``n_outputs``, a
+    checkpoint may give any number.
     """
 
     body: Layer
     n_inputs: int
-    n_outputs: int
+    n_outputs: int | None
     loss: Loss = cross_entropy
     rows_per_call: int = 512
 
@@ -75,7 +76,7 @@ class Network:
             outputs, _ = self.body(np.zeros((self.n_inputs, 1)), Context(verify))
             if next(remaining, None):
                 raise ValueError("it has more layers than the network uses")
-            if outputs.shape != (self.n_outputs, 1):
+            if outputs.shape != (self.n_outputs or outputs.size, 1):
                 raise ValueError(f"it gives {outputs.size} outputs, not {self.n_outputs}")
         except ValueError as misfit:
             raise CheckpointError(f"{model.name} does not fit the network: {misfit}") from None
@@ -98,15 +99,13 @@ class Network:
         The loss's gradient is written into ``gradients``, if given. With ``random`` the network
         runs in training mode.
         """
-        outputs, backward, context = self._run(
-            blocks, inputs, gradients, random=random, loss=lambda scores: self.loss(scores, targets)
-        )
+        outputs, backward = self._run(blocks, inputs, gradients, random=random)
         loss, d_outputs = self.loss(outputs, targets)
         if gradients:
             backward(d_outputs)
-        return loss + context.side_loss, int(np.count_nonzero(outputs.argmax(axis=0) == targets))
+        return loss, int(np.count_nonzero(outputs.argmax(axis=0) == targets))
 
     def _run(self, blocks: Sequence[Block], inputs: np.ndarray, gradients: Sequence[Block] = (), **mode):
         pairs = zip_longest(blocks, gradients)
         context = Context(lambda *_: next(pairs), bool(gradients), **mode)
-        return *self.body(inputs.T.astype(blocks[0].weight.dtype, order="C"), context), context
+        return self.body(inputs.T.astype(blocks[0].weight.dtype, order="C"), context)

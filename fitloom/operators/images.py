@@ -119,15 +119,6 @@ def cut_regions(
     return map_columns(df, ["pixels"], ", ".join(f"{name} array<smallint>" for name in [*select, *blank]), cut)
 
 
-def resize_photos(df: DataFrame, height: int, width: int) -> DataFrame:
-    """Bring decoded photos of any size and depth to RGB ``pixels`` of one size."""
-
-    def to_bytes(planes: np.ndarray) -> dict:
-        return {"pixels": np.rint(planes).astype(np.uint8).transpose(1, 2, 0).tobytes()}
-
-    return _map_resized(df, height, width, "pixels binary", to_bytes)
-
-
 def photo_tensors(df: DataFrame, scaling: PixelScaling) -> DataFrame:
     """Resize and normalize decoded photos into RGB tensors, with a summary of each.
 

@@ -34,7 +34,7 @@ FAMILIES = {
     "vgg": architectures.vgg,
     "nin": architectures.nin,
     "resnet": architectures.resnet,
-    "googlenet": architectures.googlenet,
+    "googlenet": lambda images, _: architectures.googlenet(images),
 }
 
 
@@ -119,7 +119,11 @@ def evaluate_resnet(
 def evaluate_googlenet(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, registry: str | None = None
 ) -> DataFrame:
-    """Classify the object test set with the main head of the latest inception network."""
+    """Classify the object test set with the main path of the latest network in ``inception_models``.
+
+    That path ends in its last module's channels, of which the first ten stand for the classes. All channels
+    compete, so a prediction of 10 or more is possible and counts as wrong.
+    """
     return _evaluate_saved(spark, data_dir, out_dir, registry, "googlenet", ["objects"]).drop("corpus")
 
 
@@ -129,7 +133,7 @@ def classify_image(spark: SparkSession, data_dir: str, *, image_id: int, family:
     image = read_table(spark, data_dir, "corpus_images").where(wanted).first()
     if image is None:
         raise LookupError(f"there is no whole image with id {image_id}")
-    classifier = load_classifier(read_table(spark, data_dir, "saved_models"), image.corpus, family)
+    classifier = load_classifier(read_table(spark, data_dir, _table_of(family)), image.corpus, family)
     row = image_id, image.class_no, classify_pixels(classifier, image.pixels)
     return constant_table(spark, [row], "image_id bigint, class_no int, predicted int")
 
@@ -143,9 +147,13 @@ def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected.withColumnRenamed(OUTPUTS, "projected")
 
 
+def _table_of(family: str) -> str:
+    return "inception_models" if family == "googlenet" else "saved_models"
+
+
 def _evaluate_saved(
     spark: SparkSession, data_dir: str, out_dir: str | None, registry: str | None, family: str, corpora: Sequence[str]
 ) -> DataFrame:
-    checkpoints = ModelRegistry(spark, registry).read() if registry else read_table(spark, data_dir, "saved_models")
+    checkpoints = ModelRegistry(spark, registry).read() if registry else read_table(spark, data_dir, _table_of(family))
     workspace = Workspace(spark, out_dir, f"evaluate_{family}")
     return evaluate(read_table(spark, data_dir, "corpus_images"), checkpoints, family, corpora, workspace)

@@ -1,4 +1,4 @@
-"""Photo files: decoding, tensors for training, and a classifier for large pictures.
+"""Photo files: decoding, and tensors for training.
 
 Decoded pixels are many times the size of their files. So these jobs first learn what they need about
 each file, shuffle only the compressed bytes, and decode again on the way into the final write.
@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.validation import REASON, first_failure
-from fitloom.learning.architectures import large_alexnet
-from fitloom.learning.optimizers import Optimizer
-from fitloom.learning.scoring import classify, score
-from fitloom.learning.shards import ShardedSamples, ShardLimits
-from fitloom.learning.tracking import TrainingLog
-from fitloom.learning.trainer import Schedule, Trial, train
-from fitloom.operators.images import PixelScaling, channel_stats, channel_sums, photo_tensors, resize_photos
-from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, only_train_batches, split_exactly, split_into_batches
-from fitloom.plans.training import ADAM, NARROW
-from fitloom.session import checkpoint, materialize, spread, tasks_for
+from fitloom.operators.images import PixelScaling, channel_stats, channel_sums, photo_tensors
+from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, only_train_batches, split_into_batches
+from fitloom.session import materialize, spread, tasks_for
 from fitloom.sources.files import path_matches, read_files
 from fitloom.sources.images import decode_images
 from fitloom.sources.store import WIDE_ROWS, Workspace
@@ -29,9 +22,6 @@ KEY = ["file_id"]
 PET_FOLDERS = ["pets/dog", "pets/cat"]
 PHOTO_SHAPE = (256, 256, 3)
 
-# The large network's input. It learns much sooner from values that are roughly centered.
-LARGE_PHOTO = PixelScaling((227, 227, 3), means=(0.5,), deviations=(0.25,))
-
 _TRAIN_SHARE = 0.7
 _UNDECODABLE = "not a complete picture"
 
@@ -89,44 +79,6 @@ def prepare_pet_photos(
     return workspace.deliver("tensors", tensors, partition_by=[SPLIT], options=WIDE_ROWS).drop("tensor")
 
 
-def train_photo_classifier(
-    files: DataFrame, listed: DataFrame, trial: Trial, schedule: Schedule, log: TrainingLog
-) -> DataFrame:
-    """Train a network for 227x227 photos on given sets, and score all of their photos with the kept model.
-
-    ``listed`` gives each decodable file's ``class_no`` and its ``split_name``, train or validation.
-    """
-    photos = checkpoint(resize_photos(_decode_listed(files, listed), *LARGE_PHOTO.shape[:2]))
-    held_out, limits = F.col(SPLIT) == "validation", ShardLimits(min_rows=2 * schedule.batch_size)
-    with ShardedSamples(photos, KEY, "pixels", "class_no", held_out, schedule.seed, limits) as samples:
-        (fit,) = train(samples, [trial], schedule, log)
-    return classify(score(photos, "pixels", fit.scorer)).withColumn("best_epoch", F.lit(fit.best_epoch))
-
-
-def train_alexnet_large_corpus(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    schedule: Schedule = Schedule(batch_size=8, steps=60),
-    optimizer: Optimizer = ADAM,
-    width: float = NARROW,
-    n_classes: int = 1000,
-) -> DataFrame:
-    """Train the 1,000-class network for 227x227 photos on the pets, and score each with the kept model.
-
-    It validates on the photos that ``prepare_pet_photos`` holds out; ``train_photo_classifier`` takes
-    any other given sets. Stores ``undecodable_files``, ``epochs`` and ``models``.
-    """
-    workspace = Workspace(spark, out_dir, "train_alexnet_large_corpus")
-    files = _pet_files(spark, data_dir)
-    rule = by_fractions({"train": _TRAIN_SHARE, "validation": 1 - _TRAIN_SHARE})
-    listed = split_exactly(_decodable(files, workspace), KEY, rule, schedule.seed).select(*KEY, SPLIT, _pet_class())
-    network = large_alexnet(LARGE_PHOTO, n_classes, width)
-    trial = Trial("photos_alexnet", network, optimizer, notes={"width": width})
-    return train_photo_classifier(files, listed, trial, schedule, TrainingLog(workspace))
-
-
 def _pet_class() -> Column:
     in_folder = (F.when(path_matches(f"{folder}/**"), number) for number, folder in enumerate(PET_FOLDERS))
     return F.coalesce(*in_folder).alias("class_no")

@@ -4,6 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CHECKPOINTS = """
+    checkpoint_id bigint, project string, run_name string, epoch_no int, saved_at timestamp_ntz,
+    layers array<struct<kind: string, dims: array<int>, weight: array<float>, bias: array<float>,
+                        running_mean: array<float>, running_var: array<float>>>"""
+
 SCHEMAS = {
     "passengers": """
         passenger_id bigint, source_file string, survived int, pclass int, full_name string, sex string,
@@ -20,10 +25,8 @@ SCHEMAS = {
     "data_files": "file_id bigint, file_path string, file_bytes binary",
     "scan_slices": "volume_id bigint, slice_no int, height int, width int, voxels array<smallint>",
     "video_frames": "video_id bigint, frame_no int, height int, width int, pixels binary",
-    "saved_models": """
-        checkpoint_id bigint, project string, run_name string, epoch_no int, saved_at timestamp_ntz,
-        layers array<struct<kind: string, dims: array<int>, weight: array<float>, bias: array<float>,
-                            running_mean: array<float>, running_var: array<float>>>""",
+    "saved_models": _CHECKPOINTS,
+    "inception_models": _CHECKPOINTS,
     "training_runs": """
         run_id bigint, project string, started_at timestamp_ntz, ended_at timestamp_ntz, optimizer string,
         learning_rate double, weight_decay double, dropout boolean, normalization string, batch_size int,

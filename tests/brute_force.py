@@ -22,7 +22,8 @@ def image_features(row: dict) -> np.ndarray:
 
 def checkpoints(data_dir: str, project: str) -> dict[int, list[dict]]:
     """A project's layers by checkpoint id, oldest first."""
-    saved = table_rows(data_dir, "saved_models", [("project", "=", project)])
+    table = "inception_models" if project.endswith("googlenet") else "saved_models"
+    saved = table_rows(data_dir, table, [("project", "=", project)])
     for layer in (layer for checkpoint in saved for layer in checkpoint["layers"]):
         layer["weight"], layer["bias"] = np.reshape(layer["weight"], layer["dims"]), np.array(layer["bias"])
     saved.sort(key=lambda row: (row["saved_at"], row["checkpoint_id"]))
@@ -69,7 +70,7 @@ def _slide(x, size, stride, padding, fill, reduce):
 
 def conv(layer, x, stride=1, padding=0):
     def weigh(window):
-        return (layer["weight"] * window).sum(axis=(1, 2, 3)) + layer["bias"]
+        return np.tensordot(layer["weight"], window, 3) + layer["bias"]
 
     return _slide(x, layer["dims"][-1], stride, padding, 0, weigh)
 
@@ -124,3 +125,18 @@ def resnet(layers, x):
         y = batch_norm(next(rest), y)
         x = relu(y + (conv(next(rest), x, 2) if stride == 2 else x))
     return dense(list(rest), x.mean(axis=(1, 2)))
+
+
+def googlenet(layers, x):
+    rest = iter(layers)
+
+    def step(x, stride=1):
+        layer = next(rest)
+        return relu(conv(layer, x, stride, layer["dims"][-1] // 2))
+
+    x = step(step(pool(step(x, 2), 3, padding=1)))
+    for number in range(9):
+        x = pool(x, 3, padding=1) if number in (0, 2, 7) else x
+        nearby_largest = _slide(x, 3, 1, 1, -np.inf, lambda window: window.max(axis=(1, 2)))
+        x = np.concatenate([step(x), step(step(x)), step(step(x)), step(nearby_largest)])
+    return x.mean(axis=(1, 2))

@@ -19,6 +19,7 @@ from fitloom.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
+_MODEL_TABLES = {"saved_models", "inception_models"}
 _DUCKDB_SPELLING = {"timestamp_ntz": "timestamp", "binary": "blob", "array<float>": "float[]"}
 
 
@@ -32,10 +33,10 @@ def arrow_schema(name: str) -> pa.Schema:
 def write_tables(folder: Path, models_from: str | None = None, **tables: list[dict]) -> str:
     """Write every input table; those not given are empty, and columns that a row omits are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS.keys() - {"saved_models"}:
+    for name in SCHEMAS.keys() - _MODEL_TABLES:
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), arrow_schema(name)), folder / f"{name}.parquet")
-    if models_from:
-        (folder / "saved_models.parquet").write_bytes(Path(models_from, "saved_models.parquet").read_bytes())
+    for name in _MODEL_TABLES if models_from else ():
+        (folder / f"{name}.parquet").write_bytes(Path(models_from, f"{name}.parquet").read_bytes())
     return str(folder)
 
 

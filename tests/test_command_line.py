@@ -12,12 +12,12 @@ def arguments_of(line):
 
 def test_training_options_override_a_jobs_settings():
     arguments = arguments_of(
-        "train_vgg --data-dir in --batch-size 2048 --epochs 500 --patience none"
-        " --optimizer SGD --learning-rate 1e-2 --width 1"
+        "train_cnn_classifiers --data-dir in --batch-size 2048 --epochs 500 --patience none"
+        " --optimizer SGD --learning-rate 1e-2"
     )
     schedule = arguments["schedule"]
     assert (schedule.batch_size, schedule.epochs, schedule.patience) == (2048, 500, None)
-    assert (arguments["optimizer"], arguments["width"], arguments["out_dir"]) == (Optimizer("SGD", 0.01), 1.0, None)
+    assert (arguments["optimizer"], arguments["out_dir"]) == (Optimizer("SGD", 0.01), None)
 
 
 def test_lists_and_required_options():
@@ -28,7 +28,7 @@ def test_lists_and_required_options():
 
 def test_invalid_settings_are_reported_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
-        command_line.main("train_vgg --data-dir in --optimizer Lion".split())
+        command_line.main("train_cnn_classifiers --data-dir in --optimizer Lion".split())
     assert "unknown optimizer 'Lion'" in capsys.readouterr().err
 
 

@@ -18,6 +18,7 @@ EVALUATIONS = {
     "evaluate_vgg": (brute_force.vgg, ["objects"]),
     "evaluate_nin": (brute_force.nin, ["objects"]),
     "evaluate_resnet": (brute_force.resnet, ["objects"]),
+    "evaluate_googlenet": (brute_force.googlenet, ["objects"]),
 }
 
 
@@ -96,5 +97,5 @@ def test_projection_applies_the_first_layer(spark, data_dir):
 
 
 def test_an_absent_checkpoint_is_named(spark, tiny):
-    with pytest.raises(CheckpointError, match="'objects_googlenet' has no checkpoint"):
-        evaluation.evaluate_googlenet(spark, tiny)
+    with pytest.raises(CheckpointError, match="'digits_vgg' has no checkpoint"):
+        evaluation.load_classifier(read_table(spark, tiny, "saved_models"), "digits", "vgg")

@@ -17,12 +17,6 @@ NETWORKS = {
     "regressor": architectures.dense_network(8, [5, 5], 1, loss=squared_error),
     "sigmoid": architectures.dense_network(IMAGES, [5], 10, activation=sigmoid),
     **{name: architectures.small_cnn(IMAGES, 10, 0.5, name) for name in architectures.NORMALIZATIONS},
-    "alexnet": architectures.alexnet(IMAGES, 10, 1 / 8),
-    "large_alexnet": architectures.large_alexnet(PixelScaling((227, 227, 3), (0.5,), (0.01,)), 10, 1 / 16),
-    "vgg": architectures.vgg(IMAGES, 10, 1 / 8),
-    "nin": architectures.nin(IMAGES, 10, 1 / 8),
-    "resnet": architectures.resnet(IMAGES, 10, 1 / 8),
-    "googlenet": architectures.googlenet(IMAGES, 10, 1 / 8),
 }
 
 
@@ -53,7 +47,7 @@ def test_every_layers_gradient_matches_finite_differences(name):
         assert gradient @ direction == pytest.approx(slope, rel=1e-5, abs=1e-7 * scale), model.layout[place]
 
 
-@pytest.mark.parametrize("name", ["regressor", "batch_norm", "layer_norm", "resnet"])
+@pytest.mark.parametrize("name", ["regressor", "batch_norm", "layer_norm", "sigmoid"])
 def test_a_samples_outputs_do_not_depend_on_its_neighbors(name):
     model, inputs, _ = random_case(NETWORKS[name], 45)
     scorer = Scorer(NETWORKS[name], model)

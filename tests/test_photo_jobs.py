@@ -6,7 +6,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from fitloom.learning.trainer import Schedule
 from fitloom.plans import photos
 from fitloom.sources.images import decode_images
 from fitloom.sources.tables import SCHEMAS
@@ -141,19 +140,3 @@ def test_pet_photos_are_resized_split_and_batched(spark, data_dir, out_dir, pict
     assert Counter(map(tuple, result.select("split_name", "batch_no").collect())) == batches
     undecodable = column_of(stored(spark, out_dir, "undecodable_files"), "file_path")
     assert set(undecodable) == files.keys() - pictures[data_dir].keys()
-
-
-def test_the_large_network_classifies_held_out_photos(spark, tmp_path, out_dir):
-    # Made-up photos: noise with a red tint for dogs and a blue one for cats.
-    random, tints = np.random.default_rng(0), {"dog": [100, 0, 0], "cat": [0, 0, 100]}
-    files = {
-        f"pets/{pet}/{number}.png": png_file(random.integers(0, 156, (20, 30, 3)) + tint)
-        for pet, tint in tints.items()
-        for number in range(16)
-    }
-    data_dir = write_tables(tmp_path / "data", data_files=landed({**files, "pets/dog/empty.jpg": b""}))
-    rows = rows_of(photos.train_alexnet_large_corpus(spark, data_dir, out_dir, schedule=Schedule(4, epochs=10)))
-    assert [len(row["probabilities"]) for row in rows] == [1000] * len(files)
-    assert [row["predicted"] == row["class_no"] for row in rows if row["split_name"] == "validation"] == [True] * 9
-    first, last = column_of(stored(spark, out_dir, "epochs"), "validation_loss", "epoch_no")
-    assert last < first
