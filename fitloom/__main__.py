@@ -16,7 +16,9 @@ _EXPLANATIONS = {
     "data_dir": "the folder of the input tables",
     "out_dir": "where the job stores its tables; if none, a new folder inside spark.checkpoint.dir",
     "seed": "fixes all random draws",
-    "epochs": "the most epochs to train; if none, as many as make --steps updates",
+    "epochs": "the most epochs to train",
+    "batch_size": "samples per step, over all workers",
+    "workers": "tasks that share each batch and are averaged",
     "validation_interval": "epochs between validations",
     "patience": "validations without a gain before stopping; 'none' keeps the last model",
     "optimizer": f"one of {', '.join(OPTIMIZERS)}",

@@ -95,7 +95,7 @@ def train_housing_regressor(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    schedule: Schedule = Schedule(batch_size=16, validation_interval=1, patience=None),
+    schedule: Schedule = Schedule(batch_size=128, epochs=40, validation_interval=1, patience=None),
     optimizer: Optimizer = Optimizer("Adam", 0.01),
 ) -> DataFrame:
     """Train the 8-20-20-1 network that predicts house values from z-scored features.
@@ -105,7 +105,7 @@ def train_housing_regressor(
     """
     rows = split_exactly(_network_inputs(spark, data_dir), KEY, FOUR_TO_ONE, schedule.seed)
     log = TrainingLog(Workspace(spark, out_dir, "train_housing_regressor"))
-    with ShardedSamples(rows, KEY, "features", TARGET, F.col(SPLIT) == "validation", schedule.seed) as samples:
+    with schedule.shard(rows, KEY, "features", TARGET, F.col(SPLIT) == "validation") as samples:
         (fit,) = train(samples, [Trial(PROJECT, NETWORK, optimizer)], schedule, log)
     return score(rows, "features", fit.scorer).select(*KEY, SPLIT, TARGET, F.get(OUTPUTS, 0).alias("prediction"))
 

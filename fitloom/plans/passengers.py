@@ -12,7 +12,6 @@ from fitloom.learning.architectures import dense_network
 from fitloom.learning.network import squared_error
 from fitloom.learning.optimizers import Optimizer
 from fitloom.learning.scoring import OUTPUTS, Scorer, score
-from fitloom.learning.shards import ShardedSamples
 from fitloom.learning.tracking import TrainingLog
 from fitloom.learning.trainer import Schedule, Trial, train
 from fitloom.operators.columns import assemble_features, derive_sum, set_where, split_labeled, split_to_columns
@@ -199,7 +198,7 @@ def train_passenger_regressor(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    schedule: Schedule = Schedule(batch_size=16, validation_interval=1, patience=None, steps=100),
+    schedule: Schedule = Schedule(batch_size=128, epochs=15, validation_interval=1, patience=None),
     optimizer: Optimizer = Optimizer("Adam", 0.01),
 ) -> DataFrame:
     """Fit survival as a number by squared error, with an 11-30-30-1 network.
@@ -213,7 +212,7 @@ def train_passenger_regressor(
     rows = _scaled_by_train_rows(split_exactly(complete, KEY, FOUR_TO_ONE, schedule.seed))
     trial = Trial("passenger_regressor", dense_network(len(FEATURES), _HIDDEN_UNITS, 1, loss=squared_error), optimizer)
     log = TrainingLog(Workspace(spark, out_dir, "train_passenger_regressor"))
-    with ShardedSamples(rows, KEY, "features", LABEL, F.col(SPLIT) == "validation", schedule.seed) as samples:
+    with schedule.shard(rows, KEY, "features", LABEL, F.col(SPLIT) == "validation") as samples:
         (fit,) = train(samples, [trial], schedule, log, log_batches=True)
     return score(rows, "features", fit.scorer).select(*KEY, SPLIT, LABEL, F.get(OUTPUTS, 0).alias("prediction"))
 
@@ -223,7 +222,7 @@ def train_and_submit_passengers(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    schedule: Schedule = Schedule(batch_size=16, validation_interval=1, steps=150),
+    schedule: Schedule = Schedule(batch_size=128, epochs=400, validation_interval=1),
     optimizer: Optimizer = Optimizer("Adam", 0.01),
 ) -> DataFrame:
     """Go from raw passengers to a trained two-class network and its submission file in one job.
@@ -236,7 +235,7 @@ def train_and_submit_passengers(
     rows = _scaled_by_train_rows(materialize(_prepared_sets(read_table(spark, data_dir, "passengers"), schedule.seed)))
     usable = rows.where(F.col(LABEL).isin(0, 1) & is_sound("features", len(FEATURES)))
     trial = Trial("passenger_classifier", dense_network(len(FEATURES), _HIDDEN_UNITS, 2), optimizer)
-    with ShardedSamples(usable, KEY, "features", LABEL, F.col(SPLIT) == "validation", schedule.seed) as samples:
+    with schedule.shard(usable, KEY, "features", LABEL, F.col(SPLIT) == "validation") as samples:
         (fit,) = train(samples, [trial], schedule, TrainingLog(workspace))
 
     scored = _score_where_complete(rows, fit.scorer)

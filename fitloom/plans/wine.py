@@ -11,7 +11,6 @@ from fitloom.learning.architectures import dense_network
 from fitloom.learning.layers import sigmoid
 from fitloom.learning.optimizers import Optimizer
 from fitloom.learning.scoring import classify, score
-from fitloom.learning.shards import ShardedSamples
 from fitloom.learning.tracking import TrainingLog
 from fitloom.learning.trainer import Schedule, Trial, train
 from fitloom.operators.columns import assemble_features
@@ -108,7 +107,7 @@ def train_wine_classifier(
     samples = wine_samples(read_files(spark, data_dir, FILES), workspace, if_constant=0.0)
     rows = _hold_out(samples.drop("one_hot"), schedule.seed)
     trial = Trial("wine_dense", dense_network(N_LAB_VALUES, [20], N_GRADES, activation=sigmoid), optimizer)
-    with ShardedSamples(rows, KEY, "features", "quality", F.col(SPLIT) == "validation", schedule.seed) as shards:
+    with schedule.shard(rows, KEY, "features", "quality", F.col(SPLIT) == "validation") as shards:
         (fit,) = train(shards, [trial], schedule, TrainingLog(workspace))
     return classify(score(rows, "features", fit.scorer)).select(*KEY, SPLIT, "quality", "probabilities", "predicted")
 

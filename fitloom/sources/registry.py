@@ -4,51 +4,89 @@ A checkpoint table has the columns of ``saved_models``. Of two checkpoints the n
 saved later or, at the same time, the one with the greater id.
 """
 
+import time
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import total
-from fitloom.learning.model import MAX_MODEL_VALUES, VALUE_FIELDS, CheckpointError, Model
+from fitloom.learning.model import LAYERS_TYPE, MAX_MODEL_VALUES, VALUE_FIELDS, CheckpointError, Model
 from fitloom.operators.joins import attach_lookup
 from fitloom.sources.store import WIDE_ROWS, StoredTable
 
 RUN_KEY = ["project", "run_name"]
 RECENCY = ["saved_at", "checkpoint_id"]
 
+_CHECKPOINT_FIELDS = pa.schema(
+    {
+        "checkpoint_id": pa.int64(),
+        "project": pa.string(),
+        "run_name": pa.string(),
+        "epoch_no": pa.int32(),
+        "saved_at": pa.timestamp("us"),
+        "layers": LAYERS_TYPE,
+    }
+)
+
+
+class Checkpoint(NamedTuple):
+    """A model, and the run and epoch that it comes from."""
+
+    project: str
+    run_name: str
+    epoch_no: int
+    model: Model
+
 
 def load_latest(checkpoints: DataFrame, project: str) -> Model:
+    """The newest model of a project."""
+    return latest_checkpoint(checkpoints, project).model
+
+
+def latest_checkpoint(checkpoints: DataFrame, project: str) -> Checkpoint:
     """The newest checkpoint of a project. Only that row's parameters are fetched."""
     own = checkpoints.where(F.col("project") == project)
-    newest = own.select(*RECENCY).orderBy(*map(F.desc, RECENCY)).first()
+    newest = own.drop("layers").orderBy(*map(F.desc, RECENCY)).first()
     if newest is None:
         raise CheckpointError(f"project {project!r} has no checkpoint")
-    return _fetch(own, project, [newest.checkpoint_id])[newest.checkpoint_id]
+    (model,) = _fetch(own, project, [newest.checkpoint_id]).values()
+    return Checkpoint(project, newest.run_name, newest.epoch_no, model)
 
 
-def load_in_groups(checkpoints: DataFrame, project: str, group_size: int = 64) -> Iterator[dict[int, Model]]:
+def load_in_groups(checkpoints: DataFrame, project: str, group_size: int = 1024) -> Iterator[dict[int, Model]]:
     """All checkpoints of a project by id, in groups that are each small enough to broadcast."""
-    own = checkpoints.where(F.col("project") == project)
-    for group in batched(own.select("checkpoint_id").toLocalIterator(), group_size):
-        yield _fetch(own, project, [row.checkpoint_id for row in group])
+    own, group, n_values = checkpoints.where(F.col("project") == project), [], 0
+    for checkpoint_id, size in own.select("checkpoint_id", _n_values()).toLocalIterator():
+        if group and (len(group) == group_size or n_values + size > MAX_MODEL_VALUES):
+            yield _fetch(own, project, group)
+            group, n_values = [], 0
+        group.append(checkpoint_id)
+        n_values += size
+    if group:
+        yield _fetch(own, project, group)
 
 
 def _fetch(checkpoints: DataFrame, project: str, ids: Sequence[int]) -> dict[int, Model]:
     """Bring checkpoints to the application; the executors withhold any that is too large."""
-    limit = MAX_MODEL_VALUES // len(ids)
-    fits = total(F.transform(_value_arrays(VALUE_FIELDS), lambda values: F.size(values))) <= limit
-    wanted = checkpoints.where(F.col("checkpoint_id").isin(*ids)).select("checkpoint_id", F.when(fits, F.col("layers")))
+    fitting_layers = F.when(_n_values() <= MAX_MODEL_VALUES, F.col("layers"))
+    wanted = checkpoints.where(F.col("checkpoint_id").isin(*ids)).select("checkpoint_id", fitting_layers)
     models = {}
     for checkpoint_id, layers in zip(*wanted.toArrow().columns):
         name = f"checkpoint {checkpoint_id} of project {project!r}"
         if not layers.is_valid:
-            raise CheckpointError(f"{name} has more than {limit} values and cannot be broadcast")
+            raise CheckpointError(f"{name} has more than {MAX_MODEL_VALUES} values and cannot be broadcast")
         models[checkpoint_id.as_py()] = Model.from_layers(layers, name)
     return models
 
 
+def _n_values() -> Column:
+    return total(F.transform(_value_arrays(VALUE_FIELDS), lambda values: F.size(values)))
+
+
 def _value_arrays(fields: Sequence[str]) -> Column:
     """The non-null arrays that a checkpoint's layers hold in the given fields."""
     return F.array_compact(F.concat(*(f"layers.{field}" for field in fields)))
@@ -73,6 +111,15 @@ class ModelRegistry(StoredTable):
         chosen = checkpoints.join(winners.select(*RUN_KEY, "offered.*"), [*RUN_KEY, *RECENCY], "left_semi")
         self.append(chosen.dropDuplicates(RUN_KEY).select(*checkpoints.columns))
 
+    def save(self, checkpoints: Sequence[Checkpoint], after: datetime = datetime.min) -> None:
+        """Store models as the newest of their runs. They count as saved now, but no sooner than ``after``."""
+        saved_at = max(datetime.now(UTC).replace(tzinfo=None), after + timedelta(microseconds=1))
+        rows = [
+            {**own._asdict(), "checkpoint_id": number, "saved_at": saved_at, "layers": own.model.to_layers()}
+            for number, own in enumerate(checkpoints, time.time_ns())
+        ]
+        self.append(pa.Table.from_pylist(rows, _CHECKPOINT_FIELDS))
+
     def latest(self, project: str) -> Model:
         """The newest model of a project."""
         if not self.exists():

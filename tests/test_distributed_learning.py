@@ -51,13 +51,13 @@ def test_the_exact_gradient_is_the_same_from_one_shard_or_many_waves(spark):
 
 def test_training_in_waves_learns(spark, log):
     with quadrants(spark, limits=LIKE_A_HUGE_TABLE) as samples:
-        train(samples, [TRIAL], Schedule(batch_size=4, epochs=2, validation_interval=2), log)
+        train(samples, [TRIAL], Schedule(batch_size=16, epochs=2, validation_interval=2), log)
     assert column_of(log.epochs.read(), "validation_accuracy", "epoch_no")[-1] > 90
 
 
 def test_a_long_first_epoch_is_averaged_early_and_still_visits_each_batch_once(spark, log):
     with quadrants(spark, limits=ShardLimits(min_shards=2)) as samples:
-        train(samples, [TRIAL], Schedule(batch_size=1, epochs=2, validation_interval=1), log, log_batches=True)
+        train(samples, [TRIAL], Schedule(batch_size=2, epochs=2, validation_interval=1), log, log_batches=True)
     assert len(log.batches.folders()) == len([64, 64, 128, 144]) + 1
     batches = log.batches.read().toPandas()
     assert batches.epoch_no.value_counts().to_dict() == {1: 800, 2: 800}
@@ -96,9 +96,27 @@ def test_without_validation_rows_the_last_model_is_kept(spark, log):
     assert (fit.best_epoch, fit.validation_loss) == (13, None)
 
 
-def test_the_default_length_of_training_follows_the_size_of_an_epoch():
-    schedule = Schedule(steps=300, validation_interval=10)
-    assert [schedule.last_epoch(steps) for steps in (1, 7, 11, 299, 10**6)] == [50, 50, 30, 10, 1]
+def test_a_last_epoch_between_validations_is_not_kept(spark, log):
+    with quadrants(spark) as samples:
+        (fit,) = train(samples, [TRIAL], Schedule(epochs=13), log)
+    assert (fit.best_epoch, column_of(log.epochs.read(), "epoch_no", "epoch_no")) == (10, [1, 10])
+
+
+def test_the_settings_are_the_same_for_any_size_of_table(spark, log):
+    schedule, stuck = Schedule(validation_interval=1, patience=1), Trial("stuck", NETWORK, Optimizer("SGD", 0))
+    for n_rows in (20, 20_000):
+        rows = spark.range(n_rows).selectExpr("id", "array(sin(id), cos(id)) AS x", "id % 2 AS y")
+        with schedule.shard(rows, ["id"], "x", "y", F.expr("id % 5 = 0")) as samples:
+            train(samples, [stuck], schedule, log)
+    (settings,) = {frozenset(logged) for logged in column_of(log.epochs.read(), "settings")}
+    expected = {"epochs": "500", "workers": "8", "worker_batch_size": "32", "effective_batch_size": "256"}
+    assert settings >= expected.items()
+
+
+def test_states_that_are_too_large_together_are_not_broadcast(spark, log, monkeypatch):
+    monkeypatch.setattr("fitloom.learning.shards._MAX_MESSAGE_BYTES", 500)
+    with quadrants(spark) as samples, pytest.raises(ValueError, match="fit fewer at a time"):
+        train(samples, [TRIAL], Schedule(), log)
 
 
 def test_least_squares_copes_with_collinear_and_badly_scaled_features(spark):

@@ -143,7 +143,7 @@ def test_the_regressor_learns_and_logs_every_epoch_and_batch(spark, small, out_d
 
     epochs = rows_of(stored(spark, out_dir, "epochs"), "epoch_no")
     assert [row["epoch_no"] for row in epochs] == list(range(1, len(epochs) + 1))
-    assert dict(epochs[0]["settings"])["batch_size"] == "16"
+    assert dict(epochs[0]["settings"])["worker_batch_size"] == "16"
     batches = stored(spark, out_dir, "batches").toPandas().groupby("epoch_no").loss
     assert all(batches.size() >= (len(result) - len(held_out)) / 16)
     assert batches.mean().tolist() == pytest.approx([row["train_loss"] for row in epochs], rel=0.02)

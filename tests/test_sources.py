@@ -120,6 +120,8 @@ def test_the_registry_ignores_order_repeats_and_stopped_writes(spark, tiny, out_
 def test_checkpoints_come_in_bounded_groups(spark, tiny, monkeypatch):
     saved = read_table(spark, tiny, "saved_models")
     assert [len(group) for group in load_in_groups(saved, "housing_dense", group_size=5)] == [5, 5, 2]
+    monkeypatch.setattr(registry, "MAX_MODEL_VALUES", 3000)
+    assert [len(group) for group in load_in_groups(saved, "housing_dense")] == [4, 4, 4]
     monkeypatch.setattr(registry, "MAX_MODEL_VALUES", 100)
     with pytest.raises(CheckpointError, match="cannot be broadcast"):
         load_latest(saved, "housing_dense")
