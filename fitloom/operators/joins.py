@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.session import task_count
 
 BROADCAST_MAX_BYTES = 16 * 2**20
+BROADCAST_MAX_ROWS = 250_000
 
 _ROW_OVERHEAD_BYTES = 48
 _SALTS_PER_TASK = 4
@@ -21,6 +22,14 @@ def table_bytes(*columns: str) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
+def as_build_side(keys: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a counted table of a few numbers per row as the side to hash in a join with large rows.
+
+    A small one is broadcast and the large rows stay in place. Otherwise they are shuffled, but never sorted.
+    """
+    return F.broadcast(keys) if n_rows <= BROADCAST_MAX_ROWS else keys.hint("shuffle_hash")
+
+
 def attach_lookup(
     df: DataFrame,
     lookup: DataFrame,
@@ -28,7 +37,7 @@ def attach_lookup(
     key_counts: DataFrame | None = None,
     lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Left-join a lookup that has one row per key. Null keys match nothing.
+    """Left-join a lookup that has one row, or a few, per key. Null keys match nothing.
 
     The lookup is measured first, unless ``lookup_bytes`` is known, so store it if it is costly to
     compute. A small one is broadcast and ``df`` is not shuffled. A large one is joined with salted

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,7 +63,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fitloom/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table in the shared folder and return a scan of it.
 
     The table outlives any executor, and later passes read only the columns they need.
@@ -70,11 +71,22 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
-    df.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
+    df.write.options(**options or {}).parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
     filesystem.drop_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and the value of an aggregate over the rows, taken in the same pass."""
+    seen = Observation()
+    return materialize(df.observe(seen, measure.alias("measure"))), seen.get["measure"]
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
+    return materialize_measured(df, F.count("*"))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but stored row by row, which suits rows too large to read in Parquet batches."""
     context = df.sparkSession.sparkContext

@@ -17,6 +17,19 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Give a file or folder another name."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, unused_path)[1]):
+        raise OSError(f"could not rename {path} to {unused_path}")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob pattern."""
     system, location = _locate(spark, pattern)

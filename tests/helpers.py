@@ -6,6 +6,7 @@ import re
 import struct
 import wave
 import zlib
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -71,6 +72,23 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def spark_work(spark: SparkSession, action: Callable[[], object]) -> tuple[int, list[str]]:
+    """How many Spark jobs an action runs, and the final plans of its queries."""
+
+    def history() -> tuple[set[int], dict]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        queries = store.executionsList(max(store.executionsCount() - 50, 0), 50)
+        by_id = {query.executionId(): query for query in map(queries.apply, range(queries.size()))}
+        return set(spark.sparkContext.statusTracker().getJobIdsForGroup()), by_id
+
+    jobs_before, queries_before = history()
+    action()
+    jobs, queries = history()
+    plans = [queries[number].physicalPlanDescription() for number in queries.keys() - queries_before.keys()]
+    return len(jobs - jobs_before), plans
+
+
 def assert_scalable_plan(df: DataFrame) -> None:
     """No join of all pairs, no row-at-a-time Python, no window over a whole table and no broadcast of pixels."""
     plan = physical_plan(df)
