@@ -10,7 +10,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitloom.functions.numeric import whole_quotient
 from fitloom.functions.validation import REASON
 from fitloom.session import materialize, new_folder
 from fitloom.sources import filesystem
@@ -27,6 +29,7 @@ from fitloom.sources import filesystem
 _logger = logging.getLogger(__name__)
 
 COMMIT = "commit"
+KEY_RANGE = "key_range"
 _MARKER = "_COMMITTED"
 _FIRST_NUMBER = "0000000001"
 
@@ -54,10 +57,9 @@ class _Commit(NamedTuple):
 class _Layout(NamedTuple):
     """What a marker file records besides the schema."""
 
-    file_format: str
-    options: dict[str, str]
     key: list[str]
     newest_by: list[str]
+    range_size: int | None
 
 
 class StoredTable:
@@ -69,7 +71,9 @@ class StoredTable:
 
     A table with a ``key`` has one current row per key, so appending to it is an upsert. Reading picks
     each key's greatest ``newest_by``, by default its last write, and every ``compact_after`` upserts
-    are folded into one commit. Only writers need these arguments; a reader needs just the path.
+    are folded into one commit. With a ``range_size``, the table is split by ranges of its first key
+    column, an integer, and each range is read and folded on its own, so an upsert costs only what it
+    touches. Only writers need these arguments; a reader needs just the path.
     """
 
     def __init__(
@@ -78,23 +82,30 @@ class StoredTable:
         path: str,
         *,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         key: Sequence[str] = (),
         newest_by: Sequence[str] = (COMMIT,),
         compact_after: int = 32,
+        range_size: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = list(partition_by)
-        self._layout = _Layout(file_format, dict(options or {}), list(key), list(newest_by))
+        self._options = dict(options or {})
+        self._layout = _Layout(list(key), list(newest_by), range_size)
         self._compact_after = compact_after
         self._known_commits: list[_Commit] = []
+        self._known_ranges: list[list[int]] = []
+        self._commits_of_range: dict[int, list[_Commit]] = defaultdict(list)
 
     def append(self, rows: DataFrame | pa.Table, delivery: Delivery = None) -> None:
         """Add rows to those already stored. In a table with a key, no two of them may share it."""
         self._commit(rows, "add", delivery)
-        if self._layout.key and len(self._live(self._known_commits)) > self._compact_after:
+        if self._layout.range_size:
+            touched = self._ranges_by_commit()[-1]
+            if crowded := [number for number in touched if len(self._commits_of_range[number]) > self._compact_after]:
+                self._commit(self.read_ranges(crowded), "fold", None)
+        elif self._layout.key and len(self._live(self._known_commits)) > self._compact_after:
             self.replace(self.read())
 
     def replace(self, rows: DataFrame | pa.Table, delivery: Delivery = None) -> "StoredTable":
@@ -104,11 +115,19 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was already returned."""
-        return self._scan(self._live(self._commits()))
+        return self._scan(self.folders())
+
+    def read_ranges(self, ranges: Iterable[int]) -> DataFrame:
+        """The current rows of some key ranges. No other range's files are listed or opened."""
+        return self._scan(self._range_folders(ranges))
+
+    def ranges_of(self, delivery: str | int) -> list[int]:
+        """The key ranges that one delivery wrote to."""
+        return self._ranges_by_commit()[[commit.delivery for commit in self._commits()].index(str(delivery))]
 
     def read_delivery(self, delivery: str | int) -> DataFrame:
         """The rows that one delivery wrote."""
-        return self._scan([commit for commit in self._commits() if commit.delivery == str(delivery)])
+        return self._scan([self._folder(commit) for commit in self._commits() if commit.delivery == str(delivery)])
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -120,6 +139,8 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
+        if self.exists() and self._marker()[1].range_size:
+            return self._range_folders(set().union(*self._ranges_by_commit()))
         return [self._folder(commit) for commit in self._live(self._commits())]
 
     def _commit(self, rows: DataFrame | pa.Table, kind: str, delivery: Delivery) -> None:
@@ -136,8 +157,11 @@ class StoredTable:
             pq.write_table(rows, buffer, use_dictionary=False)
             filesystem.write_bytes(self.spark, f"{folder}/part-00000.parquet", buffer.getvalue().to_pybytes())
         else:
-            schema = rows.schema
-            rows.write.save(folder, self._layout.file_format, partitionBy=self._partition_by, **self._layout.options)
+            schema, partition_by = rows.schema, self._partition_by
+            if self._layout.range_size:
+                key_range = whole_quotient(F.col(self._layout.key[0]), self._layout.range_size)
+                rows, partition_by = rows.withColumn(KEY_RANGE, key_range), [KEY_RANGE, *partition_by]
+            rows.write.options(**self._options).parquet(folder, partitionBy=partition_by)
         marker = {"schema": schema.jsonValue(), "layout": self._layout._asdict()}
         filesystem.write_bytes(self.spark, f"{folder}/{_MARKER}", json.dumps(marker).encode())
         commits.append(commit)
@@ -153,6 +177,22 @@ class StoredTable:
     def _next_number(self) -> str | None:
         return f"{int(self._known_commits[-1].number) + 1:010d}" if self._known_commits else None
 
+    def _ranges_by_commit(self) -> list[list[int]]:
+        """The key ranges of each commit. Taking in a new commit also notes which commits each range now consists of."""
+        for commit in self._commits()[len(self._known_ranges) :]:
+            folders = filesystem.glob(self.spark, f"{self._folder(commit)}/{KEY_RANGE}=*")
+            self._known_ranges.append([int(folder.rpartition("=")[2]) for folder in folders])
+            if commit.kind == "full":
+                self._commits_of_range.clear()
+            for number in self._known_ranges[-1]:
+                earlier = self._commits_of_range[number] if commit.kind == "add" else []
+                self._commits_of_range[number] = [*earlier, commit]
+        return self._known_ranges
+
+    def _range_folders(self, ranges: Iterable[int]) -> list[str]:
+        self._ranges_by_commit()
+        return [f"{self._folder(commit)}/{KEY_RANGE}={n}" for n in ranges for commit in self._commits_of_range[n]]
+
     @staticmethod
     def _live(commits: list[_Commit]) -> list[_Commit]:
         last_full = max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0)
@@ -161,15 +201,18 @@ class StoredTable:
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{COMMIT}={'-'.join(commit)}"
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _marker(self) -> tuple[StructType, _Layout]:
+        """The schema and layout that the last known commit was written with."""
+        marker = json.loads(filesystem.read_bytes(self.spark, f"{self._folder(self._known_commits[-1])}/{_MARKER}"))
+        return StructType.fromJson(marker["schema"]), _Layout(*map(marker["layout"].get, _Layout._fields))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not self._known_commits:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        folders = [self._folder(commit) for commit in commits]
-        marker = json.loads(filesystem.read_bytes(self.spark, f"{folders[-1]}/{_MARKER}"))
-        schema, layout = StructType.fromJson(marker["schema"]), _Layout(**marker["layout"])
+        schema, layout = self._marker()
         with_commit = StructType([*schema]).add(COMMIT, "string")
-        rows = self.spark.read.load(folders, layout.file_format, with_commit, basePath=self.path, **layout.options)
-        if layout.key and len(commits) > 1:
+        rows = self.spark.read.load(folders, "parquet", with_commit, basePath=self.path)
+        if layout.key and len({folder.partition(f"/{KEY_RANGE}=")[0] for folder in folders}) > 1:
             # One aggregate per column, not one over a struct, so that unused columns are still pruned.
             recency = F.struct(*layout.newest_by)
             newest = (F.max_by(name, recency).alias(name) for name in schema.names if name not in layout.key)
@@ -215,5 +258,10 @@ class Workspace:
 
         The ``evidence`` columns, such as the raw text, are kept for the rejected rows alone.
         """
-        trimmed = parsed.withColumns({column: F.when(F.isnotnull(REASON), F.col(column)) for column in evidence})
-        return self.set_aside(name, materialize(trimmed)).drop(*evidence)
+        return self.set_aside(name, compute_once(parsed, evidence)).drop(*evidence)
+
+
+def compute_once(parsed: DataFrame, evidence: Sequence[str], options: Mapping[str, str] | None = None) -> DataFrame:
+    """Materialize rows that carry a ``reason``, with the ``evidence`` columns null wherever there is none."""
+    trimmed = parsed.withColumns({column: F.when(F.isnotnull(REASON), F.col(column)) for column in evidence})
+    return materialize(trimmed, options=options)

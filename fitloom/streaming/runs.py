@@ -13,6 +13,9 @@ from fitloom.sources.tables import RECORD_KEYS, read_table
 from fitloom.streaming.inputs import first_arrivals, stream_table
 from fitloom.streaming.runner import Pace, read_or_empty, run_stream, store_stateful_batch
 
+# Runs get rising ids, so those that are logging at any time lie in a few ranges of this many.
+RUNS_PER_RANGE = 1024
+
 _SECONDS_PER_HOUR = 3600
 
 
@@ -27,7 +30,7 @@ def stream_epoch_metrics(
     workspace = Workspace(spark, out_dir, "stream_epoch_metrics")
     key = ["run_id", "epoch_no", "phase"]
     changes = roll_up_batches(_batch_records(spark, data_dir, pace, ["n_samples", "loss", "n_correct"]), key)
-    epochs = workspace.table("epochs", key=key)
+    epochs = workspace.table("epochs", key=key, range_size=RUNS_PER_RANGE)
     run_stream(changes, workspace, partial(store_stateful_batch, epochs), pace)
     return read_or_empty(epochs, changes)
 
@@ -43,8 +46,8 @@ def stream_early_stopping(
     workspace = Workspace(spark, out_dir, "stream_early_stopping")
     batches = _batch_records(spark, data_dir, pace, ["loss"], VALIDATION)
     changes = validation_checks(batches)
-    checks = workspace.table("checks", key=["run_id", "epoch_no"])
-    decisions = workspace.table("decisions", key=["run_id"])
+    checks = workspace.table("checks", key=["run_id", "epoch_no"], range_size=RUNS_PER_RANGE)
+    decisions = workspace.table("decisions", key=["run_id"], range_size=RUNS_PER_RANGE)
 
     def decide(curves: DataFrame) -> DataFrame:
         return replay_early_stopping(curves, read_table(spark, data_dir, "training_runs"))
@@ -52,7 +55,8 @@ def stream_early_stopping(
     def revise(changed: DataFrame, batch_no: int) -> None:
         store_stateful_batch(checks, changed, batch_no)
         touched = checks.read_delivery(batch_no).select("run_id").distinct()
-        decisions.append(decide(checks.read().join(touched, "run_id", "left_semi")), batch_no)
+        nearby = checks.read_ranges(checks.ranges_of(batch_no))
+        decisions.append(decide(nearby.join(touched, "run_id", "left_semi")), batch_no)
 
     run_stream(changes, workspace, revise, pace)
     return decisions.read() if decisions.exists() else decide(read_or_empty(checks, changes))
@@ -71,7 +75,7 @@ def stream_training_speed(
     changes = batches.groupBy("run_id", "epoch_no", start_of_hour("logged_at").alias("hour_start")).agg(
         F.count("*").alias("n_batches"), F.sum("n_samples").alias("n_samples")
     )
-    epoch_hours = workspace.table("epoch_hours", key=["run_id", "epoch_no", "hour_start"])
+    epoch_hours = workspace.table("epoch_hours", key=["run_id", "epoch_no", "hour_start"], range_size=RUNS_PER_RANGE)
     run_stream(changes, workspace, partial(store_stateful_batch, epoch_hours), pace)
 
     run_hours = (
