@@ -104,3 +104,19 @@ def expand_rows(
 
     needed = df.select(*dict.fromkeys([*keep, *inputs]))
     return needed.mapInArrow(run, StructType([*(needed.schema[name] for name in keep), *added]))
+
+
+def thin_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that arrive close together, without a shuffle.
+
+    Where a shuffle takes every row, as that of a stateful operator does, a record that is repeated
+    very often would otherwise send all of its copies to one task.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return df.mapInArrow(first_of_each, df.schema)

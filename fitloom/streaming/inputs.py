@@ -1,11 +1,10 @@
 """The input tables as streams."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.operators.batches import thin_copies
 from fitloom.sources.tables import SCHEMAS
 
 
@@ -19,19 +18,3 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass each record on once, however late its copies come."""
     return thin_copies(stream, key).dropDuplicates(list(key))
-
-
-def thin_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the copies that arrive close together, without a shuffle.
-
-    Stateful operators shuffle every row they are given, so a record that is repeated very often
-    would otherwise send all of its copies to one task.
-    """
-
-    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
-
-    return stream.mapInArrow(first_of_each, stream.schema)

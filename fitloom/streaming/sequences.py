@@ -1,66 +1,78 @@
 """Assembling fixed-length sequences from records that arrive in any order."""
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from fitloom.functions.numeric import whole_quotient
+from fitloom.operators.batches import thin_copies
 from fitloom.operators.sequences import SEQUENCE
 from fitloom.plans.bikes import SEQUENCE_LENGTH
 from fitloom.sources.store import Workspace
-from fitloom.streaming.inputs import stream_table, thin_copies
+from fitloom.streaming.inputs import stream_table
 from fitloom.streaming.runner import Pace, read_or_empty, run_stream, store_stateful_batch
 
 # One state entry covers this many consecutive sequences: as many as a bigint has value bits.
 _SEQUENCES_PER_BLOCK = 63
-_STATE_SCHEMA = "emitted bigint, slots array<int>, records array<string>"
 
 
 def complete_sequences(stream: DataFrame, by: Sequence[str], counter: str, length: int) -> DataFrame:
     """Emit a group's sequence k, its records ``k * length + 1`` to ``(k + 1) * length``, once all are in.
 
-    The other columns come out as arrays in counter order. The state holds the records of incomplete
-    sequences, and just one bit for each emitted sequence, which is enough to ignore its late copies.
+    The other columns, all numbers, come out as arrays in counter order. The state holds the records of
+    incomplete sequences, and just one bit for each emitted sequence, which is enough to ignore its late copies.
     It is keyed by blocks of sequences, so a long group is spread over many tasks.
     """
-    payload = StructType([field for field in stream.schema if field.name not in (*by, counter)])
+    payload = [field for field in stream.schema if field.name not in (*by, counter)]
     block_length, index = length * _SEQUENCES_PER_BLOCK, F.col(counter) - 1
-    # Records pass through pandas as JSON, because a float column there cannot tell null from NaN.
+    # pandas cannot tell null from NaN, so both travel as zeros, with two bits per column that say which they were.
+    flags = [test(field.name).cast("bigint") for field in payload for test in (F.isnull, F.isnan)]
+    plain = [F.coalesce(F.when(~F.isnan(field.name), F.col(field.name)), F.lit(0)) for field in payload]
     records = thin_copies(stream.where(F.col(counter) >= 1), [*by, counter]).select(
         *by,
         whole_quotient(index, block_length).alias("block"),
-        (index % block_length).cast("int").alias("slot"),
-        F.to_json(F.struct(*payload.names)).alias("record"),
+        (index % block_length).alias("slot"),
+        sum(flag * 2**place for place, flag in enumerate(flags)).alias("flags"),
+        *(number.cast(field.dataType).alias(field.name) for number, field in zip(plain, payload)),
     )
+    lists = [StructField(field.name, ArrayType(field.dataType)) for field in records.drop(*by, "block").schema]
+    names = [field.name for field in lists]
 
     def absorb(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         *group, block = key
-        emitted, slots, held = state.get if state.exists else (0, [], [])
-        waiting = dict(zip(slots, held))
-        for chunk in arrivals:
-            waiting.update(zip(chunk["slot"].tolist(), chunk["record"].tolist()))
-        finished = []
-        for number in sorted({slot // length for slot in waiting}):
-            steps = [waiting.get(slot) for slot in range(number * length, (number + 1) * length)]
-            if not emitted >> number & 1 and all(steps):
-                emitted |= 1 << number
-                finished.append((*group, block * _SEQUENCES_PER_BLOCK + number, f"[{','.join(steps)}]"))
-        waiting = {slot: record for slot, record in waiting.items() if not emitted >> (slot // length) & 1}
-        state.update((emitted, list(waiting), list(waiting.values())))
-        if finished:
-            yield pd.DataFrame(finished, columns=[*by, SEQUENCE, "steps"])
+        emitted, *held = state.get if state.exists else [0]
+        parts = [*arrivals, dict(zip(names, held))] if any(held) else list(arrivals)
+        slots, firsts = np.unique(np.concatenate([part["slot"] for part in parts]), return_index=True)
+        columns = [np.concatenate([part[name] for part in parts])[firsts] for name in names]
+        numbers = slots // length
+        is_new, is_complete = emitted >> numbers & 1 == 0, np.bincount(numbers)[numbers] == length
+        finished = numbers[is_new & is_complete][::length]
+        waiting = (column[is_new & ~is_complete].tolist() for column in columns)
+        state.update((emitted | int((1 << finished).sum()), *waiting))
+        if len(finished):
+            steps = (list(column[is_new & is_complete].reshape(-1, length)) for column in columns)
+            yield pd.DataFrame(dict(zip(output.names, [*group, block * _SEQUENCES_PER_BLOCK + finished, *steps])))
 
-    output = StructType([stream.schema[name] for name in by]).add(SEQUENCE, "long").add("steps", "string")
+    def restored(place: int, field: StructField) -> Column:
+        def value(number: Column, bits: Column) -> Column:
+            is_null, is_nan = (F.getbit(bits, F.lit(2 * place + offset)) == 1 for offset in (0, 1))
+            return F.when(is_nan, F.lit(math.nan).try_cast(field.dataType)).when(~is_null, number)
+
+        return F.zip_with(field.name, "flags", value).alias(field.name)
+
+    output = StructType([*(stream.schema[name] for name in by), StructField(SEQUENCE, LongType()), *lists])
+    state_schema = StructType([StructField("emitted", LongType()), *lists])
     sequences = records.groupBy(*by, "block").applyInPandasWithState(
-        absorb, output, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        absorb, output, state_schema, "update", GroupStateTimeout.NoTimeout
     )
-    parsed = sequences.withColumn("steps", F.from_json("steps", ArrayType(payload)))
-    return parsed.select(*by, SEQUENCE, *(f"steps.{name}" for name in payload.names))
+    return sequences.select(*by, SEQUENCE, *(restored(place, field) for place, field in enumerate(payload)))
 
 
 def stream_bike_sequences(

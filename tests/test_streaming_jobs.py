@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from fitloom import plans, streaming
 from fitloom.catalog import all_jobs, equivalent_sql
+from fitloom.operators.batches import thin_copies
 from fitloom.sources import filesystem
 from fitloom.sources.store import Workspace
-from fitloom.streaming.inputs import thin_copies
 from fitloom.streaming.runner import Pace
+from fitloom.streaming.runs import RUNS_PER_RANGE, stream_early_stopping
 from fitloom.streaming.sequences import stream_bike_sequences
 from tests import brute_force
-from tests.helpers import assert_same_rows, run_sql, table_rows
+from tests.helpers import arrow_schema, assert_same_rows, run_sql, table_rows
 
 # Each job's input table, and the statement that gives its final result.
 STREAMS = {
@@ -82,6 +83,26 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward, tmp_path,
     assert_same_rows(result, expected_result(job, awkward))
 
 
+def test_a_micro_batch_for_one_run_neither_reads_nor_rewrites_other_ranges(spark, empty, tmp_path, out_dir):
+    data_dir = shutil.copytree(empty, tmp_path / "data", ignore=shutil.ignore_patterns("batch_log.parquet"))
+    (data_dir / "batch_log.parquet").mkdir()
+
+    def land_and_run(epoch_no, run_ids):
+        check = {"epoch_no": epoch_no, "phase": "validation", "batch_no": 0, "loss": 1 / epoch_no}
+        rows = pa.Table.from_pylist([check | {"run_id": run_id} for run_id in run_ids], arrow_schema("batch_log"))
+        pq.write_table(rows, data_dir / "batch_log.parquet" / f"{epoch_no}.parquet")
+        return stream_early_stopping(spark, str(data_dir), out_dir)
+
+    land_and_run(1, [1, 5 * RUNS_PER_RANGE])
+    far_files = set(Path(out_dir).glob("*/*/key_range=5/*.parquet"))
+    for path in far_files:
+        path.write_bytes(b"made unreadable for the test")
+    land_and_run(2, [1])
+    assert set(Path(out_dir).glob("*/*/key_range=5/*.parquet")) == far_files
+    nearby = Workspace(spark, out_dir).table("decisions").read_ranges([0])
+    assert len(far_files) == 2 and nearby.select("run_id", "best_epoch").collect() == [(1, 2)]
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     rows = spark.range(0, 30_000, 1, 1).selectExpr("IF(id % 3 = 0, -1, id) AS record")
     thinned = thin_copies(rows, ["record"]).toPandas().record
