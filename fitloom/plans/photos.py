@@ -13,7 +13,7 @@ from fitloom.operators.images import PixelScaling, channel_stats, channel_sums,
 from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, only_train_batches, split_into_batches
 from fitloom.session import materialize, spread, tasks_for
 from fitloom.sources.files import path_matches, read_files
-from fitloom.sources.images import decode_images
+from fitloom.sources.images import decode_images, decoding_failure
 from fitloom.sources.store import WIDE_ROWS, Workspace
 
 KEY = ["file_id"]
@@ -23,14 +23,13 @@ PET_FOLDERS = ["pets/dog", "pets/cat"]
 PHOTO_SHAPE = (256, 256, 3)
 
 _TRAIN_SHARE = 0.7
-_UNDECODABLE = "not a complete picture"
 
 
 def read_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every PNG file under ``pets/`` into its size and stored pixels.
 
     A file that is no complete PNG picture keeps its row, with ``decoded`` false, and never fails the
-    job.
+    job. A picture whose pixels exceed the 2 GB of a Spark value has its size but no pixels.
     """
     images = decode_images(spread(read_files(spark, data_dir, "pets/**.png"), *KEY))
     decoded = F.col("image_format").eqNullSafe("png")
@@ -46,14 +45,14 @@ def normalize_cat_photos(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     workspace = Workspace(spark, out_dir, "normalize_cat_photos")
     files = read_files(spark, data_dir, "pets/cat/*.png")
-    reason = first_failure(
+    misfit = first_failure(
         {
-            _UNDECODABLE: F.isnotnull("image_format"),
             "wrong size": (F.col("height") == PHOTO_SHAPE[0]) & (F.col("width") == PHOTO_SHAPE[1]),
             "not in color": F.col("channels") >= PHOTO_SHAPE[2],
         }
     )
-    measured = materialize(channel_sums(decode_images(spread(files, *KEY)))).withColumn(REASON, reason)
+    decoded = decode_images(spread(files, *KEY)).withColumn(REASON, F.coalesce(decoding_failure(), misfit))
+    measured = materialize(channel_sums(decoded.withColumn("pixels", F.when(F.isnull(REASON), F.col("pixels")))))
     usable = workspace.set_aside("unusable_files", measured, [*KEY, "file_path"])
     colors = sorted(channel_stats(usable).where(F.col("channel_no") < PHOTO_SHAPE[2]).collect())
     scaling = PixelScaling(PHOTO_SHAPE, [row.pixel_mean for row in colors], [row.pixel_std for row in colors])
@@ -79,19 +78,23 @@ def prepare_pet_photos(
     return workspace.deliver("tensors", tensors, partition_by=[SPLIT], options=WIDE_ROWS).drop("tensor")
 
 
+def is_photo() -> Column:
+    """Whether a file's name ends as a photo's does."""
+    return path_matches("**.png") | path_matches("**.jpg")
+
+
 def _pet_class() -> Column:
     in_folder = (F.when(path_matches(f"{folder}/**"), number) for number, folder in enumerate(PET_FOLDERS))
     return F.coalesce(*in_folder).alias("class_no")
 
 
 def _pet_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    is_photo = path_matches("**.png") | path_matches("**.jpg")
-    return read_files(spark, data_dir, "pets/**").where(is_photo & _pet_class().isNotNull())
+    return read_files(spark, data_dir, "pets/**").where(is_photo() & _pet_class().isNotNull())
 
 
 def _decodable(files: DataFrame, workspace: Workspace) -> DataFrame:
     """The id and path of each file that decodes; the others are stored as ``undecodable_files``."""
-    reason = first_failure({_UNDECODABLE: F.isnotnull("image_format")}).alias(REASON)
+    reason = decoding_failure().alias(REASON)
     checked = materialize(decode_images(spread(files, *KEY)).select(*KEY, "file_path", reason))
     return workspace.set_aside("undecodable_files", checked)
 

@@ -9,9 +9,10 @@ import io
 import zipfile
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.validation import first_failure
 from fitloom.session import new_folder
 from fitloom.sources import filesystem
 
@@ -24,7 +25,8 @@ def decode_images(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``image_format``, ``height``, ``width``, ``channels`` and ``pixels``.
 
     The pixels are 8-bit values by row, column and channel: gray or red, green and blue, then any
-    alpha. All five columns are null unless the whole file decodes.
+    alpha. All five columns are null unless the file is a complete picture, and the pixels alone if they
+    exceed the 2 GB of a Spark value.
     """
     if files.sparkSession.conf.get(_JAR_SETTING, None) is None:
         _register_decoder(files.sparkSession)
@@ -32,6 +34,13 @@ def decode_images(files: DataFrame) -> DataFrame:
     return files.select("*", F.inline(F.array(F.call_udf(_FUNCTION, "file_bytes")))).drop("file_bytes")
 
 
+def decoding_failure() -> Column:
+    """Why a row of ``decode_images`` has no pixels; null if it has."""
+    return first_failure(
+        {"not a complete picture": F.isnotnull("image_format"), "too large for one Spark value": F.isnotnull("pixels")}
+    )
+
+
 def _register_decoder(spark: SparkSession) -> None:
     """Build the UDF with the compiler that Spark ships, which spares the package a build step of its own."""
     compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()

@@ -1,13 +1,16 @@
 import re
+import struct
+import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.plans import photos
-from fitloom.sources.images import decode_images
+from fitloom.sources.images import decode_images, decoding_failure
 from fitloom.sources.tables import SCHEMAS
 from tests.awkward_tables import PHOTOS
 from tests.helpers import (
@@ -104,6 +107,21 @@ def test_cut_pictures_never_decode_and_garbled_ones_never_fail_the_job(spark, sm
     assert {re.sub(r"\d+", "n", path) for path in column_of(decoded, "file_path")} == {"garbled/n.jpg"}
 
 
+def test_only_the_size_of_a_spark_value_limits_a_picture(spark):
+    def black_png(side, depth):
+        header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, depth, 0, 0, 0, 0))
+        packer, row = zlib.compressobj(1), bytes(1 + side * depth // 8)
+        data = b"".join(packer.compress(row) for _ in range(side)) + packer.flush()
+        return b"\x89PNG\r\n\x1a\n" + header + png_chunk(b"IDAT", data) + png_chunk(b"IEND", b"")
+
+    files = landed({"large": black_png(11_600, 8), "too large": black_png(46_400, 1)})
+    decoded = decode_images(spark.createDataFrame(files, SCHEMAS["data_files"]))
+    assert sorted(decoded.select("height", F.length("pixels"), decoding_failure()).collect()) == [
+        (11_600, 11_600**2, None),
+        (46_400, None, "too large for one Spark value"),
+    ]
+
+
 def test_cat_photos_are_z_scored_over_the_set(spark, data_dir, out_dir, pictures):
     files = pet_files(data_dir, "file_id", r"pets/cat/[^/]*\.png")
     shaped = {path: x for path, x in pictures[data_dir].items() if x[:, :, :3].shape == (256, 256, 3)}
