@@ -4,6 +4,9 @@ Thousands of tiny steps cannot each be a pass over a large table. One pass there
 Taylor coefficients of the loss and its gradient around the current parameters. Those polynomials
 equal the full-batch values to rounding error for as long as no row's input to the sigmoid has moved
 far, which is typically thousands of steps. Only then is the table read again.
+
+A single row with a huge feature would cut that distance short for all. So a bounded number of such
+rows are kept out of the series, and their exact terms are added at every step.
 """
 
 import math
@@ -16,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.learning.shards import Output, Samples, Shard, ShardedSamples
-from fitloom.session import materialize
+from fitloom.session import materialize_counted
 
 _MAX_TERMS = 2000
 _MAX_DEGREE = 20
 _TRUNCATION_ERROR = 1e-16
 _CELLS_PER_CALL = 512
+_MAX_EXTREME_CELLS = 4096
 
 
 class Progress(NamedTuple):
@@ -38,7 +42,8 @@ def fit_sigmoid(
     """Descend from weights of 1 and a bias of 0 over rows with finite features and labels."""
     # Rows with equal features differ only in their label, so its mean and variance stand for them all.
     summary = F.array(*features, F.count("*"), F.var_pop(label)).alias("_summary")
-    cells = materialize(df.groupBy(*features).agg(summary, F.avg(label).alias("_label")))
+    cells, n_cells = materialize_counted(df.groupBy(*features).agg(summary, F.avg(label).alias("_label")))
+    cells, extremes = _without_extremes(cells, features, min(_MAX_EXTREME_CELLS, n_cells // 10))
     series = _Series([extent or 1.0 for extent in cells.agg(*(F.max(F.abs(name)) for name in features)).first()])
 
     def compute(shard: Shard, center: np.ndarray) -> Iterator[Output]:
@@ -50,14 +55,35 @@ def fit_sigmoid(
         for epoch in range(epochs if samples.n_train else 0):
             if center is None or not series.holds_at(parameters - center):
                 center, totals = parameters, samples.total(compute, parameters, series.n_bytes)
-                coefficients = series.coefficients(totals["moments"] / totals["n_rows"])
-            loss_and_gradient = coefficients @ series.terms(parameters - center)
+                coefficients = series.coefficients(totals["moments"])
+                n_rows = totals["n_rows"] + extremes.inputs[:, -2].sum()
+            sums = coefficients @ series.terms(parameters - center)
+            loss_and_gradient = (sums + _exact_sums(extremes, parameters) if len(extremes.targets) else sums) / n_rows
             if epoch % report_every == 0:
                 report.append(Progress(epoch, float(loss_and_gradient[0]), parameters.tolist()))
             parameters = parameters - learning_rate * loss_and_gradient[1:]
     return report
 
 
+def _without_extremes(cells: DataFrame, features: Sequence[str], most: int) -> tuple[DataFrame, Samples]:
+    """Set apart the cells, ``most`` at most, whose features are over twice as large as those of the cell after them."""
+    magnitude = sum(F.abs(name) for name in features)
+    largest = cells.select(magnitude).orderBy(magnitude.desc()).take(most + 1)
+    is_extreme = magnitude > (2 * largest[-1][0] if largest else 0)
+    rows = cells.where(is_extreme).select("_summary", "_label").collect()
+    summaries = np.reshape([summary for summary, _ in rows], (len(rows), len(features) + 2))
+    return cells.where(~is_extreme), Samples(summaries, np.array([label for _, label in rows]))
+
+
+def _exact_sums(cells: Samples, parameters: np.ndarray) -> np.ndarray:
+    """A few cells' summed loss, followed by its derivative by each parameter."""
+    features, (counts, variances) = cells.inputs[:, :-2], cells.inputs[:, -2:].T
+    outputs = 0.5 + 0.5 * np.tanh(0.5 * (features @ parameters[:-1] + parameters[-1]))
+    errors = outputs - cells.targets
+    slopes = 2 * counts * errors * outputs * (1 - outputs)
+    return np.array([counts @ (errors**2 + variances), *(slopes @ features), slopes.sum()])
+
+
 class _Series:
     """The loss as a polynomial in a shift of the parameters, for features no larger than their ``extents``."""
 

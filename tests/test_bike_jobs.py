@@ -2,9 +2,11 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from fitloom import plans
 from fitloom.catalog import equivalent_sql
+from fitloom.learning.shards import ShardedSamples
 from fitloom.plans import bikes
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, run_sql, stored, table_rows, write_tables
@@ -30,7 +32,7 @@ def test_hidden_states_match_a_step_by_step_run(spark, data_dir):
     assert_same_rows(bikes.encode_bike_sequences(spark, data_dir), expected, 1e-12)
 
 
-def test_the_sigmoid_unit_matches_plain_descent_over_all_rows(spark, data_dir):
+def plain_descent(data_dir):
     temperature, wind, felt = finite_columns(data_dir, "temperature", "windspeed", "atemp")
     inputs, parameters, expected = np.array([temperature, wind, np.ones(len(felt))]), np.array([1.0, 1.0, 0.0]), []
     for epoch in range(20_000):
@@ -39,7 +41,21 @@ def test_the_sigmoid_unit_matches_plain_descent_over_all_rows(spark, data_dir):
             named = dict(zip(["w0", "w1", "b"], parameters))
             expected.append({"epoch_no": epoch, "loss": np.mean((output - felt) ** 2), **named})
         parameters -= 0.01 * (inputs @ (2 * (output - felt) * output * (1 - output))) / len(felt)
-    assert_same_rows(bikes.fit_sigmoid_unit(spark, data_dir), expected, 1e-11)
+    return expected
+
+
+def test_the_sigmoid_unit_matches_plain_descent_over_all_rows(spark, data_dir):
+    assert_same_rows(bikes.fit_sigmoid_unit(spark, data_dir), plain_descent(data_dir), 1e-11)
+
+
+@pytest.mark.parametrize("windspeed", [100, 9999])
+def test_an_outlier_costs_the_sigmoid_unit_no_further_passes(spark, small, tmp_path, monkeypatch, windspeed):
+    storm = {"station_id": -1, "instant": 1, "temperature": 0.5, "windspeed": windspeed, "atemp": 0.4}
+    data_dir = write_tables(tmp_path, bike_hours=[*table_rows(small, "bike_hours"), storm])
+    passes, total = [], ShardedSamples.total
+    monkeypatch.setattr(ShardedSamples, "total", lambda *arguments: passes.append(1) or total(*arguments))
+    assert_same_rows(bikes.fit_sigmoid_unit(spark, data_dir), plain_descent(data_dir), 1e-9)
+    assert len(passes) <= 10
 
 
 def test_the_cubic_curve_matches_numpy(spark, data_dir):
