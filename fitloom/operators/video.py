@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.validation import REASON, first_failure
-from fitloom.operators.batches import map_columns
-from fitloom.operators.joins import attach_lookup
+from fitloom.operators.batches import map_columns, thin_copies
+from fitloom.operators.joins import as_build_side, attach_lookup
 from fitloom.operators.sequences import SEQUENCE, assign_sequences, collate
-from fitloom.session import checkpoint, tasks_for
+from fitloom.session import checkpoint, materialize_counted, tasks_for
 
 FRAME_KEY = ["video_id", "frame_no"]
 CLIP_AXES = ("channel", "frame", "column", "row")
@@ -57,11 +57,10 @@ def assemble_clips(frames: DataFrame, usable: DataFrame, length: int, axes: Sequ
             clips.append(stored.transpose(order).astype(np.float32, order="C").ravel())
         return {"clip": clips}
 
-    placed = assign_sequences(usable, ["video_id"], "frame_no", length)
-    # Frames are far larger than their files suggest. Left to those sizes, the planner would
-    # broadcast the pixels and stack all clips in a few tasks.
-    filled = frames.select(*FRAME_KEY, "pixels").dropDuplicates(FRAME_KEY).join(placed.hint("merge"), FRAME_KEY)
-    dealt = filled.repartition(tasks_for(frames), "video_id", SEQUENCE)
+    placed = materialize_counted(assign_sequences(usable, ["video_id"], "frame_no", length))
+    filled = thin_copies(frames.select(*FRAME_KEY, "pixels"), FRAME_KEY).join(as_build_side(*placed), FRAME_KEY)
+    # Frames are far larger than their files suggest. Left to those sizes, a few tasks would stack all clips.
+    dealt = filled.repartition(tasks_for(frames), "video_id", SEQUENCE).dropDuplicates([*FRAME_KEY, SEQUENCE])
     clips = collate(dealt, ["video_id", SEQUENCE, "height", "width"], ["frame_no", "pixels"]).select(
         "video_id",
         F.col(SEQUENCE).cast("int").alias("clip_no"),

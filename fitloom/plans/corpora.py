@@ -18,10 +18,11 @@ from fitloom.operators.images import (
     cut_regions,
     normalize_images,
 )
+from fitloom.operators.joins import as_build_side
 from fitloom.operators.ranking import POSITION
 from fitloom.operators.sampling import BATCH, Count, SizeRule, fit_split, shuffle_per_epoch, split_into_batches
 from fitloom.operators.selection import first_per_group
-from fitloom.session import spread
+from fitloom.session import materialize_counted, spread
 from fitloom.sources.store import StoredTable, Workspace
 from fitloom.sources.tables import read_table
 
@@ -164,13 +165,15 @@ def prepare_image_corpora(
             "unknown corpus, or pixels of the wrong length": is_whole(),
         }
     )
-    images = read_table(spark, data_dir, "corpus_images").withColumn(REASON, reason)
-    usable = workspace.set_aside("unusable_images", images)
+    images = read_table(spark, data_dir, "corpus_images")
+    # Sets and batches are worked out on a list without pixels, which are scanned just once more to be stored.
+    usable = workspace.sift("unusable_images", images.withColumn(REASON, reason), ["pixels"])
     rule = _validation_rule(_per_corpus(lambda corpus: corpus.validation_one_in))
     training = usable.where(F.col("split_name") == "train")
     carved = split_into_batches(training, KEY, rule, batch_size, seed, by=["corpus"], out=SET).drop(POSITION)
     test = usable.where(F.col("split_name") == "test").withColumns({SET: F.lit("test"), BATCH: F.lit(0)})
-    sets = workspace.deliver("sets", carved.unionByName(test).drop("split_name"), partition_by=["corpus", SET])
+    placed = as_build_side(*materialize_counted(carved.unionByName(test).drop("split_name")))
+    sets = workspace.deliver("sets", images.select(*KEY, "pixels").join(placed, KEY), partition_by=["corpus", SET])
     return with_features(spread(sets, *KEY)).select(*KEY, "corpus", "class_no", "features", SET, BATCH)
 
 

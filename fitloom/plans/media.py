@@ -16,6 +16,8 @@ from fitloom.sources.files import read_files
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import RECORD_KEYS, read_table
 
+SOUND_FILES = "sounds/*.wav"
+
 _FILE_COLUMNS = ["file_id", "file_path"]
 
 
@@ -63,8 +65,9 @@ def standardize_scan_slices(spark: SparkSession, data_dir: str, out_dir: str | N
         }
     )
     slices = read_table(spark, data_dir, "scan_slices").withColumn(REASON, reason)
-    workspace = Workspace(spark, out_dir, "standardize_scan_slices")
-    usable = workspace.set_aside("unusable_slices", slices, [*key, "height", "width"]).distinct()
+    unusable = slices.where(F.isnotnull(REASON)).drop("voxels").distinct()
+    Workspace(spark, out_dir, "standardize_scan_slices").table("unusable_slices").replace(unusable)
+    usable = slices.where(F.isnull(REASON)).drop(REASON).dropDuplicates(key)
     standardized = standardize_rows(usable, "voxels", SAMPLE)
     return standardized.withColumnsRenamed({"mean": "slice_mean", "deviation": "slice_std", "z_scores": "z_voxels"})
 
@@ -95,4 +98,5 @@ def assemble_video_clips(
 
 
 def _decoded_sounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_wav(spread(read_files(spark, data_dir, "sounds/*.wav"), "file_id"))
+    """Samples take no more room than their files, so they are stored rather than decoded for each use."""
+    return checkpoint(decode_wav(spread(read_files(spark, data_dir, SOUND_FILES), "file_id")))
