@@ -16,6 +16,7 @@ from fitloom.operators.sampling import (
     SPLIT,
     THREE_WAY_SHARES,
     THREE_WAYS,
+    by_counts,
     only_train_batches,
     split_approximately,
     split_exactly,
@@ -23,13 +24,14 @@ from fitloom.operators.sampling import (
 )
 from fitloom.operators.scaling import SAMPLE, standardize
 from fitloom.operators.sequences import SEQUENCE, assign_sequences, collate, flag_remainder
-from fitloom.session import constant_table, materialize, spread
-from fitloom.sources.delimited import data_lines, parse_numeric_lines
+from fitloom.session import constant_table, materialize, materialize_counted, spread
+from fitloom.sources.delimited import data_lines, parse_float_lines
 from fitloom.sources.files import read_files
 from fitloom.sources.registry import load_latest
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import RECORD_KEYS, read_records, read_table
 
+FILES = "bikes/*.csv"
 KEY = RECORD_KEYS["bike_hours"]
 SEQUENCE_LENGTH = 24
 N_WEATHER_KINDS = 4
@@ -50,10 +52,13 @@ def read_bike_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     A line needs a real date and a finite number in every other field. The others are stored as
     ``rejected_lines``, with file, line number and reason.
     """
-    lines = spread(data_lines(read_files(spark, data_dir, "bikes/*.csv")), "file_id", "line_no")
-    parsed = parse_numeric_lines(lines, ",", _CSV_FIELDS, {_CSV_DATE_FIELD: day_of_month})
-    narrowed = parsed.withColumn("numbers", F.col("numbers").cast("array<float>"))
-    return Workspace(spark, out_dir, "read_bike_csv").sift("rejected_lines", narrowed, ["file_path", "line"])
+    parsed = parse_bike_lines(spread(data_lines(read_files(spark, data_dir, FILES)), "file_id", "line_no"))
+    return Workspace(spark, out_dir, "read_bike_csv").sift("rejected_lines", parsed, ["file_path", "line"])
+
+
+def parse_bike_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``numbers`` and ``reason``."""
+    return parse_float_lines(lines, ",", _CSV_FIELDS, {_CSV_DATE_FIELD: day_of_month})
 
 
 def prepare_bike_sequences(
@@ -142,12 +147,9 @@ def split_by_count(
     spark: SparkSession, data_dir: str, *, validation_size: int = 5000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Hold out a fixed number of hours for validation, but never more than half of them."""
-
-    def sizes(n_hours: int) -> dict[str, int]:
-        held_out = min(validation_size, n_hours // 2)
-        return {"train": n_hours - held_out, "validation": held_out}
-
-    return split_exactly(materialize(read_records(spark, data_dir, "bike_hours", columns=[])), KEY, sizes, seed)
+    hours, n_hours = materialize_counted(read_records(spark, data_dir, "bike_hours", columns=[]))
+    held_out = min(validation_size, n_hours // 2)
+    return split_exactly(hours, KEY, by_counts({"train": n_hours - held_out, "validation": held_out}), seed)
 
 
 def split_by_fraction_approximately(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:

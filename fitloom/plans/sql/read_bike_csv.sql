@@ -17,4 +17,4 @@ parsed AS (
 )
 SELECT file_id, line_no, fields::FLOAT[] AS numbers
 FROM parsed
-WHERE len(fields) = 17 AND len(list_filter(fields, lambda x: isfinite(x))) = 17
+WHERE len(fields) = 17 AND len(list_filter(fields, lambda x: isfinite(try_cast(x AS FLOAT)))) = 17

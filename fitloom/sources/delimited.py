@@ -5,7 +5,9 @@ back with a ``reason``, which is null if it is usable.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +15,15 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import DECIMAL_PATTERN, FLOATING_TYPES, is_finite, parse_number
 from fitloom.functions.validation import REASON, first_failure
-from fitloom.sources.store import StoredTable
+from fitloom.session import constant_table
+from fitloom.sources import filesystem
+from fitloom.sources.store import compute_once
 
 Converter = Callable[[Column], Column]
 
 # Spark would otherwise expect a backslash, not a second quote, before a quote inside a field.
 _CSV_DIALECT = {"header": "true", "escape": '"'}
+_EXPORT_MARKER = "_EXPORTED"
 
 # A field may open with a quoted part, inside which commas, line breaks and doubled quotes are text.
 _QUOTED_PART = r'"((?:[^"]++|"")*+)"?+'
@@ -35,26 +40,46 @@ class CsvColumn(NamedTuple):
     required: bool = False
 
 
-def read_table_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
-    """Read mixed-type CSV files with a header. Files stay splittable unless fields are ``multiline``."""
-    return spark.read.csv(
-        path, schema, inferSchema=schema is None, multiLine=multiline, enforceSchema=False, **_CSV_DIALECT
-    )
-
-
 def read_numeric_csv(
-    spark: SparkSession, path: str, separator: str = ",", converters: Mapping[str, Converter] | None = None
+    spark: SparkSession, path: str, separator: str = ",", converters: Mapping[int, Converter] | None = None
 ) -> DataFrame:
-    """Read CSV files as float columns named by the header. A field that is no number fails the job."""
-    text = spark.read.csv(path, sep=separator, mode="FAILFAST", **_CSV_DIALECT)
-    converted = text.withColumns({name: convert(text[f"`{name}`"]) for name, convert in (converters or {}).items()})
-    return converted.select(*(F.col(f"`{name}`").cast("float") for name in text.columns))
+    """Each line after the header of one CSV file: ``line_no``, ``numbers``, ``reason`` and any rejected ``line``.
 
-
-def write_csv(df: DataFrame, path: str) -> StoredTable:
-    """Store rows as CSV files with a header, in the place of any stored there before."""
-    options = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return StoredTable(df.sparkSession, path, file_format="csv", options={**options, "multiLine": "true"}).replace(df)
+    Tasks share the file by byte ranges and number their own lines. Only the sizes of the ranges are then summed in
+    order, so no line is shuffled.
+    """
+    start, place = F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_place")
+    lines = spark.read.text(path, lineSep="\n").select(start, place, F.make_valid_utf8("value").alias("line"))
+    header = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
+    width = header.value.count(separator) + 1 if header else 1
+    lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    parsed = compute_once(parse_float_lines(lines, separator, width, converters), ["line"])
+
+    ranges = sorted(parsed.groupBy("_start").agg(F.min("_place"), F.count("*")).collect())
+    first_lines = accumulate((n_lines for *_, n_lines in ranges), initial=1)
+    shifts = [(first_byte, line - first_place) for (first_byte, first_place, _), line in zip(ranges, first_lines)]
+    one_row_per_range = F.broadcast(constant_table(spark, shifts, "_start bigint, _shift bigint"))
+    numbered = parsed.join(one_row_per_range, "_start").withColumn("line_no", F.col("_place") + F.col("_shift"))
+    return numbered.where(F.col("line_no") > 1).select("line_no", "numbers", REASON, "line")
+
+
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Put plain CSV files with a header into the folder ``path``, for any tool to read, and return them as read back.
+
+    The folder takes its name only once it is complete. An earlier export makes way under a name that ends in
+    ``.replaced-<id>``; a folder that is no export is left alone.
+    """
+    spark, attempt = df.sparkSession, uuid.uuid4().hex[:8]
+    is_taken = filesystem.exists(spark, path)
+    if is_taken and not filesystem.exists(spark, f"{path}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{path} exists and is not an earlier export")
+    draft = f"{path}.draft-{attempt}"
+    df.write.csv(draft, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_DIALECT)
+    filesystem.write_bytes(spark, f"{draft}/{_EXPORT_MARKER}", b"")
+    if is_taken:
+        filesystem.rename(spark, path, f"{path}.replaced-{attempt}")
+    filesystem.rename(spark, draft, path)
+    return spark.read.csv(path, df.schema, multiLine="string" in dict(df.dtypes).values(), **_CSV_DIALECT)
 
 
 def _text() -> Column:
@@ -103,6 +128,16 @@ def parse_numeric_lines(
     return lines.withColumn("numbers", F.transform(F.split("line", between), read)).withColumn(REASON, reason)
 
 
+def parse_float_lines(
+    lines: DataFrame, separator: str, width: int, converters: Mapping[int, Converter] | None = None
+) -> DataFrame:
+    """``parse_numeric_lines`` for 32-bit floats. A number that overflows one rejects its line."""
+    parsed = parse_numeric_lines(lines, separator, width, converters)
+    narrowed = parsed.withColumn("numbers", F.col("numbers").cast("array<float>"))
+    overflow = first_failure({"number too large for a float": F.forall("numbers", is_finite)})
+    return narrowed.withColumn(REASON, F.coalesce(REASON, overflow))
+
+
 def csv_records(files: DataFrame) -> DataFrame:
     """Each non-blank ``record`` of comma-separated files, with its ``record_no`` and its file's ``header``."""
     split = files.select("file_id", "file_path", F.regexp_extract_all(_text(), F.lit(_RECORD), 1).alias("_records"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.sources import filesystem
+from fitloom.sources.folders import list_folder, read_listed
 from fitloom.sources.tables import read_table
 
 _WILDCARDS = {"**": ".*", "*": "[^/]*"}
@@ -21,14 +22,7 @@ def path_matches(pattern: str) -> Column:
 
 
 def read_files(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
-    """The rows of the ``data_files`` table whose path matches the pattern."""
-    return read_table(spark, data_dir, "data_files").where(path_matches(pattern))
-
-
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Loose files under a folder in the shape of ``data_files``. The id is a hash of the relative path."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    relative = F.substr("path", F.lit(len(filesystem.qualify(spark, folder)) + 2))
-    return files.select(
-        F.xxhash64(relative).alias("file_id"), relative.alias("file_path"), F.col("content").alias("file_bytes")
-    )
+    """The files whose path matches: rows of the ``data_files`` table or, if there is none, the folder's own files."""
+    if filesystem.exists(spark, f"{data_dir}/data_files.parquet"):
+        return read_table(spark, data_dir, "data_files").where(path_matches(pattern))
+    return read_listed(list_folder(spark, data_dir).where(path_matches(pattern)), data_dir)

@@ -5,7 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import NumberFormatException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from fitloom.functions.times import day_of_month
@@ -13,8 +13,8 @@ from fitloom.learning.model import CheckpointError
 from fitloom.plans.runs import publish_models
 from fitloom.session import materialize, shared_folder
 from fitloom.sources import registry
-from fitloom.sources.delimited import csv_records, read_numeric_csv, read_table_csv, write_csv
-from fitloom.sources.files import path_matches, read_landing_folder
+from fitloom.sources.delimited import csv_records, read_numeric_csv, write_csv
+from fitloom.sources.files import read_files
 from fitloom.sources.registry import ModelRegistry, load_in_groups, load_latest
 from fitloom.sources.run_store import RunStore
 from fitloom.sources.store import StoredTable, Workspace
@@ -54,6 +54,17 @@ def test_upserts_keep_the_last_row_of_each_key_through_compaction(spark, out_dir
     assert len(table.folders()) == 2
 
 
+def test_key_ranges_are_folded_on_their_own(spark, out_dir):
+    def table():
+        return StoredTable(spark, out_dir, key=["id"], compact_after=2, range_size=10)
+
+    for version, ids in enumerate([[1, 2, 15], [], [2], [2, 3], [3]]):
+        table().append(spark.createDataFrame([(n, version) for n in ids], "id long, version int"), delivery=version)
+    assert sorted(StoredTable(spark, out_dir).read().collect()) == [(1, 0), (2, 3), (3, 4), (15, 0)]
+    assert len(list(Path(out_dir).glob("*/key_range=1"))) == 1 and len(table().folders()) == 3
+    assert table().read_ranges(table().ranges_of(1)).isEmpty()
+
+
 def test_scratch_tables_live_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
@@ -67,26 +78,30 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_csv_survives_a_round_trip(spark, out_dir):
     schema = "id int, text string, x double"
     rows = spark.createDataFrame([(1, 'a, "b"\nc', 0.1), (2, " edge ", None), (3, None, -1e-9)], schema)
-    table = write_csv(rows, out_dir)
-    assert_same_rows(StoredTable(spark, out_dir).read(), rows)
-    assert_same_rows(read_table_csv(spark, *table.folders(), schema, multiline=True), rows)
+    assert_same_rows(write_csv(rows, out_dir), rows)
+    with pytest.raises(SparkRuntimeException):
+        write_csv(failing(rows), out_dir)
+    assert spark.read.csv(out_dir, header=True, multiLine=True, escape='"').count() == 3
+
+
+def test_an_export_leaves_a_strangers_folder_alone(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
 
 
-def test_numeric_csv_applies_converters_and_fails_on_text(spark, tmp_path):
+def test_numeric_csv_applies_converters_and_rejects_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"day";"mean temp."\n2024-02-29;1.5\n')
-    converted = read_numeric_csv(spark, str(tmp_path), ";", {"day": day_of_month})
-    assert (converted.dtypes, converted.collect()) == ([("day", "float"), ("mean temp.", "float")], [(29.0, 1.5)])
-    with pytest.raises(NumberFormatException):
-        read_numeric_csv(spark, str(tmp_path), ";").collect()
+    converted = read_numeric_csv(spark, str(tmp_path / "a.csv"), ";", {0: day_of_month})
+    assert converted.collect() == [(2, [29.0, 1.5], None, None)]
+    assert column_of(read_numeric_csv(spark, str(tmp_path / "a.csv"), ";"), "reason") == ["invalid field"]
 
 
 def test_loose_files_are_read_and_matched_like_landed_ones(spark, tmp_path):
     (tmp_path / "a b" / "c").mkdir(parents=True)
     for path in ("a b/1.csv", "a b/2.CSV", "a b/3xcsv", "a b/c/4.csv"):
         (tmp_path / path).write_text(path)
-    files = read_landing_folder(spark, str(tmp_path))
-    assert column_of(files.where(path_matches("a b/*.csv")), "file_bytes") == [b"a b/1.csv"]
-    assert column_of(files.where(path_matches("**.csv")), "file_path", "file_path") == ["a b/1.csv", "a b/c/4.csv"]
+    assert column_of(read_files(spark, str(tmp_path), "a b/*.csv"), "file_bytes") == [b"a b/1.csv"]
+    assert sorted(column_of(read_files(spark, str(tmp_path), "**.csv"), "file_path")) == ["a b/1.csv", "a b/c/4.csv"]
 
 
 def test_the_run_store_holds_each_batch_once(spark, awkward, out_dir):
