@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.joins import attach_lookup, table_bytes
 from fitloom.operators.ranking import ONE_TASK_ROWS, POSITION, row_index
-from fitloom.session import checkpoint
+from fitloom.session import materialize, materialize_counted
 
 
 def fit_dictionary(df: DataFrame, columns: Sequence[str], task_rows: int = ONE_TASK_ROWS) -> DataFrame:
@@ -17,15 +17,20 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str], task_rows: int = ONE_T
     dictionary of more than ``task_rows`` entries is ranked across the cluster.
     """
     cells = df.unpivot([], list(columns), "column_name", "value").dropna()
-    entries = checkpoint(cells.groupBy("column_name", "value").count())
-    if entries.count() <= task_rows:
+    entries, n_entries = materialize_counted(cells.groupBy("column_name", "value").count())
+    return materialize(assign_codes(entries, n_entries, task_rows))
+
+
+def assign_codes(entries: DataFrame, n_entries: int, task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+    """Add ``code``, the rank of each distinct ``value`` within its ``column_name``, to at most ``n_entries`` rows."""
+    if n_entries <= task_rows:
         rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
-        return checkpoint(entries.withColumn("code", rank.cast("bigint") - 1))
+        return entries.withColumn("code", rank.cast("bigint") - 1)
 
     ranked = row_index(entries, ["column_name", "value"])
     starts = ranked.groupBy("column_name").agg(F.min(POSITION)).collect()
-    start = F.create_map(*(F.lit(item) for pair in starts for item in pair))[F.col("column_name")]
-    return ranked.withColumn("code", F.col(POSITION) - start).drop(POSITION)
+    start = F.create_map(*(F.lit(item) for pair in starts for item in pair)).cast("map<string, bigint>")
+    return ranked.withColumn("code", F.col(POSITION) - start[F.col("column_name")]).drop(POSITION)
 
 
 def label_encode(df: DataFrame, columns: Sequence[str] | None = None, dictionary: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import finite, whole_quotient
 from fitloom.operators.ranking import GROUP_SIZE, ONE_TASK_ROWS, POSITION, number_in_blocks
-from fitloom.session import checkpoint, materialize
+from fitloom.session import materialize, materialize_counted
+
+MEDIAN_VOTES = "_votes"
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,26 +58,29 @@ def group_stats(df: DataFrame, by: Sequence[str], columns: Sequence[str], task_r
     group's middle values, so that even a huge group of distinct values never meets in one task.
     """
     values = F.posexplode(F.array(*(finite(name).cast("double") for name in columns))).alias("_column", "_value")
-    counts = checkpoint(df.dropna(subset=list(by)).select(*by, values).groupBy(*by, "_column", "_value").count())
-    if counts.count() <= task_rows:
-        counts = counts.withColumn("_votes", F.col("count"))
-    else:
-        counts = _vote_for_middle_values(counts, [*by, "_column"])
+    counts = df.dropna(subset=list(by)).select(*by, values).groupBy(*by, "_column", "_value").count()
+    counts, n_counts = materialize_counted(counts)
+    counts = with_median_votes(counts, [*by, "_column"], n_counts, task_rows)
 
     count = F.col("count")
     results = [F.sum(F.when(F.col("_column") == 0, count)).alias("n_rows")]
     for place, name in enumerate(columns):
         value = F.when(F.col("_column") == place, F.col("_value"))
         results.append((F.sum(value * count) / F.sum(F.when(value.isNotNull(), count))).alias(f"{name}_mean"))
-        results.append(F.percentile(value, 0.5, F.col("_votes")).alias(f"{name}_median"))
+        results.append(F.percentile(value, 0.5, F.col(MEDIAN_VOTES)).alias(f"{name}_median"))
     return counts.groupBy(*by).agg(*results)
 
 
-def _vote_for_middle_values(counts: DataFrame, by: list[str]) -> DataFrame:
-    """Set ``_votes`` to 1 for the one or two values in the middle of each group, and to 0 elsewhere."""
+def with_median_votes(counts: DataFrame, by: list[str], n_counts: int, task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+    """Weigh each ``_value`` of a table of counts so that a weighted percentile gives its group's median.
+
+    Few values weigh as much as their ``count``. Of many, only the one or two in the middle have any weight.
+    """
+    if n_counts <= task_rows:
+        return counts.withColumn(MEDIAN_VOTES, F.col("count"))
     blocks = materialize(counts.repartitionByRange(*by, "_value").withColumn("_block", F.spark_partition_id()))
     known = F.when(F.isnull("_value"), 0).otherwise(F.col("count"))
     first, size = F.col(POSITION), F.col(GROUP_SIZE)
     is_middle = (first + known > whole_quotient(size - 1, 2)) & (first <= whole_quotient(size, 2))
     numbered = number_in_blocks(blocks, by, F.col("_block"), ["_value"], known)
-    return numbered.withColumn("_votes", is_middle.cast("bigint"))
+    return numbered.withColumn(MEDIAN_VOTES, is_middle.cast("bigint"))

@@ -1,7 +1,7 @@
 """Applying saved image models to the corpora.
 
 Each ``evaluate_`` job returns the whole, labeled test images with their ``predicted`` class and
-``probabilities``, and stores and logs the accuracy. It takes its models from ``saved_models``, or
+``probabilities``, and stores and logs the accuracy. Every job takes its models from the input tables, or
 from the ``registry`` folder that a training job wrote.
 """
 
@@ -18,7 +18,7 @@ from fitloom.learning.scoring import OUTPUTS, Scorer, classify, score, scoring_b
 from fitloom.operators.metrics import accuracy
 from fitloom.plans.corpora import CORPORA, KEY, N_CLASSES, is_whole, usable_images
 from fitloom.session import constant_table, spread
-from fitloom.sources.registry import ModelRegistry, load_latest
+from fitloom.sources.registry import load_latest, read_checkpoints
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
 
@@ -66,7 +66,12 @@ def evaluate(
     classifiers = {corpus: load_classifier(checkpoints, corpus, family) for corpus in corpora}
     test_sets = usable_images(images, corpora, ["test"]).select(*KEY, "corpus", "class_no", "pixels")
     scored = spread(test_sets, *KEY).transform(scoring_by(workspace.spark, "corpus", "pixels", classifiers))
-    predictions = workspace.deliver("predictions", classify(scored))
+    return deliver_with_accuracy(classify(scored), workspace)
+
+
+def deliver_with_accuracy(classified: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store and return classified test images as ``predictions``, and store and log their ``accuracy``."""
+    predictions = workspace.deliver("predictions", classified)
     report = accuracy(predictions, "predicted", "class_no", ["corpus"]).toArrow()
     workspace.table("accuracy").replace(report)
     for row in report.to_pylist():
@@ -127,20 +132,22 @@ def evaluate_googlenet(
     return _evaluate_saved(spark, data_dir, out_dir, registry, "googlenet", ["objects"]).drop("corpus")
 
 
-def classify_image(spark: SparkSession, data_dir: str, *, image_id: int, family: str = "cnn") -> DataFrame:
+def classify_image(
+    spark: SparkSession, data_dir: str, *, image_id: int, family: str = "cnn", registry: str | None = None
+) -> DataFrame:
     """Classify one image on request, with the same saved model that evaluates its corpus."""
     wanted = (F.col("image_id") == image_id) & is_whole()
     image = read_table(spark, data_dir, "corpus_images").where(wanted).first()
     if image is None:
         raise LookupError(f"there is no whole image with id {image_id}")
-    classifier = load_classifier(read_table(spark, data_dir, _table_of(family)), image.corpus, family)
+    classifier = load_classifier(read_checkpoints(spark, data_dir, registry, _table_of(family)), image.corpus, family)
     row = image_id, image.class_no, classify_pixels(classifier, image.pixels)
     return constant_table(spark, [row], "image_id bigint, class_no int, predicted int")
 
 
-def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_features(spark: SparkSession, data_dir: str, *, registry: str | None = None) -> DataFrame:
     """Embed every digit image by the first layer of the latest fully connected model."""
-    first_layer = load_latest(read_table(spark, data_dir, "saved_models"), "digits_dense").first_layers(1)
+    first_layer = load_latest(read_checkpoints(spark, data_dir, registry), "digits_dense").first_layers(1)
     projection = Scorer(architectures.dense_network(CORPORA["digits"].scaling, [], DENSE_UNITS[0]), first_layer)
     images = read_table(spark, data_dir, "corpus_images").where((F.col("corpus") == "digits") & is_whole())
     projected = score(spread(images.select(*KEY, "pixels"), *KEY), "pixels", projection)
@@ -154,6 +161,6 @@ def _table_of(family: str) -> str:
 def _evaluate_saved(
     spark: SparkSession, data_dir: str, out_dir: str | None, registry: str | None, family: str, corpora: Sequence[str]
 ) -> DataFrame:
-    checkpoints = ModelRegistry(spark, registry).read() if registry else read_table(spark, data_dir, _table_of(family))
+    checkpoints = read_checkpoints(spark, data_dir, registry, _table_of(family))
     workspace = Workspace(spark, out_dir, f"evaluate_{family}")
     return evaluate(read_table(spark, data_dir, "corpus_images"), checkpoints, family, corpora, workspace)

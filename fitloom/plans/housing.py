@@ -1,6 +1,6 @@
 """Census blocks: profiling, scaling, and models of the median house value."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
@@ -22,13 +22,20 @@ from fitloom.operators.sampling import (
     FOUR_TO_ONE,
     SPLIT,
     THREE_WAYS,
+    fit_split,
     only_train_batches,
-    split_exactly,
     split_into_batches,
 )
 from fitloom.operators.scaling import POPULATION, standardize
-from fitloom.session import constant_table
-from fitloom.sources.registry import load_in_groups, load_latest
+from fitloom.session import constant_table, materialize
+from fitloom.sources.registry import (
+    Checkpoint,
+    ModelRegistry,
+    latest_checkpoint,
+    load_in_groups,
+    load_latest,
+    read_checkpoints,
+)
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
 
@@ -38,6 +45,8 @@ TARGET = "med_house_val"
 
 PROJECT = "housing_dense"
 NETWORK = dense_network(len(FEATURES), [20, 20], 1, loss=squared_error)
+SCHEDULE = Schedule(batch_size=128, epochs=40, validation_interval=1, patience=None)
+OPTIMIZER = Optimizer("Adam", 0.01)
 
 
 def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +75,14 @@ def prepare_housing(
 
     Blocks with a missing or non-finite value go to ``incomplete_blocks``. The others are stored as
     ``sets``, one folder per set. A constant feature is null, as is the ``batch_no`` of every block
-    outside a full training batch.
+    outside a full training batch. The features' ``moments`` are stored too, to scale later blocks alike.
     """
     workspace = Workspace(spark, out_dir, "prepare_housing")
     reason = first_failure({f"{name} is missing or not finite": is_finite(name) for name in [*FEATURES, TARGET]})
     blocks = read_table(spark, data_dir, "housing_blocks").withColumn(REASON, reason)
     complete = workspace.set_aside("incomplete_blocks", blocks)
-    samples = assemble_features(standardize(complete, FEATURES, POPULATION), FEATURES)
+    moments = workspace.deliver("moments", statistics.column_moments(complete, FEATURES))
+    samples = assemble_features(standardize(complete, FEATURES, POPULATION, moments), FEATURES)
     batched = split_into_batches(samples, KEY, THREE_WAYS, batch_size, seed, drop_last=True)
     sets = only_train_batches(batched).select(*KEY, "features", TARGET, SPLIT, BATCH)
     return workspace.deliver("sets", sets, partition_by=[SPLIT])
@@ -95,30 +105,63 @@ def train_housing_regressor(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    schedule: Schedule = Schedule(batch_size=128, epochs=40, validation_interval=1, patience=None),
-    optimizer: Optimizer = Optimizer("Adam", 0.01),
+    schedule: Schedule = SCHEDULE,
+    optimizer: Optimizer = OPTIMIZER,
 ) -> DataFrame:
     """Train the 8-20-20-1 network that predicts house values from z-scored features.
 
     A fifth of the complete blocks is held out, and all get the final network's ``prediction``. Stores
-    the losses of all ``epochs`` and the ``models``.
+    the losses of all ``epochs``, and publishes the network with its scaling in the registry ``models``.
     """
-    rows = split_exactly(_network_inputs(spark, data_dir), KEY, FOUR_TO_ONE, schedule.seed)
     log = TrainingLog(Workspace(spark, out_dir, "train_housing_regressor"))
-    with schedule.shard(rows, KEY, "features", TARGET, F.col(SPLIT) == "validation") as samples:
-        (fit,) = train(samples, [Trial(PROJECT, NETWORK, optimizer)], schedule, log)
-    return score(rows, "features", fit.scorer).select(*KEY, SPLIT, TARGET, F.get(OUTPUTS, 0).alias("prediction"))
+    complete = _complete_blocks(spark, data_dir)
+    split = _train_and_publish(complete, schedule, optimizer, log)
+    return value_blocks(complete, log.models).select(*KEY, split.alias(SPLIT), TARGET, "prediction")
+
+
+def value_blocks(blocks: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """Replace raw blocks' feature columns by scaled ``features`` and a ``prediction``, from published state alone.
+
+    Both are null where a feature is missing or not finite. No block affects another's result.
+    """
+    checkpoint = latest_checkpoint(registry.read(), PROJECT)
+    scaled = _network_inputs(blocks.withColumn("_complete", all_finite(FEATURES)), registry.moments_of(checkpoint))
+    scored = score(scaled.withColumn("_inputs", F.col("features")), "_inputs", Scorer(NETWORK, checkpoint.model))
+    results = {"features": F.col("features"), "prediction": F.get(OUTPUTS, 0)}
+    valued = scored.withColumns({name: F.when(F.col("_complete"), value) for name, value in results.items()})
+    return valued.drop("_complete", OUTPUTS)
+
+
+def train_and_value_new_blocks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    schedule: Schedule = SCHEDULE,
+    optimizer: Optimizer = OPTIMIZER,
+) -> DataFrame:
+    """Train and publish as ``train_housing_regressor`` does, then value all raw blocks through the registry.
 
+    Blocks that training could not use, such as those without a value, have the ``split_name`` new.
+    """
+    log = TrainingLog(Workspace(spark, out_dir, "train_and_value_new_blocks"))
+    complete = _complete_blocks(spark, data_dir)
+    split = _train_and_publish(complete, schedule, optimizer, log)
+    blocks = read_table(spark, data_dir, "housing_blocks").where(F.lit(not complete.isEmpty()))
+    named = blocks.withColumn(SPLIT, F.when(all_finite([*FEATURES, TARGET]), split).otherwise("new"))
+    return value_blocks(named, log.models).select(*KEY, SPLIT, TARGET, "features", "prediction")
 
-def regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def regression_error(spark: SparkSession, data_dir: str, *, registry: str | None = None) -> DataFrame:
     """Compare all saved housing models by their summed and mean squared error over the complete blocks."""
-    blocks = _network_inputs(spark, data_dir).drop(*KEY)
+    blocks = _network_inputs(_complete_blocks(spark, data_dir)).drop(*KEY)
     reports = [constant_table(spark, [], "checkpoint_id bigint, n_rows bigint, sse double, mse double")]
-    for models in load_in_groups(read_table(spark, data_dir, "saved_models"), PROJECT):
+    for models in load_in_groups(read_checkpoints(spark, data_dir, registry), PROJECT):
         scored = score_each(blocks, "features", [Scorer(NETWORK, model) for model in models.values()])
         checkpoint_id = F.lit(list(models))[F.col("scorer_no")].cast("bigint").alias("checkpoint_id")
         predictions = scored.select(checkpoint_id, TARGET, F.get(OUTPUTS, 0).alias("prediction"))
-        reports.append(metrics.squared_error(predictions, "prediction", TARGET, ["checkpoint_id"]))
+        # Each group is finished before the next is loaded, so only one group's broadcast is alive at a time.
+        reports.append(materialize(metrics.squared_error(predictions, "prediction", TARGET, ["checkpoint_id"])))
     return union_tables(*reports)
 
 
@@ -131,16 +174,25 @@ def optimizer_trajectories(
     """
     start = NETWORK.check(load_latest(read_table(spark, data_dir, "saved_models"), PROJECT))
     optimizers = [Optimizer(name, learning_rate, weight_decay) for name in OPTIMIZERS]
-    with ShardedSamples(_network_inputs(spark, data_dir), KEY, "features", TARGET) as samples:
+    with ShardedSamples(_network_inputs(_complete_blocks(spark, data_dir)), KEY, "features", TARGET) as samples:
         path = descend(samples, NETWORK, start, optimizers, steps)
         rows = [(step.optimizer.name, step.step_no, step.loss) for step in path]
     return constant_table(spark, rows, "optimizer string, step_no int, mse double")
 
 
+def _train_and_publish(complete: DataFrame, schedule: Schedule, optimizer: Optimizer, log: TrainingLog) -> Column:
+    """Train on complete blocks and publish the network with their moments. Returns the expression of a block's set."""
+    moments = materialize(statistics.column_moments(complete, FEATURES))
+    split = fit_split(complete, KEY, FOUR_TO_ONE, schedule.seed)
+    with schedule.shard(_network_inputs(complete, moments), KEY, "features", TARGET, split == "validation") as samples:
+        (fit,) = train(samples, [Trial(PROJECT, NETWORK, optimizer)], schedule, log)
+    log.models.promote(Checkpoint(PROJECT, fit.run_name, fit.best_epoch, fit.model), moments)
+    return split
+
+
 def _complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "housing_blocks").where(all_finite([*FEATURES, TARGET]))
 
 
-def _network_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled = standardize(_complete_blocks(spark, data_dir), FEATURES, POPULATION, if_constant=0.0)
-    return assemble_features(scaled, FEATURES)
+def _network_inputs(blocks: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+    return assemble_features(standardize(blocks, FEATURES, POPULATION, moments, if_constant=0.0), FEATURES)

@@ -15,8 +15,9 @@ from fitloom.learning.scoring import OUTPUTS, Scorer, score
 from fitloom.learning.tracking import TrainingLog
 from fitloom.learning.trainer import Schedule, Trial, train
 from fitloom.operators.columns import assemble_features, derive_sum, set_where, split_labeled, split_to_columns
-from fitloom.operators.encoding import fit_dictionary, label_encode
+from fitloom.operators.encoding import label_encode
 from fitloom.operators.imputation import fill_from_groups, fit_approximate_medians, fit_group_means, fit_group_medians
+from fitloom.operators.preparation import Preparation, fit_preparation
 from fitloom.operators.ranking import row_index
 from fitloom.operators.sampling import FOUR_TO_ONE, SPLIT, fit_split, split_exactly
 from fitloom.operators.scaling import POPULATION, standardize
@@ -24,15 +25,17 @@ from fitloom.operators.statistics import column_moments, group_stats
 from fitloom.session import materialize, spread
 from fitloom.sources.delimited import CsvColumn, csv_records, parse_csv_records, write_csv
 from fitloom.sources.files import read_files
-from fitloom.sources.registry import load_latest
-from fitloom.sources.store import Workspace
+from fitloom.sources.registry import load_latest, read_checkpoints
+from fitloom.sources.store import StoredTable, Workspace
 from fitloom.sources.tables import read_table
 
+FILES = "passengers/*.csv"
 KEY = ["passenger_id"]
 LABEL = "survived"
 
 # The model's inputs, in order.
 FEATURES = "pclass sex age sibsp parch fare embarked fare_mean honorific family_num alone".split()
+CATEGORIES = ["sex", "embarked", "honorific"]
 
 # A name reads "Family, Title. Given". These titles are frequent enough to keep apart.
 NAME_SEPARATORS = ",."
@@ -65,7 +68,7 @@ def read_passenger_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``rejected_records``; the others are stored as ``passengers``.
     """
     workspace = Workspace(spark, out_dir, "read_passenger_csv")
-    records = spread(csv_records(read_files(spark, data_dir, "passengers/*.csv")), "file_id", "record_no")
+    records = spread(csv_records(read_files(spark, data_dir, FILES)), "file_id", "record_no")
     accepted = workspace.sift("rejected_records", parse_csv_records(records, CSV_COLUMNS), ["file_path", "record"])
     return workspace.deliver("passengers", accepted.drop("record_no"))
 
@@ -138,25 +141,53 @@ def impute_age_approximately(spark: SparkSession, data_dir: str, *, rank_error:
     return filled.select(*KEY, "title", "was_missing", "median_age", age.alias("age"))
 
 
-def passenger_features(passengers: DataFrame) -> DataFrame:
-    """Raw passengers as their key, label and ``FEATURES``. All rows enter the fitted statistics.
+def fit_passenger_preparation(passengers: DataFrame) -> Preparation:
+    """Each class's mean fare, each title's median age and the codes of the three categories, from one scan."""
+    return fit_preparation(_with_categories(passengers), {"pclass": "fare"}, {"title": "age"}, CATEGORIES)
+
+
+def passenger_features(passengers: DataFrame, preparation: Preparation) -> DataFrame:
+    """Raw passengers as their key, any label, and ``FEATURES``.
 
     Missing fares take their class's mean, which also stays as a feature, and missing ages take their
     title's median. Relatives add up to ``family_num``, rare titles are pooled as ``honorific``, and the
-    three categories become integer codes. Whatever is still missing stays null.
+    three categories become integer codes. Whatever is still missing, or was never fitted, stays null.
     """
-    categories = {
-        "sex": F.col("sex"),
-        "embarked": F.coalesce("embarked", F.lit("missing")),
-        "honorific": collapse_categories("title", COMMON_TITLES),
-    }
-    cleaned = _with_title(passengers).withColumns(categories)
-    rows = fill_from_groups(cleaned, "fare", fit_group_means(cleaned, "fare", ["pclass"]), keep_as="fare_mean")
-    rows = fill_from_groups(rows, "age", fit_group_medians(cleaned, "age", ["title"]))
+    rows = preparation.look_up(_with_categories(passengers), "pclass", "fare_mean")
+    rows = preparation.look_up(rows, "title", "_age")
+    rows = rows.withColumns({"fare": F.coalesce(finite("fare"), "fare_mean"), "age": F.coalesce(finite("age"), "_age")})
     rows = derive_sum(rows, ["sibsp", "parch"], "family_num")
     rows = set_where(rows, "alone", F.col("family_num") == 0, 1, default=0)
-    rows = label_encode(rows, list(categories), fit_dictionary(cleaned, list(categories)))
-    return rows.withColumns({name: F.col(name).cast("int") for name in categories}).select(*KEY, LABEL, *FEATURES)
+    for name in CATEGORIES:
+        rows = preparation.look_up(rows, name, name).withColumn(name, F.col(name).cast("int"))
+    return rows.select(*(name for name in [*KEY, LABEL, *FEATURES] if name in rows.columns))
+
+
+def score_passengers(passengers: DataFrame, preparation: StoredTable, checkpoints: DataFrame) -> DataFrame:
+    """Prepare raw passengers from a stored preparation and score them with the latest saved network.
+
+    Gives their ``features``, the ``probability`` of survival and the ``predicted`` class, both null if a feature is.
+    No passenger affects another's result.
+    """
+    rows = assemble_features(passenger_features(passengers, Preparation.load(preparation.read())), FEATURES)
+    scored = _score_where_complete(rows.withColumn("_features", F.col("features")), _saved_classifier(checkpoints))
+    return scored.select(
+        *KEY,
+        F.col("_features").alias("features"),
+        F.get(softmax(OUTPUTS), 1).alias("probability"),
+        predicted_class(OUTPUTS).alias("predicted"),
+    )
+
+
+def score_new_passengers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, registry: str | None = None
+) -> DataFrame:
+    """Fit the ``preparation`` on the training list, store it, and score all other passengers from what is stored."""
+    workspace = Workspace(spark, out_dir, "score_new_passengers")
+    passengers, is_training = read_table(spark, data_dir, "passengers"), F.col("source_file") == "train"
+    _fit_and_store(passengers.where(is_training), workspace)
+    checkpoints = read_checkpoints(spark, data_dir, registry)
+    return score_passengers(passengers.where(~is_training), workspace.table("preparation"), checkpoints)
 
 
 def prepare_passengers(
@@ -165,11 +196,12 @@ def prepare_passengers(
     """Turn raw passengers into eleven numeric features, in train, validation and unlabeled test sets.
 
     See ``passenger_features``. A random fifth of the labeled passengers is held out for validation. The
-    rows are stored as ``sets``, from which ``load_passenger_set`` reads feature vectors.
+    rows are stored as ``sets``, from which ``load_passenger_set`` reads feature vectors. All rows enter the
+    fitted ``preparation``, which is stored too.
     """
-    prepared = _prepared_sets(read_table(spark, data_dir, "passengers"), seed)
-    with_vectors = prepared.withColumn("features", F.array(*FEATURES).cast("array<double>"))
     workspace = Workspace(spark, out_dir, "prepare_passengers")
+    prepared = _prepared_sets(read_table(spark, data_dir, "passengers"), seed, workspace)
+    with_vectors = prepared.withColumn("features", F.array(*FEATURES).cast("array<double>"))
     return workspace.deliver("sets", with_vectors, partition_by=[SPLIT]).drop("features")
 
 
@@ -179,16 +211,18 @@ def load_passenger_set(spark: SparkSession, out_dir: str, name: str) -> DataFram
     return rows.select(*KEY, "features", *([] if name == "test" else [LABEL]))
 
 
-def export_passenger_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_passenger_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, registry: str | None = None
+) -> DataFrame:
     """Predict who of the unlabeled passengers survived, with the latest saved network.
 
-    A passenger with a missing feature gets no prediction. The result is stored as the CSV table
-    ``submission``, in the place of any earlier one, and returned as read back.
+    A passenger with a missing feature gets no prediction. The result is written as plain CSV files to the
+    folder ``submission``, in the place of any earlier ones, and returned as read back.
     """
-    network = dense_network(len(FEATURES), _HIDDEN_UNITS, 2)
-    model = network.check(load_latest(read_table(spark, data_dir, "saved_models"), "passenger_dense"))
-    _, unlabeled = split_labeled(passenger_features(read_table(spark, data_dir, "passengers")), LABEL)
-    scored = _score_where_complete(assemble_features(unlabeled, FEATURES), Scorer(network, model))
+    classifier = _saved_classifier(read_checkpoints(spark, data_dir, registry))
+    passengers = read_table(spark, data_dir, "passengers")
+    _, unlabeled = split_labeled(passenger_features(passengers, fit_passenger_preparation(passengers)), LABEL)
+    scored = _score_where_complete(assemble_features(unlabeled, FEATURES), classifier)
     workspace = Workspace(spark, out_dir, "export_passenger_predictions")
     return _write_submission(workspace, scored, predicted_class(OUTPUTS)).toDF(*KEY, LABEL)
 
@@ -205,15 +239,16 @@ def train_passenger_regressor(
 
     Only labeled passengers with all features take part, and a fifth of them is held out. Each gets the
     final network's ``prediction``. The losses of all ``epochs`` and mini-``batches`` are stored, with
-    the ``models``.
+    the ``models`` and the ``preparation`` and ``moments`` that their inputs need.
     """
-    features = passenger_features(read_table(spark, data_dir, "passengers"))
+    workspace = Workspace(spark, out_dir, "train_passenger_regressor")
+    passengers = read_table(spark, data_dir, "passengers")
+    features = passenger_features(passengers, _fit_and_store(passengers, workspace))
     complete = materialize(features.where(F.col(LABEL).isin(0, 1)).dropna(subset=FEATURES))
-    rows = _scaled_by_train_rows(split_exactly(complete, KEY, FOUR_TO_ONE, schedule.seed))
+    rows = _scaled_by_train_rows(split_exactly(complete, KEY, FOUR_TO_ONE, schedule.seed), workspace)
     trial = Trial("passenger_regressor", dense_network(len(FEATURES), _HIDDEN_UNITS, 1, loss=squared_error), optimizer)
-    log = TrainingLog(Workspace(spark, out_dir, "train_passenger_regressor"))
     with schedule.shard(rows, KEY, "features", LABEL, F.col(SPLIT) == "validation") as samples:
-        (fit,) = train(samples, [trial], schedule, log, log_batches=True)
+        (fit,) = train(samples, [trial], schedule, TrainingLog(workspace), log_batches=True)
     return score(rows, "features", fit.scorer).select(*KEY, SPLIT, LABEL, F.get(OUTPUTS, 0).alias("prediction"))
 
 
@@ -228,11 +263,12 @@ def train_and_submit_passengers(
     """Go from raw passengers to a trained two-class network and its submission file in one job.
 
     Every passenger with all features gets a ``probability`` of survival and a ``predicted`` class.
-    Stores those ``predictions``, the CSV table ``submission`` for the unlabeled ones, and the run's
-    ``epochs`` and ``models``.
+    Stores those ``predictions``, plain CSV files for the unlabeled ones in the folder ``submission``, and
+    the run's ``preparation``, ``moments``, ``epochs`` and ``models``.
     """
     workspace = Workspace(spark, out_dir, "train_and_submit_passengers")
-    rows = _scaled_by_train_rows(materialize(_prepared_sets(read_table(spark, data_dir, "passengers"), schedule.seed)))
+    prepared = materialize(_prepared_sets(read_table(spark, data_dir, "passengers"), schedule.seed, workspace))
+    rows = _scaled_by_train_rows(prepared, workspace)
     usable = rows.where(F.col(LABEL).isin(0, 1) & is_sound("features", len(FEATURES)))
     trial = Trial("passenger_classifier", dense_network(len(FEATURES), _HIDDEN_UNITS, 2), optimizer)
     with schedule.shard(usable, KEY, "features", LABEL, F.col(SPLIT) == "validation") as samples:
@@ -251,15 +287,32 @@ def _with_title(passengers: DataFrame) -> DataFrame:
     return passengers.withColumn("title", pieces["title"])
 
 
-def _prepared_sets(passengers: DataFrame, seed: int) -> DataFrame:
+def _with_categories(passengers: DataFrame) -> DataFrame:
+    honorific = collapse_categories("title", COMMON_TITLES)
+    return _with_title(passengers).fillna({"embarked": "missing"}).withColumn("honorific", honorific)
+
+
+def _fit_and_store(passengers: DataFrame, workspace: Workspace) -> Preparation:
+    preparation = fit_passenger_preparation(passengers)
+    workspace.table("preparation").replace(preparation.entries)
+    return preparation
+
+
+def _prepared_sets(passengers: DataFrame, seed: int, workspace: Workspace) -> DataFrame:
     labeled, _ = split_labeled(passengers, LABEL)
     split = F.when(F.isnull(LABEL), "test").otherwise(fit_split(labeled, KEY, FOUR_TO_ONE, seed))
-    return passenger_features(passengers).select(*KEY, split.alias(SPLIT), LABEL, *FEATURES)
+    features = passenger_features(passengers, _fit_and_store(passengers, workspace))
+    return features.select(*KEY, split.alias(SPLIT), LABEL, *FEATURES)
+
+
+def _saved_classifier(checkpoints: DataFrame) -> Scorer:
+    network = dense_network(len(FEATURES), _HIDDEN_UNITS, 2)
+    return Scorer(network, network.check(load_latest(checkpoints, "passenger_dense")))
 
 
-def _scaled_by_train_rows(rows: DataFrame) -> DataFrame:
+def _scaled_by_train_rows(rows: DataFrame, workspace: Workspace) -> DataFrame:
     """Z-scored feature vectors; ages and fares in their own units would swamp the other inputs."""
-    moments = column_moments(rows.where(F.col(SPLIT) == "train"), FEATURES)
+    moments = workspace.deliver("moments", column_moments(rows.where(F.col(SPLIT) == "train"), FEATURES))
     return assemble_features(standardize(rows, FEATURES, POPULATION, moments, if_constant=0.0), FEATURES)
 
 

@@ -17,6 +17,7 @@ from fitloom.functions.vectors import total
 from fitloom.learning.model import LAYERS_TYPE, MAX_MODEL_VALUES, VALUE_FIELDS, CheckpointError, Model
 from fitloom.operators.joins import attach_lookup
 from fitloom.sources.store import WIDE_ROWS, StoredTable
+from fitloom.sources.tables import read_table
 
 RUN_KEY = ["project", "run_name"]
 RECENCY = ["saved_at", "checkpoint_id"]
@@ -42,6 +43,18 @@ class Checkpoint(NamedTuple):
     model: Model
 
 
+def read_checkpoints(
+    spark: SparkSession, data_dir: str, registry: str | None, table: str = "saved_models"
+) -> DataFrame:
+    """The checkpoints in the folder ``registry`` if one is named, else those of an input table."""
+    return ModelRegistry(spark, registry).read() if registry else read_table(spark, data_dir, table)
+
+
+def new_run_name() -> str:
+    """The time now, to the microsecond, as the name of a run."""
+    return f"{datetime.now(UTC):%Y-%m-%d_%H-%M-%S.%f}"
+
+
 def load_latest(checkpoints: DataFrame, project: str) -> Model:
     """The newest model of a project."""
     return latest_checkpoint(checkpoints, project).model
@@ -101,6 +114,7 @@ class ModelRegistry(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, key=RUN_KEY, newest_by=RECENCY, options=WIDE_ROWS)
+        self._moments = StoredTable(spark, f"{self.path}/moments", key=[*RUN_KEY, "column_name"])
 
     def publish(self, checkpoints: DataFrame) -> None:
         """Store each run's newest checkpoint, unless the registry already has that one or a newer one."""
@@ -120,10 +134,32 @@ class ModelRegistry(StoredTable):
         ]
         self.append(pa.Table.from_pylist(rows, _CHECKPOINT_FIELDS))
 
+    def promote(self, checkpoint: Checkpoint, moments: DataFrame | None = None) -> None:
+        """Make a model its project's latest, whatever times the others carry, after storing its inputs' ``moments``."""
+        if moments is not None:
+            run = {"project": F.lit(checkpoint.project), "run_name": F.lit(checkpoint.run_name)}
+            self._moments.append(moments.withColumns(run))
+        newest = None
+        if self.exists():
+            held = self.read().where(F.col("project") == checkpoint.project)
+            newest = held.agg(F.max("saved_at")).toArrow()[0][0].as_py()
+        self.save([checkpoint], newest or datetime.min)
+
+    def moments_of(self, checkpoint: Checkpoint) -> DataFrame:
+        """The ``column_moments`` by which a promoted model's inputs were scaled."""
+        is_own = (F.col("project") == checkpoint.project) & (F.col("run_name") == checkpoint.run_name)
+        if not self._moments.exists() or self._moments.read().where(is_own).isEmpty():
+            raise CheckpointError(f"{checkpoint.model.name} was published without the scaling of its inputs")
+        return self._moments.read().where(is_own)
+
+    def read(self) -> DataFrame:
+        """The checkpoints."""
+        if not self.exists():
+            raise CheckpointError(f"there is no checkpoint: the registry at {self.path} is empty")
+        return super().read()
+
     def latest(self, project: str) -> Model:
         """The newest model of a project."""
-        if not self.exists():
-            raise CheckpointError(f"project {project!r} has no checkpoint: the registry at {self.path} is empty")
         return load_latest(self.read(), project)
 
     def summary(self) -> DataFrame:

@@ -8,6 +8,7 @@ from fitloom.learning.scoring import classify, scoring_by
 from fitloom.plans.corpora import CORPORA, KEY, is_whole
 from fitloom.plans.evaluation import load_classifier
 from fitloom.session import spread
+from fitloom.sources.registry import read_checkpoints
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
 from fitloom.streaming.inputs import stream_table
@@ -15,14 +16,14 @@ from fitloom.streaming.runner import Pace, run_stream
 
 
 def stream_score_images(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace(), registry: str | None = None
 ) -> DataFrame:
     """Append each new image's class, class name and confidence to ``predictions``.
 
     The models are each corpus's latest fully connected one when the job starts. Images that cannot
     be scored go to ``unusable_images``.
     """
-    checkpoints = read_table(spark, data_dir, "saved_models")
+    checkpoints = read_checkpoints(spark, data_dir, registry)
     classifiers = {corpus: load_classifier(checkpoints, corpus, "dense") for corpus in CORPORA}
     scoring = scoring_by(spark, "corpus", "pixels", classifiers)
     names = read_table(spark, data_dir, "class_names").toDF("corpus", "predicted", "predicted_name")

@@ -1,10 +1,14 @@
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from fitloom.learning.model import CheckpointError
 from fitloom.plans import housing
 from fitloom.plans.housing import FEATURES, TARGET
+from fitloom.sources.registry import ModelRegistry
+from fitloom.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, stored, table_rows
 
@@ -92,3 +96,30 @@ def test_the_regressor_beats_a_linear_fit(spark, small):
     assert held_out.sum() == len(ids) // 5
     assert errors[held_out].mean() <= 0.4 * targets[held_out].var()
     assert errors[~held_out].mean() < best_linear_error(raw[~held_out], targets[~held_out])
+
+
+def test_raw_blocks_are_valued_from_the_published_network_and_scaling(spark, data_dir, out_dir):
+    ids, raw, _, _ = complete_blocks(data_dir)
+    valued = housing.train_and_value_new_blocks(spark, data_dir, out_dir, schedule=replace(housing.SCHEDULE, epochs=2))
+    registry, expected = ModelRegistry(spark, f"{out_dir}/models"), []
+    layers = [block._asdict() for block in registry.latest("housing_dense").blocks()]
+    for row in table_rows(data_dir, "housing_blocks"):
+        x, outcome = np.array([row[name] for name in FEATURES], float), {"features": None, "prediction": None}
+        if np.isfinite(x).all():
+            z = (x - raw.mean(axis=0)) / np.where(np.ptp(raw, axis=0) > 0, raw.std(axis=0), np.inf)
+            outcome = {"features": z, "prediction": brute_force.dense(layers, z)[0]}
+        expected.append({"block_id": row["block_id"], **outcome})
+    assert_same_rows(valued.drop("split_name", TARGET), expected)
+    sizes = {"train": len(ids) - len(ids) // 5, "validation": len(ids) // 5, "new": len(expected) - len(ids)}
+    assert dict(valued.groupBy("split_name").count().collect()) == sizes
+
+    alone = read_table(spark, data_dir, "housing_blocks").where(f"block_id = {expected[0]['block_id']}").drop(TARGET)
+    assert_same_rows(housing.value_blocks(alone, registry), expected[:1])
+    assert housing.regression_error(spark, data_dir, registry=registry.path).count() == 1
+
+
+def test_a_model_without_its_scaling_is_refused(spark, tiny, out_dir):
+    registry = ModelRegistry(spark, out_dir)
+    registry.publish(read_table(spark, tiny, "saved_models").where("project = 'housing_dense'"))
+    with pytest.raises(CheckpointError, match="without the scaling"):
+        housing.value_blocks(read_table(spark, tiny, "housing_blocks"), registry)

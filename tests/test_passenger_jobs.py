@@ -12,8 +12,9 @@ import pytest
 from fitloom.plans import passengers
 from fitloom.plans.passengers import CSV_COLUMNS, FEATURES
 from fitloom.sources.store import Workspace
+from fitloom.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, stored, table_rows
+from tests.helpers import assert_same_rows, rows_of, spark_work, stored, table_rows
 
 
 def known(value):
@@ -36,10 +37,11 @@ def values_by(rows, key, column):
     return groups
 
 
-def expected_features(data_dir):
+def expected_features(data_dir, is_fitted=lambda row: True):
     rows = titled(data_dir)
-    fares = {key: statistics.fmean(own) for key, own in values_by(rows, "pclass", "fare").items()}
-    ages = {key: float(round(statistics.median(own))) for key, own in values_by(rows, "title", "age").items()}
+    fitted = list(filter(is_fitted, rows))
+    fares = {key: statistics.fmean(own) for key, own in values_by(fitted, "pclass", "fare").items()}
+    ages = {key: float(round(statistics.median(own))) for key, own in values_by(fitted, "title", "age").items()}
     for row in rows:
         row["fare_mean"] = fares.get(row["pclass"])
         row["fare"] = row["fare_mean"] if row["fare"] is None else row["fare"]
@@ -49,15 +51,14 @@ def expected_features(data_dir):
         row["honorific"] = row["title"] if row["title"] in ("Mr", "Miss", "Mrs", "Master") else "other"
         row["embarked"] = "missing" if row["embarked"] is None else row["embarked"]
     for name in ("sex", "embarked", "honorific"):
-        codes = {value: code for code, value in enumerate(sorted({row[name] for row in rows} - {None}))}
+        codes = {value: code for code, value in enumerate(sorted({row[name] for row in fitted} - {None}))}
         for row in rows:
             row[name] = codes.get(row[name])
     return [{name: row[name] for name in ["passenger_id", "survived", *FEATURES]} for row in rows]
 
 
-def submitted(spark, out_dir):
-    (folder,) = Workspace(spark, out_dir).table("submission").folders()
-    parts = [path.read_text().splitlines() for path in Path(folder).glob("*.csv")]
+def submitted(out_dir):
+    parts = [path.read_text().splitlines() for path in Path(out_dir, "submission").glob("**/*.csv")]
     assert {lines[0] for lines in parts} == {"PassengerId,Survived"}
     return sorted(line for lines in parts for line in lines[1:])
 
@@ -86,7 +87,36 @@ def test_export_scores_the_unlabeled_and_replaces_an_earlier_file(spark, tiny, d
             expected.append({"passenger_id": row["passenger_id"], "survived": predicted})
     passengers.export_passenger_predictions(spark, tiny, out_dir)
     assert_same_rows(passengers.export_passenger_predictions(spark, data_dir, out_dir), expected)
-    assert len(submitted(spark, out_dir)) == len(expected)
+    plain = spark.read.csv(f"{out_dir}/submission", header=True)
+    assert plain.columns == ["PassengerId", "Survived"] and plain.count() == len(submitted(out_dir)) == len(expected)
+
+
+def test_preparing_takes_few_jobs(spark, small):
+    n_jobs, _ = spark_work(spark, lambda: passengers.prepare_passengers(spark, small))
+    assert 0 < n_jobs <= 16
+
+
+def test_a_preparation_too_large_to_broadcast_gives_the_same_features(spark, awkward):
+    people = read_table(spark, awkward, "passengers")
+    large = passengers.fit_passenger_preparation(people)._replace(n_bytes=2**40)
+    assert_same_rows(passengers.passenger_features(people, large), expected_features(awkward))
+
+
+def test_new_passengers_are_scored_from_stored_state_alone(spark, data_dir, out_dir):
+    layers, expected = brute_force.latest_layers(data_dir, "passenger_dense"), []
+    is_new = {row["passenger_id"]: row["source_file"] != "train" for row in table_rows(data_dir, "passengers")}
+    for row in expected_features(data_dir, lambda row: row["source_file"] == "train"):
+        inputs = [row[name] for name in FEATURES]
+        outputs = None if None in inputs else brute_force.softmax(brute_force.dense(layers, np.array(inputs)))
+        outcome = zip(["probability", "predicted"], [None, None] if outputs is None else [outputs[1], outputs.argmax()])
+        if is_new[row["passenger_id"]]:
+            expected.append({"passenger_id": row["passenger_id"], "features": inputs, **dict(outcome)})
+    alone = read_table(spark, data_dir, "passengers").where(f"passenger_id = {expected[-1]['passenger_id']}")
+    state = Workspace(spark, out_dir).table("preparation"), read_table(spark, data_dir, "saved_models")
+    with pytest.raises(FileNotFoundError, match="preparation"):
+        passengers.score_passengers(alone, *state)
+    assert_same_rows(passengers.score_new_passengers(spark, data_dir, out_dir), expected)
+    assert_same_rows(passengers.score_passengers(alone.drop("survived"), *state), expected[-1:])
 
 
 def typed_record(fields):
@@ -156,4 +186,4 @@ def test_one_job_goes_from_raw_rows_to_the_submission(spark, small, out_dir):
     held_out = [row for row in rows if row["split_name"] == "validation" and row["predicted"] is not None]
     assert np.mean([row["predicted"] == row["survived"] for row in held_out]) >= 0.76
     lines = (f"{row['passenger_id']},{row['predicted']}" for row in rows if row["split_name"] == "test")
-    assert submitted(spark, out_dir) == sorted(line.removesuffix("None") for line in lines)
+    assert submitted(out_dir) == sorted(line.removesuffix("None") for line in lines)
