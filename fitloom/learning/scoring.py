@@ -1,5 +1,6 @@
 """Running models over every row of a table. Scoring never shuffles."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.functions.scores import predicted_class, softmax
 from fitloom.learning.model import MAX_MODEL_VALUES, Model
 from fitloom.learning.network import Network
-from fitloom.operators.batches import ROWS_PER_CALL, apply_by_kind, expand_rows, map_columns, to_matrix
+from fitloom.operators.batches import apply_by_kind, expand_rows, map_columns, to_matrix
 
 OUTPUTS = "outputs"
 
@@ -84,21 +85,50 @@ def _batch_rows(scorers: Iterable[Scorer]) -> int:
     return _CALLS_PER_BATCH * max(network.rows_per_call for network, _ in scorers)
 
 
+class OwnModel(NamedTuple):
+    """A model from another runtime, such as an ONNX session.
+
+    ``load`` runs once in each task. It gives a function from a batch of samples, each of ``input_shape``, to the
+    model's outputs by name.
+    """
+
+    load: Callable[[], Callable[[np.ndarray], Mapping[str, np.ndarray]]]
+    input_shape: tuple[int, ...]
+
+    def predictor(self, output: str, width: int) -> Callable[[np.ndarray], np.ndarray]:
+        """Load the model, as a function from flat samples to ``width`` values of its named output for each."""
+        run = self.load()
+
+        def predict(samples: np.ndarray) -> np.ndarray:
+            if samples.shape[1] != math.prod(self.input_shape):
+                raise ValueError(f"{samples.shape[1]} values do not fit the model's input shape {self.input_shape}")
+            outputs = run(samples.reshape(len(samples), *self.input_shape))
+            if output not in outputs:
+                raise ValueError(f"the model has no output {output!r}, only {', '.join(map(repr, outputs))}")
+            if np.shape(outputs[output]) != (len(samples), width):
+                raise ValueError(f"output {output!r} has shape {np.shape(outputs[output])}, not {len(samples), width}")
+            return np.asarray(outputs[output])
+
+        return predict
+
+
 def score_with(
     df: DataFrame,
     inputs: str,
-    load_predictor: Callable[[], Callable[[np.ndarray], np.ndarray]],
-    rows_per_call: int = ROWS_PER_CALL,
+    model: OwnModel,
+    output: str,
+    width: int,
+    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> DataFrame:
-    """Score with a model from another runtime, such as an ONNX session, which each task loads once."""
+    """Replace the ``inputs`` column by the ``outputs`` that a model of one's own gives for its ``prepare``d rows."""
     loaded = []
 
     def compute(column: pa.Array):
         if not loaded:
-            loaded.append(load_predictor())
-        return {OUTPUTS: np.reshape(loaded[0](to_matrix(column)), (len(column), -1))}
+            loaded.append(model.predictor(output, width))
+        return {OUTPUTS: loaded[0](prepare(to_matrix(column)))}
 
-    return map_columns(df, [inputs], f"{OUTPUTS} array<double>", compute, rows_per_call=rows_per_call)
+    return map_columns(df, [inputs], f"{OUTPUTS} array<double>", compute)
 
 
 def classify(scored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from fitloom.learning.descent import descend
 from fitloom.learning.least_squares import fit_linear, fit_polynomial
 from fitloom.learning.optimizers import Optimizer
 from fitloom.learning.recurrence import RecurrentCell, encode_sequences
-from fitloom.learning.scoring import score_with
+from fitloom.learning.scoring import OwnModel, score_with
 from fitloom.learning.shards import ShardedSamples, ShardLimits
 from fitloom.learning.sigmoid_unit import fit_sigmoid
 from fitloom.learning.tracking import TrainingLog
@@ -149,5 +149,5 @@ def test_chunked_recurrence_is_exact_even_for_a_cell_that_never_forgets(spark, m
 
 def test_any_predictor_can_score_a_table(spark):
     rows = spark.sql("SELECT 1 AS id, X'0102' AS pixels UNION ALL SELECT 2, X'FF00'")
-    scored = score_with(rows, "pixels", lambda: lambda images: images.sum(axis=1))
+    scored = score_with(rows, "pixels", OwnModel(lambda: lambda images: {"sum": images.sum(axis=1)}, (2, 1)), "sum", 1)
     assert column_of(scored, "outputs", "id") == [[3], [255]]

@@ -1,15 +1,17 @@
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from fitloom.catalog import all_jobs
 from fitloom.learning.model import CheckpointError
-from fitloom.plans import corpora, evaluation
+from fitloom.learning.scoring import OwnModel
+from fitloom.plans import corpora, evaluation, own_models
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, physical_plan, stored, table_rows
+from tests.helpers import assert_same_rows, physical_plan, spark_work, stored, table_rows
 
 EVALUATIONS = {
     "evaluate_dense_classifiers": (brute_force.dense, ["digits", "objects"]),
@@ -47,6 +49,15 @@ def test_corpora_are_normalized_carved_and_batched(spark, data_dir, out_dir):
     assert_same_rows(for_training.select("image_id", "set_name"), prepared.select("image_id", "set_name"))
 
 
+def test_preparing_scans_the_pixels_twice_and_never_shuffles_them(spark, small, settings):
+    # An adaptive plan would list its scans both as planned and as run.
+    settings({"spark.sql.adaptive.enabled": "false"})
+    _, plans = spark_work(spark, lambda: corpora.prepare_image_corpora(spark, small))
+    scans = re.findall(r"Location: .*corpus_images.*\n(?:PushedFilters.*\n)?ReadSchema: (.*)", "\n".join(plans))
+    assert sum("pixels" in columns for columns in scans) == 2
+    assert not any(re.search(r"\) Exchange\nInput .*pixels#", plan) for plan in plans if "corpus_images" in plan)
+
+
 def test_every_epoch_is_its_own_permutation(spark, small):
     result = corpora.shuffle_epochs(spark, small, batch_size=100).toPandas()
     assert (result.batch_no == result.sample_no // 100).all()
@@ -99,3 +110,31 @@ def test_projection_applies_the_first_layer(spark, data_dir):
 def test_an_absent_checkpoint_is_named(spark, tiny):
     with pytest.raises(CheckpointError, match="'digits_vgg' has no checkpoint"):
         evaluation.load_classifier(read_table(spark, tiny, "saved_models"), "digits", "vgg")
+
+
+def test_a_model_of_ones_own_scores_the_test_sets(spark, data_dir, out_dir):
+    def features(row):
+        return brute_force.image_features(row).ravel()
+
+    by_class, expected = defaultdict(list), []
+    for row in usable(data_dir, "train"):
+        by_class[row["corpus"], row["class_no"]].append(features(row))
+    templates = {key: np.mean(own, axis=0) for key, own in by_class.items()}
+    for row in usable(data_dir, "test"):
+        scores = [-np.mean((features(row) - templates.get((row["corpus"], k), 0)) ** 2) for k in range(10)]
+        named = {name: row[name] for name in ("image_id", "corpus", "class_no")}
+        expected.append(named | {"scores": scores, "predicted": np.argmax(scores)})
+    assert_same_rows(own_models.score_with_own_model(spark, data_dir, out_dir), expected, 1e-7)
+    assert stored(spark, out_dir, "accuracy").count() == 2
+
+    model = own_models.template_model(read_table(spark, data_dir, "corpus_images"), row["corpus"])
+    assert own_models.score_own_image(model, "scores", row["corpus"], row["pixels"]) == pytest.approx(scores)
+
+
+@pytest.mark.parametrize(
+    ("shape", "output", "message"),
+    [((1, 28, 28), "logits", "no output"), ((1, 28, 28), "map", "has shape"), ((3, 32, 32), "map", "do not fit")],
+)
+def test_a_model_that_does_not_fit_says_why(shape, output, message):
+    with pytest.raises(ValueError, match=message):
+        own_models.score_own_image(OwnModel(lambda: lambda x: {"map": x}, shape), output, "digits", bytes(784))
