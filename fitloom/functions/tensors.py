@@ -1,4 +1,4 @@
-"""Slicing, transposing and joining tensors that are stored as flat, row-major arrays.
+"""Transposing and joining tensors that are stored as flat, row-major arrays.
 
 All rows of a column share one shape, so each operation is a fixed choice of positions.
 The choice is worked out once while the plan is built, and the JVM applies it to each row.
@@ -17,19 +17,6 @@ from fitloom.functions import ColumnOrName, as_column
 from fitloom.functions.vectors import let
 
 Shape = Sequence[int]
-Region = int | slice | tuple[int | slice, ...]
-
-
-def slice_tensor(tensor: ColumnOrName, shape: Shape, region: Region) -> Column:
-    """The values of a region, given as a NumPy index such as ``np.s_[4:-4, 0]``."""
-    return _gather(_shaped(tensor, shape), _positions(shape)[region])
-
-
-def fill_region(tensor: ColumnOrName, shape: Shape, region: Region, value: float | Column) -> Column:
-    """The whole tensor with a region set to ``value``."""
-    positions = _positions(shape)
-    positions[region] = positions.size
-    return _gather(F.array_append(_shaped(tensor, shape), value), positions)
 
 
 def permute_axes(tensor: ColumnOrName, shape: Shape, axes: Sequence[int]) -> Column:

@@ -1,4 +1,4 @@
-"""Row-wise table edits: selecting, deriving, filling, casting and assembling columns."""
+"""Row-wise table edits: stacking, deriving, filling, casting and assembling columns."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -11,12 +11,6 @@ from fitloom.functions.numeric import finite, narrow
 from fitloom.functions.text import split_pieces
 
 
-def select_columns(df: DataFrame, drop: Sequence[str | int] = (), rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Drop columns, by name or position, and rename others."""
-    names = [df.columns[column] if isinstance(column, int) else column for column in drop]
-    return df.drop(*names).withColumnsRenamed(dict(rename or {}))
-
-
 def union_tables(*tables: DataFrame) -> DataFrame:
     """Append tables by column name, keeping repeated rows. A column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED, draw, uniform
 from fitloom.functions.numeric import whole_quotient
-from fitloom.operators.ranking import GROUP_SIZE, POSITION, draw_block, number_at_random, row_index
+from fitloom.operators.ranking import GROUP_SIZE, POSITION, draw_block, number_at_random
 
 SPLIT = "split_name"
 BATCH = "batch_no"
@@ -160,23 +160,6 @@ def only_train_batches(batched: DataFrame) -> DataFrame:
     return batched.withColumn(BATCH, F.when(F.col(SPLIT) == "train", F.col(BATCH))).drop(POSITION)
 
 
-def make_batches(
-    df: DataFrame,
-    key: Sequence[str],
-    batch_size: int,
-    shuffle: bool = True,
-    drop_last: bool = False,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Add ``position`` and ``batch_no`` in random or key order; see ``split_into_batches`` for ``drop_last``."""
-    if shuffle:
-        numbered, size = number_at_random(df, key, seed), F.col(GROUP_SIZE)
-    else:
-        numbered = row_index(df, key)
-        size = F.lit(numbered.count())
-    return numbered.withColumn(BATCH, _batch_number(F.col(POSITION), size, batch_size, drop_last)).drop(GROUP_SIZE)
-
-
 def shuffle_per_epoch(
     df: DataFrame, key: Sequence[str], epochs: int, batch_size: int, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -63,11 +63,7 @@ def test_ties_and_huge_scores(evaluate):
 
 def test_tensor_operations_match_numpy(evaluate):
     cube, other, shape = flat(CUBE), flat(-CUBE), CUBE.shape
-    filled = CUBE.copy()
-    filled[:, 1:, -1] = 9
-    cases = [(tensors.slice_tensor(cube, shape, at), CUBE[at]) for at in (1, np.s_[:, -2:, ::2], np.s_[0, 1, 2])]
-    cases.append((tensors.fill_region(cube, shape, np.s_[:, 1:, -1], 9.0), filled))
-    cases.append((tensors.permute_axes(cube, shape, (2, 0, 1)), CUBE.transpose(2, 0, 1)))
+    cases = [(tensors.permute_axes(cube, shape, (2, 0, 1)), CUBE.transpose(2, 0, 1))]
     for axis in (0, 1, -1):
         cases.append((tensors.concatenate([cube, other], [shape, shape], axis), np.concatenate([CUBE, -CUBE], axis)))
         cases.append((tensors.stack([cube, other], shape, axis), np.stack([CUBE, -CUBE], axis)))
@@ -83,6 +79,6 @@ def test_mismatched_shapes_and_unknown_names_fail(evaluate):
     with pytest.raises(SparkRuntimeException, match="different lengths"):
         evaluate(vectors.elementwise(flat([1.0, 2]), "add", [1.0]))
     with pytest.raises(SparkRuntimeException, match="does not have the shape"):
-        evaluate(tensors.slice_tensor(flat(CUBE), (5, 5), 0))
+        evaluate(tensors.permute_axes(flat(CUBE), (5, 5), (1, 0)))
     with pytest.raises(ValueError, match="unknown activation"):
         activate("x", "swish")

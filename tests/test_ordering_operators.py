@@ -11,7 +11,6 @@ from fitloom.operators.sampling import (
     by_counts,
     by_fractions,
     by_holdout,
-    make_batches,
     split_approximately,
     split_exactly,
     split_into_batches,
@@ -69,13 +68,13 @@ def test_new_rows_do_not_move_old_ones_between_approximate_sets(spark):
     assert_same_rows(after.where("id < 500"), before)
 
 
-@pytest.mark.parametrize("shuffle", [True, False])
 @pytest.mark.parametrize(("drop_last", "last"), [(False, 2), (True, None)])
-def test_batches_are_full_but_for_the_last(spark, shuffle, drop_last, last):
-    numbers = column_of(make_batches(spark.range(70), ["id"], 32, shuffle, drop_last), "batch_no", "id")
+def test_batches_are_full_but_for_the_last(spark, drop_last, last):
+    batched = split_into_batches(spark.range(70), ["id"], by_counts({"train": 70}), 32, drop_last=drop_last)
+    numbers = column_of(batched, "batch_no", "id")
     in_order = [0] * 32 + [1] * 32 + [last] * 6
     assert Counter(numbers) == Counter(in_order)
-    assert (numbers != in_order) == shuffle
+    assert numbers != in_order
 
 
 def test_row_numbers_run_across_partitions(spark, settings):
