@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.joins import attach_groups, store_and_count
+from fitloom.llm.joins import attach_groups
+from fitloom.session import materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,16 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every link points to the smaller id. In each pass a node's link to its smallest neighbour skips ahead to that
     neighbour's smallest, and its other links move there too, so paths halve. Each pass is written to the shared folder.
     """
-    links, n_links = store_and_count(_pointing_down(links, F.col("node"), F.col("root")))
+    links, n_links = materialize_counted(_pointing_down(links, F.col("node"), F.col("root")))
     while True:
-        unsettled, n_unsettled = store_and_count(_unsettled_nodes(links))
+        unsettled, n_unsettled = materialize_counted(_unsettled_nodes(links))
         if not n_unsettled:
             return links
         for end in ("node", "root"):
             facts = unsettled.select(F.col("node").alias(end), F.col("smallest").alias(f"past_{end}"), "degree")
             links = attach_groups(links, facts, [end], "degree", 2 * n_links).drop("degree")
         start = F.when(F.col("past_node") != F.col("root"), F.col("past_node")).otherwise(F.col("node"))
-        links, n_links = store_and_count(_pointing_down(links, start, F.coalesce("past_root", "root")))
+        links, n_links = materialize_counted(_pointing_down(links, start, F.coalesce("past_root", "root")))
 
 
 def _pointing_down(links: DataFrame, one: Column, other: Column) -> DataFrame:

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from fitloom.functions.vectors import let
 from fitloom.llm.bloom import BloomFilter
 from fitloom.llm.documents import drop_rows, map_slices, row_identity, whole_text
-from fitloom.llm.joins import store_and_count
 from fitloom.llm.ragged import Ragged, hash_windows
 from fitloom.llm.words import WORD_OF_ITS_OWN, Words, characters_matching, lower_case_words
 from fitloom.operators.joins import attach_lookup
-from fitloom.session import materialize
+from fitloom.session import materialize, materialize_counted
 
 _SEEDS = "array<struct<at: int, seed: long>>"
 _REGIONS = f"array<struct<words: array<struct<hash: long, start: int, end: int>>, hits: {_SEEDS}>>"
@@ -102,7 +101,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[D
     items = map_slices(items, "text", f"item_words array<long>, seeds {_SEEDS}", index)
     items = materialize(items.withColumn("item_no", F.monotonically_increasing_id()))
     seeds = items.select("item_no", F.size("item_words").alias("item_length"), F.inline("seeds"))
-    seeds, n_seeds = store_and_count(seeds.withColumnRenamed("at", "item_at"))
+    seeds, n_seeds = materialize_counted(seeds.withColumnRenamed("at", "item_at"))
     known = BloomFilter.of(seeds, "seed", n_seeds)
 
     texts = docs.select(*row_identity(), whole_text())

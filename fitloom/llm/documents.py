@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.llm.joins import as_build_side, store_and_count
 from fitloom.llm.ragged import spans_of_size
 from fitloom.operators.batches import Values, to_arrow
+from fitloom.operators.joins import as_build_side
+from fitloom.session import materialize_counted
 
 SLICE_BYTES = 2 * 2**20
 
@@ -35,7 +36,7 @@ def join_rows(docs: DataFrame, identities: DataFrame, n_identities: int, how: st
 
 def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_identity`` is not in ``rejected``."""
-    return join_rows(docs, *store_and_count(rejected.select("doc_id", "text_hash")), "anti")
+    return join_rows(docs, *materialize_counted(rejected.select("doc_id", "text_hash")), "anti")
 
 
 def sizes_of(column: pa.Array) -> np.ndarray:

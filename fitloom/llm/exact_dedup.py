@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.documents import drop_rows, join_rows, row_identity, whole_text
-from fitloom.llm.joins import attach_groups, store_and_count
+from fitloom.llm.joins import attach_groups
 from fitloom.llm.ragged import Ragged
-from fitloom.session import materialize
+from fitloom.session import materialize, materialize_counted, materialize_measured
 
 FAN_IN = 8
 
@@ -45,7 +45,7 @@ def find_exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """
     texts = docs.select(*row_identity(), whole_text())
     texts = texts.withColumn("bare", F.regexp_replace("text", r"[\x20\x09-\x0D]+", ""))
-    digests, n_rows = store_and_count(
+    digests, n_rows = materialize_counted(
         texts.select(
             "doc_id",
             "text_hash",
@@ -75,7 +75,7 @@ def drop_exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """
     verdicts = find_exact_duplicates(docs, fan_in).where(F.col("group_size") > 1)
     copies = verdicts.groupBy("doc_id", "text_hash", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
-    copies, n_repeated = store_and_count(copies, F.col("kept"))
+    copies, n_repeated = materialize_measured(copies, F.count_if("kept"))
     others = drop_rows(docs, copies)
     if not n_repeated:
         return others

@@ -1,31 +1,13 @@
-"""Joins for corpus-wide work, in which one key may own a third of the rows and texts are costly to move."""
+"""Joining rows with their groups, where one group may own a third of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.session import materialize
-
-BROADCAST_MAX_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 
 
-def store_and_count(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``df`` and, in the same pass, count its rows or those that meet a condition."""
-    seen = Observation()
-    stored = materialize(df.observe(seen, (F.count("*") if condition is None else F.count_if(condition)).alias("rows")))
-    return stored, seen.get["rows"]
-
-
-def as_build_side(keys: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a counted table of a few numbers per row as the side to hash in a join with texts.
-
-    A small one is broadcast and the texts stay in place. Otherwise they are shuffled, but never sorted.
-    """
-    return F.broadcast(keys) if n_rows <= BROADCAST_MAX_ROWS else keys.hint("shuffle_hash")
-
-
 def attach_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str, total: int) -> DataFrame:
     """Left-join to each row what is known of its group, however large that group is.
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.components import connected_components
 from fitloom.llm.documents import drop_rows, whole_text
-from fitloom.llm.joins import as_build_side, attach_groups, store_and_count
+from fitloom.llm.joins import attach_groups
 from fitloom.llm.minhash import MinHash, shingle_sets, sketch
-from fitloom.session import materialize, task_count
+from fitloom.operators.joins import as_build_side
+from fitloom.session import materialize, materialize_counted, task_count
 
 BLOCK_DOCUMENTS = 512
 
@@ -44,11 +45,11 @@ def find_near_duplicates(
     answer, and different texts under one id may share a component. A row without an id joins the documents that have
     its very set; if there are none, its component is null and it is kept. No rows give no rows.
     """
-    sketches, n_rows = store_and_count(sketch(docs, settings))
+    sketches, n_rows = materialize_counted(sketch(docs, settings))
     classes = sketches.where(F.col("n_shingles") > 0).groupBy("set_digest", "n_shingles", "signature", "bands")
     classes = materialize(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).dropna())
 
-    members, n_members = store_and_count(_pool_members(classes, n_rows * settings.bands, block_documents))
+    members, n_members = materialize_counted(_pool_members(classes, n_rows * settings.bands, block_documents))
     stars = _linked(docs, members, n_members, settings).withColumnRenamed("node", "doc_id")
 
     labels = classes.select("doc_id", "set_digest", "copies").join(stars, "doc_id", "left")
@@ -83,12 +84,12 @@ def _pool_members(classes: DataFrame, n_band_rows: int, block_documents: int) ->
 def _linked(docs: DataFrame, members: DataFrame, n_members: int, settings: MinHash) -> DataFrame:
     """The components, as stars, of all confirmed links within pools."""
     pools = members.groupBy("pivot").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("n_blocks"))
-    large_pools, n_large = store_and_count(pools.where(F.col("n_blocks") > 1))
+    large_pools, n_large = materialize_counted(pools.where(F.col("n_blocks") > 1))
     members = attach_groups(members, large_pools, ["pivot"], "size", n_members)
     crowded = materialize(members.where(F.col("n_blocks").isNotNull()).drop("size", "n_blocks"))
     plausible = materialize(_screened(_block_tiles(members), settings))
 
-    wanted = store_and_count(plausible.select("doc_id").union(crowded.select("doc_id")).distinct())
+    wanted = materialize_counted(plausible.select("doc_id").union(crowded.select("doc_id")).distinct())
     texts = docs.select("doc_id", "text").join(as_build_side(*wanted), "doc_id", "semi")
     texts = materialize(texts.select(F.col("doc_id").cast("long"), whole_text()))
     stars = connected_components(_confirmed(plausible, texts, settings))

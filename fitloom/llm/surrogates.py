@@ -17,9 +17,9 @@ from fitloom.functions.vectors import let
 from fitloom.llm import entities
 from fitloom.llm.documents import whole_text
 from fitloom.llm.entities import FAMILY_NAME, GIVEN_NAME, GIVEN_NAMES
-from fitloom.llm.joins import attach_groups, store_and_count
+from fitloom.llm.joins import attach_groups
 from fitloom.llm.spans import interleaved, placed
-from fitloom.session import materialize
+from fitloom.session import materialize, materialize_counted, materialize_measured
 
 NamePools = Mapping[tuple[str, str], Sequence[str]]
 
@@ -64,7 +64,7 @@ def replace_personal_data(docs: DataFrame, key: str, given_names: NamePools = GI
     mentions = personal.select("row_no", F.posexplode("mentions").alias("place", "mention"))
     mentions = mentions.withColumn("kind", entities.kind_of(F.col("mention"), names))
     mentions = mentions.withColumn("entity", entities.entity_of(F.col("mention"), F.col("kind")))
-    mentions, n_mentions = store_and_count(mentions)
+    mentions, n_mentions = materialize_counted(mentions)
 
     surrogates = assign_surrogates(mentions.groupBy("kind", "entity").count(), key, given_names)
     edits = attach_groups(mentions, surrogates, ["kind", "entity"], "count", n_mentions)
@@ -101,7 +101,7 @@ def assign_surrogates(distinct_entities: DataFrame, key: str, given_names: NameP
         drawn = pending.withColumn("surrogate", let(seed, lambda value: _drawn(value, attempt)))
         taken = reduce(DataFrame.union, [part.select("kind", "surrogate") for part in settled[1:]], real_values)
         claims = drawn.unionByName(taken, allowMissingColumns=True).withColumn("won", is_first).dropna(subset="entity")
-        claims, n_collisions = store_and_count(claims, ~F.col("won"))
+        claims, n_collisions = materialize_measured(claims, F.count_if(~F.col("won")))
         settled.append(claims.where("won").drop("won"))
         if not n_collisions:
             return reduce(DataFrame.unionByName, settled)

@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 from fitloom.functions.draws import DEFAULT_SEED, uniform
 from fitloom.llm.documents import map_slices, slices_of, whole_text
-from fitloom.llm.joins import as_build_side, store_and_count
 from fitloom.llm.ragged import Ragged
 from fitloom.llm.words import character_ngrams, characters_matching, lower_case_words
-from fitloom.session import materialize
+from fitloom.operators.joins import as_build_side
+from fitloom.session import materialize, materialize_counted
 
 MAX_TRAINING_ROWS = 200_000
 
@@ -57,11 +57,11 @@ def fit_toxicity(
     tells the classes apart, the model gives every text the share of toxic examples, or 0 if there are no examples.
     """
     labels = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels, n_labels = store_and_count(labels.withColumn("toxic", F.col("toxic").cast("int")))
+    labels, n_labels = materialize_counted(labels.withColumn("toxic", F.col("toxic").cast("int")))
     if n_labels > max_training_rows:
-        labels, n_labels = store_and_count(labels.where(uniform(seed, "doc_id") < max_training_rows / n_labels))
+        labels, n_labels = materialize_counted(labels.where(uniform(seed, "doc_id") < max_training_rows / n_labels))
     examples = docs.select("doc_id", "text").join(as_build_side(labels, n_labels), "doc_id")
-    examples, n_examples = store_and_count(examples.select("toxic", whole_text()))
+    examples, n_examples = materialize_counted(examples.select("toxic", whole_text()))
 
     ngrams, ratios = log_count_ratios(examples, min_evidence)
     if not len(ngrams):

@@ -38,7 +38,7 @@ def test_odd_rows_have_defined_groups(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_dropping_leaves_one_whole_row_of_each_group(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("fitloom.llm.joins.BROADCAST_MAX_ROWS", broadcast_rows)
+    monkeypatch.setattr("fitloom.operators.joins.BROADCAST_MAX_ROWS", broadcast_rows)
     docs = documents(spark, ODD_ROWS)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
