@@ -4,6 +4,7 @@ This is the model of Wang and Manning, "Baselines and Bigrams" (2012), with logi
 Character n-grams let it carry what it learns of a word over to that word's inflections and misspellings.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -26,8 +27,12 @@ from fitloom.session import materialize, materialize_counted
 
 MAX_TRAINING_ROWS = 200_000
 
-_ORDERS = (3, 4, 5)
-_HASH_BITS = 21
+# The long n-grams tell a compound from the harmless words that share its parts.
+_ORDERS = (3, 5, 7, 9)
+_HASH_BITS = 22
+_COUNT_BLOCKS = 64
+_MIN_LOG_RATIO = 0.25
+_MAX_FEATURES = 2**14
 
 
 @dataclass(frozen=True)
@@ -43,15 +48,15 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    min_evidence: float = 10.8,
-    penalty: float = 1.0,
+    min_evidence: float = 15.0,
+    penalty: float = 3.0,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    If more than ``max_training_rows`` are labelled, a random sample of about that size is used. An n-gram becomes a
-    feature if the G-test of its counts in the two classes reaches ``min_evidence`` (10.8 is p = 0.001). ``penalty``
-    weighs the squared coefficients against the summed loss.
+    If more than ``max_training_rows`` are labelled, a random sample of about that size is used. The features are
+    the n-grams whose counts differ most surely between the classes: at most 16,384, each with a G statistic of
+    ``min_evidence`` or more. ``penalty`` weighs the squared coefficients against the summed loss.
 
     Other labels and null ids are ignored, and a document with conflicting labels counts as toxic. Where no n-gram
     tells the classes apart, the model gives every text the share of toxic examples, or 0 if there are no examples.
@@ -61,7 +66,7 @@ def fit_toxicity(
     if n_labels > max_training_rows:
         labels, n_labels = materialize_counted(labels.where(uniform(seed, "doc_id") < max_training_rows / n_labels))
     examples = docs.select("doc_id", "text").join(as_build_side(labels, n_labels), "doc_id")
-    examples, n_examples = materialize_counted(examples.select("toxic", whole_text()))
+    examples, n_examples = materialize_counted(examples.select("toxic", whole_text()).hint("rebalance"))
 
     ngrams, ratios = log_count_ratios(examples, min_evidence)
     if not len(ngrams):
@@ -75,8 +80,8 @@ def fit_toxicity(
 
     vectors = materialize(map_slices(examples, "text", StructType().add("features", VectorUDT()), scaled))
     # Standardizing the features would undo their scaling.
-    regression = LogisticRegression(labelCol="toxic", regParam=penalty / n_examples, standardization=False, tol=1e-4)
-    fitted = regression.fit(vectors)
+    regression = LogisticRegression(labelCol="toxic", regParam=penalty / n_examples, standardization=False)
+    fitted = regression.setMaxIter(60).fit(vectors)
     return ToxicityModel(ngrams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
@@ -98,43 +103,63 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def log_count_ratios(examples: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams that tell toxic texts from others, and the log of how much likelier each is in toxic ones."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2**_HASH_BITS), np.int64)
-        for batch in batches:
-            for label in (0, 1):
-                for texts in slices_of(batch["text"].filter(pc.equal(batch["toxic"], label)), 2**19):
-                    np.add.at(counts[label], _features(texts).values, 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-    partial = examples.mapInArrow(count, "ngram long, clean long, toxic long")
-    totals = partial.groupBy("ngram").sum("clean", "toxic").toArrow().sort_by("ngram")
-    ngrams, *counts = (column.to_numpy() for column in totals.columns)
-    counts = np.stack(counts)
+    counts = _class_counts(examples)
+    ngrams = np.flatnonzero(counts.any(axis=0))
+    counts = counts[:, ngrams].astype(np.float32)
     if not counts.any(axis=1).all():
         return ngrams[:0], np.zeros(0)
     # One pseudo-count is shared in proportion to the classes' sizes, which draws rare n-grams towards a ratio of 1.
     shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    clean, toxic = np.log(counts / shares + 1)
+    (ratios,) = np.diff(np.log(counts / shares + 1), axis=0)
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    return ngrams[evidence >= min_evidence], (toxic - clean)[evidence >= min_evidence]
+    telling = np.flatnonzero((evidence >= min_evidence) & (np.abs(ratios) >= _MIN_LOG_RATIO))
+    best = telling[np.argsort(-evidence[telling], kind="stable")[:_MAX_FEATURES]]
+    return ngrams[best], ratios[best].astype(float)
+
+
+def _class_counts(examples: DataFrame) -> np.ndarray:
+    """Labels x hashed n-grams: how often each occurs, where a text's repeats of a word count once.
+
+    A task sees a large share of all n-grams, so its counts travel as compressed blocks of the table, not as rows.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2**_HASH_BITS), np.uint32)
+        for batch in batches:
+            for label in (0, 1):
+                for texts in slices_of(batch["text"].filter(pc.equal(batch["toxic"], label))):
+                    ngrams, words = _ngrams_of_words(texts)
+                    uses = np.bincount(words.as_sets().values).astype(np.uint32)
+                    np.add.at(counts[label], ngrams.values, ngrams.per_value(uses))
+        blocks = [zlib.compress(block, 1) for block in counts.reshape(_COUNT_BLOCKS, -1)]
+        yield pa.record_batch({"block": np.arange(_COUNT_BLOCKS), "counts": blocks})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(zlib.decompress(part.as_py()), np.uint32) for part in parts["counts"])
+        return pa.table({"block": parts["block"][:1], "counts": [total.tobytes()]})
+
+    schema = "block long, counts binary"
+    totals = examples.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
+    return np.frombuffer(b"".join(totals.sort_by("block")["counts"].to_pylist()), np.uint32).reshape(2, -1)
+
+
+def _features(texts: pa.Array, chosen: np.ndarray) -> Ragged:
+    """For each text, the places among the ``chosen`` n-grams of those that it holds, in order."""
+    ngrams, words = _ngrams_of_words(texts)
+    place_of = np.full(2**_HASH_BITS, -1, np.int16)
+    place_of[chosen] = np.arange(len(chosen))
+    places = ngrams.mapped(place_of)
+    return places.where(places.values >= 0).joined(words).as_sets()
 
 
-def _features(texts: pa.Array, chosen: np.ndarray | None = None) -> Ragged:
-    """The sorted distinct n-grams within each text's words, or their places among the ``chosen`` n-grams."""
+def _ngrams_of_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The n-grams of each distinct word, punctuation included, and each text's list of those words."""
     words = lower_case_words(texts, characters_matching(r"\S"))
-    ngrams = character_ngrams(words.vocabulary, _ORDERS, _HASH_BITS)
-    if chosen is not None:
-        places = np.full(2**_HASH_BITS, -1, np.int32)
-        places[chosen] = np.arange(len(chosen))
-        ngrams = ngrams.mapped(places)
-        ngrams = ngrams.where(ngrams.values >= 0)
-    return ngrams.joined(words.numbers).as_sets()
+    return character_ngrams(words.vocabulary, _ORDERS, _HASH_BITS), words.numbers
 
 
 def _sparse_vectors(indices: Ragged, values: np.ndarray, size: int) -> pa.Array:
     """MLlib's sparse vectors in their stored form."""
     fields = [np.zeros(len(indices), np.int8), np.full(len(indices), size, np.int32)]
-    fields += [indices.to_lists(), indices.to_lists(pa.array(values))]
+    fields += [indices.to_lists(pa.array(indices.values, pa.int32())), indices.to_lists(pa.array(values))]
     return pa.StructArray.from_arrays(fields, [field.name for field in to_arrow_type(VectorUDT.sqlType())])

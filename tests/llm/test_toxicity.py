@@ -41,7 +41,7 @@ def test_what_is_learned_carries_over_to_other_forms_and_odd_rows(spark):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
-def test_ratios_count_an_ngram_once_per_text(spark):
+def test_ratios_count_a_word_once_per_text(spark):
     examples = constant_table(spark, [(1, "a a a b"), (1, "A"), (0, "b")], "toxic int, text string")
     _, ratios = log_count_ratios(examples, min_evidence=0)
     assert sorted(ratios) == pytest.approx([math.log((1 / 0.75 + 1) / (1 / 0.25 + 1)), math.log(2 / 0.75 + 1)])
