@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType
 
 from fitloom.catalog import all_jobs
@@ -27,11 +27,11 @@ _EXPLANATIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each parameter and for each field of its settings."""
     parser = argparse.ArgumentParser(prog="fitloom", description="Prepare data, train and score models on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
@@ -59,11 +59,11 @@ def job_arguments(job: Callable, options: argparse.Namespace) -> dict:
     return {parameter.name: value(parameter) for parameter in _parameters(job)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, among ``jobs`` or else all those of the catalog."""
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
-    job = all_jobs()[options.job]
+    job = (jobs or all_jobs())[options.job]
     try:
         keywords = job_arguments(job, options)
     except ValueError as invalid:

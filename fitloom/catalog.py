@@ -13,17 +13,24 @@ from fitloom import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in ``fitloom.plans`` and ``fitloom.streaming``."""
+    """Every job in ``fitloom.plans`` and ``fitloom.streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                is_own = inspect.isfunction(member) and member.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions of ``(spark, data_dir)``."""
+    own = {name: f for name, f in vars(module).items() if inspect.isfunction(f) and f.__module__ == module.__name__}
+    return {
+        name: function
+        for name, function in own.items()
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def equivalent_sql(package: ModuleType, name: str) -> str:
-    """The DuckDB statement ``sql/<name>.sql`` of ``fitloom.plans`` or ``fitloom.streaming``."""
+    """The DuckDB statement ``sql/<name>.sql`` of a package."""
     return resources.files(package).joinpath("sql", f"{name}.sql").read_text()
