@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.ranking import POSITION, row_index
+from fitloom.session import materialize_counted
 
-_HISTOGRAM_CELLS = 4096
+_SKETCH_ACCURACY = 10_000
 
 
 def first_per_group(df: DataFrame, by: Sequence[str], order_by: str) -> DataFrame:
@@ -27,22 +28,14 @@ def take_rows(
 
     ``order_by`` must identify the rows. ``offset`` may be a function of the number of rows.
     ``measure`` is a finite, non-null number that never falls along the order, by default the first
-    order column. A histogram of it shows where the wanted rows lie, and only that stretch is
+    order column. Its sketched quantiles show where the wanted rows lie, and only that stretch is
     sorted; ``orderBy().offset()`` would gather all the skipped rows in one task.
     """
     measure = (F.col(order_by[0]) if measure is None else measure).cast("double")
-    low, high = df.agg(F.min(measure), F.max(measure)).first()
-    width = (high - low) / _HISTOGRAM_CELLS if low != high else 1.0
-    cell = F.floor((measure - (low or 0.0)) / width)
-    histogram = sorted(df.groupBy(cell).count().collect())
-
-    first = offset(sum(size for _, size in histogram)) if callable(offset) else offset
-    skipped, seen, cells = 0, 0, []
-    for number, size in histogram:
-        if seen + size <= first:
-            skipped += size
-        elif seen < first + count:
-            cells.append(number)
-        seen += size
-    stretch = df.where(cell.between(cells[0], cells[-1]) if cells else F.lit(False))
-    return row_index(stretch, order_by, skipped).where(F.col(POSITION).between(first, first + count - 1))
+    df, n_rows = materialize_counted(df)
+    first = offset(n_rows) if callable(offset) else offset
+    margin = 2 + 2 * n_rows / _SKETCH_ACCURACY
+    shares = [min(max(rank / max(n_rows, 1), 0.0), 1.0) for rank in (first - margin, first + count + margin)]
+    low, high = df.agg(F.percentile_approx(measure, shares, _SKETCH_ACCURACY)).first()[0] or (0.0, 0.0)
+    numbered = row_index(df.where(measure.between(low, high)), order_by, df.where(measure < low).count())
+    return numbered.where(F.col(POSITION).between(first, first + count - 1))
