@@ -59,6 +59,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
+def drop(spark: SparkSession, own_folder: str) -> None:
+    """Drop a scratch folder that this application created and no longer needs."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def drop_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application has just created dropped when it ends."""
     system, location = _locate(spark, own_folder)
