@@ -14,7 +14,8 @@ from fitloom.llm.language_id import drop_unidentified, fit_languages
 from fitloom.llm.minhash import MinHash
 from fitloom.llm.near_dedup import drop_near_duplicates
 from fitloom.llm.tables import load_vocabulary, read_text_table
-from fitloom.session import materialize
+from fitloom.session import new_folder
+from fitloom.sources import filesystem
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +61,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. It is dropped once the next one is
+    complete, so the folder never holds more than two copies of the corpus.
+    """
+    docs, previous = read_text_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        result, folder = stage(spark, docs, sf_dir), new_folder(spark, name)
+        result.write.parquet(folder)
+        if previous:
+            filesystem.drop(spark, previous)
+        docs, previous = spark.read.schema(result.schema).parquet(folder), folder
     return docs
