@@ -21,7 +21,10 @@ from fitloom.llm.joins import attach_groups
 from fitloom.llm.ragged import Ragged
 from fitloom.session import materialize, materialize_counted, materialize_measured
 
-FAN_IN = 8
+FAN_IN = 4
+
+# A node merges its digest range in 16 slices, one at a time.
+_SLICE_BITS = 4
 
 # Entries are compared as plain bytes: first by text, then so that the row to keep comes first.
 _TEXT = np.dtype([("digest", ">u8", 4), ("witness", ">i8"), ("n_bytes", ">i4")])
@@ -140,9 +143,10 @@ def _merged(entries: np.ndarray) -> np.ndarray:
     return run
 
 
-def _dealt_out(run: np.ndarray, team: int, prefix_bits: int) -> pa.RecordBatch:
-    """Cut a run into one piece for each member of the next team, by the leading bits of the digests."""
-    prefixes, starts = np.unique(run["text"]["digest"][:, 0] >> np.uint64(64 - prefix_bits), return_index=True)
+def _dealt_out(run: np.ndarray, team: int, member_bits: int) -> pa.RecordBatch:
+    """Cut a run into slices for each member of the next team, by the leading bits of the digests."""
+    leading_bits = run["text"]["digest"][:, 0] >> np.uint64(64 - member_bits - _SLICE_BITS)
+    prefixes, starts = np.unique(leading_bits, return_index=True)
     pieces = pa.array([run[start:end].tobytes() for start, end in pairwise([*starts, len(run)])], pa.binary())
     return pa.record_batch({"team": np.full(len(pieces), team), "prefix": prefixes.astype(np.int64), "run": pieces})
 
