@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.draws import DEFAULT_SEED, uniform
 from fitloom.llm.components import connected_components
 from fitloom.llm.documents import drop_rows, whole_text
 from fitloom.llm.joins import attach_groups
@@ -28,8 +29,8 @@ BLOCK_DOCUMENTS = 512
 
 # A longer document takes up more than one place in a block.
 _SHINGLES_PER_PLACE = 1024
-# One member in 16 also visits its block's parent in a tree of blocks, each with 4 children.
-_VISITING_SHARE, _BLOCK_FAN_IN = 16, 4
+# About this many members of a block also visit its parent in a binary tree of blocks.
+_VISITORS = 20
 
 
 def find_near_duplicates(
@@ -102,8 +103,8 @@ def _linked(docs: DataFrame, members: DataFrame, n_members: int, settings: MinHa
 def _block_tiles(members: DataFrame) -> DataFrame:
     """A tile for each block of a pool. Visitors from its child blocks tie the blocks of a dense pool together."""
     block = _block_among(F.coalesce("n_blocks", F.lit(1)))
-    visits = (block > 0) & (F.pmod(F.hash("doc_id", "pivot"), F.lit(_VISITING_SHARE)) == 0)
-    blocks = F.array_compact(F.array(block, F.when(visits, F.floor((block - 1) / _BLOCK_FAN_IN))))
+    visits = (block > 0) & (uniform(DEFAULT_SEED, "pivot", "doc_id") < _VISITORS * F.col("load"))
+    blocks = F.array_compact(F.array(block, F.when(visits, F.shiftright(block, 1))))
     return _tile_rows(members, F.explode(blocks), camp=F.col("doc_id"))
 
 
