@@ -5,8 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.numeric import whole_quotient
 from fitloom.llm.documents import whole_text
 from fitloom.llm.spans import running
+from fitloom.operators.joins import as_build_side
+from fitloom.operators.ranking import POSITION, number_in_blocks
+from fitloom.session import materialize, materialize_counted
 
 TURNS_PER_PART = 1024
 
@@ -55,12 +59,12 @@ def format_preferences(
 ) -> DataFrame:
     """Render the turns that two conversations start with once, as the prompt, and the rest as two masked completions.
 
-    ``turns`` has one row per turn of either side: ``pair_id``, ``is_chosen``, ``turn`` (counted from 0), ``role`` and
-    ``text``. The prompt is the longest common prefix of whole turns, equal in role and text. Returns ``pair_id``,
+    ``turns`` has one row per turn of either side: ``pair_id``, ``is_chosen``, ``turn``, ``role`` and ``text``.
+    The prompt is the longest common prefix of whole turns, equal in role and text. Returns ``pair_id``,
     ``part``, ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``, ``rejected_mask`` and
     ``trainable``, which says that both masks hold something.
 
-    A row covers ``turns_per_part`` turn numbers, so that no task holds an endless conversation. Nearly every pair is a
+    A row has at most ``turns_per_part`` turns a side, so no task holds an endless conversation. Nearly every pair is a
     single row with part 0; the strings of a longer one are those of its parts, concatenated. Masks count within a row.
 
     Repeated rows count once. Different turns with one number are ordered by role and text, and turns without a number
@@ -69,25 +73,17 @@ def format_preferences(
     trainable. Other columns are ignored, and no rows give no rows.
     """
     turns = turns.select("pair_id", "is_chosen", "turn", "role", "text").dropna(subset=["pair_id", "is_chosen"])
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
     role = template.defused(F.coalesce("role", F.lit(template.missing_role)))
-    turns = turns.withColumns({"part": part, "role": role, "text": template.defused(whole_text())})
-    is_late = F.col("turn") >= turns_per_part
-    starts, late_turns = turns.where(~is_late | F.isnull("turn")), turns.where(is_late)
-
-    # Only later parts depend on what came before them, and hashes of the texts are enough to find that out.
-    long_pairs = late_turns.select("pair_id").distinct()
-    hashed_starts, hashed_rest = (rows.withColumn("text", F.xxhash64("text")) for rows in (starts, late_turns))
-    outlines = _side_by_side(hashed_starts.join(long_pairs, "pair_id", "semi").unionByName(hashed_rest))
-    parted = outlines.where(F.col("n_common") < F.greatest(F.size("chosen"), F.size("rejected")))
-    forks = parted.groupBy("pair_id").agg(F.min("part").alias("fork"))
-    past_fork = outlines.select("pair_id", "part").join(forks, "pair_id").where(F.col("part") > F.col("fork"))
-    rest = _side_by_side(late_turns).join(past_fork, ["pair_id", "part"], "left")
-    rest = rest.withColumn("n_common", F.when(F.isnull("fork"), F.col("n_common")).otherwise(0)).drop("fork")
+    turns = turns.withColumns({"role": role, "text": template.defused(whole_text())})
+    long_pairs, n_long = materialize_counted(turns.groupBy("pair_id").count().where(F.col("count") > turns_per_part))
+    long_pairs = as_build_side(long_pairs, n_long)
+    parts = _side_by_side(turns.join(long_pairs, "pair_id", "anti").withColumn("part", F.lit(0).cast("long")))
+    if n_long:
+        parts = parts.unionByName(_in_parts(turns.join(long_pairs, "pair_id", "semi"), turns_per_part))
 
     n_common = F.col("n_common")
     chosen, rejected = (F.slice(side, n_common + 1, F.size(side)) for side in ("chosen", "rejected"))
-    pairs = _side_by_side(starts).unionByName(rest).select(
+    pairs = parts.select(
         "pair_id",
         "part",
         n_common.alias("n_prompt_turns"),
@@ -100,6 +96,22 @@ def format_preferences(
     return pairs.withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``_side_by_side`` for long pairs, whose turns are first numbered across the cluster.
+
+    Nothing is common any more in the parts after the one in which the sides fork.
+    """
+    side, order = ["pair_id", "is_chosen"], ["turn", "role", "text"]
+    blocks = materialize(turns.distinct().repartitionByRange(*side, *order).withColumn("block", F.spark_partition_id()))
+    numbered = number_in_blocks(blocks, side, F.col("block"), order)
+    parts = materialize(_side_by_side(numbered.withColumn("part", whole_quotient(F.col(POSITION), turns_per_part))))
+    unequal = parts.where(F.col("n_common") < F.greatest(F.size("chosen"), F.size("rejected")))
+    forks = unequal.groupBy("pair_id").agg(F.min("part").alias("fork"))
+    past_fork = parts.select("pair_id", "part").join(forks, "pair_id").where(F.col("part") > F.col("fork"))
+    marked = parts.join(past_fork, ["pair_id", "part"], "left")
+    return marked.withColumn("n_common", F.when(F.isnull("fork"), F.col("n_common")).otherwise(0)).drop("fork")
+
+
 def _side_by_side(turns: DataFrame) -> DataFrame:
     """For each part of a pair, the ordered turns of both sides and the length of their common prefix."""
 

@@ -61,3 +61,9 @@ def test_odd_turns_have_defined_results(spark):
         (4, "<<user:x> >< <bot:y>>|", "<<bot:>>|", "<<user:>>|", False),
     ]
     assert format_preferences(turns_of(spark, [])).count() == 0
+
+
+def test_a_huge_pair_is_cut_into_bounded_parts_even_if_its_turn_numbers_repeat(spark):
+    columns = ["7 AS pair_id", "id % 2 = 0 AS is_chosen", "id div 2 % 3 AS turn", "'bot' AS role", "id div 2 AS text"]
+    parts = format_preferences(spark.range(2000).selectExpr(*columns), PLAIN, turns_per_part=100)
+    assert tuples(parts, "part", "n_prompt_turns") == [(part, 100) for part in range(10)]
