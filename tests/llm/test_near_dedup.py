@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm import jobs
+from fitloom.llm import jobs, near_dedup
 from fitloom.llm.components import connected_components
 from fitloom.llm.joins import attach_groups
 from fitloom.llm.minhash import MinHash, sketch
@@ -49,6 +49,20 @@ def test_no_link_is_lost_in_a_crowd_of_borderline_copies(spark, block_documents)
     assert dict(tuples(found, "doc_id", "component_id")) == expected
 
 
+def test_a_dense_group_is_joined_without_setting_its_blocks_against_each_other(spark, monkeypatch):
+    remaining_tiles, n_left = near_dedup._remaining_tiles, []
+
+    def counted(*arguments):
+        tiles = remaining_tiles(*arguments)
+        n_left.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", counted)
+    base = " ".join(prose(0, 100))
+    found = find_near_duplicates(documents(spark, [(n, f"{base} {n}") for n in range(3000)]), block_documents=64)
+    assert set(tuples(found, "component_id")) == {(0,)} and n_left == [0]
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long = prose(2, 24), " ".join(prose(3, 120_000))
     rows = [
