@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,43 +12,15 @@ from pyspark.sql import functions as F
 from fitloom.functions.draws import DEFAULT_SEED, uniform
 from fitloom.llm.documents import map_slices, slices_of, whole_text
 from fitloom.llm.ragged import Ragged
-from fitloom.llm.words import character_ngrams, characters_matching, lower_case_words
+from fitloom.llm.scripts import N_SCRIPTS, script_table
+from fitloom.llm.viterbi import best_paths
+from fitloom.llm.words import Words, character_ngrams, characters_matching, lower_case_words
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
 MAX_ROWS_PER_LANGUAGE = 50_000
 MAX_LANGUAGES = 200
 
-# The Unicode blocks of the common scripts, by first and last code point. All other letters share one more script.
-SCRIPT_RANGES = {
-    "Latin": [(0x0041, 0x036F), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
-    "Greek": [(0x0370, 0x03FF), (0x1F00, 0x1FFF)],
-    "Cyrillic": [(0x0400, 0x052F)],
-    "Armenian": [(0x0530, 0x058F)],
-    "Hebrew": [(0x0590, 0x05FF)],
-    "Arabic": [(0x0600, 0x06FF), (0x0750, 0x077F), (0xFB50, 0xFDFF), (0xFE70, 0xFEFF)],
-    "Devanagari": [(0x0900, 0x097F)],
-    "Bengali": [(0x0980, 0x09FF)],
-    "Gurmukhi": [(0x0A00, 0x0A7F)],
-    "Gujarati": [(0x0A80, 0x0AFF)],
-    "Tamil": [(0x0B80, 0x0BFF)],
-    "Telugu": [(0x0C00, 0x0C7F)],
-    "Kannada": [(0x0C80, 0x0CFF)],
-    "Malayalam": [(0x0D00, 0x0D7F)],
-    "Sinhala": [(0x0D80, 0x0DFF)],
-    "Thai": [(0x0E00, 0x0E7F)],
-    "Lao": [(0x0E80, 0x0EFF)],
-    "Tibetan": [(0x0F00, 0x0FFF)],
-    "Myanmar": [(0x1000, 0x109F)],
-    "Georgian": [(0x10A0, 0x10FF)],
-    "Hangul": [(0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7AF)],
-    "Ethiopic": [(0x1200, 0x139F)],
-    "Khmer": [(0x1780, 0x17FF)],
-    "Kana": [(0x3040, 0x30FF), (0xFF66, 0xFF9F)],
-    "Han": [(0x3005, 0x3007), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
-}
-
-_N_KINDS = len(SCRIPT_RANGES) + 2
 _ORDERS = (1, 2, 3, 4)
 _HASH_BITS = 17
 _MIN_SCRIPT_SHARE = 0.01
@@ -90,9 +61,9 @@ def fit_languages(
     names, features, totals = partial.groupBy("lang", "feature").sum("count").toArrow().columns
 
     languages = sorted(names.unique().to_pylist())
-    counts = np.zeros((len(languages), _N_KINDS + 2**_HASH_BITS), np.float32)
+    counts = np.zeros((len(languages), N_SCRIPTS + 2**_HASH_BITS), np.float32)
     counts[pc.index_in(names, pa.array(languages, pa.string())).to_numpy(), features.to_numpy()] = totals.to_numpy()
-    scripts, ngrams = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_N_KINDS]))
+    scripts, ngrams = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [N_SCRIPTS]))
     # Smoothing with all languages' mean, not with a pseudo-count, favours no language for the size of its sample.
     pooled = ngrams.sum(axis=0) / max(len(languages), 1)
     relative = np.divide(ngrams, pooled, out=np.ones_like(ngrams), where=pooled > 0)
@@ -134,107 +105,71 @@ def drop_unidentified(
     return docs.where(score(whole_text()) >= min_score)
 
 
-def best_paths(scores: np.ndarray, texts: Ragged, switch_penalty: float) -> np.ndarray:
-    """Viterbi: the language of each word on its text's best path. ``scores`` is languages x distinct words.
-
-    All texts advance together. They are ordered by falling length, so those that have a t-th word are the first ones.
-    """
-    n_active = len(texts) - np.cumsum(np.bincount(texts.lengths))[:-1]
-    steps = np.concatenate([[0], np.cumsum(n_active)])
-    position = np.arange(len(texts.values)) - texts.per_value(texts.offsets[:-1])
-    cells = steps[position] + texts.per_value(np.argsort(np.argsort(-texts.lengths, kind="stable")))
-    word_in_cell = np.empty_like(texts.values)
-    word_in_cell[cells] = texts.values
-
-    # behind[language, cell]: how far the best path that ends there in that language trails the best path of all.
-    behind, previous = scores.take(word_in_cell, axis=1), np.zeros((len(scores), len(texts)), scores.dtype)
-    for start, end in pairwise(steps.tolist()):
-        current = behind[:, start:end]
-        current += np.maximum(previous[:, : end - start], -switch_penalty)
-        current -= np.maximum.reduce(current)
-        previous = current
-    return _trace_back(behind.take(cells, axis=1), texts, switch_penalty)
-
-
-def _trace_back(behind: np.ndarray, texts: Ragged, switch_penalty: float) -> np.ndarray:
-    """Walk back a span at a time. A span begins after the last word at which its language trailed by the penalty."""
-    n_words = behind.shape[1]
-    beaten = np.concatenate([[-1], np.flatnonzero(behind < -switch_penalty)])
-    firsts, lasts = texts.offsets[:-1][texts.lengths > 0], texts.offsets[1:][texts.lengths > 0] - 1
-    language_from = np.full(n_words, -1)
-    while len(lasts):
-        languages = behind[:, lasts].argmax(axis=0)
-        lanes = languages * n_words
-        starts = np.maximum(beaten[np.searchsorted(beaten, lanes + lasts) - 1] - lanes + 1, firsts)
-        language_from[starts] = languages
-        firsts, lasts = firsts[starts > firsts], starts[starts > firsts] - 1
-    starts = np.flatnonzero(language_from >= 0)
-    return np.repeat(language_from[starts], np.diff(starts, append=n_words))
-
-
 def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> dict:
     n_texts, n_languages = len(texts), len(model.languages)
-    script_of = _script_table()
-    words = lower_case_words(texts, script_of)
+    words = lower_case_words(texts, script_table())
     if not n_languages or not len(words.vocabulary):
         return {"lang_pred": [UNDETERMINED] * n_texts, "score": np.zeros(n_texts), "spans": [[]] * n_texts}
     letters = words.vocabulary.mapped(characters_matching(r"\p{L}")).sums()
-    is_candidate = model.uses_script[:, script_of[words.vocabulary.values[words.vocabulary.offsets[:-1]]]]
-    is_telling = is_candidate.any(axis=0) & (letters > 0)
-    scores = np.where(is_telling, np.where(is_candidate, _word_scores(words.vocabulary, model), -np.inf), 0)
-
+    scores, is_telling = _word_scores(words.vocabulary, letters > 0, model)
     labels, numbers = best_paths(scores, words.numbers, switch_penalty), words.numbers.values
-    firsts = np.flatnonzero(np.diff(words.numbers.rows() * n_languages + labels, prepend=-1))
-    span_text, span_language = words.text_of(firsts), labels[firsts]
+
+    span_starts = np.flatnonzero(np.diff(words.numbers.rows() * n_languages + labels, prepend=-1))
+    span_text, span_language = words.text_of(span_starts), labels[span_starts]
     coverage = np.zeros((n_texts, n_languages))
-    np.add.at(coverage, (span_text, span_language), np.add.reduceat((letters * is_telling)[numbers], firsts))
-    best, n_letters = coverage.argmax(axis=1), words.numbers.mapped(letters).sums()
+    np.add.at(coverage, (span_text, span_language), np.add.reduceat((letters * is_telling)[numbers], span_starts))
+    main_language, n_letters = coverage.argmax(axis=1), words.numbers.mapped(letters).sums()
 
-    evidence, is_best = np.zeros_like(coverage), span_language == best[span_text]
-    np.add.at(evidence, span_text[is_best], np.add.reduceat(scores.take(numbers, axis=1), firsts, axis=1).T[is_best])
-    certainty = np.exp(evidence[np.arange(n_texts), best] - np.logaddexp.reduce(evidence, axis=1))
+    evidence, is_main = np.zeros_like(coverage), span_language == main_language[span_text]
+    span_scores = np.add.reduceat(scores.take(numbers, axis=1), span_starts, axis=1).T
+    np.add.at(evidence, span_text[is_main], span_scores[is_main])
+    certainty = np.exp(evidence[np.arange(n_texts), main_language] - np.logaddexp.reduce(evidence, axis=1))
 
     names, has_letters = pa.array([*model.languages, UNDETERMINED]), n_letters[span_text] > 0
-    bounds = words.bounds(firsts)[0], words.bounds(np.append(firsts[1:], len(labels)) - 1)[1]
-    spans = pa.StructArray.from_arrays([*bounds, names.take(span_language)], ["start", "end", "lang"])
-    span_offsets = np.searchsorted(span_text[has_letters], np.arange(n_texts + 1))
     return {
-        "lang_pred": names.take(np.where(n_letters > 0, best, n_languages)),
+        "lang_pred": names.take(np.where(n_letters > 0, main_language, n_languages)),
         "score": certainty * coverage.max(axis=1) / np.maximum(n_letters, 1),
-        "spans": pa.ListArray.from_arrays(span_offsets, spans.filter(has_letters)),
+        "spans": _span_lists(words, span_starts, names.take(span_language), has_letters),
     }
 
 
-def _word_scores(vocabulary: Ragged, model: LanguageModel) -> np.ndarray:
-    """Languages x words. Each character is in n-grams of every order, so the sum is divided by their number."""
+def _word_scores(vocabulary: Ragged, has_letter: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Languages x words: log-probabilities, of minus infinity where the script rules a language out.
+
+    Also returns which words tell anything. The others, of a script that no language uses, score 0 throughout.
+    """
     ngrams = character_ngrams(vocabulary, _ORDERS, _HASH_BITS)
     places = ngrams.values.astype(np.intp)
-    totals = [np.add.reduceat(table.take(places), ngrams.offsets[:-1]) for table in model.log_probabilities]
-    return np.stack(totals) / len(_ORDERS)
+    totals = np.stack([np.add.reduceat(table.take(places), ngrams.offsets[:-1]) for table in model.log_probabilities])
+    is_candidate = model.uses_script[:, _scripts_of(vocabulary)]
+    is_telling = is_candidate.any(axis=0) & has_letter
+    # Each character is in n-grams of every order, so the plain sum would count its evidence that many times.
+    return np.where(is_telling, np.where(is_candidate, totals / len(_ORDERS), -np.inf), 0), is_telling
+
+
+def _scripts_of(vocabulary: Ragged) -> np.ndarray:
+    return script_table()[vocabulary.values[vocabulary.offsets[:-1]]]
+
+
+def _span_lists(words: Words, first_words: np.ndarray, languages: pa.Array, wanted: np.ndarray) -> pa.Array:
+    """For each text, its wanted spans. A span reaches up to the first word of the next one in the batch."""
+    last_words = np.append(first_words[1:], len(words.numbers.values)) - 1
+    fields = [words.bounds(first_words)[0], words.bounds(last_words)[1], languages]
+    spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"]).filter(wanted)
+    return pa.ListArray.from_arrays(np.searchsorted(first_words[wanted], words.numbers.offsets), spans)
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and language, how many words each script has, followed by how often each n-gram occurs."""
-    script_of = _script_table()
     for batch in batches:
         for language in batch["lang"].unique():
-            scripts, ngram_counts = np.zeros(_N_KINDS), np.zeros(2**_HASH_BITS)
+            scripts, ngram_counts = np.zeros(N_SCRIPTS), np.zeros(2**_HASH_BITS)
             for texts in slices_of(batch["text"].filter(pc.equal(batch["lang"], language))):
-                words = lower_case_words(texts, script_of)
+                words = lower_case_words(texts, script_table())
                 vocabulary, uses = words.vocabulary, np.bincount(words.numbers.values).astype(float)
                 ngrams = character_ngrams(vocabulary, _ORDERS, _HASH_BITS)
-                scripts += np.bincount(script_of[vocabulary.values[vocabulary.offsets[:-1]]], uses, _N_KINDS)
+                scripts += np.bincount(_scripts_of(vocabulary), uses, N_SCRIPTS)
                 ngram_counts += np.bincount(ngrams.values, ngrams.per_value(uses), len(ngram_counts))
             counts = np.concatenate([scripts, ngram_counts])
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "count": counts[seen]})
-
-
-def _script_table() -> np.ndarray:
-    """For every code point, its script's number from 1 if it is a letter or a mark, else 0."""
-    in_word = characters_matching(r"[\p{L}\p{M}]")
-    scripts = np.full(len(in_word), _N_KINDS - 1, np.uint8)
-    for number, ranges in enumerate(SCRIPT_RANGES.values(), 1):
-        for first, last in ranges:
-            scripts[first : last + 1] = number
-    return scripts * in_word

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from fitloom.llm import jobs
-from fitloom.llm.language_id import best_paths, drop_unidentified, fit_languages, identify_languages
+from fitloom.llm.language_id import drop_unidentified, fit_languages, identify_languages
 from fitloom.llm.ragged import Ragged
+from fitloom.llm.viterbi import best_paths
 from fitloom.session import constant_table
 from tests.helpers import rows_of, table_rows
 from tests.llm.helpers import documents, tuples
