@@ -324,4 +324,4 @@ def _score_where_complete(rows: DataFrame, scorer: Scorer) -> DataFrame:
 
 def _write_submission(workspace: Workspace, rows: DataFrame, prediction: Column) -> DataFrame:
     submission = rows.select(*KEY, prediction).toDF("PassengerId", "Survived")
-    return write_csv(submission, workspace.path("submission")).read()
+    return write_csv(submission, workspace.path("submission"))
