@@ -1,7 +1,7 @@
 """Photo files: decoding, and tensors for training.
 
-Decoded pixels are many times the size of their files. So these jobs first learn what they need about
-each file, shuffle only the compressed bytes, and decode again on the way into the final write.
+A JPEG's pixels are many times the size of its file. So a job that has to shuffle photos first learns which
+of them decode, shuffles only the compressed bytes, and decodes again on the way into the final write.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.validation import REASON, first_failure
 from fitloom.operators.images import PixelScaling, channel_stats, channel_sums, photo_tensors
 from fitloom.operators.sampling import BATCH, SPLIT, by_fractions, only_train_batches, split_into_batches
-from fitloom.session import materialize, spread, tasks_for
+from fitloom.session import checkpoint, materialize, spread, tasks_for
 from fitloom.sources.files import path_matches, read_files
 from fitloom.sources.images import decode_images, decoding_failure
 from fitloom.sources.store import WIDE_ROWS, Workspace
@@ -52,12 +52,11 @@ def normalize_cat_photos(spark: SparkSession, data_dir: str, out_dir: str | None
         }
     )
     decoded = decode_images(spread(files, *KEY)).withColumn(REASON, F.coalesce(decoding_failure(), misfit))
-    measured = materialize(channel_sums(decoded.withColumn("pixels", F.when(F.isnull(REASON), F.col("pixels")))))
-    usable = workspace.set_aside("unusable_files", measured, [*KEY, "file_path"])
-    colors = sorted(channel_stats(usable).where(F.col("channel_no") < PHOTO_SHAPE[2]).collect())
+    decoded = checkpoint(decoded.withColumn("pixels", F.when(F.isnull(REASON), F.col("pixels"))))
+    usable = workspace.set_aside("unusable_files", decoded, [*KEY, "file_path"]).drop("file_path", "image_format")
+    colors = sorted(channel_stats(channel_sums(usable)).where(F.col("channel_no") < PHOTO_SHAPE[2]).collect())
     scaling = PixelScaling(PHOTO_SHAPE, [row.pixel_mean for row in colors], [row.pixel_std for row in colors])
-    tensors = photo_tensors(_decode_listed(files, usable.select(*KEY)), scaling)
-    return workspace.deliver("tensors", tensors, options=WIDE_ROWS).drop("tensor")
+    return workspace.deliver("tensors", photo_tensors(usable, scaling), options=WIDE_ROWS).drop("tensor")
 
 
 def prepare_pet_photos(
