@@ -30,7 +30,7 @@ class Words:
 
     def hashes(self) -> Ragged:
         """Each text as 64-bit hashes of its words, which are the same in every batch."""
-        words = self.vocabulary.to_bytes().to_pylist()
+        words = self.vocabulary.to_bytes().to_numpy(zero_copy_only=False)
         return self.numbers.mapped(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
 
     def text_of(self, occurrences: np.ndarray) -> np.ndarray:
