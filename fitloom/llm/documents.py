@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,10 @@ from fitloom.session import materialize_counted
 
 SLICE_BYTES = 2 * 2**20
 
+# A batch ends with the row that passes this size, so it stays a little below two slices.
+_BATCH_BYTES = 2 * SLICE_BYTES - 2**18
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text and any invalid UTF-8 replaced."""
@@ -39,6 +43,15 @@ def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return join_rows(docs, *materialize_counted(rejected.select("doc_id", "text_hash")), "anti")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python about two slices at a time, unless the session has a setting of its own.
+
+    Spark's default of 64 MB is buffered several times over, outside the heap, by each task and its Python worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def sizes_of(column: pa.Array) -> np.ndarray:
     """The bytes in each string, or the elements in each list."""
     return (pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length)(column).to_numpy()
@@ -72,4 +85,5 @@ def map_slices(
                 made = {field.name: to_arrow(results[field.name], field.type) for field in added_fields}
                 yield pa.record_batch({field.name: batch[field.name][start:end] for field in kept} | made)
 
+    prefer_small_batches(df.sparkSession)
     return df.mapInArrow(run, StructType([*kept, *added]))

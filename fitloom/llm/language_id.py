@@ -1,5 +1,6 @@
 """Language identification of mixed texts: scripts narrow the candidates, and a Viterbi pass labels spans of words."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED, uniform
-from fitloom.llm.documents import map_slices, slices_of, whole_text
+from fitloom.llm.documents import map_slices, prefer_small_batches, slices_of, whole_text
 from fitloom.llm.ragged import Ragged
 from fitloom.llm.scripts import N_SCRIPTS, script_table
 from fitloom.llm.viterbi import best_paths
@@ -25,7 +26,7 @@ _ORDERS = (1, 2, 3, 4)
 _HASH_BITS = 17
 _MIN_SCRIPT_SHARE = 0.01
 _POOLED_SHARE = 0.01
-_SLICE_BYTES_TIMES_LANGUAGES = 2**24
+_SLICE_BYTES_TIMES_LANGUAGES = 2**23
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,7 @@ def fit_languages(
     for language, n_rows in sizes:
         rate = F.when(F.col("lang") == language, max_rows_per_language / n_rows).otherwise(rate)
     examples = labelled.where(uniform(seed, "doc_id", "text") < rate).select("lang", whole_text())
+    prefer_small_batches(docs.sparkSession)
     partial = examples.mapInArrow(_count_features, "lang string, feature long, count double")
     names, features, totals = partial.groupBy("lang", "feature").sum("count").toArrow().columns
 
@@ -102,6 +104,7 @@ def drop_unidentified(
             for texts in slices_of(batch, model.slice_bytes):
                 yield pa.array(_label(texts, model, switch_penalty)["score"])
 
+    prefer_small_batches(docs.sparkSession)
     return docs.where(score(whole_text()) >= min_score)
 
 
@@ -160,16 +163,16 @@ def _span_lists(words: Words, first_words: np.ndarray, languages: pa.Array, want
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and language, how many words each script has, followed by how often each n-gram occurs."""
+    """For each language of a partition, how many words each script has, followed by how often each n-gram occurs."""
+    totals = defaultdict(lambda: np.zeros(N_SCRIPTS + 2**_HASH_BITS))
     for batch in batches:
-        for language in batch["lang"].unique():
-            scripts, ngram_counts = np.zeros(N_SCRIPTS), np.zeros(2**_HASH_BITS)
+        for language in batch["lang"].unique().to_pylist():
             for texts in slices_of(batch["text"].filter(pc.equal(batch["lang"], language))):
                 words = lower_case_words(texts, script_table())
                 vocabulary, uses = words.vocabulary, np.bincount(words.numbers.values).astype(float)
                 ngrams = character_ngrams(vocabulary, _ORDERS, _HASH_BITS)
-                scripts += np.bincount(_scripts_of(vocabulary), uses, N_SCRIPTS)
-                ngram_counts += np.bincount(ngrams.values, ngrams.per_value(uses), len(ngram_counts))
-            counts = np.concatenate([scripts, ngram_counts])
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "count": counts[seen]})
+                totals[language][:N_SCRIPTS] += np.bincount(_scripts_of(vocabulary), uses, N_SCRIPTS)
+                totals[language][N_SCRIPTS:] += np.bincount(ngrams.values, ngrams.per_value(uses), 2**_HASH_BITS)
+    for language, counts in totals.items():
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "count": counts[seen]})

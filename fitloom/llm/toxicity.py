@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fitloom.functions.draws import DEFAULT_SEED, uniform
-from fitloom.llm.documents import map_slices, slices_of, whole_text
+from fitloom.llm.documents import map_slices, prefer_small_batches, slices_of, whole_text
 from fitloom.llm.ragged import Ragged
 from fitloom.llm.words import character_ngrams, characters_matching, lower_case_words
 from fitloom.operators.joins import as_build_side
@@ -138,6 +138,7 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
         total = sum(np.frombuffer(zlib.decompress(part.as_py()), np.uint32) for part in parts["counts"])
         return pa.table({"block": parts["block"][:1], "counts": [total.tobytes()]})
 
+    prefer_small_batches(examples.sparkSession)
     schema = "block long, counts binary"
     totals = examples.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
     return np.frombuffer(b"".join(totals.sort_by("block")["counts"].to_pylist()), np.uint32).reshape(2, -1)
