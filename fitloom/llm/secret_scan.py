@@ -16,6 +16,8 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 _MIN_ASSIGNED_LENGTH = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_DIGEST = "[0-9a-f]{24,}"
+_SYMBOL = "[A-Za-z0-9+/_-]"
+_LONGEST_PIECE = 4096
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_length: int = 20) -> DataFrame:
@@ -27,11 +29,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_length
     the corpus with its encoding and about its length, accepts it and no known shape covers it already. Findings are
     ordered by start; ties are in the order of KINDS. The corpus is read once and no text is shuffled or stored.
 
-    Null and empty texts have no findings, and long texts are searched whole. Null ids pass through, repeated rows are
-    each reported and counted, and no rows give no rows.
+    Null and empty texts have no findings, and long texts are searched whole; a token of over 4,096 symbols is tested
+    and reported piece by piece. Null ids pass through, repeated rows are each reported and counted, and no rows give no
+    rows.
     """
-    if min_length < 2:
-        raise ValueError("min_length must be at least 2")
+    if not 2 <= min_length <= _LONGEST_PIECE // 2:
+        raise ValueError(f"min_length must be from 2 to {_LONGEST_PIECE // 2}")
+    leaves_no_stub = f"(?={_SYMBOL}{{{min_length}}}|(?!{_SYMBOL}))"
+    token_pattern = f"{_SYMBOL}{{{min_length},{_LONGEST_PIECE}}}{leaves_no_stub}={{0,2}}"
     text = F.col("text")
     assignments = F.filter(matches(text, _ASSIGNMENT), _assigns_enough)
     shapes = {"assign": assignments, "access": matches(text, _ACCESS_KEY), "hex": matches(text, _HEX_DIGEST)}
@@ -44,7 +49,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_length
         docs.select("doc_id", whole_text()).select(
             "doc_id",
             F.concat(*(_of_kind(spans, kind) for kind, spans in shapes.items())).alias("shapes"),
-            F.transform(matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"), tested).alias("tokens"),
+            F.transform(matches(text, token_pattern), tested).alias("tokens"),
         )
     )
     levels = discovery_levels(scanned.select(F.explode("tokens.result").alias("result")), false_discovery_rate)

@@ -85,6 +85,14 @@ def test_random_tokens_are_added_and_written_ones_are_not(spark):
     assert not any(found[-5:])
 
 
+def test_a_long_blob_is_covered_by_bounded_pieces(spark):
+    blob = "".join(random.Random(2).choices(BASE62, k=2 * 4096 + 5))
+    assert findings_of(spark, [blob, "Z" * 1_000_000]) == [
+        [("random", 0, 4096), ("random", 4096, 8177), ("random", 8177, 8197)],
+        [],
+    ]
+
+
 def test_the_statistics_are_standard_normal_for_uniform_strings(spark):
     draws = random.Random(1)
     tokens = constant_table(spark, [("".join(draws.choices(BASE62, k=80)),) for _ in range(1500)], "token string")
