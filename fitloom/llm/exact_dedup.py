@@ -114,7 +114,8 @@ def merge_digest_runs(digests: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     runs = digests.mapInArrow(leaf, _RUNS)
     for level in range(1, levels):
         runs = runs.groupBy("team", "prefix").applyInArrow(inner_node(level), _RUNS)
-    return runs.groupBy("team", "prefix").applyInArrow(root, _GROUPS)
+    # A scan is split anew when executors come or go, so the root takes the runs of however many teams are left.
+    return runs.groupBy("prefix").applyInArrow(root, _GROUPS)
 
 
 def _entries(rows: pa.RecordBatch) -> np.ndarray:

@@ -6,7 +6,7 @@ import pytest
 
 from fitloom.llm import jobs
 from fitloom.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, merge_digest_runs
-from fitloom.session import constant_table
+from fitloom.session import constant_table, materialize
 from tests.helpers import assert_same_rows, assert_scalable_plan, physical_plan
 from tests.llm.helpers import documents, run_statement, tuples
 
@@ -63,6 +63,15 @@ def test_every_tree_gives_the_same_groups(spark, fan_in, n_levels):
     assert tuples(merged, "keep_id", "group_size") == expected
 
 
+def test_groups_stay_whole_when_the_scan_gains_partitions_after_the_tree_is_laid_out(spark, settings):
+    rows = [(n, 0, 1, hashlib.sha256(b"%d" % (n % 3)).digest(), 0, 0) for n in range(300)]
+    digests = materialize(constant_table(spark, rows, DIGESTS).repartition(12))
+    settings({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "4m"})
+    merged = merge_digest_runs(digests, fan_in=2)
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    assert tuples(merged, "keep_id", "group_size") == [(0, 100), (1, 100), (2, 100)]
+
+
 def test_texts_whose_digests_collide_stay_apart(spark):
     rows = [(n, 0, 1, bytes(32), n % 2, n // 4) for n in range(8)]
     merged = merge_digest_runs(constant_table(spark, rows, DIGESTS).repartition(4), fan_in=2)
