@@ -28,19 +28,27 @@ TITLES = """Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora
 # Endings that show a family name's gender, male before female. Names that differ only in these are one family.
 GENDERED_ENDINGS = "ov ova ev eva ski ska sson sdóttir ов ова ев ева ин ина ский ская ος ου ης η ας α".split()
 
+# The last word of an English street address.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace".split()
+
+# The country calling codes of one or two digits. All others have three.
+_COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX_GROUP = r"(?::\p{XDigit}{1,4})"
 _STRUCTURED = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,126}+",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6": rf"[23]\p{{XDigit}}{{3}}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?=(?: ?\d){7})(?: ?\d[A-Z\d]{3}){1,6}(?: ?\d{1,3})?",
     "card": r"(?<!\d\.)\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}|[2-9]\d\d-\d{4}"
     ),
+    "street": rf"\d{{1,5}}(?: {_CAPITALIZED}){{1,3}} (?:{'|'.join(STREET_TYPES)})",
 }
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+"
-_NATIONAL_NUMBER_DIGITS = 10
 _ENDING = rf"(?<=\p{{L}}{{3}})(?:{'|'.join(GENDERED_ENDINGS)})$"
 
 
@@ -62,21 +70,22 @@ def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
 
 
 def kind_of(mention: Column, given_names: Iterable[str]) -> Column:
-    """email, ipv4, card, ssn, phone, given_name or family_name."""
+    """email, ipv4, ipv6, iban, card, ssn, phone, street, given_name or family_name."""
     structured = [F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _STRUCTURED.items()]
     return F.coalesce(*structured, F.when(mention.isin(*given_names), GIVEN_NAME), F.lit(FAMILY_NAME))
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
     """What a mention refers to, without case, separators, leading zeros, country code or gendered ending."""
-    digits = F.regexp_replace(mention, r"\D", "")
+    omitted_groups = F.repeat(F.lit("0:"), 7 - F.regexp_count(mention, F.lit(_HEX_GROUP)))
+    written_out = F.replace(F.lower(mention), F.lit("::"), F.concat(F.lit(":"), omitted_groups))
     return (
-        F.when(kind == "email", F.lower(mention))
-        .when(kind == "ipv4", F.regexp_replace(mention, r"(?<!\d)0+(?=\d)", ""))
-        .when(kind == "phone", F.right(digits, F.lit(_NATIONAL_NUMBER_DIGITS)))
+        F.when(kind.isin("email", "street"), F.lower(mention))
+        .when(kind.isin("ipv4", "ipv6"), F.regexp_replace(written_out, r"\b0+(?=\w)", ""))
+        .when(kind == "iban", F.lower(F.replace(mention, F.lit(" "))))
         .when(kind == GIVEN_NAME, mention)
         .when(kind == FAMILY_NAME, F.lower(F.regexp_replace(mention, _ENDING, "")))
-        .otherwise(digits)
+        .otherwise(F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", ""))
     )
 
 
@@ -87,7 +96,7 @@ def gendered_ending(family_name: Column) -> Column:
 
 def _structured() -> str:
     numbers = "|".join(pattern for kind, pattern in _STRUCTURED.items() if kind != "email")
-    return rf"{_STRUCTURED['email']}|(?=[\d+(])(?:{numbers})"
+    return rf"{_STRUCTURED['email']}|(?=[\d+(]|[A-Z]{{2}}\d)(?:{numbers})"
 
 
 def _full_name(given_names: Iterable[str]) -> str:

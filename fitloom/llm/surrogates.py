@@ -30,6 +30,7 @@ _ALPHABETS = {
     "Latin": ("aeiouà-æè-ïò-öù-ü", "aeiou", "bcdfghklmnprstz"),
 }
 _SHORTEST_FAMILY_NAME = 4
+_NONZERO_GROUP = r"0*[1-9A-Fa-f]\p{XDigit}*"
 # After this many collisions a format counts as crowded, and each further draw is one symbol longer.
 _DRAWS_IN_FORMAT = 6
 _MAX_DRAWS = 64
@@ -39,9 +40,10 @@ def replace_personal_data(docs: DataFrame, key: str, given_names: NamePools = GI
     """Each row's ``doc_id``, its ``text`` with surrogates, ``n_mentions``, and their ``spans`` in the new text.
 
     Email addresses keep their case, punctuation and top-level domain; numbers keep their separators and country code;
-    cards keep their first digit and whether they pass the Luhn check. A given name becomes another of its pool in
-    ``given_names``, and a family name keeps its script and gendered ending. Throughout the corpus, mentions of one
-    entity get one surrogate, and different entities get different ones.
+    cards keep their first digit and whether they pass the Luhn check. An IBAN keeps its country and gets valid check
+    digits, a public IPv6 address keeps its groups of zeros, and a street address its type of street. A given name
+    becomes another of its pool in ``given_names``, and a family name keeps its script and gendered ending. Throughout
+    the corpus, mentions of one entity get one surrogate, and different entities get different ones.
 
     Only documents with mentions are shuffled. They wait, unchanged, in scratch tables until the application ends, and
     the key is part of the query plan, so protect the shared folder and the event log like the input.
@@ -137,8 +139,6 @@ def _drawn(seed: Column, attempt: int) -> Column:
     """A value for the row's ``entity``, in the same normal form."""
     kind, entity, n_extra = F.col("kind"), F.col("entity"), max(attempt + 1 - _DRAWS_IN_FORMAT, 0)
     widened = F.concat(F.lit("0" * n_extra), entity)
-    top_level = F.substring_index(entity, ".", -1)
-    mailbox = F.left(widened, F.length(widened) - F.length(top_level))
     octets = [F.pmod(F.xxhash64(seed, F.lit(place)), F.lit(n)) + 1 for place, n in enumerate((223, 254, 254, 254))]
     name_length = F.greatest(F.length(entity), F.lit(_SHORTEST_FAMILY_NAME)) + n_extra
     account = F.concat(F.left(entity, F.lit(1)), _scrambled(F.substr(widened, F.lit(3)), seed))
@@ -146,9 +146,16 @@ def _drawn(seed: Column, attempt: int) -> Column:
     def with_check_digit(start: Column) -> Column:
         return F.concat(start, F.pmod(_luhn_sum(entity) - _luhn_sum(F.concat(start, F.lit("0"))), F.lit(10)))
 
+    def scrambled_before_last(separator: str) -> Column:
+        ending = F.substring_index(entity, separator, -1)
+        return F.concat(_scrambled(F.left(widened, F.length(widened) - F.length(ending)), seed), ending)
+
     return (
-        F.when(kind == "email", F.concat(_scrambled(mailbox, seed), top_level))
+        F.when(kind == "email", scrambled_before_last("."))
+        .when(kind == "street", F.regexp_replace(scrambled_before_last(" "), "^0", "1"))
         .when(kind == "ipv4", F.concat_ws(".", *octets))
+        .when(kind == "ipv6", _public_ipv6(entity, seed))
+        .when(kind == "iban", _iban(F.left(entity, F.lit(2)), _scrambled(F.substr(entity, F.lit(5)), seed)))
         .when(kind == "card", let(account, with_check_digit))
         .when(kind == FAMILY_NAME, _syllables(entity, name_length, seed))
         .otherwise(_scrambled(widened, seed))
@@ -184,6 +191,27 @@ def _one_of(pool: Column, seed: Column, place: Column) -> Column:
     return let(pool, lambda symbols: F.substring(symbols, F.pmod(F.hash(seed, place), F.length(symbols)) + 1, 1))
 
 
+def _public_ipv6(like: Column, seed: Column) -> Column:
+    """An address in 2000::/3 with groups of zeros in the same places as ``like``."""
+
+    def drawn(group: Column, place: Column) -> Column:
+        lot = F.xxhash64(seed, place)
+        value = F.when(place == 0, 0x2000 + F.pmod(lot, 0x2000)).otherwise(1 + F.pmod(lot, 0xFFFF))
+        return F.when(group == "0", group).otherwise(F.lower(F.hex(value)))
+
+    return F.array_join(F.transform(F.split(like, ":"), drawn), ":")
+
+
+def _iban(country: Column, account: Column) -> Column:
+    """The country, the two check digits that make the number valid, and the account."""
+
+    def append(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    check = 98 - F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _luhn_sum(number: Column) -> Column:
     def term(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, digits, "0246813579")).otherwise(digit).cast("int")
@@ -200,9 +228,15 @@ def _in_format(surrogate: Column, mention: Column, kind: Column) -> Column:
     cased = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), same_case), "")
     written_digits = F.regexp_replace(mention, r"\D", "")
     country_code = F.left(written_digits, F.length(written_digits) - F.length("entity"))
+
+    def in_place_of(part: str, value: Column) -> Column:
+        return interleaved(F.split(mention, part), F.regexp_extract_all(value, F.lit(part), 0))
+
     return (
         F.when(kind.isin("ipv4", GIVEN_NAME), surrogate)
-        .when(kind == "email", cased)
+        .when(kind.isin("email", "street"), cased)
+        .when(kind == "ipv6", in_place_of(_NONZERO_GROUP, surrogate))
+        .when(kind == "iban", in_place_of(r"\w", F.upper(surrogate)))
         .when(kind == FAMILY_NAME, F.concat(cased, entities.gendered_ending(mention)))
-        .otherwise(interleaved(F.split(mention, r"\d"), F.split(F.concat(country_code, surrogate), "")))
+        .otherwise(in_place_of(r"\d", F.concat(country_code, surrogate)))
     )

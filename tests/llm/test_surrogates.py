@@ -72,6 +72,35 @@ def test_surrogates_match_format_gender_and_script_and_keep_coreference(spark):
     assert again[1] == phones[1].replace(".", "-")
 
 
+def test_phones_of_any_length_keep_their_country_code_and_nothing_else(spark):
+    phones = ["+45 32 12 34 56", "+49 30 1234567", "+354 555 1234", "+7 495 123 45 67", "+49 30 12345678901"]
+    (row,) = rows_of(replace_personal_data(documents(spark, [(1, ", ".join(phones))]), "key"))
+    assert shape(row["text"]) == shape(", ".join(phones))
+    assert [value.split()[0] for value in values_in(row)] == [phone.split()[0] for phone in phones]
+    assert not any(value[:8] == phone[:8] for value, phone in zip(values_in(row), phones))
+
+
+def test_accounts_networks_and_streets_stay_valid_and_keep_coreference(spark):
+    texts = [
+        "Pay DE89 3704 0044 0532 0130 00 (DE89370400440532013000), GB82 WEST 1234 5698 7654 32 or NO9386011117947.",
+        "From 2001:db8::8a2e:1, that is 2001:0DB8:0:0:0000:0:8A2E:0001, to 2001:db8:1:2:3:4:5:6.",
+        "She left 221 Old Baker Street for 7 Elm Rd. and misses 221 Old Baker Street.",
+        "At 2001:12:30, face::add read AB12 CDEF 1234 and 12 Angry Men on Wall Street.",
+    ]
+    rows = rows_of(replace_personal_data(documents(spark, enumerate(texts)), "key"), "doc_id")
+    accounts, networks, streets, _ = map(values_in, rows)
+    assert [{span["kind"] for span in row["spans"]} for row in rows] == [{"iban"}, {"ipv6"}, {"street"}, set()]
+    assert not any(value in text for row, text in zip(rows, texts) for value in values_in(row))
+    assert [shape(row["text"]) for row in rows[::2]] == [shape(text) for text in texts[::2]]
+
+    accounts = [account.replace(" ", "") for account in accounts]
+    assert accounts[0] == accounts[1] and [account[:2] for account in accounts] == ["DE", "DE", "GB", "NO"]
+    assert all(int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1 for account in accounts)
+    short, written_out, other = map(ipaddress.IPv6Address, networks)
+    assert short == written_out != other and "::" in networks[0] and other in ipaddress.ip_network("2000::/3")
+    assert streets[0] == streets[2] and streets[0].endswith(" Street") and streets[1].endswith(" Rd")
+
+
 def test_odd_rows_and_look_alikes(spark):
     clean = "Apache License, Version 2.0. In 1999-2004, 1.2.3.4.5 cost 3.14159265358979 at 300.1.1.1. Miller time."
     rows = [(None, "a@b.co"), (1, None), (2, ""), (3, clean), (4, "a@b.co"), (4, "a@b.co"), (5, "😀 a@b.co " * 20_000)]
