@@ -4,9 +4,13 @@ import functools
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A filter of this many keys lets about one stranger in six through.
+CAPACITY = 2**26
+
 # 2^22 words are 32 MB. More keys than that let more strangers through, but no key is ever missed.
 _MAX_INDEX_BITS = 22
 # A key's top bits choose one 64-bit word; six bits from each of these places choose a bit in it.
@@ -40,6 +44,15 @@ class BloomFilter:
         holds[candidates] = True
         return holds
 
+    def admits(self, key: Column) -> Column:
+        """``may_hold`` for a column of non-null hashes. The rest of each row stays in the JVM."""
+
+        @F.arrow_udf("boolean")
+        def probe(keys: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(keys.to_numpy().view(np.uint64)))
+
+        return probe(key)
+
 
 def _six_bits(column: str, place: int) -> Column:
     return F.shiftrightunsigned(column, place).bitwiseAND(63).cast("int")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitloom.llm import bloom
 from fitloom.llm.ragged import spans_of_size
+from fitloom.operators import joins
 from fitloom.operators.batches import Values, to_arrow
-from fitloom.operators.joins import as_build_side
 from fitloom.session import materialize_counted
 
 SLICE_BYTES = 2 * 2**20
@@ -32,10 +33,23 @@ def row_identity() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
 
+def may_be_listed(listed: DataFrame, n_listed: int) -> Column:
+    """False only for documents whose ``doc_id`` is not in a stored table. These can skip a shuffled join with it.
+
+    Always true where the table is short enough to broadcast, or so long that a Bloom filter would stop few ids.
+    """
+    if not joins.BROADCAST_MAX_ROWS < n_listed <= bloom.CAPACITY:
+        return F.lit(True)
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    return bloom.BloomFilter.of(listed.select(key.alias("key")), "key", n_listed).admits(key)
+
+
 def join_rows(docs: DataFrame, identities: DataFrame, n_identities: int, how: str) -> DataFrame:
-    """Semi- or anti-join documents with a stored table of row identities."""
+    """Semi- or anti-join documents with a stored table of row identities, shuffling only those that may be in it."""
+    is_suspect = may_be_listed(identities, n_identities)
     same = docs["doc_id"].eqNullSafe(identities["doc_id"]) & (F.xxhash64(docs["text"]) == identities["text_hash"])
-    return docs.join(as_build_side(identities, n_identities), same, how)
+    joined = docs.where(is_suspect).join(joins.as_build_side(identities, n_identities), same, how)
+    return joined.union(docs.where(~is_suspect)) if how == "anti" else joined
 
 
 def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED, uniform
 from fitloom.llm.components import connected_components
-from fitloom.llm.documents import drop_rows, whole_text
+from fitloom.llm.documents import drop_rows, may_be_listed, whole_text
 from fitloom.llm.joins import attach_groups
 from fitloom.llm.minhash import MinHash, shingle_sets, sketch
 from fitloom.operators.joins import as_build_side
@@ -91,7 +91,7 @@ def _linked(docs: DataFrame, members: DataFrame, n_members: int, settings: MinHa
     plausible = materialize(_screened(_block_tiles(members), settings))
 
     wanted = materialize_counted(plausible.select("doc_id").union(crowded.select("doc_id")).distinct())
-    texts = docs.select("doc_id", "text").join(as_build_side(*wanted), "doc_id", "semi")
+    texts = docs.select("doc_id", "text").where(may_be_listed(*wanted)).join(as_build_side(*wanted), "doc_id", "semi")
     texts = materialize(texts.select(F.col("doc_id").cast("long"), whole_text()))
     stars = connected_components(_confirmed(plausible, texts, settings))
     if not n_large:
