@@ -27,16 +27,17 @@ _MAX_SPAN_BITS = 20
 _PARTITION_SHIFT = 33
 
 
-def number_by_counter(df: DataFrame, by: Sequence[str], counter: str) -> DataFrame:
+def number_by_counter(df: DataFrame, by: Sequence[str], counter: str, distinct: bool = False) -> DataFrame:
     """Add ``position`` and ``group_size``, ordering each group by an integer such as a frame number.
 
     The counter must be unique within its group, so a block's span bounds its rows. The span grows
     with the cluster, from a few thousand to a million. A 64-bit counter with wide gaps could leave
     each row a block of its own, so its blocks are in turn numbered in blocks.
+    With ``distinct``, whole rows may repeat, and one of each stays.
     """
     span_bits = min(_MAX_SPAN_BITS, _SPAN_BITS_PER_TASK + task_count(df.sparkSession).bit_length())
     nest_bits = (64 - span_bits) // 2 if dict(df.dtypes)[counter] == "bigint" else None
-    return number_in_blocks(df, by, F.shiftright(counter, span_bits), [counter], nest_bits=nest_bits)
+    return number_in_blocks(df, by, F.shiftright(counter, span_bits), [counter], nest_bits=nest_bits, distinct=distinct)
 
 
 def number_at_random(df: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:
@@ -57,15 +58,19 @@ def number_in_blocks(
     order: Sequence[ColumnOrName],
     weight: Column | None = None,
     nest_bits: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``position`` and ``group_size``, given a ``block`` number that never falls along the order.
 
     With a ``weight``, a row stands for that many rows and its position is that of the first of them.
     With ``nest_bits``, a group's block sizes are themselves summed ``2**nest_bits`` blocks at a time.
+    With ``distinct``, repeated rows are dropped within the shuffle that gathers the blocks.
     """
     weight = F.lit(1) if weight is None else weight
     # One struct serves as join and window key: nulls in it match, and both steps share one shuffle.
     cells = df.withColumn("_cell", F.struct(F.struct(*by).alias("group"), block.alias("block")))
+    if distinct:
+        cells = cells.repartition("_cell").distinct()
     sizes, size = cells.groupBy(F.col("_cell").alias("_sized")).agg(F.sum(weight).alias("_size")), F.col("_size")
     if nest_bits:
         nests = F.shiftright("_sized.block", nest_bits)

@@ -12,11 +12,14 @@ from fitloom.operators.ranking import GROUP_SIZE, POSITION, number_by_counter
 SEQUENCE = "seq_no"
 
 
-def assign_sequences(df: DataFrame, by: Sequence[str], counter: str, length: int) -> DataFrame:
-    """Add ``position``, ``group_size`` and ``seq_no``, cutting each group by count and ignoring gaps."""
+def assign_sequences(df: DataFrame, by: Sequence[str], counter: str, length: int, distinct: bool = False) -> DataFrame:
+    """Add ``position``, ``group_size`` and ``seq_no``, cutting each group by count and ignoring gaps.
+
+    ``distinct`` drops repeated rows first, without a shuffle of its own.
+    """
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
-    return number_by_counter(df, by, counter).withColumn(SEQUENCE, whole_quotient(F.col(POSITION), length))
+    return number_by_counter(df, by, counter, distinct).withColumn(SEQUENCE, whole_quotient(F.col(POSITION), length))
 
 
 def flag_remainder(assigned: DataFrame, length: int) -> DataFrame:

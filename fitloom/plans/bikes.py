@@ -72,7 +72,8 @@ def prepare_bike_sequences(
     ``remainder_stations``.
     """
     workspace = Workspace(spark, out_dir, "prepare_bike_sequences")
-    hours = assign_sequences(read_records(spark, data_dir, "bike_hours"), ["station_id"], "instant", length)
+    logged = read_table(spark, data_dir, "bike_hours")
+    hours = assign_sequences(logged, ["station_id"], "instant", length, distinct=True)
     sequenced = workspace.set_aside("remainder_rows", materialize(flag_remainder(hours, length)))
     left_over = workspace.table("remainder_rows").read().groupBy("station_id").agg(F.count("*").alias("n_rows"))
     workspace.table("remainder_stations").replace(left_over)

@@ -91,6 +91,13 @@ def test_groups_are_numbered_across_blocks_including_the_null_group(spark, count
     assert set(column_of(numbered, "group_size")) == {200}
 
 
+def test_repeated_rows_are_numbered_once(spark):
+    rows = spark.range(900).selectExpr("nullif(id % 2, 0) AS g", "id % 300 * 100 AS counter", "double('NaN') AS x")
+    numbered = number_by_counter(rows, ["g"], "counter", distinct=True)
+    assert column_of(numbered, "position", "counter") == [place // 2 for place in range(300)]
+    assert set(column_of(numbered, "group_size")) == {150}
+
+
 def test_one_long_group_is_numbered_by_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_by_counter(spark.range(200_000).selectExpr("1 AS g", "id"), ["g"], "id")
