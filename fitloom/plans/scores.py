@@ -13,7 +13,7 @@ from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.numeric import percent
 from fitloom.functions.scores import predicted_class, softmax
 from fitloom.operators.images import FULL_SCALE
-from fitloom.operators.joins import align_columns
+from fitloom.operators.joins import align_columns, attach_lookup
 from fitloom.operators.matrices import grouped_transposed_product, sum_vectors, transposed_product
 from fitloom.operators.metrics import accuracy, multi_head_loss
 from fitloom.operators.scaling import POPULATION, SAMPLE, standardize_within
@@ -166,7 +166,7 @@ def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The combined loss covers only the images for which all three heads are sound.
     """
-    labeled = _sound_scores(spark, data_dir, AUX1, AUX2).join(_labels(spark, data_dir), "image_id")
+    labeled = _with_labels(spark, data_dir, _sound_scores(spark, data_dir, AUX1, AUX2))
     weights = dict.fromkeys([AUX1, AUX2], AUXILIARY_LOSS_WEIGHT)
     return multi_head_loss(labeled, MAIN, weights, "class_no", ["run_id"]).withColumnRenamed("n_rows", "n_images")
 
@@ -178,12 +178,15 @@ def _sound_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return scores.withColumns({MAIN: F.col(MAIN).cast("array<double>"), **auxiliary})
 
 
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_images").where(is_labeled()).select("image_id", "corpus", "class_no")
+def _with_labels(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFrame:
+    """The scores of validly labeled images, with ``corpus`` and ``class_no``, however many runs scored one image."""
+    labels = read_table(spark, data_dir, "corpus_images").where(is_labeled()).select("image_id", "corpus", "class_no")
+    times_scored = read_table(spark, data_dir, "head_scores").groupBy("image_id").count()
+    return attach_lookup(scores, labels, ["image_id"], times_scored).dropna(subset="class_no")
 
 
 def _labeled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector is reduced to its class at the scan, so that no scores are shuffled."""
     scores = read_table(spark, data_dir, "head_scores").where(vectors.is_sound(MAIN, N_CLASSES))
     predictions = scores.select(*KEY, predicted_class(MAIN).alias("predicted")).dropDuplicates(KEY)
-    return predictions.join(_labels(spark, data_dir), "image_id")
+    return _with_labels(spark, data_dir, predictions)

@@ -1,7 +1,10 @@
 import numpy as np
+import pytest
 
+from fitloom import plans
+from fitloom.catalog import equivalent_sql
 from fitloom.plans import scores
-from tests.helpers import assert_same_rows, rows_of, table_rows
+from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql, table_rows
 
 
 def test_dropout_is_independent_scaled_and_repeatable(spark, data_dir):
@@ -18,3 +21,11 @@ def test_dropout_is_independent_scaled_and_repeatable(spark, data_dir):
     both_dropped = (1 - kept).T @ (1 - kept) / len(rows)
     assert np.abs(both_dropped - np.where(np.eye(10), 0.3, 0.09)).max() < 2 / np.sqrt(len(rows))
     assert_same_rows(scores.dropout_features(spark, data_dir), result)
+
+
+@pytest.mark.parametrize("job", [scores.run_accuracy, scores.class_accuracy_report, scores.cross_entropy_loss])
+def test_labels_too_many_to_broadcast_are_joined_with_salt(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr("fitloom.operators.joins.BROADCAST_MAX_BYTES", 0)
+    result = job(spark, awkward)
+    assert "_salt" in physical_plan(result)
+    assert_same_rows(result, run_sql(awkward, equivalent_sql(plans, job.__name__)))
