@@ -1,11 +1,13 @@
 """The arithmetic inside a task, checked without Spark."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fitloom.learning import architectures
-from fitloom.learning.layers import Context, dropout, sigmoid
+from fitloom.learning.layers import Context, chain, conv, dropout, max_pool, pooled_conv, sigmoid
 from fitloom.learning.model import LAYERS_TYPE, CheckpointError, Model
 from fitloom.learning.network import squared_error
 from fitloom.learning.optimizers import Optimizer
@@ -27,6 +29,22 @@ def random_case(network, n_samples):
     return model, random.integers(0, 256, (n_samples, network.n_inputs), np.uint8), random.integers(0, 10, n_samples)
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def there_and_back(layer, model, x):
+    """An inner layer's output in training, and the gradients of half its square by input and by parameter."""
+    gradient = model.with_values(np.zeros_like(model.values))
+    y, backward = layer(x, Context(lambda *_: (*model.blocks(), *gradient.blocks()), True, np.random.default_rng(0), 1))
+    return y, backward(y), gradient.values
+
+
 @pytest.mark.parametrize("name", NETWORKS)
 def test_every_layers_gradient_matches_finite_differences(name):
     network = NETWORKS[name]
@@ -56,6 +74,25 @@ def test_a_samples_outputs_do_not_depend_on_its_neighbors(name):
     assert (scorer.predict(inputs[7:8]) == together[7]).all()
 
 
+@pytest.mark.parametrize(
+    ("shape", "dims"), [((3, 32, 32, 70), (6, 3, 5, 5)), ((6, 13, 10, 33), (16, 6, 3, 4)), ((1, 2, 2, 1), (1, 1, 1, 1))]
+)
+def test_a_pooled_convolution_equals_its_two_layers_even_on_ties(shape, dims):
+    random = np.random.default_rng(5)
+    x = random.integers(-1, 2, shape).astype(float)
+    model = Model((("conv", dims),), random.integers(-1, 2, np.prod(dims) + dims[0]).astype(float))
+    expected = there_and_back(chain(conv(0, 5), max_pool(2, 2)), model, x)
+    for fused, separate in zip(there_and_back(pooled_conv(0, 5), model, x), expected):
+        np.testing.assert_array_equal(fused, separate, strict=True)
+
+
+def test_a_training_step_holds_no_unpooled_maps_of_the_whole_batch():
+    network = NETWORKS["no_normalization"]
+    model, inputs, targets = random_case(network, 512)
+    gradients = model.with_values(np.zeros_like(model.values)).blocks()
+    assert peak_bytes(lambda: network.measure(model.blocks(), inputs, targets, gradients)) < 5 * 8 * inputs.size
+
+
 def test_dropout_acts_only_in_training_and_keeps_the_mean():
     ones = np.ones((100, 1000))
     thinned, _ = dropout(0.3)(ones, Context(None, random=np.random.default_rng(0)))
