@@ -100,6 +100,15 @@ def test_dropout_acts_only_in_training_and_keeps_the_mean():
     assert (dropout(0.3)(ones, Context(None))[0] == 1).all()
 
 
+@pytest.mark.parametrize("optimizer", [Optimizer("Adam", 0.001, 0.01), Optimizer("Momentum", 0.1, 0.02)])
+def test_unused_weights_decay_to_zero_without_turning_subnormal(optimizer):
+    state = optimizer.start(np.linspace(-0.1, 0.1, 50, dtype=np.float32))
+    for step_no in range(1, 4001):
+        optimizer.step(state, np.zeros(50, np.float32), step_no)
+    assert not ((state != 0) & (np.abs(state) < np.finfo(np.float32).smallest_normal)).any()
+    assert np.abs(state[0]).max() < 1e-20
+
+
 def test_weight_decay_spares_running_statistics():
     model, optimizer = NETWORKS["batch_norm"].initialize(0), Optimizer("Adam", weight_decay=0.1)
     state = optimizer.start(model.values)
