@@ -8,7 +8,7 @@ import pytest
 
 from fitloom.learning import architectures
 from fitloom.learning.layers import Context, chain, conv, dropout, max_pool, pooled_conv, sigmoid
-from fitloom.learning.model import LAYERS_TYPE, CheckpointError, Model
+from fitloom.learning.model import LAYERS_TYPE, CheckpointError, Model, field_sizes
 from fitloom.learning.network import squared_error
 from fitloom.learning.optimizers import Optimizer
 from fitloom.learning.scoring import Scorer
@@ -93,6 +93,13 @@ def test_a_training_step_holds_no_unpooled_maps_of_the_whole_batch():
     assert peak_bytes(lambda: network.measure(model.blocks(), inputs, targets, gradients)) < 5 * 8 * inputs.size
 
 
+@pytest.mark.parametrize(("kind", "size"), [("batch_norm", 6), ("layer_norm", 6 * 14 * 14)])
+def test_normalization_needs_only_its_scores_its_output_and_its_gradient(kind, size):
+    x = np.random.default_rng(0).normal(size=(6, 14, 14, 256))
+    model = Model(((kind, (size,)),), np.ones(sum(field_sizes(kind, (size,)))))
+    assert peak_bytes(lambda: there_and_back(architectures.NORMALIZATIONS[kind], model, x)) < 3.5 * x.nbytes
+
+
 def test_dropout_acts_only_in_training_and_keeps_the_mean():
     ones = np.ones((100, 1000))
     thinned, _ = dropout(0.3)(ones, Context(None, random=np.random.default_rng(0)))
