@@ -10,7 +10,7 @@ from fitloom.learning import architectures
 from fitloom.learning.layers import Context, chain, conv, dropout, max_pool, pooled_conv, sigmoid
 from fitloom.learning.model import LAYERS_TYPE, CheckpointError, Model, field_sizes
 from fitloom.learning.network import squared_error
-from fitloom.learning.optimizers import Optimizer
+from fitloom.learning.optimizers import OPTIMIZERS, Optimizer
 from fitloom.learning.scoring import Scorer
 from fitloom.operators.images import PixelScaling
 
@@ -116,6 +116,16 @@ def test_unused_weights_decay_to_zero_without_turning_subnormal(optimizer):
     assert np.abs(state[0]).max() < 1e-20
 
 
+@pytest.mark.parametrize("name", OPTIMIZERS)
+def test_a_large_model_steps_like_a_small_one_without_being_copied(name):
+    optimizer, (values, gradient) = Optimizer(name, 0.1, 0.02), np.random.default_rng(0).normal(size=(2, 1_000_003))
+    trainable, some = np.arange(len(values)) < 500_000, np.s_[::-9973]
+    large, small = optimizer.start(values), optimizer.start(values[some])
+    assert peak_bytes(lambda: optimizer.step(large, gradient, 1, trainable)) < values.nbytes / 4
+    optimizer.step(small, gradient[some], 1, trainable[some])
+    assert (large[:, some] == small).all()
+
+
 def test_weight_decay_spares_running_statistics():
     model, optimizer = NETWORKS["batch_norm"].initialize(0), Optimizer("Adam", weight_decay=0.1)
     state = optimizer.start(model.values)
