@@ -17,7 +17,7 @@ from fitloom.learning.network import Network
 from fitloom.learning.scoring import OUTPUTS, Scorer, classify, score, scoring_by
 from fitloom.operators.metrics import accuracy
 from fitloom.plans.corpora import CORPORA, KEY, N_CLASSES, is_whole, usable_images
-from fitloom.session import constant_table, spread
+from fitloom.session import constant_table, spread_by_count
 from fitloom.sources.registry import load_latest, read_checkpoints
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
@@ -65,7 +65,7 @@ def evaluate(
     """
     classifiers = {corpus: load_classifier(checkpoints, corpus, family) for corpus in corpora}
     test_sets = usable_images(images, corpora, ["test"]).select(*KEY, "corpus", "class_no", "pixels")
-    scored = spread(test_sets, *KEY).transform(scoring_by(workspace.spark, "corpus", "pixels", classifiers))
+    scored = spread_by_count(test_sets, *KEY).transform(scoring_by(workspace.spark, "corpus", "pixels", classifiers))
     return deliver_with_accuracy(classify(scored), workspace)
 
 
@@ -150,7 +150,7 @@ def project_features(spark: SparkSession, data_dir: str, *, registry: str | None
     first_layer = load_latest(read_checkpoints(spark, data_dir, registry), "digits_dense").first_layers(1)
     projection = Scorer(architectures.dense_network(CORPORA["digits"].scaling, [], DENSE_UNITS[0]), first_layer)
     images = read_table(spark, data_dir, "corpus_images").where((F.col("corpus") == "digits") & is_whole())
-    projected = score(spread(images.select(*KEY, "pixels"), *KEY), "pixels", projection)
+    projected = score(spread_by_count(images.select(*KEY, "pixels"), *KEY), "pixels", projection)
     return projected.withColumnRenamed(OUTPUTS, "projected")
 
 

@@ -12,7 +12,7 @@ from fitloom.operators.columns import union_tables
 from fitloom.operators.matrices import transposed_product
 from fitloom.plans.corpora import CORPORA, KEY, N_CLASSES, usable_images
 from fitloom.plans.evaluation import deliver_with_accuracy
-from fitloom.session import spread
+from fitloom.session import spread_by_count
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
 
@@ -27,8 +27,9 @@ def evaluate_own_models(
     """
     scored = []
     for corpus, model in models.items():
-        test_set = spread(usable_images(images, [corpus], ["test"]).select(*KEY, "corpus", "class_no", "pixels"), *KEY)
-        scored.append(score_with(test_set, "pixels", model, output, N_CLASSES, CORPORA[corpus].scaling.apply))
+        test_set = usable_images(images, [corpus], ["test"]).select(*KEY, "corpus", "class_no", "pixels")
+        dealt = spread_by_count(test_set, *KEY)
+        scored.append(score_with(dealt, "pixels", model, output, N_CLASSES, CORPORA[corpus].scaling.apply))
     predictions = union_tables(*scored).withColumn("predicted", predicted_class(OUTPUTS))
     return deliver_with_accuracy(predictions.withColumnRenamed(OUTPUTS, "scores"), workspace)
 

@@ -1,5 +1,6 @@
 """Session defaults, the cluster's shared folder, and how widely work is spread."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.sources import filesystem
 
+_COSTLY_ROWS_PER_TASK = 4096
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -119,3 +121,12 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, *key) if df.rdd.getNumPartitions() < cores else df
+
+
+def spread_by_count(df: DataFrame, *key: str, rows_per_task: int = _COSTLY_ROWS_PER_TASK) -> DataFrame:
+    """Deal rows out evenly, about ``rows_per_task`` to a task at most, ahead of work that costs more than a shuffle.
+
+    A scan's partitions are even in bytes, but the rows that a filter keeps may all lie in one of them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * max(1, math.ceil(df.count() / rows_per_task / cores)), *key)
