@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom.learning import shards
 from fitloom.learning.architectures import dense_network
 from fitloom.learning.descent import descend
 from fitloom.learning.least_squares import fit_linear, fit_polynomial
 from fitloom.learning.optimizers import Optimizer
 from fitloom.learning.recurrence import RecurrentCell, encode_sequences
 from fitloom.learning.scoring import OwnModel, score_with
-from fitloom.learning.shards import ShardedSamples, ShardLimits
+from fitloom.learning.shards import Output, ShardedSamples, ShardLimits
 from fitloom.learning.sigmoid_unit import fit_sigmoid
 from fitloom.learning.tracking import TrainingLog
 from fitloom.learning.trainer import Schedule, Trial, train
@@ -49,6 +50,25 @@ def test_the_exact_gradient_is_the_same_from_one_shard_or_many_waves(spark):
     np.testing.assert_allclose(ends[0].model.values, ends[1].model.values, atol=1e-12)
 
 
+def test_waves_are_read_from_storage_once_and_again_only_if_lost(spark, monkeypatch):
+    n_read, unpack = spark.sparkContext.accumulator(0), shards._unpack
+
+    def counted_unpack(*arguments):
+        n_read.add(1)
+        return unpack(*arguments)
+
+    def input_sums(samples):
+        return samples.total(lambda shard, _: [Output("x", shard.train.inputs.sum(axis=0))], [], 16)["x"].tolist()
+
+    monkeypatch.setattr(shards, "_unpack", counted_unpack)
+    with quadrants(spark, limits=LIKE_A_HUGE_TABLE) as samples:
+        first = input_sums(samples)
+        assert (input_sums(samples), n_read.value) == (first, samples.n_shards)
+        for cached in samples._shards:
+            cached.unpersist(blocking=True)
+        assert (input_sums(samples), n_read.value) == (first, 2 * samples.n_shards)
+
+
 def test_training_in_waves_learns(spark, log):
     with quadrants(spark, limits=LIKE_A_HUGE_TABLE) as samples:
         train(samples, [TRIAL], Schedule(batch_size=16, epochs=2, validation_interval=2), log)
@@ -73,6 +93,8 @@ def test_training_repeats_for_any_partitioning_and_after_losing_the_shards(spark
     def lose_the_shards_afterwards(*arguments):
         totals = wave_total(*arguments)
         spark.catalog.clearCache()
+        for cached in samples._shards:
+            cached.unpersist(blocking=True)
         return totals
 
     monkeypatch.setattr(ShardedSamples, "wave_total", lose_the_shards_afterwards)
