@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from fitloom.plans import evaluation
+from fitloom.learning.optimizers import Optimizer
+from fitloom.learning.tracking import TrainingLog
+from fitloom.learning.trainer import Schedule, Trial
+from fitloom.plans import evaluation, training
 from fitloom.session import spread_by_count
 from fitloom.sources.store import Workspace
 from fitloom.sources.tables import read_table
@@ -35,3 +38,10 @@ def test_a_test_set_that_lies_in_one_partition_is_scored_by_all_cores(spark, tin
     images, checkpoints = objects_in_one_partition(spark, "test"), read_table(spark, tiny, "saved_models")
     counts = rows_per_task(evaluation.evaluate(images, checkpoints, "cnn", ["objects"], Workspace(spark, out_dir)))
     assert sum(counts) == 200 and len(counts) > spark.sparkContext.defaultParallelism / 2
+
+
+def test_a_trained_corpus_that_lies_in_one_partition_is_scored_by_all_cores(spark, out_dir):
+    trial = Trial("objects_cnn", evaluation.corpus_network("objects", "cnn"), Optimizer())
+    images, log = objects_in_one_partition(spark, "train"), TrainingLog(Workspace(spark, out_dir))
+    counts = rows_per_task(training.train_on_corpus(images, "objects", [trial], Schedule(epochs=1), log))
+    assert sum(counts) == 200 and len(counts) > spark.sparkContext.defaultParallelism / 2
