@@ -1,5 +1,6 @@
 """The arithmetic inside a task, checked without Spark."""
 
+import sys
 import tracemalloc
 
 import numpy as np
@@ -8,10 +9,12 @@ import pytest
 
 from fitloom.learning import architectures
 from fitloom.learning.layers import Context, chain, conv, dropout, max_pool, pooled_conv, sigmoid
+from fitloom.learning.local_sgd import Learner, _Stretch
 from fitloom.learning.model import LAYERS_TYPE, CheckpointError, Model, field_sizes
 from fitloom.learning.network import squared_error
 from fitloom.learning.optimizers import OPTIMIZERS, Optimizer
 from fitloom.learning.scoring import Scorer
+from fitloom.learning.shards import Samples, Shard
 from fitloom.operators.images import PixelScaling
 
 IMAGES = PixelScaling((32, 32, 3), (0.5, 0.4, 0.3), (0.2, 0.3, 0.4))
@@ -126,6 +129,20 @@ def test_a_large_model_steps_like_a_small_one_without_being_copied(name):
     assert (large[:, some] == small).all()
 
 
+def test_a_small_networks_step_makes_few_python_calls_and_counts_every_sample():
+    network, optimizer = architectures.dense_network(11, [20], 10, activation=sigmoid), Optimizer("Adam")
+    model, *samples = random_case(network, 3199)
+    learner, shard = Learner("small", network, model.layout, optimizer, 32, 0), Shard(0, Samples(*samples), None)
+    work, events = learner.train(shard, optimizer.start(model.values), _Stretch(range(1, 2), range(100), 100, 0)), []
+    sys.setprofile(lambda _, event, __: events.append(event))
+    try:
+        losses, tally, _ = (output.values for output in work)
+    finally:
+        sys.setprofile(None)
+    assert events.count("call") < 36 * 100
+    assert tally[:2] == pytest.approx([3199, 32 * losses.sum() - losses[-1]])
+
+
 def test_weight_decay_spares_running_statistics():
     model, optimizer = NETWORKS["batch_norm"].initialize(0), Optimizer("Adam", weight_decay=0.1)
     state = optimizer.start(model.values)
