@@ -3,6 +3,8 @@
 PySpark has no Python API for Hadoop's ``FileSystem``, so its few uses are gathered here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,19 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """Where an existing file or folder really lies, if its path leads through a mount table such as ``viewfs``."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any parents that it lacks."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -59,6 +74,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the store can itself join files of an existing folder, as HDFS does outside its encryption zones."""
+    system, location = _locate(spark, folder)
+    is_offered = system.hasPathCapability(location, "fs.capability.paths.concat")
+    return is_offered and not system.getFileStatus(location).isEncrypted()
+
+
+def concatenate(spark: SparkSession, own_parts: Sequence[str], unused_path: str) -> None:
+    """Have the store join non-empty scratch files, in order, into a new file beside them. It may use them up."""
+    system, location = _locate(spark, unused_path)
+    sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(own_parts))
+    for place, part in enumerate(own_parts):
+        sources[place] = _locate(spark, part)[1]
+    system.create(location, False).close()
+    system.concat(location, sources)
+
+
 def drop(spark: SparkSession, own_folder: str) -> None:
     """Drop a scratch folder that this application created and no longer needs."""
     system, location = _locate(spark, own_folder)
